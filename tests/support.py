@@ -28,11 +28,9 @@ def arrow_table(schema, rows):
 
 
 def frame(spark, schema, rows):
-    """A DataFrame from dicts or tuples, under a schema given as a type or as text."""
-    if isinstance(schema, str):
-        schema = spark.createDataFrame([], schema).schema
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(arrow_table(schema, records), schema)
+    """A DataFrame from dicts or tuples."""
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(arrow_table(schema, named), schema)
 
 
 def write_tables(folder, **tables):
@@ -45,7 +43,7 @@ def write_tables(folder, **tables):
 
 def run_spec(name, data_dir):
     """The rows of a job's SQL statement, as dicts."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         for table in INPUT_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)

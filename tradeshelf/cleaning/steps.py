@@ -1,5 +1,6 @@
 """The cleaning steps. Deduplication is the only shuffle; all other steps also work on streams."""
 
+import json
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -8,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
-from tradeshelf.functions.numbers import clamp, nan_to_null, percent, round_half_even
+from tradeshelf.functions.numbers import clamp, nan_to_null
 from tradeshelf.functions.text import parse_number, parse_price, strip_space
 from tradeshelf.operators.dedup import keep_first
+from tradeshelf.operators.shape import project
 from tradeshelf.schemas import CLEAN_FIELDS, LISTING, SCHEMA_VERSION
 
 # Fields that cleaning creates when a batch lacks them. Any other absent field stays absent.
@@ -40,10 +42,10 @@ def add_core_fields(listings: DataFrame) -> DataFrame:
     return listings.withColumns({name: F.lit(None).cast(LISTING[name].dataType) for name in absent})
 
 
-def coerce_numbers(listings: DataFrame) -> DataFrame:
+def coerce_numbers(listings: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
     """Make the numeric fields numeric, with null for NaN and for text that is no number."""
     converters = {"string": parse_number, "double": nan_to_null, "float": nan_to_null}
-    numeric = [(name, kind) for name, kind in listings.dtypes if name in NUMERIC_FIELDS and kind in converters]
+    numeric = [(name, kind) for name, kind in listings.dtypes if name in fields and kind in converters]
     return listings.withColumns({name: converters[kind](F.col(name)) for name, kind in numeric})
 
 
@@ -79,7 +81,7 @@ def grade_supplier_signals(listings: DataFrame, rules: CleaningRules = DEFAULT_R
     """Clamp the rating and band response rate and years in business, for those that the batch has."""
     graded = {}
     if "rating" in listings.columns:
-        graded["rating"] = clamp(nan_to_null("rating"), *rules.rating_range)
+        graded["rating"] = F.when(~F.isnan("rating"), clamp(F.col("rating"), *rules.rating_range))
     if "response_rate_pct" in listings.columns:
         graded["response_tier"] = rules.response_tiers.label(F.col("response_rate_pct"))
     if "years_in_business" in listings.columns:
@@ -90,7 +92,7 @@ def grade_supplier_signals(listings: DataFrame, rules: CleaningRules = DEFAULT_R
 def score_completeness(
     listings: DataFrame, rules: CleaningRules = DEFAULT_RULES, expected: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Add ``quality_score``: the percent of scored fields that are filled.
+    """Add ``quality_score``: the percent of scored fields that are filled, to one place.
 
     A record is not marked down for a field that its source never delivers: one that is no column of the
     table, or whose condition in ``expected`` is false.
@@ -98,8 +100,7 @@ def score_completeness(
     fields = [name for name in rules.scored_fields if name in listings.columns]
     filled = reduce(operator.add, (F.isnotnull(name).cast("int") for name in fields))
     scored = reduce(operator.add, ((expected or {}).get(name, F.lit(True)).cast("int") for name in fields))
-    unrounded = listings.withColumn("quality_score", percent(filled, scored))
-    return unrounded.withColumn("quality_score", round_half_even(F.col("quality_score"), 1))
+    return listings.withColumn("quality_score", F.rint(filled * 1000.0 / scored) / 10)
 
 
 def clean_rows(
@@ -116,7 +117,7 @@ def clean_rows(
         .withColumn("schema_version", F.lit(SCHEMA_VERSION))
     )
     position = {name: number for number, name in enumerate(CLEAN_FIELDS.names)}
-    return cleaned.select(*sorted(cleaned.columns, key=lambda name: position.get(name, -1)))
+    return project(cleaned, sorted(cleaned.columns, key=lambda name: position.get(name, -1)))
 
 
 def clean(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES, per: Sequence[str] = ()) -> DataFrame:
@@ -136,5 +137,5 @@ def clean_file_records(records: DataFrame, rules: CleaningRules = DEFAULT_RULES)
 
 
 def _mapped(column: str, mapping: Mapping[str, str]) -> Column:
-    entries = F.create_map(*(F.lit(text) for entry in mapping.items() for text in entry))
-    return F.try_element_at(entries.cast("map<string,string>"), column)
+    """Look a column up in a small map, which Spark parses once while planning."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(dict(mapping))), "map<string, string>"), column)

@@ -11,7 +11,7 @@ from tradeshelf.collection.frontier import fetches_to_collect, page_outcomes, pl
 from tradeshelf.collection.site import DEFAULT_SITE, Site
 from tradeshelf.functions.text import short_hash
 from tradeshelf.operators.shape import empty_table
-from tradeshelf.schemas import INT, LONG, PAGE_LISTINGS, SEEN_PAGES, TEXT, columns
+from tradeshelf.schemas import FLAG, INT, LONG, PAGE_LISTINGS, SEEN_PAGES, TEXT, columns
 from tradeshelf.session import run_together
 from tradeshelf.sources.landing import batch_folder, land_batch, read_landed
 from tradeshelf.sources.storage import materialize
@@ -22,7 +22,9 @@ log = logging.getLogger(__name__)
 _CHECKPOINT_TABLES = {
     # Pages taken over from an earlier checkpoint have only their url_id.
     "seen": columns(SEEN_PAGES, url=TEXT, fetch_id=LONG, session_no=INT),
-    "sessions": columns(session_no=INT, label=TEXT, attempted=LONG, success=LONG, skipped=LONG, failed=LONG),
+    "sessions": columns(
+        session_no=INT, label=TEXT, landed=FLAG, attempted=LONG, success=LONG, skipped=LONG, failed=LONG
+    ),
 }
 
 
@@ -55,7 +57,9 @@ class Crawl:
     def listings(self, label: str | None = None) -> DataFrame:
         """The listings landed by finished sessions: all of them, or those with the given label."""
         spark = self.checkpoint.spark
-        sessions = self.sessions() if label is None else self.sessions().where(F.col("label") == label)
+        sessions = self.sessions().where("landed")
+        if label is not None:
+            sessions = sessions.where(F.col("label") == label)
         folders = [batch_folder(self.landing_dir, row.session_no) for row in sessions.collect()]
         return read_landed(spark, PAGE_LISTINGS, *folders) if folders else empty_table(spark, PAGE_LISTINGS)
 
@@ -83,11 +87,13 @@ class CrawlSession:
     label: str
     planned: DataFrame
     pages: DataFrame
+    landed: bool = False
 
     def land_listings(self) -> None:
         """Read the cards of the session's pages, once, and land their listings."""
         self.pages = materialize(scan_pages(self.pages, self.crawl.site), "pages")
         land_batch(page_listings(self.pages, self.crawl.site), self.crawl.landing_dir, str(self.number))
+        self.landed = True
 
     def save_checkpoint(self) -> dict[str, int]:
         """Mark the session's pages seen, with or without cards, and return its page counts.
@@ -96,7 +102,7 @@ class CrawlSession:
         """
         number = F.lit(self.number).alias("session_no")
         outcomes = page_outcomes(self.planned, self.draft.read("seen"), self.pages)
-        session = outcomes.select(number, F.lit(self.label).alias("label"), "*")
+        session = outcomes.withColumns({"session_no": number, "label": F.lit(self.label), "landed": F.lit(self.landed)})
         done = self.pages.select(short_hash("url").alias("url_id"), "url", "fetch_id", number)
         run_together(
             done.sparkSession,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tradeshelf.functions.payloads import ANY_JSON, is_json_object, json_at, json_number, json_text, whole_json
-from tradeshelf.operators.dedup import keep_first
+from tradeshelf.operators.dedup import keep_last
 from tradeshelf.schemas import TEXT, columns
 
 # Units of foreign currency per rupee, used when a run has no usable rate.
@@ -65,7 +65,7 @@ def related_words(responses: DataFrame) -> DataFrame:
     words = F.array_compact(F.transform("answer", lambda item: json_text(json_at(item, "$.word"))))
     usable = responses.withColumn("answer", F.explode(whole_json("payload", WORDS_ANSWER)))
     answers = usable.select("phrase", words.alias("words"), "response_id")
-    return keep_first(answers, ["phrase"], [F.desc("response_id")])
+    return keep_last(answers, ["phrase"], ["response_id"])
 
 
 def phrase_history(responses: DataFrame) -> DataFrame:

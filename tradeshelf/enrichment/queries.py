@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeshelf.cleaning.steps import deduplicate
+from tradeshelf.cleaning.steps import coerce_numbers, deduplicate
 from tradeshelf.enrichment import enrich, lookups
 from tradeshelf.sources.tables import Tables
 
@@ -41,7 +41,8 @@ def attach_related_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record with foreign-currency prices, related words and country context."""
     tables = Tables(spark, data_dir)
-    return enrich.enrich(tables.read("raw_listings").drop("scraped_at"), enrich.Lookups.from_logs(tables))
+    raw = coerce_numbers(tables.read("raw_listings").drop("scraped_at"))
+    return enrich.enrich(raw, enrich.Lookups.from_logs(tables))
 
 
 def keyword_lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

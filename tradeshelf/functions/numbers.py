@@ -65,19 +65,19 @@ def round_half_away(value: Column, places: int) -> Column:
 
 
 def round_exact(value: Column, places: int) -> Column:
-    """Round by the exact binary value, as Python's ``round`` does, to at most 11 places. Used for money.
+    """Round by the exact binary value, as Python's ``round`` does, to at most 9 places. Used for money.
 
     Scaling can push a value that is just off a half onto it. In that case the error of the
-    multiplication is recovered exactly (Dekker, 1971), and its sign decides the direction.
+    multiplication decides the direction. It is recovered exactly by scaling the upper and lower bits of
+    the value apart (Dekker, 1971).
     """
     scale = 10.0**places
-    spread = value * (2.0**27 + 1)
-    upper_bits = spread - (spread - value)
+    upper_bits = value.cast("float").cast("double")
 
     def to_whole(scaled: Column) -> Column:
         error = (upper_bits * scale - scaled) + (value - upper_bits) * scale
-        on_half = F.abs(scaled - F.rint(scaled)) == 0.5
-        return F.rint(F.when(on_half, scaled + F.signum(error) * 0.5).otherwise(scaled))
+        on_half = (F.abs(scaled - F.rint(scaled)) == 0.5).cast("double")
+        return F.rint(scaled + on_half * F.signum(error) * 0.5)
 
     return _round_scaled(value, places, to_whole)
 

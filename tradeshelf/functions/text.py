@@ -37,8 +37,8 @@ def content_key(*parts: Column | str) -> Column:
 
 def parse_price(text: Column | str) -> Column:
     """The first unsigned decimal number in a price text, ignoring commas and plain spaces."""
-    digits = F.regexp_substr(F.translate(text, ", ", ""), F.lit(r"[0-9]+(?:\.[0-9]+)?"))
-    return digits.cast("double")
+    ungrouped = F.replace(F.replace(text, F.lit(",")), F.lit(" "))
+    return F.get(F.regexp_extract_all(ungrouped, F.lit(r"[0-9]+(?:\.[0-9]+)?"), 0), 0).cast("double")
 
 
 def format_price(price: Column, unit: Column) -> Column:

@@ -14,7 +14,8 @@ from tradeshelf.sources.storage import materialize
 
 def monthly_trend(cleaned: DataFrame) -> DataFrame:
     """Per category and listing month: listings, exact median price and its ratio to the month before."""
-    dated = cleaned.withColumn("listed_month", F.trunc(parse_iso_date(F.col("listed_date")), "month"))
+    month = F.trunc(parse_iso_date(F.col("listed_date")), "month").alias("listed_month")
+    dated = materialize(cleaned.select("category", month, "price"), "months")
     months = summarize(
         dated.where("listed_month IS NOT NULL"),
         ["category", "listed_month"],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradeshelf.cleaning.display import add_page_key
 from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tradeshelf.cleaning.steps import repair_prices
-from tradeshelf.operators.dedup import keep_first
+from tradeshelf.operators.dedup import keep_last
 
 
 def match_prices(feed: DataFrame, page_listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -19,7 +19,7 @@ def match_prices(feed: DataFrame, page_listings: DataFrame, rules: CleaningRules
         F.max("seq").alias("seq"), F.max_by("price", "seq").alias("feed_price")
     )
     page_prices = page_listings.where(F.col("price").between(*rules.price_range))
-    latest_page = keep_first(page_prices, ["id"], [F.desc("fetch_id"), F.desc("card_no")])
+    latest_page = keep_last(page_prices, ["id"], ["fetch_id", "card_no"])
     matched = latest_feed.join(latest_page.selectExpr("id AS page_key", "fetch_id", "price AS page_price"), "page_key")
     return matched.selectExpr(
         "page_key", "seq", "fetch_id", "feed_price", "page_price", "page_price / feed_price AS price_ratio"

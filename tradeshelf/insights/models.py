@@ -1,111 +1,121 @@
 """Models that fill gaps: a category for listings without one, and a price for unpriced ones.
 
 Each model is a table of statistics per feature. Training is one aggregation and scoring one join, so
-neither the vocabulary nor the number of categories has to fit on a machine. Sums are exact, which makes
-the results independent of row order and partitioning.
+neither the vocabulary nor the number of categories has to fit on a machine. Only whole numbers are summed,
+which makes the results independent of row order and partitioning.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
-from tradeshelf.functions.numbers import clamp, round_half_even
+from tradeshelf.functions.numbers import clamp
 from tradeshelf.operators.joins import attach
-from tradeshelf.operators.quantiles import exact_quantiles, value_counts
 from tradeshelf.operators.ranking import count_by, most_frequent
 from tradeshelf.sources.storage import materialize
 
 # Ids are hashes, so their last digit holds out a stable 3/16 of the listings.
 TEST_ID_ENDINGS = ("0", "1", "2")
-PRICE_ATTRIBUTES = ("category", "unit", "moq", "supplier", "state")
+# Supplier, state and order quantity are left out: they made held-out price estimates no better.
+PRICE_ATTRIBUTES = ("category", "unit")
 # Every feature starts as if seen this often without telling anything, so that rare ones count little.
 _PRIOR_ROWS = 2
 # How strongly features with a narrow spread of prices outweigh the others.
 _SHARPNESS = 4
+# Log prices and weights are counted in whole thousandths.
+_STEPS = 1000
+
+
+def category_examples(listings: DataFrame) -> DataFrame:
+    """Each listing's ``role`` (``train``, ``test`` or ``unlabelled``), category and ``features``."""
+    role = _role(F.col("category") != "", "unlabelled")
+    return listings.select("id", role, "category", _title_words().alias("features"))
 
 
 def category_rules(train: DataFrame) -> DataFrame:
     """Learn a decision list: each title word's commonest category, and how reliably the word implies it."""
-    counts = count_by(train.withColumn("word", F.explode(_title_words())), ["word", "category"], "n")
-    return counts.groupBy("word").agg(
-        F.min_by("category", F.struct(-F.col("n"), "category")).alias("implied"),
-        (F.max("n") / (F.sum("n") + _PRIOR_ROWS)).alias("confidence"),
+    counts = count_by(train.withColumn("feature", F.explode("features")), ["feature", "category"], "n")
+    return counts.groupBy("feature").agg(
+        F.expr("min_by(category, struct(-n, category)) AS implied"),
+        F.expr(f"max(n) / (sum(n) + {_PRIOR_ROWS}) AS confidence"),
     )
 
 
 def predict_categories(listings: DataFrame) -> DataFrame:
     """Give each listing a ``role`` and the ``predicted_category`` of its title's most reliable word.
 
-    A title without a known word gets the commonest training category.
+    A title without a known word gets the ``baseline``, the commonest training category.
     """
-    role = _role(F.col("category") != "", "unlabelled")
-    examples = materialize(listings.select("id", role, "category", "title"), "examples")
+    examples = materialize(category_examples(listings), "examples")
     train = examples.where("role = 'train'")
-    evidence = attach(examples.withColumn("word", F.explode_outer(_title_words())), category_rules(train), ["word"])
-    decided = evidence.groupBy("id", "role", "category").agg(F.max(F.struct("confidence", "implied")).alias("best"))
-    return attach(decided, _commonest_category(train), []).selectExpr(
-        "id", "role", "category", "coalesce(best.implied, commonest) AS predicted_category"
+    evidence = _evidence(examples, category_rules(train))
+    decided = evidence.groupBy("id", "role", "category").agg(F.expr("max(struct(confidence, implied)) AS best"))
+    commonest = most_frequent(train, "category", "n", 1).selectExpr("category AS baseline")
+    return attach(decided, commonest, []).selectExpr(
+        "id", "role", "category", "coalesce(best.implied, baseline) AS predicted_category", "baseline"
     )
 
 
 def category_accuracy(predictions: DataFrame) -> DataFrame:
-    """One row: accuracy on the test rows, beside that of always guessing the commonest training category."""
-    test = attach(predictions.where("role = 'test'"), _commonest_category(predictions.where("role = 'train'")), [])
-    return test.selectExpr(
+    """One row: the accuracy on the test rows, beside that of always guessing the baseline."""
+    return predictions.where("role = 'test'").selectExpr(
         "count(*) AS test_rows",
         "avg(int(category = predicted_category)) AS accuracy",
-        "avg(int(category = commonest)) AS baseline_accuracy",
+        "avg(int(category = baseline)) AS baseline_accuracy",
     )
 
 
+def price_examples(listings: DataFrame) -> DataFrame:
+    """Each listing's ``role`` (``train``, ``test`` or ``unpriced``), category, price and ``features``."""
+    attributes = F.array(*(F.concat_ws("=", F.lit(f"@{name}"), name) for name in PRICE_ATTRIBUTES))
+    features = F.concat(_title_words(), attributes).alias("features")
+    return listings.select("id", _role(F.isnotnull("price"), "unpriced"), "category", "price", features)
+
+
 def price_levels(train: DataFrame) -> DataFrame:
     """Learn each feature's mean log price, ``level``, and a ``weight`` that grows as its prices agree."""
-    log_price = F.log10("price").cast("decimal(9, 6)")
     sums = (
-        train.select(F.explode(_price_features()).alias("feature"), log_price.alias("y"))
+        train.selectExpr("explode(features) AS feature", f"rint(log10(price) * {_STEPS}) AS y")
         .groupBy("feature")
-        .agg(F.count("*").alias("n"), F.expr("double(sum(y)) AS total"), F.expr("double(sum(y * y)) AS squares"))
+        .agg(F.expr("count(*) AS n"), F.expr("sum(y) AS total"), F.expr("sum(y * y) AS squares"))
     )
     # The prior rows have a variance of one order of magnitude.
-    variance = (F.expr("squares - total * total / n") + _PRIOR_ROWS) / (F.col("n") - 1 + _PRIOR_ROWS)
-    weight = F.pow(clamp(variance, 0.01, 10.0), -_SHARPNESS)
-    return sums.select("feature", F.expr("total / n").alias("level"), weight.alias("weight"))
+    scatter = f"(squares - total * total / n) / {_STEPS**2}"
+    variance = clamp(F.expr(f"({scatter} + {_PRIOR_ROWS}) / (n - 1 + {_PRIOR_ROWS})"), 0.05, 5.0)
+    weight = F.rint(_STEPS * F.pow(variance, -_SHARPNESS))
+    return sums.select("feature", F.expr("rint(total / n) AS level"), weight.alias("weight"))
 
 
 def estimate_prices(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Give each listing a ``role`` and an ``estimated_price``: the weighted mean of its features' levels.
 
-    ``listings`` have repaired prices. The features are the title's words and :data:`PRICE_ATTRIBUTES`.
+    ``listings`` have repaired prices. A listing without a known feature gets the mean training level.
     """
-    role = _role(F.col("price").isNotNull(), "unpriced")
-    examples = materialize(listings.select("id", role, "price", "title", *PRICE_ATTRIBUTES), "examples")
-    levels = price_levels(examples.where("role = 'train'"))
-    evidence = attach(examples.withColumn("feature", F.explode(_price_features())), levels, ["feature"])
-
-    def exact_sum(term: str) -> Column:
-        return F.sum(F.expr(term).cast("decimal(24, 10)")).cast("double")
-
-    estimate = F.pow(10.0, exact_sum("weight * level") / exact_sum("weight")).alias("estimated_price")
-    estimated = evidence.groupBy("id", "role", "category", "price").agg(estimate)
-    return estimated.withColumn("estimated_price", clamp(round_half_even(F.col("estimated_price"), 2), *rules.price_range))
+    examples = materialize(price_examples(listings), "examples")
+    train = examples.where("role = 'train'")
+    evidence = _evidence(examples, price_levels(train))
+    weighed = evidence.groupBy("id", "role", "category", "price").agg(
+        F.expr("sum(weight * level) / sum(weight) AS level")
+    )
+    overall = train.selectExpr(f"avg(rint(log10(price) * {_STEPS})) AS overall")
+    estimate = F.expr(f"rint(pow(10, coalesce(level, overall) / {_STEPS}) * 100) / 100")
+    estimated = attach(weighed, overall, []).withColumn("estimated_price", clamp(estimate, *rules.price_range))
+    return estimated.drop("level", "overall")
 
 
 def price_error(estimates: DataFrame) -> DataFrame:
-    """One row: mean absolute log10 error on the test rows, beside that of guessing the category's median."""
-    train = estimates.where("role = 'train'").select("category", "price")
-    # Each price counts once in its category and once overall, for categories that training never saw.
-    scoped = train.withColumn("overall", F.explode(F.lit([False, True]))).withColumn(
-        "category", F.when(~F.col("overall"), F.col("category"))
-    )
-    keys = ["overall", "category"]
-    medians = materialize(exact_quantiles(value_counts(scoped, keys, F.col("price")), keys, {"median": 0.5}), "medians")
-    test = attach(estimates.where("role = 'test'"), medians.where("NOT overall"), ["category"])
-    return attach(test, medians.where("overall").selectExpr("median AS overall_median"), []).selectExpr(
+    """One row: the mean absolute log10 error on the test rows, beside that of a baseline.
+
+    The baseline guesses the category's median training price, or the overall one for an unseen category.
+    It is only a yardstick, so the medians come from a sketch.
+    """
+    train, median = estimates.where("role = 'train'"), F.percentile_approx("price", 0.5)
+    by_category = train.groupBy("category").agg(median.alias("median"))
+    test = attach(estimates.where("role = 'test'"), by_category, ["category"])
+    return attach(test, train.agg(median.alias("overall")), []).selectExpr(
         "count(*) AS test_rows",
         "avg(abs(log10(estimated_price / price))) AS log_error",
-        "avg(abs(log10(coalesce(median, overall_median) / price))) AS baseline_log_error",
+        "avg(abs(log10(coalesce(median, overall) / price))) AS baseline_log_error",
     )
 
 
@@ -114,16 +124,13 @@ def _role(has_target: Column, without_target: str) -> Column:
     return F.when(has_target, split).otherwise(without_target).alias("role")
 
 
-def _commonest_category(train: DataFrame) -> DataFrame:
-    return most_frequent(train, "category", "n", 1).selectExpr("category AS commonest")
-
-
 def _title_words() -> Column:
     """The distinct lower-cased words of the title, in any script."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("title", F.lit(""))), F.lit(r"[\pL\pM\pN]{2,}"), 0))
+    title = F.lower(F.coalesce("title", F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(title, F.lit(r"[\pL\pM\pN]{2,}"), 0))
 
 
-def _price_features() -> Column:
-    """Title words, ``name=value`` attributes, and ``*``, which all listings share as the last resort."""
-    attributes = [F.concat_ws("=", F.lit(f"@{name}"), name) for name in PRICE_ATTRIBUTES]
-    return F.concat(_title_words(), F.array(F.lit("*"), *attributes))
+def _evidence(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """The model's row for each feature of each example. Storing the model tells Spark if it can broadcast it."""
+    features = examples.withColumn("feature", F.explode_outer("features")).drop("features")
+    return attach(features, materialize(model, "model"), ["feature"])

@@ -58,7 +58,7 @@ def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every listing, learnt from titles. Logs the held-out accuracy and its baseline."""
     predictions = materialize(models.predict_categories(deduplicate(_raw(spark, data_dir))), "predictions")
     log.info("Category model: %s", models.category_accuracy(predictions).first().asDict())
-    return predictions
+    return predictions.drop("baseline")
 
 
 def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,10 @@ def edges_by_shared_link(memberships: DataFrame) -> DataFrame:
     Each node is tied to the least node of its link only, so a link shared by n nodes gives n - 1 edges
     instead of all pairs.
     """
-    members = memberships.select("link", "node").distinct()
-    hubs = members.groupBy("link").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
-    spokes = attach(members, hubs.where("members > 1"), ["link"], "inner")
+    ends = memberships.groupBy("link").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+    # Most links have one node. Storing the rest tells Spark whether it can broadcast them.
+    hubs = materialize(ends.where("hub <> last").drop("last"), "hubs")
+    spokes = attach(memberships, hubs, ["link"], "inner")
     return spokes.where("node <> hub").selectExpr("hub AS a", "node AS b")
 
 

@@ -3,6 +3,7 @@
 Each check returns its violations as ``rule``, the offending row's key as ``id``, and ``bad_value``.
 """
 
+import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.operators.joins import attach
+from tradeshelf.operators.shape import stack
 
 
 class ConstraintError(ValueError):
@@ -41,7 +43,7 @@ def broken_rules(rows: DataFrame, key: str, rules: Sequence[RowRule]) -> DataFra
         )
         return F.when(rule.broken, fields)
 
-    offenders = rows.where(reduce(lambda a, b: a | b, (rule.broken for rule in rules)))
+    offenders = rows.where(reduce(operator.or_, (rule.broken for rule in rules)))
     return offenders.select(F.inline(F.array(*map(finding, rules)))).where("rule IS NOT NULL")
 
 
@@ -63,7 +65,7 @@ def dangling_links(rows: DataFrame, key: str, link: str, targets: DataFrame, nam
 
 def require_none(violations: Iterable[DataFrame]) -> None:
     """Run the checks as one job and raise :class:`ConstraintError` if any of them finds something."""
-    per_rule = reduce(DataFrame.unionByName, violations).groupBy("rule").agg(F.count("*"), F.min("id"))
+    per_rule = stack(violations).groupBy("rule").agg(F.count("*"), F.min("id"))
     findings = [f"{rule}: {rows} (such as {example!r})" for rule, rows, example in per_rule.collect()]
     if findings:
         raise ConstraintError("; ".join(sorted(findings)))

@@ -2,16 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tradeshelf.operators.shape import quoted
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep the whole first row of each key under ``order``. Null keys count as one key.
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the whole row of each key that is least in the ``order`` columns. Null keys count as one key.
 
     Spark applies a rank filter on both sides of the shuffle, so each map task sends at most one row
     per key and a key with very many copies never piles up in one task. Unlike ``min_by`` over a struct,
     this form also lets unused columns be pruned from the scan.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.select("*", place.alias("_place")).where("_place = 1").drop("_place")
+    return _keep_top(rows, keys, order, "ASC")
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """As :func:`keep_first`, for the row that is greatest in the ``order`` columns."""
+    return _keep_top(rows, keys, order, "DESC")
+
+
+def _keep_top(rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: str) -> DataFrame:
+    partition = ", ".join(map(quoted, keys))
+    sort = ", ".join(f"{quoted(name)} {direction}" for name in order)
+    place = f"row_number() OVER (PARTITION BY {partition} ORDER BY {sort}) AS _place"
+    return rows.selectExpr("*", place).where("_place = 1").drop("_place")

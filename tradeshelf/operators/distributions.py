@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeshelf.functions.numbers import nan_to_null, percent
 from tradeshelf.operators.joins import attach
 from tradeshelf.operators.quantiles import exact_quantiles, value_counts
+from tradeshelf.operators.shape import quoted
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: Column, bins: int) -> DataFrame:
@@ -95,10 +95,9 @@ def box_outliers(fenced: DataFrame, keys: Sequence[str]) -> DataFrame:
 def null_shares(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``column_name`` and unrounded ``null_pct`` of each named column, in one pass. NaN counts as null."""
     floating = {name for name, kind in rows.dtypes if kind in ("float", "double")}
-    total = F.count("*")
 
-    def share(name: str) -> Column:
-        present = F.count(nan_to_null(name) if name in floating else name)
-        return percent(total - present, total).alias(name)
+    def share(name: str) -> str:
+        value = f"nanvl({quoted(name)}, NULL)" if name in floating else quoted(name)
+        return f"try_divide((count(*) - count({value})) * 100D, count(*)) AS {quoted(name)}"
 
-    return rows.agg(*map(share, names)).unpivot([], list(names), "column_name", "null_pct")
+    return rows.selectExpr(*map(share, names)).unpivot([], None, "column_name", "null_pct")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeshelf.operators.shape import quoted
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key. Null keys match each other.
@@ -18,7 +20,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     """
     if not keys:
         only_row = lookup.select(F.struct("*")).scalar()
-        return rows.withColumn("_lookup", only_row).select("*", "_lookup.*").drop("_lookup")
+        return rows.withColumn("_lookup", only_row).selectExpr("* EXCEPT (_lookup)", "_lookup.*")
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

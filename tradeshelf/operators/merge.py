@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeshelf.operators.shape import project, quoted
+
 
 @dataclass(frozen=True)
 class MergePolicy:
@@ -26,18 +28,18 @@ def upsert(stored: DataFrame, incoming: DataFrame, policy: MergePolicy) -> DataF
 
     Both sides have the same columns and one row per key, so the join has no hot keys.
     """
+    key = quoted(policy.key)
 
     def merged(name: str) -> str:
-        old, new = f"stored.`{name}`", f"incoming.`{name}`"
+        old, new = f"stored.{quoted(name)}", f"incoming.{quoted(name)}"
         if name in policy.replace_unless_null:
-            return f"coalesce({new}, {old}) AS `{name}`"
+            return f"coalesce({new}, {old})"
         if name in policy.replace:
-            return f"if(incoming.`{policy.key}` IS NULL, {old}, {new}) AS `{name}`"
-        return f"if(stored.`{policy.key}` IS NULL, {new}, {old}) AS `{name}`"
+            return f"if(incoming.{key} IS NULL, {old}, {new})"
+        return f"if(stored.{key} IS NULL, {new}, {old})"
 
-    same_key = F.col(f"stored.`{policy.key}`") == F.col(f"incoming.`{policy.key}`")
-    both = stored.alias("stored").join(incoming.alias("incoming"), same_key, "full")
-    return both.selectExpr(*map(merged, stored.columns))
+    both = stored.alias("stored").join(incoming.alias("incoming"), F.expr(f"stored.{key} = incoming.{key}"), "full")
+    return both.selectExpr(*(f"{merged(name)} AS {quoted(name)}" for name in stored.columns))
 
 
 def stamp_changes(changes: DataFrame, order: Column, policy: MergePolicy) -> DataFrame:
@@ -58,17 +60,20 @@ def fold_changes(stamped: DataFrame, policy: MergePolicy) -> DataFrame:
     latest = [("_last_at", *policy.replace), *refreshed]
     not_kept = {policy.key, "_first_at", *(name for group in latest for name in group)}
     kept = ("_first_at", *(name for name in stamped.columns if name not in not_kept))
-    picks = {"_kept": F.min_by(F.struct(*kept), "_first_at")}
-    for number, group in enumerate(latest):
-        picks[f"_latest_{number}"] = F.max_by(F.struct(*group), group[0])
-    folded = stamped.groupBy(policy.key).agg(*(pick.alias(name) for name, pick in picks.items()))
-    return folded.select(policy.key, *(f"{name}.*" for name in picks)).select(*stamped.columns)
+
+    def pick(extreme: str, stamp: str, *names: str) -> str:
+        """A stamp and its columns, from the row where that stamp is least or greatest."""
+        return f"{extreme}_by(struct({', '.join(map(quoted, (stamp, *names)))}), {quoted(stamp)})"
+
+    picks = [pick("min", *kept), *(pick("max", *group) for group in latest)]
+    folded = stamped.groupBy(policy.key).agg(*(F.expr(f"{text} AS _{i}") for i, text in enumerate(picks)))
+    return project(folded.select(policy.key, *(f"_{i}.*" for i in range(len(picks)))), stamped.columns)
 
 
 def collapse_changes(changes: DataFrame, order: str, policy: MergePolicy) -> DataFrame:
     """One row per key whose upsert has the effect of upserting all of ``changes`` by ascending ``order``."""
     stamped = stamp_changes(changes, F.col(order), policy)
-    return fold_changes(stamped, policy).select(*changes.columns).drop(order)
+    return project(fold_changes(stamped, policy), (name for name in changes.columns if name != order))
 
 
 def _set_at(name: str) -> str:

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tradeshelf.operators.joins import attach
 from tradeshelf.operators.ranking import count_by
+from tradeshelf.operators.shape import quoted
 
-# Cells per doubling of a value's magnitude. They split the 64 bits of a double into three near-equal steps.
-_COARSE, _FINE = 2.0**10, 2.0**31
-# Makes the binary logarithm of every non-zero double positive.
-_EXPONENT_SHIFT = 1100
+# A signed logarithmic scale on which greater values never lie lower. The shift makes the binary logarithm
+# of every non-zero double positive.
+_SCALE = "signum(value) * coalesce(log2(abs(value)) + 1100, 0)"
+# Two nested grids on that scale, which split the 64 bits of a double into three near-equal steps.
+_GRIDS = (f"floor({_SCALE} * {2**10}) AS _coarse", f"floor({_SCALE} * {2**31}) AS _fine")
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -32,32 +34,30 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping[s
 
     A quantile is interpolated linearly at position ``(n - 1) * fraction`` of the sorted values.
     """
-    positions = {name: (F.col("_total") - 1) * float(fraction) for name, fraction in fractions.items()}
-    first, last = F.col("_before"), F.col("_before") + F.col("n") - 1
-    is_wanted = F.exists(F.array(*positions.values()), lambda at: (at > first - 1) & (at < last + 1))
+    positions = {name: f"((_total - 1) * {float(fraction)}D)" for name, fraction in fractions.items()}
+    # A cell or value covers the ranks from _before to _before + n - 1, counted from 0 within its group.
+    holds_wanted_rank = " OR ".join(f"{at} > _before - 1 AND {at} < _before + n" for at in positions.values())
     parent = [*keys, "_total", "_before"]
+    in_parent, n = ", ".join(map(quoted, parent)), F.expr("sum(n) AS n")
 
     def wanted(cells: DataFrame, cell: str) -> DataFrame:
         """Turn ``_before`` from the parent cell's first rank into each cell's own; keep wanted cells."""
-        running = F.sum("n").over(Window.partitionBy(*parent).orderBy(cell))
-        return cells.withColumn("_before", first + running - F.col("n")).where(is_wanted)
+        before = F.expr(f"_before + sum(n) OVER (PARTITION BY {in_parent} ORDER BY {cell}) - n")
+        return cells.withColumn("_before", before).where(holds_wanted_rank)
 
     def values_in(cells: DataFrame, cell: str) -> DataFrame:
         return attach(located, wanted(cells, cell).drop("n"), [*keys, cell], "inner")
 
-    located = counts.withColumns({"_coarse": _cell(_COARSE), "_fine": _cell(_FINE)})
-    coarse = (
-        located.groupBy(*keys, "_coarse")
-        .agg(F.sum("n").alias("n"))
-        .withColumns({"_total": F.sum("n").over(Window.partitionBy(*keys)), "_before": F.lit(0)})
-    )
-    fine = values_in(coarse, "_coarse").groupBy(*parent, "_fine").agg(F.sum("n").alias("n"))
+    located = counts.selectExpr("*", *_GRIDS)
+    whole_group = {"_total": F.sum("n").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
+    coarse = located.groupBy(*keys, "_coarse").agg(n).withColumns(whole_group)
+    fine = values_in(coarse, "_coarse").groupBy(*parent, "_fine").agg(n)
     neighbours = wanted(values_in(fine, "_fine"), "value")
 
-    def interpolate(at: Column) -> Column:
-        lower = F.max(F.when(first <= at, F.col("value")))
-        upper = F.min(F.when(last >= at, F.col("value")))
-        return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * F.max(at - F.floor(at)))
+    def interpolate(at: str) -> Column:
+        lower = f"max(if(_before <= {at}, value, NULL))"
+        upper = f"min(if(_before + n - 1 >= {at}, value, NULL))"
+        return F.expr(f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * max({at} % 1))")
 
     return neighbours.groupBy(*keys).agg(*(interpolate(at).alias(name) for name, at in positions.items()))
 
@@ -68,9 +68,3 @@ def summarize(
     """Per group, the named ``aggregates`` and exact quantiles of ``column`` (null without values)."""
     totals = rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in aggregates.items()))
     return attach(totals, exact_quantiles(value_counts(rows, keys, F.col(column)), keys, fractions), keys)
-
-
-def _cell(per_doubling: float) -> Column:
-    """Number the cell of ``value`` on a signed logarithmic grid; greater values never get lesser numbers."""
-    magnitude = F.coalesce(F.log2(F.abs("value")) + _EXPONENT_SHIFT, F.lit(0.0))
-    return F.floor(F.signum("value") * magnitude * per_doubling)

@@ -1,23 +1,42 @@
-"""Aligning tables to a declared schema."""
+"""Selecting columns by name and aligning tables to a declared schema."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def project(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Select columns by exact name. On wide tables this builds the plan much faster than ``select``."""
+    return rows.selectExpr(*map(quoted, names))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns by name. Absent ones, and values that don't fit their type, are null."""
     types = {field.name: field.dataType for field in rows.schema}
 
-    def column(field: StructField) -> Column | str:
+    def column(field: StructField) -> str:
+        name = quoted(field.name)
         if types.get(field.name) == field.dataType:
-            return field.name
-        value = F.col(field.name) if field.name in types else F.lit(None)
-        return value.try_cast(field.dataType).alias(field.name)
+            return name
+        value = name if field.name in types else "NULL"
+        return f"try_cast({value} AS {field.dataType.simpleString()}) AS {name}"
 
-    return rows.select(*map(column, schema))
+    return rows.selectExpr(*map(column, schema))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables, aligned by name, with null for columns that a table lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

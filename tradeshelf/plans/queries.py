@@ -3,23 +3,22 @@
 Each writes to ``output_dir``, by default a new scratch folder, and returns what it reads back from there.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeshelf.enrichment.enrich import Lookups
 from tradeshelf.functions.numbers import nan_to_null
 from tradeshelf.operators.joins import attach
+from tradeshelf.operators.shape import stack
 from tradeshelf.plans.backfill import backfill, prepare_runs
 from tradeshelf.plans.run import Outputs, RunOptions, run
+from tradeshelf.profiling.statistics import headline_figures
 from tradeshelf.schemas import CLEAN_LISTINGS, ENRICHMENT, RAW_LISTINGS
 from tradeshelf.sources.csv_files import read_csv
 from tradeshelf.sources.lake import read_lake
 from tradeshelf.sources.landing import batch_folder, read_landed
 from tradeshelf.sources.storage import scratch_folder
 from tradeshelf.sources.tables import Tables
-from tradeshelf.profiling.statistics import headline_figures
 from tradeshelf.warehouse.load import Load
 from tradeshelf.warehouse.queries import DEFAULT_LOAD_TIME
 from tradeshelf.warehouse.store import Warehouse, open_warehouse
@@ -54,7 +53,7 @@ def etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
         F.count(price).alias("priced_rows"),
         F.coalesce(F.sum(price), F.lit(0.0)).alias("price_total"),
     ]
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("sink"), *totals) for name, rows in sinks.items()))
+    return stack(rows.select(F.lit(name).alias("sink"), *totals) for name, rows in sinks.items())
 
 
 def etl_run_unenriched(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -36,24 +36,27 @@ MODE_STEPS = {
 }
 
 
-@dataclass(frozen=True)
 class Outputs:
     """Where runs put their results. Successive runs share one ``root``."""
 
-    root: str
-
-    landing = property(lambda self: f"{self.root}/landing")
-    crawl = property(lambda self: f"{self.root}/crawl")
-    csv = property(lambda self: f"{self.root}/clean_csv")
-    lake = property(lambda self: f"{self.root}/lake")
-    warehouse = property(lambda self: f"{self.root}/warehouse")
-    report = property(lambda self: f"{self.root}/report")
-    charts = property(lambda self: f"{self.root}/charts")
+    def __init__(self, root: str) -> None:
+        self.root = root
+        self.landing = f"{root}/landing"
+        self.crawl = f"{root}/crawl"
+        self.csv = f"{root}/clean_csv"
+        self.lake = f"{root}/lake"
+        self.warehouse = f"{root}/warehouse"
+        self.report = f"{root}/report"
+        self.charts = f"{root}/charts"
 
     def manifest(self, run_id: str) -> str:
         """The manifest file of a run."""
         return f"{self.root}/manifests/{run_id}.json"
 
+    def unreadable_files(self, run_id: str) -> str:
+        """The quarantine for the delivered files that a run could not read."""
+        return f"{self.root}/unreadable_files/{run_id}"
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -113,10 +116,16 @@ def run(tables: Tables, outputs: Outputs, options: RunOptions, feed: DataFrame |
 def load_everywhere(cleaned: DataFrame, tables: Tables, outputs: Outputs, options: RunOptions) -> dict[str, str]:
     """Send a stored clean batch to the CSV, the lake and the warehouse side by side; return their paths."""
     batch = Batches.single(cleaned, options.run_id, options.loaded_at)
+
+    def load_warehouse() -> None:
+        warehouse = open_warehouse(tables, outputs.warehouse)
+        load_batches(warehouse, batch)
+        warehouse.refresh_views()
+
     run_together(
         tables.spark,
         [
-            lambda: load_batches(open_warehouse(tables, outputs.warehouse), batch),
+            load_warehouse,
             lambda: write_csv(cleaned, outputs.csv),
             lambda: write_lake(batch.listings.drop("loaded_at"), outputs.lake),
         ],

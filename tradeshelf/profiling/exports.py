@@ -1,14 +1,14 @@
 """Writing the report and the chart data of one clean batch."""
 
-from collections.abc import Callable, Iterable
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tradeshelf.operators.distributions import box_figures, box_outliers
-from tradeshelf.operators.shape import conform
+from tradeshelf.operators.shape import conform, stack
 from tradeshelf.profiling import charts, statistics
 from tradeshelf.schemas import CLEAN_FIELDS, DOUBLE, TEXT, columns
 from tradeshelf.session import run_together
@@ -60,7 +60,7 @@ def write_report(cleaned: DataFrame, folder: str) -> DataFrame:
     sections: list[Callable[[], DataFrame]] = [partial(numeric_cells, name) for name in names]
     if "related_keywords" in cleaned.columns:
         sections.append(sample_cells)
-    report = _stack(run_together(spark, [partial(computed, cells) for cells in sections]))
+    report = stack(run_together(spark, [partial(computed, cells) for cells in sections]))
     report.hint("rebalance").write.mode("overwrite").parquet(folder)
     return spark.read.schema(REPORT).parquet(folder)
 
@@ -95,7 +95,7 @@ def write_chart_data(cleaned: DataFrame, folder: str, rules: CleaningRules = DEF
         return written.selectExpr(f"{chart_no} AS chart_no", f"'{name}' AS dataset", "count(*) AS row_count")
 
     exports = [partial(export, chart_no, name) for chart_no, name in enumerate(figures, 1)]
-    return _stack(run_together(cleaned.sparkSession, exports))
+    return stack(run_together(cleaned.sparkSession, exports))
 
 
 def write_response_outliers(cleaned: DataFrame, folder: str) -> DataFrame:
@@ -103,7 +103,3 @@ def write_response_outliers(cleaned: DataFrame, folder: str) -> DataFrame:
     fenced = materialize(charts.fenced_response_rates(cleaned), "rates")
     box_outliers(fenced, ["category_label"]).write.mode("overwrite").parquet(folder)
     return box_figures(fenced, ["category_label"])
-
-
-def _stack(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)

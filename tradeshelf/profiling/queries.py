@@ -5,7 +5,7 @@ Each reads only the service logs that its figures depend on.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeshelf.cleaning.steps import clean_rows, deduplicate
+from tradeshelf.cleaning.steps import clean_rows, deduplicate, label_and_locate
 from tradeshelf.enrichment.enrich import add_related_keywords, convert_prices
 from tradeshelf.enrichment.lookups import exchange_rates, related_words
 from tradeshelf.operators.distributions import box_outliers
@@ -47,18 +47,19 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of clean prices, with exact percentiles."""
-    return statistics.price_describe(clean_feed(spark, data_dir))
+    return statistics.price_describe(_stored(clean_feed(spark, data_dir), "price"))
 
 
 def price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price levels per category."""
-    return statistics.price_by_category(clean_feed(spark, data_dir))
+    return statistics.price_by_category(_stored(clean_feed(spark, data_dir), "category_label", "price"))
 
 
 def usd_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median dollar prices per category, ranked from the cheapest median up."""
     rates = exchange_rates(Tables(spark, data_dir).read("scrape_runs"))
-    return statistics.usd_by_category(clean_rows(convert_prices(_first_records(spark, data_dir), rates)))
+    converted = label_and_locate(convert_prices(_first_records(spark, data_dir), rates))
+    return statistics.usd_by_category(_stored(converted, "category_label", "price_usd"))
 
 
 def region_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def region_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of completeness scores, and the number of price anomalies."""
-    return statistics.quality_describe(clean_feed(spark, data_dir))
+    return statistics.quality_describe(_stored(clean_feed(spark, data_dir), "quality_score", "price_anomaly"))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's prices in 25 bins on a log scale."""
-    return charts.log_price_histogram(clean_feed(spark, data_dir))
+    return charts.log_price_histogram(_stored(clean_feed(spark, data_dir), "category_label", "price"))
 
 
 def price_bucket_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def price_bucket_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings in 20 bins, with their mean."""
-    return charts.rating_histogram(clean_feed(spark, data_dir))
+    return charts.rating_histogram(_stored(clean_feed(spark, data_dir), "rating"))
 
 
 def response_box_stats(spark: SparkSession, data_dir: str, outliers_dir: str | None = None) -> DataFrame:
@@ -124,7 +125,7 @@ def key_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness scores in 20 bins, with their mean."""
-    return charts.quality_histogram(clean_feed(spark, data_dir))
+    return charts.quality_histogram(_stored(clean_feed(spark, data_dir), "quality_score"))
 
 
 def price_rating_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,5 +153,10 @@ def approx_frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_keywords(_first_records(spark, data_dir))
 
 
+def _stored(cleaned: DataFrame, *names: str) -> DataFrame:
+    """Store just these columns, so that a figure which takes several passes cleans the feed only once."""
+    return materialize(cleaned.select(*names), "columns")
+
+
 def _first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate(Tables(spark, data_dir).read("raw_listings"))

@@ -16,6 +16,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method; Spark then generates smaller ones per operator instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A run has a few hundred stages, and later runs and increments can reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no JARs, and a class loader per session slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A JSON object may legally repeat a key; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression dominates the time to build a plan.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.functions.numbers import nan_to_null
+from tradeshelf.operators.shape import project, stack
 from tradeshelf.schemas import LISTING
 
 
@@ -15,9 +16,5 @@ def combine_feeds(feed: DataFrame, file_records: DataFrame, page_listings: DataF
     from_table = feed.selectExpr("'table' AS feed", "seq AS origin_id", "1 AS record_no", "*")
     from_files = file_records.selectExpr("'file' AS feed", "file_id AS origin_id", "*")
     from_pages = page_listings.selectExpr("'page' AS feed", "fetch_id AS origin_id", "card_no AS record_no", "*")
-    combined = (
-        from_table.unionByName(from_files, allowMissingColumns=True)
-        .unionByName(from_pages, allowMissingColumns=True)
-        .select("feed", "origin_id", "record_no", *LISTING.names)
-    )
+    combined = project(stack([from_table, from_files, from_pages]), ["feed", "origin_id", "record_no", *LISTING.names])
     return combined.withColumns({name: nan_to_null(name) for name, kind in combined.dtypes if kind == "double"})

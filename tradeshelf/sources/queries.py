@@ -1,12 +1,14 @@
 """Landing and export jobs over a folder of input tables. Each returns what it reads back from storage."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeshelf.collection.queries import cards_to_listings
 from tradeshelf.plans.prepare import BY_RUN, clean_feed
 from tradeshelf.schemas import CLEAN_LISTINGS, RAW_LISTINGS
-from tradeshelf.sources import array_files, csv_files, feeds, lake, landing
+from tradeshelf.sources import array_files, csv_files, feeds, lake, landing, synthetic
 from tradeshelf.sources.storage import materialize, scratch_folder
 from tradeshelf.sources.tables import Tables
 
@@ -66,6 +68,11 @@ def category_lake_read(spark: SparkSession, data_dir: str, category: str = "text
     return history.select("run_id", "id", "category", "title", "supplier", "price", "quality_score")
 
 
+def synthetic_listings(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 8, 1)) -> DataFrame:
+    """A seeded feed for load tests, with 120 made-up records for each crawl target of a known category."""
+    return synthetic.synthetic_listings(Tables(spark, data_dir).read("crawl_targets"), as_of)
+
+
 def _latest_run(rows: DataFrame) -> DataFrame:
     """The run id is fetched first, since only a literal reaches the scan and lets it skip files."""
     [(latest,)] = rows.agg(F.max("run_id")).collect()

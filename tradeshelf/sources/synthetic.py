@@ -1,0 +1,118 @@
+"""Made-up listings for demos and load tests, generated where they are needed instead of shipped there."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tradeshelf.functions.text import content_key, format_price, join_places
+from tradeshelf.operators.shape import conform
+from tradeshelf.schemas import RAW_LISTINGS
+
+
+@dataclass(frozen=True)
+class Assortment:
+    """What a category sells, in which units, and between which rupee prices."""
+
+    products: tuple[str, ...]
+    units: tuple[str, ...]
+    price_range: tuple[int, int]
+
+
+# Invented products and units, with each category's range of rupee prices.
+ASSORTMENTS = {
+    "industrial-machinery": Assortment(("Sheet Shear", "Jaw Crusher", "Steam Boiler"), ("pc", "line"), (15_000, 4_500_000)),
+    "electronics-components": Assortment(("Relay Board", "Toroid Coil", "Heat Sink"), ("pc", "reel"), (50, 85_000)),
+    "textile-fabric": Assortment(("Jute Canvas", "Poplin Bolt", "Fleece Lining"), ("mtr", "bale"), (80, 1_500)),
+    "agriculture-equipment": Assortment(("Disc Harrow", "Hay Baler", "Milk Chiller"), ("pc", "rig"), (2_500, 850_000)),
+    "construction-materials": Assortment(("Roof Purlin", "Paver Brick", "Wall Putty"), ("sack", "tonne"), (120, 95_000)),
+}
+# The share of listings that lack each field.
+MISSING_SHARES = {
+    "price": 0.08,
+    "rating": 0.30,
+    "response_rate_pct": 0.15,
+    "response_time": 0.20,
+    "certification": 0.375,
+    "years_in_business": 0.20,
+}
+_STATE_OF_CITY = {
+    "Panaji": "Goa",
+    "Udaipur": "Rajasthan",
+    "Amritsar": "Punjab",
+    "Dehradun": "Uttarakhand",
+    "Mysuru": "Karnataka",
+    "Madurai": "Tamil Nadu",
+    "Cuttack": "Odisha",
+    "Raipur": "Chhattisgarh",
+}
+
+
+def synthetic_listings(
+    searches: DataFrame,
+    as_of: datetime,
+    per_search: int = 120,
+    seed: int = 42,
+    assortments: Mapping[str, Assortment] = ASSORTMENTS,
+) -> DataFrame:
+    """Generate ``per_search`` raw records for each distinct ``term`` whose ``category`` has an assortment.
+
+    Every value is a hash of the seed, the term, the record's number and the field, so the table is the
+    same under any partitioning and after any task retry.
+    """
+
+    def draw(field: str, low: int, high: int) -> Column:
+        return F.expr(f"pmod(xxhash64(seq, '{field}'), {high - low + 1}) + {low}")
+
+    def one_of(field: str, options: Sequence) -> Column:
+        return F.get(F.lit(list(options)), draw(field, 0, len(options) - 1).cast("int"))
+
+    def offer(goods: Assortment) -> Column:
+        paise = draw("price", goods.price_range[0] * 100, goods.price_range[1] * 100)
+        product, unit = one_of("product", goods.products), one_of("unit", goods.units)
+        return F.struct(product.alias("product"), unit.alias("unit"), (paise / 100).alias("price"))
+
+    offers = [F.when(F.col("category") == name, offer(goods)) for name, goods in assortments.items()]
+    drawn = {
+        "title": F.format_string("%s Mk %d", "offer.product", draw("mark", 1, 999)),
+        "price": F.col("offer.price"),
+        "unit": F.col("offer.unit"),
+        "moq": one_of("moq", (1, 5, 10, 25, 50, 100, 500)),
+        "supplier": F.format_string("Sample Trader %04d", draw("supplier", 1, 2000)),
+        "city": one_of("place", list(_STATE_OF_CITY)),
+        "state": one_of("place", list(_STATE_OF_CITY.values())),
+        "rating": draw("rating", 30, 50) / 10,
+        "response_rate_pct": draw("response_rate_pct", 50, 100),
+        "response_time": one_of("response_time", ("Same day", "Next day", "About a week")),
+        "certification": one_of("certification", ("LabPass", "SafeMark", "GreenSeal")),
+        "years_in_business": draw("years_in_business", 1, 35),
+        "listed_date": F.date_sub(F.lit(as_of.date()), draw("age", 0, 365).cast("int")),
+    }
+    for name, share in MISSING_SHARES.items():
+        drawn[name] = F.when(draw(f"lacks {name}", 0, 999) >= share * 1000, drawn[name])
+    derived = {
+        "id": content_key("title", "supplier", "city"),
+        "price_raw": format_price(F.col("price"), F.col("unit")),
+        "location": join_places("city", "state"),
+        "url": F.format_string("https://sample.example/item/%016x", "seq"),
+        "currency": F.lit("INR"),
+        "source": F.lit("synthetic"),
+        "run_id": F.lit("synthetic"),
+        "scraped_at": F.lit(as_of.isoformat()),
+    }
+    slots = _slots(searches.where(F.col("category").isin(list(assortments))), per_search, seed)
+    listings = slots.withColumn("offer", F.coalesce(*offers)).withColumns(drawn).withColumns(derived)
+    return conform(listings, RAW_LISTINGS)
+
+
+def _slots(searches: DataFrame, per_search: int, seed: int, block: int = 10_000) -> DataFrame:
+    """One row per record to make. Blocks are spread first, so a few huge searches still use all executors."""
+    blocks = searches.select("term", "category").distinct().selectExpr(
+        "*", f"explode(sequence(0L, {per_search}L, {block}L)) AS start"
+    )
+    numbered = blocks.repartition(searches.sparkSession.sparkContext.defaultParallelism, "term", "start").selectExpr(
+        "*", f"explode(sequence(start, least(start + {block - 1}, {per_search}L))) AS record_no"
+    )
+    return numbered.where(f"record_no < {per_search}").selectExpr("category", f"xxhash64({seed}L, term, record_no) AS seq")

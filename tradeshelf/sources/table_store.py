@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tradeshelf.operators.shape import empty_table
+from tradeshelf.operators.shape import empty_table, project
 from tradeshelf.sources import storage
 
 
@@ -91,7 +91,7 @@ class Draft:
     def replace(self, table: str, rows: DataFrame, keep: Sequence[str] = ()) -> None:
         """Write ``rows`` to a new folder, which takes the place of all the table's folders but ``keep``."""
         folder = f"{self.store.root}/{table}/{self.version:010d}-{uuid.uuid4().hex[:8]}"
-        rows.select(*self.store.schemas[table].names).write.parquet(folder)
+        project(rows, self.store.schemas[table].names).write.parquet(folder)
         self.assign(table, [*keep, folder])
 
     def append(self, table: str, rows: DataFrame) -> None:

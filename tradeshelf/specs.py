@@ -28,5 +28,5 @@ def spec_sql(name: str) -> str:
         lines = re.findall(r"^-- uses: (.*)$", _statements()[current], re.MULTILINE)
         uses[current] = [used for line in lines for used in line.split(", ")]
         waiting += uses[current]
-    parts = (f"{part} AS (\n{_statements()[part]})" for part in TopologicalSorter(uses).static_order())
+    parts = (f"{part} AS MATERIALIZED (\n{_statements()[part]})" for part in TopologicalSorter(uses).static_order())
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tradeshelf.operators.shape import project
 from tradeshelf.sources.storage import size_in_bytes
 from tradeshelf.sources.table_store import Draft, TableStore
 
@@ -72,7 +73,7 @@ class TableStream(ABC):
         table, folders = self.tables[name], draft.folders(name)
         settled = settled_folders([size_in_bytes(self.store.spark, folder) for folder in folders])
         recent = self.store.read_folders(name, folders[settled:])
-        draft.replace(name, table.fold(rows.select(*table.schema.names).union(recent)), keep=folders[:settled])
+        draft.replace(name, table.fold(project(rows, table.schema.names).union(recent)), keep=folders[:settled])
 
 
 def settled_folders(sizes: Sequence[int]) -> int:

@@ -11,7 +11,7 @@ from tradeshelf.cleaning.steps import clean_rows, deduplicate
 from tradeshelf.collection.cards import page_listings, scan_pages, scanned_schema
 from tradeshelf.collection.frontier import fetch_succeeded, first_successes, unseen
 from tradeshelf.collection.site import DEFAULT_SITE, Site
-from tradeshelf.operators.dedup import keep_first
+from tradeshelf.operators.dedup import keep_first, keep_last
 from tradeshelf.operators.merge import fold_changes, stamp_changes
 from tradeshelf.schemas import DERIVED, DOUBLE, LONG, RAW_LISTINGS, TEXT, TIME, columns
 from tradeshelf.streaming.base import FoldedTable, TableStream
@@ -119,7 +119,7 @@ class HourlyQuality(TableStream):
             avg_quality_score=DOUBLE,
             increment_no=LONG,
         )
-        latest = partial(keep_first, keys=["window_start", "source"], order=[F.desc("increment_no")])
+        latest = partial(keep_last, keys=["window_start", "source"], order=["increment_no"])
         super().__init__(spark, root, {"hours": FoldedTable(schema, latest)})
         self.rules = rules
 

@@ -1,13 +1,12 @@
 """The warehouse's constraints, and stored values that have drifted apart."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tradeshelf.functions.text import parse_iso_date
 from tradeshelf.operators.constraints import RowRule, broken_rules, dangling_links, not_null, repeated_keys
+from tradeshelf.operators.shape import stack
 
 # Per table, its key followed by the other columns that must have a value.
 REQUIRED_COLUMNS = {"suppliers": ("supplier_id", "name"), "products": ("id", "title")}
@@ -40,8 +39,7 @@ def violation_report(batch: DataFrame, suppliers: DataFrame, products: DataFrame
         ("stored_products", key_violations("products", products)),
         ("stored_products", unknown_suppliers(products, suppliers)),
     ]
-    named = (rows.select(F.lit(table).alias("table_name"), "*") for table, rows in findings)
-    return reduce(DataFrame.unionByName, named)
+    return stack(rows.select(F.lit(table).alias("table_name"), "*") for table, rows in findings)
 
 
 def stale_prices(products: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

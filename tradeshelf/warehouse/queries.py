@@ -1,12 +1,12 @@
 """Warehouse jobs over a folder of input tables. Those that write start from its stored tables."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeshelf.cleaning.steps import deduplicate
+from tradeshelf.operators.shape import stack
 from tradeshelf.plans.prepare import clean_feed
 from tradeshelf.sources.storage import materialize, scratch_folder
 from tradeshelf.sources.tables import Tables
@@ -66,16 +66,15 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse, import the stored tables, open it again and list its tables and views."""
     tables, root = Tables(spark, data_dir), scratch_folder(spark, "warehouse")
     Warehouse(spark, root).import_tables(suppliers=tables.read("stored_suppliers"), products=tables.read("stored_products"))
-    entries = (
+    return stack(
         rows.select(
             F.lit(name).alias("object_name"),
             F.lit("table" if name in TABLES else "view").alias("object_type"),
             F.lit(len(rows.columns)).alias("column_count"),
             F.count("*").alias("row_count"),
         )
-        for name, rows in Warehouse(spark, root).register().items()
+        for name, rows in Warehouse(spark, root).refresh_views().items()
     )
-    return reduce(DataFrame.union, entries)
 
 
 def warehouse_sql(spark: SparkSession, data_dir: str, sql: str = SUPPLY_BY_CATEGORY_AND_HOME_REGION) -> DataFrame:

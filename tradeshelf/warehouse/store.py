@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeshelf import schemas
 from tradeshelf.operators.constraints import require_none
-from tradeshelf.operators.dedup import keep_first
+from tradeshelf.operators.dedup import keep_last
 from tradeshelf.operators.shape import conform, empty_table
 from tradeshelf.sources import storage
 from tradeshelf.sources.table_store import Draft, TableStore
@@ -65,7 +65,7 @@ class Warehouse:
         require_none([*checks, *further_checks])
         draft.commit()
 
-    def register(self) -> dict[str, DataFrame]:
+    def refresh_views(self) -> dict[str, DataFrame]:
         """Create or replace the session's views of the tables and summaries, all from one commit."""
         published = self.store.draft()
         objects = {name: _visible(published, name) for name in TABLES}
@@ -79,7 +79,7 @@ class Warehouse:
 
     def sql(self, text: str, **parameters: Any) -> DataFrame:
         """Run Spark SQL over the current tables and views. ``parameters`` fill its ``:name`` markers."""
-        self.register()
+        self.refresh_views()
         return self.spark.sql(text, args=parameters)
 
     def _record_schema_version(self) -> None:
@@ -103,5 +103,5 @@ def open_warehouse(inputs: Tables, root: str, seeded: Iterable[str] = ("supplier
 def _visible(published: Draft, name: str) -> DataFrame:
     rows = published.read(name)
     if name == "ingestion_runs":
-        return keep_first(rows, ["run_id"], [F.desc("version")]).drop("version")
+        return keep_last(rows, ["run_id"], ["version"]).drop("version")
     return rows
