@@ -28,7 +28,10 @@ FIELD_VALUES = {
     "response_time": ["Same day", None],
     "certification": ["LabPass", "", None],
     "years_in_business": [-1, 0, 3, 4, 7, 15, 16, None],
-    "listed_date": ["2025-12-31", "2026-01-15", "2026-03-01", "2031-01-01", "2026-02-30", "2026-3-7", "2026-01-15\n", "", None],
+    "listed_date": [
+        *("2025-12-31", "2026-01-15", "2026-03-01", "2031-01-01"),
+        *("2026-02-30", "2026-3-7", "2026-01-15\n", "", None),
+    ],
     "source": ["feed", "", None],
     "url": [*(f"https://shop.example/{number}" for number in range(400)), *[""] * 400, *[None] * 400],
 }

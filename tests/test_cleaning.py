@@ -38,17 +38,19 @@ def test_prices_are_recovered_only_when_missing_and_then_range_checked(spark):
         (NAN, "₹1,000", (1000.0, False, "1K–10K")),
         (None, "Ask", (None, False, None)),
     ]
-    raw = frame(spark, RAW_LISTINGS, [listing(n, "a", price=case[0], price_raw=case[1]) for n, case in enumerate(cases)])
+    rows = [listing(seq, "a", price=price, price_raw=text) for seq, (price, text, _) in enumerate(cases)]
+    raw = frame(spark, RAW_LISTINGS, rows)
     repaired = values(steps.repair_prices(raw), "seq", "price", "price_anomaly", "price_bucket")
     assert [row[1:] for row in repaired] == [case[2] for case in cases]
 
 
 def test_enrichment_sees_the_price_as_delivered_and_falls_back_without_answers(spark, no_answers):
-    raw = frame(spark, RAW_LISTINGS, [listing(1, "a", price_raw="₹100"), listing(2, "b", price=1e9), listing(3, "c", price=69701.25)])
-    cleaned = prepare(raw, no_answers)
+    rows = [listing(1, "a", price_raw="₹100"), listing(2, "b", price=1e9), listing(3, "c", price=69701.25)]
+    cleaned = prepare(frame(spark, RAW_LISTINGS, rows), no_answers)
     assert cleaned.dtypes == frame(spark, CLEAN_LISTINGS, []).dtypes
     assert values(cleaned, "seq", "price", "price_usd") == [(1, 100.0, None), (2, None, 1.2e7), (3, 69701.25, 836.41)]
-    assert set(values(cleaned, "related_keywords", "country_region", "country_subregion")) == {("", "Asia", "Southern Asia")}
+    fallbacks = values(cleaned, "related_keywords", "country_region", "country_subregion")
+    assert set(fallbacks) == {("", "Asia", "Southern Asia")}
 
 
 def test_a_narrow_batch_with_text_prices_is_scored_on_the_fields_it_has(spark, no_answers):
@@ -75,6 +77,6 @@ def test_records_without_an_order_are_refused(spark):
 def test_verification_reports_totals_and_refuses_repeated_ids(spark):
     raw = frame(spark, RAW_LISTINGS, [listing(1, "a", price=5.0), listing(2, "a"), listing(3, "b")])
     totals = checks.verify_clean(raw, steps.clean(raw))
-    assert totals == {"rows_in": 3, "rows_out": 2, "duplicates_removed": 1, "priced_pct": 50.0, "avg_quality_score": 50.0}
+    assert totals == dict(rows_in=3, rows_out=2, duplicates_removed=1, priced_pct=50.0, avg_quality_score=50.0)
     with pytest.raises(ConstraintError):
         checks.verify_clean(raw, steps.clean_rows(raw))

@@ -1,7 +1,5 @@
 """Collection sessions: what is landed, what is marked seen, and what a stop in between does."""
 
-from dataclasses import replace
-
 import pytest
 
 from tests.awkward import fetch, key, search_url
@@ -9,7 +7,7 @@ from tests.support import frame, values
 from tradeshelf.collection import cards, frontier
 from tradeshelf.collection.crawl import Crawl
 from tradeshelf.collection.markup import Selector
-from tradeshelf.collection.site import DEFAULT_SITE
+from tradeshelf.collection.site import Site
 from tradeshelf.schemas import CRAWL_TARGETS, FETCHED_PAGES
 
 PAGE_1, PAGE_2, PAGE_3 = (search_url("valve", number) for number in (1, 2, 3))
@@ -26,7 +24,11 @@ def targets(spark):
 
 @pytest.fixture(scope="module")
 def fetches(spark):
-    log = [fetch(1, PAGE_1, page("A", "पंप")), fetch(2, PAGE_2, "no cards"), fetch(3, PAGE_3, page("Error"), http_status=500)]
+    log = [
+        fetch(1, PAGE_1, page("A", "पंप")),
+        fetch(2, PAGE_2, "no cards"),
+        fetch(3, PAGE_3, page("Error"), http_status=500),
+    ]
     return frame(spark, FETCHED_PAGES, [*log, *log, fetch(4, PAGE_1, page("Later")), fetch(5, PAGE_3, page("C"))])
 
 
@@ -56,9 +58,10 @@ def test_pages_can_be_marked_seen_without_landing_them(spark, tmp_path, targets,
 
 
 def test_another_site_has_its_own_addresses_and_layout(spark, targets):
-    site = replace(DEFAULT_SITE, search_url="s/%s/%d", pages_per_term=1, link_root="r", card_selectors=(Selector("article"),))
+    site = Site(search_url="s/%s/%d", pages_per_term=1, link_root="r", card_selectors=(Selector("article"),))
     assert values(frontier.planned_pages(targets, site), "url") == [("s/valve/1",)]
-    log = frame(spark, FETCHED_PAGES, [fetch(1, "s/valve/1", '<article><h2><a href="/1">A</a></h2></article>' + page("B"))])
+    html = '<article><h2><a href="/1">A</a></h2></article>' + page("B")
+    log = frame(spark, FETCHED_PAGES, [fetch(1, "s/valve/1", html)])
     assert values(cards.page_listings(cards.scan_pages(log, site), site), "title", "url") == [("A", "r/1")]
 
 

@@ -69,7 +69,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 def test_frequent_keywords_miss_no_common_word_and_report_no_rare_one(spark, data_dir):
     tokens = [row for row in run_spec("title_tokens", data_dir) if row["category"] is not None]
-    totals, exact = Counter(row["category"] for row in tokens), Counter((row["category"], row["token"]) for row in tokens)
+    totals = Counter(row["category"] for row in tokens)
+    exact = Counter((row["category"], row["token"]) for row in tokens)
     reported = values(JOBS["approx_frequent_keywords"](spark, data_dir))
     assert {pair for pair, n in exact.items() if n >= 0.01 * totals[pair[0]]} <= {row[:2] for row in reported}
     for category, token, occurrences, total in reported:
@@ -122,7 +123,9 @@ def test_models_fall_back_for_unknown_listings_and_give_null_without_training(sp
     ]
     listings = frame(spark, RAW_LISTINGS, rows)
     predicted, estimated = models.predict_categories(listings), models.estimate_prices(listings)
-    assert values(predicted, "role", "predicted_category") == [(role, "pumps") for role in ("test", "train", "unlabelled")]
+    assert values(predicted, "role", "predicted_category") == [
+        (role, "pumps") for role in ("test", "train", "unlabelled")
+    ]
     assert values(estimated, "role", "estimated_price") == [(role, 100.0) for role in ("test", "train", "unpriced")]
     assert values(models.category_accuracy(predicted)) == [(1, 0.0, 0.0)]
     assert values(models.price_error(estimated)) == [(1, pytest.approx(log10(20)), pytest.approx(log10(20)))]

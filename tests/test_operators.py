@@ -43,7 +43,8 @@ def sample_rows(spark, samples):
 
 
 def test_keep_first_and_last_keep_whole_rows(spark):
-    rows = frame(spark, columns(key=TEXT, seq=INT, x=TEXT), [("a", 2, "full"), ("a", 1, None), (None, 4, "p"), (None, 3, "q")])
+    copies = [("a", 2, "full"), ("a", 1, None), (None, 4, "p"), (None, 3, "q")]
+    rows = frame(spark, columns(key=TEXT, seq=INT, x=TEXT), copies)
     assert values(keep_first(rows, ["key"], ["seq"])) == [(None, 3, "q"), ("a", 1, None)]
     assert values(keep_last(rows, ["key"], ["seq"])) == [(None, 4, "p"), ("a", 2, "full")]
 
@@ -76,7 +77,8 @@ def test_exact_quantiles_match_numpy(sample_rows, samples):
 
 def test_exact_quantiles_without_groups_and_with_infinities(spark):
     rows = frame(spark, GROUPED, [("a", x) for x in (-INF, 1.0, 2.0, INF, INF)])
-    assert values(summarize(rows, [], "x", {"low": 0, "mid": 0.5, "high": 0.9}, n=F.count("*"))) == [(5, -INF, 2.0, INF)]
+    figures = summarize(rows, [], "x", {"low": 0, "mid": 0.5, "high": 0.9}, n=F.count("*"))
+    assert values(figures) == [(5, -INF, 2.0, INF)]
 
 
 def test_histogram_matches_numpy(sample_rows, samples):
@@ -98,7 +100,8 @@ def test_box_figures_match_their_definition(sample_rows, samples):
         high = max(q3, max(x for x in numbers if x <= q3 + 1.5 * (q3 - q1)))
         box = figures[group]
         assert (box["n"], box["whisker_low"], box["whisker_high"]) == (len(numbers), low, high)
-        assert (box["outliers_low"], box["outliers_high"]) == (sum(x < low for x in numbers), sum(x > high for x in numbers))
+        assert box["outliers_low"] == sum(x < low for x in numbers)
+        assert box["outliers_high"] == sum(x > high for x in numbers)
     outliers = distributions.box_outliers(fenced, ["group"]).where("group = 'mostly copies'")
     assert values(outliers, "value", "side", "n") == [(1.0, "low", 1), (50.0, "high", 1), (60.0, "high", 2)]
 

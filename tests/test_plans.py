@@ -23,7 +23,8 @@ def test_cleaning_shuffles_once_and_drops_copies_before_it(spark, data_dir):
 
 
 def test_a_count_reads_only_its_columns(spark, data_dir):
-    assert "ReadSchema: struct<seq:bigint,id:string,category:string>" in plan_of(JOBS["category_counts"](spark, data_dir))
+    plan = plan_of(JOBS["category_counts"](spark, data_dir))
+    assert "ReadSchema: struct<seq:bigint,id:string,category:string>" in plan
 
 
 def test_failed_fetches_are_filtered_at_the_scan_and_pages_are_read_once(spark, data_dir):
@@ -44,7 +45,14 @@ def test_top_k_reports_sort_no_whole_table(spark, data_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["enrich_listings", "null_profile", "category_summary", "price_describe", "rating_histogram", "constraint_violations"],
+    [
+        "enrich_listings",
+        "null_profile",
+        "category_summary",
+        "price_describe",
+        "rating_histogram",
+        "constraint_violations",
+    ],
 )
 def test_no_cross_join_python_or_whole_group_buffer(spark, data_dir, name):
     plan = plan_of(JOBS[name](spark, data_dir))
@@ -63,9 +71,11 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
         "spark.sql.shuffle.partitions": "32",
     }.items():
         session.conf.set(name, value)
-    rows = session.range(0, 90_000, numPartitions=16).selectExpr("md5(string(id))", "string(if(id % 3 = 0, 0, id)) AS key")
+    numbers = session.range(0, 90_000, numPartitions=16)
+    rows = numbers.selectExpr("md5(string(id))", "string(if(id % 3 = 0, 0, id)) AS key")
     lookup = keep_last(session.range(50_000).selectExpr("string(id) AS key", "id"), ["key"], ["id"])
-    rows_per_task = attach(rows, lookup, ["key"]).groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.struct("*")))
+    joined = attach(rows, lookup, ["key"])
+    rows_per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.struct("*")))
     sizes = [row[1] for row in rows_per_task.collect()]
     assert "skew=true" in plan_of(rows_per_task)
     assert sum(sizes) == 90_000 and max(sizes) < 9_000

@@ -100,4 +100,6 @@ def test_command_line_loads_files_and_made_up_listings_and_answers_sql(tables, o
     question = "SELECT (SELECT years_in_business FROM suppliers WHERE name = 'S') || '/' || count(*) AS n FROM products"
     assert main(["sql", "--output", outputs.root, question]) == 0
     assert "|4/18|" in capsys.readouterr().out
+    assert main(["summary", "--output", outputs.root]) == 0
+    assert "Textile & Fabric" in capsys.readouterr().out
     assert main(["backfill", "--data", str(tmp_path / "missing"), "--output", outputs.root]) == 1

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -35,8 +36,10 @@ def test_array_files_are_read_from_a_folder_and_broken_ones_set_aside(spark, tmp
     # A delivery that was cut off, made up for the test.
     (tmp_path / "cut.json").write_text('[{"id": "a"}, {"id"')
     quarantine = str(tmp_path / "quarantine")
-    found = array_files.read_array_files(array_files.list_array_files(spark, str(tmp_path)), quarantine, ["rating", "supplier"])
-    assert values(found, "record_no", "id", "price", "file_keys") == [(1, "é", None, ["rating"]), (2, None, 4.5, ["rating"])]
+    files = array_files.list_array_files(spark, str(tmp_path))
+    found = array_files.read_array_files(files, quarantine, ["rating", "supplier"])
+    assert values(found, "record_no", "id", "price") == [(1, "é", None), (2, None, 4.5)]
+    assert values(found, "file_keys") == [(["rating"],)] * 2
     assert values(spark.read.parquet(quarantine), "file_name", "payload") == [("cut.json", '[{"id": "a"}, {"id"')]
 
 
@@ -60,7 +63,8 @@ def test_csv_null_marker_keeps_empty_text_apart(spark, tmp_path):
 
 def test_lake_adds_new_runs_replaces_reruns_and_prunes(spark, tmp_path):
     folder = str(tmp_path / "lake")
-    lake.write_lake(frame(spark, LAKE, [("1", "a/b", "01"), ("2", "A/b", "01"), ("3", "", "01"), ("4", None, "01")]), folder)
+    first_run = [("1", "a/b", "01"), ("2", "A/b", "01"), ("3", "", "01"), ("4", None, "01")]
+    lake.write_lake(frame(spark, LAKE, first_run), folder)
     lake.write_lake(frame(spark, LAKE, [("5", "a/b", "02")]), folder)
     lake.write_lake(frame(spark, LAKE, [("6", "a/b", "02")]), folder)
     assert values(lake.read_category(spark, folder, None, LAKE)) == [("3", None, "01"), ("4", None, "01")]
@@ -81,7 +85,7 @@ def test_a_table_without_categories_overwrites_one_plain_folder(spark, tmp_path)
 
 
 def test_drafts_are_invisible_until_committed_and_old_readers_keep_working(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), NUMBERS)
+    store = TableStore(spark, str(tmp_path / "store"), NUMBERS)
     draft = store.draft()
     draft.append("numbers", frame(spark, NUMBERS["numbers"], [(1,)]))
     assert values(store.read("numbers")) == []
@@ -91,7 +95,11 @@ def test_drafts_are_invisible_until_committed_and_old_readers_keep_working(spark
     draft.append("numbers", frame(spark, NUMBERS["numbers"], [(3,)]))
     draft.commit()
     assert values(old_reader) == [(1,)]
-    assert values(TableStore(spark, str(tmp_path), NUMBERS).read("numbers")) == [(2,), (3,)]
+    assert values(store.read_folders("numbers", store.unused_folders())) == [(1,)]
+
+    copy = TableStore(spark, str(shutil.copytree(tmp_path / "store", tmp_path / "copy")), NUMBERS).read("numbers")
+    assert values(copy) == [(2,), (3,)]
+    assert all("/copy/" in path for path in copy.inputFiles())
 
 
 def test_the_last_version_is_found_and_a_stale_draft_is_refused(spark, tmp_path):
@@ -120,7 +128,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_synthetic_listings_repeat_and_have_the_set_gaps(spark):
-    searches = [("yarn", "textile-fabric"), ("yarn", "textile-fabric"), ("hoe", "agriculture-equipment"), ("x", "other")]
+    searches = [("yarn", "textile-fabric")] * 2 + [("hoe", "agriculture-equipment"), ("x", "other")]
     targets, as_of = frame(spark, CRAWL_TARGETS, searches), datetime(2026, 8, 1)
     made = synthetic.synthetic_listings(targets, as_of, per_search=10_001)
     rows = records(made)

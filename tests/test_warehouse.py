@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import RUNS, awkward_tables, key, listing
-from tests.support import assert_same_rows, frame, records, run_spec, values, write_tables
+from tests.support import assert_same_rows, frame, plan_of, records, run_spec, values, write_tables
 from tradeshelf.enrichment.enrich import Lookups
 from tradeshelf.operators.constraints import ConstraintError
+from tradeshelf.operators.merge import upsert
 from tradeshelf.plans.backfill import backfill, prepare_runs
 from tradeshelf.plans.prepare import prepare
 from tradeshelf.schemas import PRODUCTS, RAW_LISTINGS, SUPPLIERS
 from tradeshelf.sources.tables import Tables
 from tradeshelf.warehouse.load import Batches, Load, load_batches, unfinished_records
+from tradeshelf.warehouse.model import PRODUCT_POLICY
 from tradeshelf.warehouse.store import Warehouse, open_warehouse
 
 
@@ -32,7 +34,8 @@ def warehouse(spark, tmp_path):
 
 
 def test_a_load_refreshes_only_the_named_columns_and_can_be_repeated(spark, warehouse):
-    changes = batch(spark, 2, listing(1, "a", price=2000.0, certification="CE"), listing(2, "b"), listing(3, "c", title=None))
+    known = listing(1, "a", price=2000.0, certification="CE")
+    changes = batch(spark, 2, known, listing(2, "b"), listing(3, "c", title=None))
     for _ in range(2):
         load_batches(warehouse, changes)
         products = values(warehouse.table("products"), "id", "title", "price", "price_bucket", "supplier_id")
@@ -44,6 +47,30 @@ def test_a_load_refreshes_only_the_named_columns_and_can_be_repeated(spark, ware
         assert values(warehouse.quarantined(), "id", "run_id") == [("c", "run2")]
 
 
+def test_a_corrected_rerun_empties_only_its_own_quarantine(spark, warehouse):
+    load_batches(warehouse, batch(spark, 1, listing(1, "b", title=None)))
+    load_batches(warehouse, batch(spark, 2, listing(2, "c", supplier=None)))
+    load_batches(warehouse, batch(spark, 2, listing(2, "c")))
+    assert values(warehouse.quarantined(), "id", "run_id") == [("b", "run1")]
+
+
+def test_bucketed_products_are_merged_without_shuffling_them(spark, tmp_path):
+    root = str(tmp_path / "trader's warehouse")
+    for day, buckets in enumerate([None, 3, 4, 4], 1):
+        warehouse = Warehouse(spark, root, buckets)
+        changes = batch(spark, day, *(listing(n, f"{n:03d}", price=float(day)) for n in range(20 * day, 20 * day + 40)))
+        load_batches(warehouse, changes)
+    stored = warehouse.table("products")
+    assert values(stored, "id", "price") == [(f"{n:03d}", min(n // 20, 4)) for n in range(20, 120)]
+    assert values(Warehouse(spark, root).table("products")) == values(stored)
+    assert values(warehouse.sql("SELECT median_price_inr FROM v_category_summary")) == [(3.0,)]
+    assert len(stored.inputFiles()) == 4
+
+    sides = (warehouse.store.arrange("products", rows) for rows in (stored, frame(spark, PRODUCTS, [{"id": "x"}])))
+    plan = plan_of(upsert(*sides, PRODUCT_POLICY))
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
 def test_a_load_that_breaks_a_constraint_is_audited_and_publishes_nothing(spark, warehouse):
     cleaned = prepare(frame(spark, RAW_LISTINGS, [listing(1, "b", supplier="New")]))
     with pytest.raises(ConstraintError, match="repeated_id"):
@@ -97,5 +124,6 @@ def test_a_stopped_load_is_invisible_and_its_restart_completes_it(spark, tmp_pat
 
     assert backfill(restarted, raw, run_log, lookups)
     assert not backfill(restarted, raw, run_log, lookups)
-    for name, spec in [("suppliers", "load_runs_suppliers"), ("products", "load_runs_products"), ("ingestion_runs", "load_audit")]:
+    specs = {"suppliers": "load_runs_suppliers", "products": "load_runs_products", "ingestion_runs": "load_audit"}
+    for name, spec in specs.items():
         assert_same_rows(records(restarted.table(name)), run_spec(spec, tables.folder))

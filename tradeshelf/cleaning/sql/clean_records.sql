@@ -7,4 +7,7 @@ SELECT r.* REPLACE (p.price AS price, p.currency AS currency, l.city AS city, l.
        20e0 * (1 + (p.price IS NOT NULL)::INT + (supplier IS NOT NULL)::INT + (g.rating IS NOT NULL)::INT
                  + (g.response_rate_pct IS NOT NULL)::INT) AS quality_score
 FROM raw_listings r
-JOIN clean_prices p USING (seq) JOIN label_and_locate l USING (seq) JOIN grade_supplier_signals g USING (seq)
+-- With plain equality DuckDB would allocate every column over the whole sparse range of seq.
+JOIN clean_prices p ON p.seq IS NOT DISTINCT FROM r.seq
+JOIN label_and_locate l ON l.seq IS NOT DISTINCT FROM r.seq
+JOIN grade_supplier_signals g ON g.seq IS NOT DISTINCT FROM r.seq

@@ -36,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:
     tables, outputs = Tables(spark, given.data), Outputs(given.output)
     time = {"loaded_at": given.loaded_at} if given.loaded_at else {}
-    options = RunOptions(given.mode, given.live, given.enrich, run_id=given.run_id, **time)
+    options = RunOptions(given.mode, given.live, given.enrich, run_id=given.run_id, buckets=given.buckets, **time)
     feed = None
     if given.synthetic is not None:
         feed = synthetic_listings(tables.read("crawl_targets"), options.loaded_at, given.synthetic)
@@ -48,7 +48,7 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, given: argparse.Namespace) -> None:
     tables = Tables(spark, given.data)
-    warehouse = open_warehouse(tables, Outputs(given.output).warehouse)
+    warehouse = open_warehouse(tables, Outputs(given.output).warehouse, buckets=given.buckets)
     lookups = Lookups.from_logs(tables) if given.enrich else None
     if not backfill(warehouse, tables.read("raw_listings"), tables.read("scrape_runs"), lookups):
         log.info("Every run is loaded already")
@@ -58,12 +58,20 @@ def _sql(spark: SparkSession, given: argparse.Namespace) -> None:
     Warehouse(spark, Outputs(given.output).warehouse).sql(given.statement).show(given.rows, truncate=False)
 
 
+def _summary(spark: SparkSession, given: argparse.Namespace) -> None:
+    objects = Warehouse(spark, Outputs(given.output).warehouse).refresh_views()
+    for name, rows in (("v_category_summary", 50), ("v_region_summary", 50), ("v_top_suppliers", 10)):
+        print(name)
+        objects[name].show(rows, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="folder of the results, shared by successive runs")
     inputs = argparse.ArgumentParser(add_help=False, parents=[output])
     inputs.add_argument("--data", required=True, help="folder of the input tables")
     inputs.add_argument("--no-enrich", dest="enrich", action="store_false", help="read no lookups")
+    inputs.add_argument("--buckets", type=int, help="store products in this many buckets, so loads don't shuffle them")
 
     parser = argparse.ArgumentParser(prog="tradeshelf", description="Load and profile marketplace listings.")
     commands = parser.add_subparsers(required=True)
@@ -85,4 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=50, help="how many rows to show")
     sql.set_defaults(command=_sql)
+
+    summary = commands.add_parser("summary", parents=[output], help="show the warehouse's three summary views")
+    summary.set_defaults(command=_summary)
     return parser

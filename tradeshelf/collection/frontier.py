@@ -27,7 +27,11 @@ def unseen(pages: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def successful_fetches(fetches: DataFrame) -> DataFrame:
-    """Each successful fetch once, however often it was logged."""
+    """Each successful fetch once, however often it was logged.
+
+    Reading a page costs several times as much as shuffling it, so copies are dropped beforehand. That also
+    spreads the pages evenly, whatever the layout of the log's files.
+    """
     return keep_first(fetches.where(fetch_succeeded()), ["fetch_id"], ["fetch_id"])
 
 

@@ -7,7 +7,7 @@ regular expression, and no tree is built: an element is just the span of text pi
 import re
 import sys
 from bisect import bisect_right
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -98,7 +98,7 @@ class CardScanner:
         """
         found: list[list[list]] = [[] for _ in self._roles]
         open_elements: list[tuple[str, list]] = []
-        open_names: Counter[str] = Counter()
+        open_names: dict[str, int] = defaultdict(int)
         if len(self._known_tags) > 50_000:
             self._known_tags, self._known_shapes = {}, {}
         for position, tag in enumerate(tags, 1):

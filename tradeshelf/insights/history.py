@@ -89,4 +89,5 @@ def price_outliers(cleaned: DataFrame) -> DataFrame:
     # Stored fences have a known size, so Spark broadcasts them without first shuffling the listings.
     fences = materialize(tukey_fences(value_counts(priced, ["category"], value), ["category"]), "fences")
     outliers = attach(priced, fences, ["category"]).withColumn("side", fence_side(value)).where("side IS NOT NULL")
-    return outliers.selectExpr("id", "category", "price", "side", "if(side = 'low', fence_low, fence_high) AS log_fence")
+    crossed = F.expr("if(side = 'low', fence_low, fence_high)")
+    return outliers.select("id", "category", "price", "side", crossed.alias("log_fence"))

@@ -4,7 +4,7 @@ Each check returns its violations as ``rule``, the offending row's key as ``id``
 """
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -63,8 +63,10 @@ def dangling_links(rows: DataFrame, key: str, link: str, targets: DataFrame, nam
     return broken_rules(offenders, key, [RowRule(name, F.lit(True), link)])
 
 
-def require_none(violations: Iterable[DataFrame]) -> None:
+def require_none(violations: Sequence[DataFrame]) -> None:
     """Run the checks as one job and raise :class:`ConstraintError` if any of them finds something."""
+    if not violations:
+        return
     per_rule = stack(violations).groupBy("rule").agg(F.count("*"), F.min("id"))
     findings = [f"{rule}: {rows} (such as {example!r})" for rule, rows, example in per_rule.collect()]
     if findings:

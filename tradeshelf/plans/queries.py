@@ -3,6 +3,8 @@
 Each writes to ``output_dir``, by default a new scratch folder, and returns what it reads back from there.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from tradeshelf.warehouse.load import Load
 from tradeshelf.warehouse.queries import DEFAULT_LOAD_TIME
 from tradeshelf.warehouse.store import Warehouse, open_warehouse
 
+log = logging.getLogger(__name__)
+
 
 def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land, enrich, clean, load and profile the feed; return its headline figures and the table sizes."""
@@ -101,17 +105,27 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = open_warehouse(tables, root)
     backfill(warehouse, raw.where(~is_latest), run_log, lookups)
     Load(warehouse, prepare_runs(raw.where(is_latest), run_log, lookups)).merge(["suppliers"])
-    for _restart in range(2):
-        warehouse = Warehouse(spark, root)
-        backfill(warehouse, raw, run_log, lookups)
+    _log_state("after the stop", warehouse)
+
+    backfill(Warehouse(spark, root), raw, run_log, lookups)
+    if backfill(Warehouse(spark, root), raw, run_log, lookups):
+        raise RuntimeError("the restart left runs unfinished")
+    _log_state("after the restart", warehouse)
 
     suppliers = warehouse.table("suppliers").selectExpr(
         "supplier_id", "rating AS supplier_rating", "last_seen AS supplier_last_seen"
     )
-    products = warehouse.table("products").select("id", "supplier_id", "price", "price_usd", "quality_score", "ingested_at")
+    products = warehouse.table("products").select(
+        "id", "supplier_id", "price", "price_usd", "quality_score", "ingested_at"
+    )
     return attach(products, suppliers, ["supplier_id"])
 
 
+def _log_state(moment: str, warehouse: Warehouse) -> None:
+    runs = dict(warehouse.table("ingestion_runs").groupBy("status").count().collect())
+    log.info("Warehouse %s: %d products readable, runs %s", moment, warehouse.table("products").count(), runs)
+
+
 def _outputs(spark: SparkSession, output_dir: str | None) -> Outputs:
     return Outputs(output_dir or scratch_folder(spark, "run"))
 

@@ -64,6 +64,7 @@ class RunOptions:
 
     ``mode`` is a key of :data:`MODE_STEPS`; ``report`` profiles the last published CSV without loading.
     ``live`` collects from fetched pages instead of the feed. ``run_id`` defaults to a stamp of ``loaded_at``.
+    ``buckets`` is passed to the :class:`~tradeshelf.warehouse.store.Warehouse`.
     """
 
     mode: str = "full"
@@ -71,6 +72,7 @@ class RunOptions:
     enrich: bool = True
     loaded_at: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
     run_id: str = ""
+    buckets: int | None = None
     rules: CleaningRules = DEFAULT_RULES
     site: Site = DEFAULT_SITE
 
@@ -118,7 +120,7 @@ def load_everywhere(cleaned: DataFrame, tables: Tables, outputs: Outputs, option
     batch = Batches.single(cleaned, options.run_id, options.loaded_at)
 
     def load_warehouse() -> None:
-        warehouse = open_warehouse(tables, outputs.warehouse)
+        warehouse = open_warehouse(tables, outputs.warehouse, buckets=options.buckets)
         load_batches(warehouse, batch)
         warehouse.refresh_views()
 
@@ -149,7 +151,7 @@ def _published_batch(tables: Tables, outputs: Outputs) -> DataFrame:
     """The last run's CSV. It stores ``''`` like null, so fields that are never null get it back."""
     published = read_csv(tables.spark, outputs.csv)
     never_null = {"city", "state", "location", "related_keywords"}.intersection(published.columns)
-    return published.fillna("", sorted(never_null))
+    return storage.materialize(published.fillna("", sorted(never_null)), "clean")
 
 
 def _profile(cleaned: DataFrame, outputs: Outputs, options: RunOptions) -> dict:

@@ -4,7 +4,7 @@ WITH loads AS (
     SELECT *, NULL AS run_id FROM stored_products
     UNION ALL BY NAME
     SELECT p.* EXCLUDE (seq), loaded_at AS ingested_at, run_id
-    FROM product_candidates p JOIN clean_runs USING (seq) LEFT JOIN scrape_runs USING (run_id)
+    FROM product_candidates p JOIN clean_runs USING (seq, id) LEFT JOIN scrape_runs USING (run_id)
 )
 SELECT * EXCLUDE (run_id) REPLACE (
     last_value(price IGNORE NULLS) OVER history AS price,

@@ -70,8 +70,7 @@ def write_chart_data(cleaned: DataFrame, folder: str, rules: CleaningRules = DEF
 
     A chart of a field that the batch lacks is still written, from nulls, so no older export shows through.
     """
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in CLEAN_FIELDS if field.name not in cleaned.columns}
-    padded = cleaned.withColumns(absent)
+    padded = conform(cleaned, CLEAN_FIELDS)
     figures: dict[str, Figure] = {
         "category_counts": charts.category_counts,
         "log_price_histogram": charts.log_price_histogram,
@@ -80,7 +79,7 @@ def write_chart_data(cleaned: DataFrame, folder: str, rules: CleaningRules = DEF
         "region_share": statistics.region_share,
         "rating_histogram": charts.rating_histogram,
         "response_box_stats": charts.response_box_stats,
-        "key_null_profile": lambda rows: charts.key_null_profile(rows.drop(*absent)),
+        "key_null_profile": lambda _: charts.key_null_profile(cleaned),
         "quality_histogram": charts.quality_histogram,
         "price_rating_points": charts.price_rating_points,
         "top_title_keywords": partial(statistics.top_title_keywords, k=20),

@@ -110,12 +110,13 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_box_stats(spark: SparkSession, data_dir: str, outliers_dir: str | None = None) -> DataFrame:
     """Box-plot figures of response rates per category. The outlying values go to ``outliers_dir``."""
-    return exports.write_response_outliers(clean_feed(spark, data_dir), outliers_dir or scratch_folder(spark, "outliers"))
+    folder = outliers_dir or scratch_folder(spark, "outliers")
+    return exports.write_response_outliers(_stored_response_rates(spark, data_dir), folder)
 
 
 def response_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response rates beyond each category's whiskers, with their counts."""
-    return box_outliers(charts.fenced_response_rates(clean_feed(spark, data_dir)), ["category_label"])
+    return box_outliers(charts.fenced_response_rates(_stored_response_rates(spark, data_dir)), ["category_label"])
 
 
 def key_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,5 +159,9 @@ def _stored(cleaned: DataFrame, *names: str) -> DataFrame:
     return materialize(cleaned.select(*names), "columns")
 
 
+def _stored_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(clean_feed(spark, data_dir), "category_label", "response_rate_pct")
+
+
 def _first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate(Tables(spark, data_dir).read("raw_listings"))

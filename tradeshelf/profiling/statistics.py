@@ -75,6 +75,7 @@ def usd_by_category(cleaned: DataFrame) -> DataFrame:
     figures = summarize(
         labelled(cleaned), ["category_label"], "price_usd", {"median_usd": 0.5}, mean_usd=F.avg("price_usd")
     )
+    # The window sees one row per category.
     cheapest_first = Window.orderBy(F.asc_nulls_last("median_usd"), "category_label")
     return _rounded(figures, ["mean_usd", "median_usd"], 4).withColumn("place", F.row_number().over(cheapest_first))
 

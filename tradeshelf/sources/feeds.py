@@ -1,7 +1,6 @@
 """Gathering listing records from sources with different columns."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradeshelf.functions.numbers import nan_to_null
 from tradeshelf.operators.shape import project, stack

@@ -24,6 +24,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The paths directly inside a folder, sorted; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(f"{folder}/{entry.getPath().getName()}" for entry in entries)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under a path."""
     file_system, location = _locate(spark, path)

@@ -23,11 +23,11 @@ class Assortment:
 
 # Invented products and units, with each category's range of rupee prices.
 ASSORTMENTS = {
-    "industrial-machinery": Assortment(("Sheet Shear", "Jaw Crusher", "Steam Boiler"), ("pc", "line"), (15_000, 4_500_000)),
+    "industrial-machinery": Assortment(("Jaw Crusher", "Boiler", "Hoist"), ("pc", "line"), (15_000, 4_500_000)),
     "electronics-components": Assortment(("Relay Board", "Toroid Coil", "Heat Sink"), ("pc", "reel"), (50, 85_000)),
     "textile-fabric": Assortment(("Jute Canvas", "Poplin Bolt", "Fleece Lining"), ("mtr", "bale"), (80, 1_500)),
     "agriculture-equipment": Assortment(("Disc Harrow", "Hay Baler", "Milk Chiller"), ("pc", "rig"), (2_500, 850_000)),
-    "construction-materials": Assortment(("Roof Purlin", "Paver Brick", "Wall Putty"), ("sack", "tonne"), (120, 95_000)),
+    "construction-materials": Assortment(("Purlin", "Paver Brick", "Wall Putty"), ("sack", "tonne"), (120, 95_000)),
 }
 # The share of listings that lack each field.
 MISSING_SHARES = {
@@ -109,10 +109,11 @@ def synthetic_listings(
 
 def _slots(searches: DataFrame, per_search: int, seed: int, block: int = 10_000) -> DataFrame:
     """One row per record to make. Blocks are spread first, so a few huge searches still use all executors."""
-    blocks = searches.select("term", "category").distinct().selectExpr(
-        "*", f"explode(sequence(0L, {per_search}L, {block}L)) AS start"
+    starts = F.explode(F.sequence(F.lit(0), F.lit(per_search), F.lit(block)))
+    blocks = searches.select("term", "category").distinct().withColumn("start", starts)
+    return (
+        blocks.repartition(searches.sparkSession.sparkContext.defaultParallelism, "term", "start")
+        .withColumn("record_no", F.expr(f"explode(sequence(start, least(start + {block - 1}L, {per_search})))"))
+        .where(F.col("record_no") < per_search)
+        .select("category", F.xxhash64(F.lit(seed), "term", "record_no").alias("seq"))
     )
-    numbered = blocks.repartition(searches.sparkSession.sparkContext.defaultParallelism, "term", "start").selectExpr(
-        "*", f"explode(sequence(start, least(start + {block - 1}, {per_search}L))) AS record_no"
-    )
-    return numbered.where(f"record_no < {per_search}").selectExpr("category", f"xxhash64({seed}L, term, record_no) AS seq")

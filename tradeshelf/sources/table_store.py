@@ -15,30 +15,39 @@ from pyspark.sql.types import StructType
 
 from tradeshelf.operators.shape import empty_table, project
 from tradeshelf.sources import storage
+from tradeshelf.sources.buckets import Buckets
 
 
 class TableStore:
-    """The published tables under ``root``. A table that was never written is empty."""
-
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, StructType]) -> None:
+    """The published tables under ``root``. A table that was never written is empty.
+
+    Tables named in ``buckets`` are written in that layout. Any store can read them, as plain Parquet.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: Mapping[str, StructType],
+        buckets: Mapping[str, Buckets] | None = None,
+    ) -> None:
         self.spark = spark
         self.root = storage.absolute(spark, root)
         self.schemas = schemas
+        self.buckets = buckets or {}
 
     def read(self, table: str) -> DataFrame:
         """The table as last published. Later commits don't affect the returned DataFrame."""
         return self.draft().read(table)
 
-    def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
-        """Some folders of a table."""
-        if not folders:
-            return empty_table(self.spark, self.schemas[table])
-        return self.spark.read.schema(self.schemas[table]).parquet(*folders)
-
     def draft(self) -> "Draft":
         """Start the next version from the last published one."""
         version = self._last_version()
-        folders = json.loads(storage.read_text(self.spark, self.commit_path(version))) if version else {}
+        listing = json.loads(storage.read_text(self.spark, self._commit_path(version))) if version else {}
+        folders = {
+            table: [self.root + entry[1:] if entry.startswith("./") else entry for entry in entries]
+            for table, entries in listing.items()
+        }
         return Draft(self, version + 1, folders)
 
     def adopt(self, **paths: str) -> None:
@@ -52,15 +61,59 @@ class TableStore:
                 draft.assign(table, [storage.absolute(self.spark, path)])
         draft.commit()
 
-    def commit_path(self, version: int) -> str:
-        """The commit file of a version."""
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and stopped work, for a retention job to remove while nothing runs."""
+        published = self.draft()
+        return [
+            folder
+            for table in self.schemas
+            for folder in storage.children(self.spark, f"{self.root}/{table}")
+            if folder not in published.folders(table)
+        ]
+
+    def arrange(self, table: str, rows: DataFrame) -> DataFrame:
+        """Partition rows like the table's buckets, if it has any."""
+        return self.buckets[table].arrange(rows) if table in self.buckets else rows
+
+    def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """Some folders of a table."""
+        schema = self.schemas[table]
+        if not folders:
+            return empty_table(self.spark, schema)
+        if table in self.buckets and len(folders) == 1 and folders[0].endswith(self._layout_suffix(table)):
+            return self.buckets[table].read(self.spark, schema, folders[0])
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def write_folder(self, table: str, rows: DataFrame, version: int) -> str:
+        """Write rows to a new folder of the table, which no commit lists yet, and return it."""
+        folder = f"{self.root}/{table}/{version:010d}-{uuid.uuid4().hex[:8]}{self._layout_suffix(table)}"
+        rows = project(rows, self.schemas[table].names)
+        if table in self.buckets:
+            self.buckets[table].write(rows, folder)
+        else:
+            rows.write.parquet(folder)
+        return folder
+
+    def write_commit(self, version: int, folders: Mapping[str, Sequence[str]]) -> None:
+        """Publish a version. Its own folders are listed relative to the root, so the store can be moved."""
+        listing = {
+            table: [f".{path[len(self.root) :]}" if path.startswith(f"{self.root}/") else path for path in paths]
+            for table, paths in folders.items()
+        }
+        storage.create_text(self.spark, self._commit_path(version), json.dumps(listing, indent=2))
+
+    def _layout_suffix(self, table: str) -> str:
+        layout = self.buckets.get(table)
+        return f"-{layout.count}-buckets-of-{layout.key}" if layout else ""
+
+    def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:010d}.json"
 
     def _last_version(self) -> int:
         """Versions have no gaps, so a doubling search finds the last without listing them all."""
         version, step = 0, 1
         while step:
-            if storage.exists(self.spark, self.commit_path(version + step)):
+            if storage.exists(self.spark, self._commit_path(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
@@ -90,9 +143,7 @@ class Draft:
 
     def replace(self, table: str, rows: DataFrame, keep: Sequence[str] = ()) -> None:
         """Write ``rows`` to a new folder, which takes the place of all the table's folders but ``keep``."""
-        folder = f"{self.store.root}/{table}/{self.version:010d}-{uuid.uuid4().hex[:8]}"
-        project(rows, self.store.schemas[table].names).write.parquet(folder)
-        self.assign(table, [*keep, folder])
+        self.assign(table, [*keep, self.store.write_folder(table, rows, self.version)])
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
@@ -101,5 +152,4 @@ class Draft:
     def commit(self) -> None:
         """Publish all changes at once. Raises ``FileExistsError`` if another writer committed first."""
         if self.changed:
-            listing = json.dumps({**self._published, **self.changed}, indent=2)
-            storage.create_text(self.store.spark, self.store.commit_path(self.version), listing)
+            self.store.write_commit(self.version, {**self._published, **self.changed})

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tradeshelf.operators.joins import attach
 from tradeshelf.operators.merge import collapse_changes, upsert
 from tradeshelf.operators.ranking import count_by
+from tradeshelf.operators.shape import conform
 from tradeshelf.session import run_together
 from tradeshelf.sources.table_store import Draft
 from tradeshelf.warehouse.checks import unknown_suppliers
-from tradeshelf.warehouse.model import PRODUCT_POLICY, SUPPLIER_POLICY, accepted, product_rows, supplier_rows
-from tradeshelf.warehouse.store import Warehouse, write_quarantine
+from tradeshelf.warehouse.model import PRODUCT_POLICY, SUPPLIER_POLICY, accepted, product_rows, rejected, supplier_rows
+from tradeshelf.warehouse.store import QUARANTINE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +72,8 @@ class Batches:
 def merge_table(draft: Draft, table: str, batches: Batches) -> None:
     """Write the table merged with the batches into the draft."""
     _, policy = MERGED_TABLES[table]
-    draft.replace(table, upsert(draft.read(table), batches.changes(table), policy))
+    stored, incoming = (draft.store.arrange(table, rows) for rows in (draft.read(table), batches.changes(table)))
+    draft.replace(table, upsert(stored, incoming, policy))
 
 
 class Load:
@@ -93,6 +95,11 @@ class Load:
         for table in tables:
             merge_table(self.draft, table, self.batches)
 
+    def quarantine(self) -> None:
+        """Set aside the listings that cannot be loaded. They are published with the tables."""
+        listings = rejected(self.batches.listings).withColumn("version", F.lit(self.draft.version))
+        self.draft.append("quarantine", conform(listings, QUARANTINE).hint("rebalance"))
+
     def publish(self) -> None:
         """Check keys and the batch's supplier links, then publish with the runs marked ``success``.
 
@@ -120,6 +127,7 @@ class Load:
             return self.batches.runs.withColumn("records_out", final_size)
         first_runs = accepted(self.batches.listings).groupBy("id").agg(F.min("run_id").alias("run_id"))
         new_ids = count_by(first_runs.join(self._products_before, "id", "left_anti"), ["run_id"], "new_ids")
+        # The window sees one row per run.
         later_runs = Window.orderBy(F.desc("run_id")).rowsBetween(Window.unboundedPreceding, -1)
         added_later = F.coalesce(F.sum("new_ids").over(later_runs), F.lit(0))
         return attach(self.batches.runs, new_ids, ["run_id"]).withColumn("records_out", final_size - added_later)
@@ -129,10 +137,7 @@ def load_batches(warehouse: Warehouse, batches: Batches, tables: Sequence[str] =
     """Quarantine what cannot be loaded, merge the rest into ``tables`` and publish, under audit."""
     load = Load(warehouse, batches)
     try:
-        run_together(
-            warehouse.spark,
-            [lambda: load.merge(tables), lambda: write_quarantine(batches.listings, warehouse.quarantine_dir)],
-        )
+        run_together(warehouse.spark, [lambda: load.merge(tables), load.quarantine])
         load.publish()
     except Exception:
         load.fail()

@@ -12,7 +12,8 @@ from tradeshelf.sources.storage import materialize, scratch_folder
 from tradeshelf.sources.tables import Tables
 from tradeshelf.warehouse import checks, views
 from tradeshelf.warehouse.load import Batches, merge_table, run_stamp
-from tradeshelf.warehouse.store import TABLES, Warehouse, open_warehouse, write_quarantine
+from tradeshelf.warehouse.model import rejected
+from tradeshelf.warehouse.store import TABLES, Warehouse, open_warehouse
 
 # The load time of jobs that are given none. It is fixed so that their results repeat.
 DEFAULT_LOAD_TIME = datetime(2026, 8, 1)
@@ -44,10 +45,12 @@ def supplier_dimension(spark: SparkSession, data_dir: str, loaded_at: datetime =
     return _batch(clean_feed(spark, data_dir), loaded_at).changes("suppliers")
 
 
-def product_fact(spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def product_fact(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME, quarantine_dir: str | None = None
+) -> DataFrame:
     """The clean feed as product rows. Listings without a title or supplier go to quarantine."""
     batch = _batch(materialize(clean_feed(spark, data_dir, enriched=True), "clean"), loaded_at)
-    write_quarantine(batch.listings, scratch_folder(spark, "quarantine"))
+    rejected(batch.listings).write.mode("overwrite").parquet(quarantine_dir or scratch_folder(spark, "quarantine"))
     return batch.changes("products")
 
 
@@ -65,7 +68,8 @@ def upsert_products(spark: SparkSession, data_dir: str, loaded_at: datetime = DE
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse, import the stored tables, open it again and list its tables and views."""
     tables, root = Tables(spark, data_dir), scratch_folder(spark, "warehouse")
-    Warehouse(spark, root).import_tables(suppliers=tables.read("stored_suppliers"), products=tables.read("stored_products"))
+    suppliers, products = _stored(tables)
+    Warehouse(spark, root).import_tables(suppliers=suppliers, products=products)
     return stack(
         rows.select(
             F.lit(name).alias("object_name"),

@@ -9,37 +9,35 @@ from pyspark.sql import functions as F
 from tradeshelf import schemas
 from tradeshelf.operators.constraints import require_none
 from tradeshelf.operators.dedup import keep_last
-from tradeshelf.operators.shape import conform, empty_table
-from tradeshelf.sources import storage
+from tradeshelf.operators.joins import attach
+from tradeshelf.operators.shape import conform
+from tradeshelf.sources.buckets import Buckets
 from tradeshelf.sources.table_store import Draft, TableStore
 from tradeshelf.sources.tables import Tables
 from tradeshelf.warehouse import views
 from tradeshelf.warehouse.checks import REQUIRED_COLUMNS, key_violations
-from tradeshelf.warehouse.model import rejected
 
+# The audit log and the quarantine are only appended to; ``version`` is the commit that added a row.
 TABLES = {
     "products": schemas.PRODUCTS,
     "suppliers": schemas.SUPPLIERS,
-    # Every state of every run is kept; ``version`` is the commit that recorded it.
     "ingestion_runs": schemas.columns(schemas.INGESTION_RUNS, version=schemas.LONG),
     "schema_migrations": schemas.SCHEMA_MIGRATIONS,
 }
-QUARANTINED = schemas.columns(schemas.CLEAN_LISTINGS, run_id=schemas.TEXT)
-
-
-def write_quarantine(listings: DataFrame, folder: str) -> None:
-    """Set aside the clean listings that cannot be loaded, in one folder per run. A rerun replaces its own."""
-    rows = conform(rejected(listings), QUARANTINED).hint("rebalance", "run_id")
-    rows.write.partitionBy("run_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+QUARANTINE = schemas.columns(schemas.CLEAN_LISTINGS, run_id=schemas.TEXT, version=schemas.LONG)
 
 
 class Warehouse:
-    """The warehouse under ``root``. Opening it creates what is absent and keeps what is there."""
+    """The warehouse under ``root``. Opening it creates what is absent and keeps what is there.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    With ``buckets``, products are stored in that many hash buckets of their id. A load then shuffles only
+    its batch and never the stored table. Aim for a few hundred megabytes per bucket.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
+        layouts = {"products": Buckets("id", buckets)} if buckets else {}
         self.spark = spark
-        self.store = TableStore(spark, root, TABLES)
-        self.quarantine_dir = f"{root}/quarantine"
+        self.store = TableStore(spark, root, TABLES | {"quarantine": QUARANTINE}, layouts)
         self._record_schema_version()
 
     def table(self, name: str) -> DataFrame:
@@ -47,16 +45,17 @@ class Warehouse:
         return _visible(self.store.draft(), name)
 
     def quarantined(self) -> DataFrame:
-        """The listings that loads have set aside."""
-        if not storage.exists(self.spark, self.quarantine_dir):
-            return empty_table(self.spark, QUARANTINED)
-        return self.spark.read.schema(QUARANTINED).parquet(self.quarantine_dir)
+        """The listings that the last successful load of each run set aside."""
+        published = self.store.draft()
+        successes = published.read("ingestion_runs").where("status = 'success'")
+        last_loads = successes.groupBy("run_id").agg(F.max("version").alias("version"))
+        return attach(published.read("quarantine"), last_loads, ["run_id", "version"], "left_semi").drop("version")
 
     def import_tables(self, **tables: DataFrame) -> None:
         """Replace ``suppliers``, ``products`` or both with checked copies of the given rows."""
         draft = self.store.draft()
         for name, rows in tables.items():
-            draft.replace(name, conform(rows, TABLES[name]))
+            draft.replace(name, self.store.arrange(name, conform(rows, TABLES[name])))
         self.publish(draft)
 
     def publish(self, draft: Draft, further_checks: Iterable[DataFrame] = ()) -> None:
@@ -93,9 +92,11 @@ class Warehouse:
             draft.commit()
 
 
-def open_warehouse(inputs: Tables, root: str, seeded: Iterable[str] = ("suppliers", "products")) -> Warehouse:
+def open_warehouse(
+    inputs: Tables, root: str, seeded: Iterable[str] = ("suppliers", "products"), buckets: int | None = None
+) -> Warehouse:
     """Open a warehouse whose ``seeded`` tables, if still unwritten, start as the inputs' stored tables."""
-    warehouse = Warehouse(inputs.spark, root)
+    warehouse = Warehouse(inputs.spark, root, buckets)
     warehouse.store.adopt(**{name: inputs.path(f"stored_{name}") for name in seeded})
     return warehouse
 
