@@ -92,7 +92,7 @@ def test_histogram_matches_numpy(sample_rows, samples):
 
 
 def test_box_figures_match_their_definition(sample_rows, samples):
-    fenced = distributions.fenced_values(sample_rows, ["group"], F.col("x"))
+    fenced = distributions.with_fences(sample_rows, ["group"], F.col("x"))
     figures = {row["group"]: row for row in records(distributions.box_figures(fenced, ["group"]))}
     for group, numbers in samples.items():
         q1, q3 = np.quantile(numbers, [0.25, 0.75])

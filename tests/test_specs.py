@@ -10,11 +10,6 @@ from tradeshelf.specs import has_spec
 
 # Rounded means and interpolations. On an exact half, the order of floating-point steps decides the last digit.
 ROUNDING_STEPS = {
-    "category_summary": {"avg_price_inr": 0.01, "median_price_inr": 0.01, "avg_quality_score": 0.1},
-    "region_summary": {"avg_price_inr": 0.01, "avg_quality": 0.1},
-    "supplier_ranking": {"avg_price": 0.01},
-    "top_suppliers": {"avg_price": 0.01},
-    "category_region_usd": {"avg_usd": 0.01},
     "price_by_category": {"mean": 0.01, "median": 0.01},
     "usd_by_category": {"mean_usd": 0.0001},
 }

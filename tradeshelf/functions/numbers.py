@@ -60,8 +60,12 @@ def round_half_even(value: Column, places: int) -> Column:
 
 
 def round_half_away(value: Column, places: int) -> Column:
-    """Round the scaled value with halves away from zero, as SQL does. Used for warehouse views."""
-    return _round_scaled(value, places, F.round)
+    """Round with halves away from zero, as SQL does. Used for warehouse views.
+
+    Digits far below the last place are cleared first. They depend on the order in which a mean was summed,
+    and would make a published figure that lies on a half flicker from one query to the next.
+    """
+    return _round_scaled(value, places, lambda scaled: F.round(F.round(scaled, 5)))
 
 
 def round_exact(value: Column, places: int) -> Column:

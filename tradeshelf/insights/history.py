@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tradeshelf.functions.numbers import log_price, percent
 from tradeshelf.functions.text import parse_iso_date
-from tradeshelf.operators.distributions import fence_side, tukey_fences
-from tradeshelf.operators.joins import attach
-from tradeshelf.operators.quantiles import summarize, value_counts
+from tradeshelf.operators.distributions import with_fences
+from tradeshelf.operators.quantiles import summarize
 from tradeshelf.operators.ranking import count_by
 from tradeshelf.sources.storage import materialize
 
@@ -83,11 +82,7 @@ def turnover(raw: DataFrame) -> DataFrame:
 
 def price_outliers(cleaned: DataFrame) -> DataFrame:
     """Listings whose log price lies beyond the box-plot fences of their own category."""
-    priced = cleaned.select("id", "category", "price").where("category IS NOT NULL AND price IS NOT NULL")
-    priced = materialize(priced, "prices")
-    value = log_price(F.col("price"))
-    # Stored fences have a known size, so Spark broadcasts them without first shuffling the listings.
-    fences = materialize(tukey_fences(value_counts(priced, ["category"], value), ["category"]), "fences")
-    outliers = attach(priced, fences, ["category"]).withColumn("side", fence_side(value)).where("side IS NOT NULL")
+    prices = materialize(cleaned.select("id", "category", "price").where("category IS NOT NULL"), "prices")
+    outliers = with_fences(prices, ["category"], log_price(F.col("price"))).where("side IS NOT NULL")
     crossed = F.expr("if(side = 'low', fence_low, fence_high)")
     return outliers.select("id", "category", "price", "side", crossed.alias("log_fence"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tradeshelf.functions.numbers import clamp
-from tradeshelf.operators.joins import attach
+from tradeshelf.operators.joins import attach, attach_summary
 from tradeshelf.operators.ranking import count_by, most_frequent
 from tradeshelf.sources.storage import materialize
 
@@ -131,6 +131,6 @@ def _title_words() -> Column:
 
 
 def _evidence(examples: DataFrame, model: DataFrame) -> DataFrame:
-    """The model's row for each feature of each example. Storing the model tells Spark if it can broadcast it."""
+    """The model's row for each feature of each example."""
     features = examples.withColumn("feature", F.explode_outer("features")).drop("features")
-    return attach(features, materialize(model, "model"), ["feature"])
+    return attach_summary(features, model, ["feature"])

@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeshelf.operators.joins import attach
+from tradeshelf.operators.joins import attach, attach_summary
 from tradeshelf.sources.storage import materialize
 
 # Send this module's task code along with the job, so executors need not have the package installed.
@@ -30,9 +30,7 @@ def edges_by_shared_link(memberships: DataFrame) -> DataFrame:
     instead of all pairs.
     """
     ends = memberships.groupBy("link").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    # Most links have one node. Storing the rest tells Spark whether it can broadcast them.
-    hubs = materialize(ends.where("hub <> last").drop("last"), "hubs")
-    spokes = attach(memberships, hubs, ["link"], "inner")
+    spokes = attach_summary(memberships, ends.where("hub <> last").drop("last"), ["link"], "inner")
     return spokes.where("node <> hub").selectExpr("hub AS a", "node AS b")
 
 

@@ -54,12 +54,9 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def dangling_links(rows: DataFrame, key: str, link: str, targets: DataFrame, name: str) -> DataFrame:
-    """One row per row whose non-null ``link`` is not in the same column of ``targets``.
-
-    Only distinct links are compared with the targets, so a link shared by most rows costs one comparison.
-    """
-    unknown = rows.select(link).dropna().distinct().join(targets.select(link), link, "left_anti")
-    offenders = attach(rows.select(key, link), unknown, [link], "left_semi")
+    """One row per row whose non-null ``link`` is not in the same column of ``targets``."""
+    linked = rows.select(key, link).where(F.isnotnull(link))
+    offenders = attach(linked, targets.select(link), [link], "left_anti")
     return broken_rules(offenders, key, [RowRule(name, F.lit(True), link)])
 
 

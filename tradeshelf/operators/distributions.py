@@ -1,15 +1,13 @@
-"""Histograms, box-plot figures and missing-value shares.
-
-Values are first reduced to counts per distinct value, so later steps handle far fewer rows than the input.
-"""
+"""Histograms, box-plot figures and missing-value shares."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeshelf.operators.joins import attach
-from tradeshelf.operators.quantiles import exact_quantiles, value_counts
+from tradeshelf.operators.joins import attach_summary
+from tradeshelf.operators.quantiles import exact_quantiles, present_values
+from tradeshelf.operators.ranking import count_by
 from tradeshelf.operators.shape import quoted
 
 
@@ -20,76 +18,73 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: Column, bins: int) ->
     empty bins too. As in NumPy, the last bin includes the maximum and a constant group is widened by 0.5
     each way.
     """
-    counts = value_counts(rows, keys, value)
-    margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    low, high = F.min("value") - margin, F.max("value") + margin
-    ranges = counts.groupBy(*keys).agg(low.alias("_low"), ((high - low) / bins).alias("_width"))
+    values = present_values(rows, keys, value)
+    margin = "if(min(value) = max(value), 0.5D, 0)"
+    low, high = f"(min(value) - {margin})", f"(max(value) + {margin})"
+    ranges = values.groupBy(*keys).agg(F.expr(f"{low} AS _low"), F.expr(f"({high} - {low}) / {bins} AS _width"))
 
-    def edge(number: Column) -> Column:
-        return F.col("_low") + number * F.col("_width")
+    def edge(number: int | str) -> str:
+        return f"_low + {number} * _width"
 
-    edges_reached = F.filter(F.sequence(F.lit(0), F.lit(bins - 1)), lambda i: edge(i) <= F.col("value"))
+    # Dividing by the width would put some values that lie on an edge into the bin before it.
+    edges_reached = " + ".join(f"int({edge(number)} <= value)" for number in range(bins))
     group = [*keys, "_low", "_width"]
+    # A group's map has at most one entry per bin.
     filled = (
-        attach(counts, ranges, keys)
-        .groupBy(*group, (F.size(edges_reached) - 1).alias("bin_no"))
-        .agg(F.sum("n").alias("n"), F.sum(F.col("value") * F.col("n")).alias("_sum"))
+        attach_summary(values, ranges, keys)
+        .groupBy(*group, F.expr(f"{edges_reached} - 1 AS bin_no"))
+        .agg(F.count("*").alias("n"), F.sum("value").alias("_sum"))
         .groupBy(*group)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("bin_no", "n"))).alias("_count_of_bin"),
             (F.sum("_sum") / F.sum("n")).alias("mean"),
         )
     )
-    bin_no = F.col("bin_no")
-    return filled.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
-        *keys,
-        bin_no,
-        edge(bin_no).alias("bin_low"),
-        edge(bin_no + 1).alias("bin_high"),
-        F.coalesce(F.try_element_at("_count_of_bin", bin_no), F.lit(0)).alias("n"),
+    return filled.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no").selectExpr(
+        *map(quoted, keys),
+        "bin_no",
+        f"{edge('bin_no')} AS bin_low",
+        f"{edge('(bin_no + 1)')} AS bin_high",
+        "coalesce(try_element_at(_count_of_bin, bin_no), 0) AS n",
         "mean",
     )
 
 
-def tukey_fences(counts: DataFrame, keys: Sequence[str], reach: float = 1.5) -> DataFrame:
-    """Per group of value counts: ``q1``, ``median``, ``q3`` and the fences ``reach`` box lengths beyond."""
+def tukey_fences(rows: DataFrame, keys: Sequence[str], value: Column, reach: float = 1.5) -> DataFrame:
+    """Per group: ``q1``, ``median``, ``q3`` and the fences ``reach`` box lengths beyond the box."""
     margin = (F.col("q3") - F.col("q1")) * reach
-    return exact_quantiles(counts, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75}).withColumns(
+    return exact_quantiles(rows, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}).withColumns(
         {"fence_low": F.col("q1") - margin, "fence_high": F.col("q3") + margin}
     )
 
 
-def fence_side(value: Column) -> Column:
-    """``low`` or ``high`` for a value strictly beyond the row's fences, else null."""
-    return F.when(value < F.col("fence_low"), "low").when(value > F.col("fence_high"), "high")
-
+def with_fences(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """The rows that have a ``value``, with it, their group's :func:`tukey_fences` and their ``side``.
 
-def fenced_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Value counts with their group's quartiles and fences, and the ``side`` of outlying values."""
-    counts = value_counts(rows, keys, value)
-    return attach(counts, tukey_fences(counts, keys), keys).withColumn("side", fence_side(F.col("value")))
+    The side is ``low`` or ``high`` for a value strictly beyond a fence, else null.
+    """
+    valued = rows.withColumn("value", value).where("value IS NOT NULL")
+    side = F.expr("CASE WHEN value < fence_low THEN 'low' WHEN value > fence_high THEN 'high' END")
+    return attach_summary(valued, tukey_fences(rows, keys, value), keys).withColumn("side", side)
 
 
 def box_figures(fenced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Quartiles, whiskers and outlier counts per group of :func:`fenced_values`."""
-    inlier = F.when(F.col("side").isNull(), F.col("value"))
-
-    def outliers(side: str) -> Column:
-        return F.sum(F.when(F.col("side") == side, F.col("n")).otherwise(0)).alias(f"outliers_{side}")
-
-    return fenced.groupBy(*keys).agg(
-        F.sum("n").alias("n"),
-        *(F.max(quartile).alias(quartile) for quartile in ("q1", "median", "q3")),
-        F.least(F.min(inlier), F.max("q1")).alias("whisker_low"),
-        F.greatest(F.max(inlier), F.max("q3")).alias("whisker_high"),
-        outliers("low"),
-        outliers("high"),
+    """Quartiles, whiskers and outlier counts per group of :func:`with_fences`."""
+    inlier = "if(side IS NULL, value, NULL)"
+    figures = (
+        "count(*) AS n",
+        *(f"max({quartile}) AS {quartile}" for quartile in ("q1", "median", "q3")),
+        f"least(min({inlier}), max(q1)) AS whisker_low",
+        f"greatest(max({inlier}), max(q3)) AS whisker_high",
+        "count_if(side = 'low') AS outliers_low",
+        "count_if(side = 'high') AS outliers_high",
     )
+    return fenced.groupBy(*keys).agg(*map(F.expr, figures))
 
 
 def box_outliers(fenced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The outlying values of :func:`fenced_values` with their side and count."""
-    return fenced.where("side IS NOT NULL").select(*keys, "side", "value", "n")
+    """The distinct outlying values of :func:`with_fences`, with their side and their count, ``n``."""
+    return count_by(fenced.where("side IS NOT NULL"), [*keys, "side", "value"], "n")
 
 
 def null_shares(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.operators.shape import quoted
+from tradeshelf.sources.storage import materialize
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,3 +25,11 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """As :func:`attach`, for an aggregate of a large table, whose size the planner cannot estimate.
+
+    The summary is computed and stored first. If it proves small, it is broadcast before any row is shuffled.
+    """
+    return attach(rows, materialize(summary, "summary") if keys else summary, keys, how)

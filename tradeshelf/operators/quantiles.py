@@ -1,10 +1,11 @@
-"""Exact quantiles that never gather a group's values in one task.
+"""Exact quantiles that never sort a group or gather its values in one task.
 
 Spark's ``percentile`` and ``median`` hold all distinct values of a group in one buffer, which fails when
 a few groups share billions of rows. Here the wanted ranks are found by radix selection instead: count
 the values in coarse cells of the number line, keep the cells that hold a wanted rank, count finer cells
-inside those, and only then look at single values. A cell has at most a few million sub-cells whatever the
-data, which bounds every window below. The result is one lazy plan, so it can back a view.
+inside those, and only then look at single values. The input is scanned twice, and only cell counts and the
+values near a wanted rank are shuffled. A cell has at most a few million sub-cells whatever the data, which
+bounds every window below. The result is one lazy plan, so it can back a view.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,52 +14,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeshelf.operators.joins import attach
-from tradeshelf.operators.ranking import count_by
 from tradeshelf.operators.shape import quoted
 
 # A signed logarithmic scale on which greater values never lie lower. The shift makes the binary logarithm
 # of every non-zero double positive.
 _SCALE = "signum(value) * coalesce(log2(abs(value)) + 1100, 0)"
 # Two nested grids on that scale, which split the 64 bits of a double into three near-equal steps.
-_GRIDS = (f"floor({_SCALE} * {2**10}) AS _coarse", f"floor({_SCALE} * {2**31}) AS _fine")
+_COARSE, _FINE = f"floor({_SCALE} * {2**10}) AS _coarse", f"floor({_SCALE} * {2**31}) AS _fine"
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Per group, each distinct non-null ``value`` and its number of rows, ``n``. Remove NaN beforehand."""
-    values = rows.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
-    return count_by(values, [*keys, "value"], "n")
+def present_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """The keys and the non-null ``value`` of each row, as a double. Remove NaN beforehand."""
+    return rows.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
 
 
-def exact_quantiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """One row per group of :func:`value_counts`, with one column per named fraction.
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float]) -> DataFrame:
+    """One row per group that has values, with one column per named fraction.
 
-    A quantile is interpolated linearly at position ``(n - 1) * fraction`` of the sorted values.
+    A quantile is interpolated linearly at position ``(n - 1) * fraction`` of the sorted non-null values.
     """
     positions = {name: f"((_total - 1) * {float(fraction)}D)" for name, fraction in fractions.items()}
     # A cell or value covers the ranks from _before to _before + n - 1, counted from 0 within its group.
     holds_wanted_rank = " OR ".join(f"{at} > _before - 1 AND {at} < _before + n" for at in positions.values())
     parent = [*keys, "_total", "_before"]
-    in_parent, n = ", ".join(map(quoted, parent)), F.expr("sum(n) AS n")
 
     def wanted(cells: DataFrame, cell: str) -> DataFrame:
         """Turn ``_before`` from the parent cell's first rank into each cell's own; keep wanted cells."""
-        before = F.expr(f"_before + sum(n) OVER (PARTITION BY {in_parent} ORDER BY {cell}) - n")
-        return cells.withColumn("_before", before).where(holds_wanted_rank)
-
-    def values_in(cells: DataFrame, cell: str) -> DataFrame:
-        return attach(located, wanted(cells, cell).drop("n"), [*keys, cell], "inner")
-
-    located = counts.selectExpr("*", *_GRIDS)
-    whole_group = {"_total": F.sum("n").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
-    coarse = located.groupBy(*keys, "_coarse").agg(n).withColumns(whole_group)
-    fine = values_in(coarse, "_coarse").groupBy(*parent, "_fine").agg(n)
-    neighbours = wanted(values_in(fine, "_fine"), "value")
+        running = f"sum(n) OVER (PARTITION BY {', '.join(map(quoted, parent))} ORDER BY {cell})"
+        return cells.withColumn("_before", F.expr(f"_before + {running} - n")).where(holds_wanted_rank)
 
     def interpolate(at: str) -> Column:
         lower = f"max(if(_before <= {at}, value, NULL))"
         upper = f"min(if(_before + n - 1 >= {at}, value, NULL))"
         return F.expr(f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * max({at} % 1))")
 
+    located, count = present_values(rows, keys, value).selectExpr("*", _COARSE), F.expr("count(*) AS n")
+    whole_group = {"_total": F.sum("n").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
+    coarse = wanted(located.groupBy(*keys, "_coarse").agg(count).withColumns(whole_group), "_coarse").drop("n")
+
+    # The whole coarse grid has 4.3 million cells, which bounds this broadcast for any number of groups.
+    nearby = located.join(F.broadcast(coarse.select("_coarse").distinct()), "_coarse", "left_semi")
+    candidates = nearby.groupBy(*keys, "value").agg(count).selectExpr("*", _COARSE, _FINE)
+
+    in_coarse = attach(candidates, coarse, [*keys, "_coarse"], "inner")
+    fine = wanted(in_coarse.groupBy(*parent, "_fine").agg(F.expr("sum(n) AS n")), "_fine").drop("n")
+    neighbours = wanted(attach(candidates, fine, [*keys, "_fine"], "inner"), "value")
     return neighbours.groupBy(*keys).agg(*(interpolate(at).alias(name) for name, at in positions.items()))
 
 
@@ -67,4 +67,4 @@ def summarize(
 ) -> DataFrame:
     """Per group, the named ``aggregates`` and exact quantiles of ``column`` (null without values)."""
     totals = rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in aggregates.items()))
-    return attach(totals, exact_quantiles(value_counts(rows, keys, F.col(column)), keys, fractions), keys)
+    return attach(totals, exact_quantiles(rows, keys, F.col(column), fractions), keys)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradeshelf.cleaning.rules import PRICE_BUCKETS
 from tradeshelf.functions.numbers import finite, log_price
-from tradeshelf.operators.distributions import box_figures, fenced_values, histogram, null_shares
+from tradeshelf.operators.distributions import box_figures, histogram, null_shares, with_fences
 from tradeshelf.operators.ranking import count_by
 from tradeshelf.profiling.statistics import labelled
 
@@ -49,8 +49,9 @@ def quality_histogram(cleaned: DataFrame, bins: int = 20) -> DataFrame:
 
 
 def fenced_response_rates(cleaned: DataFrame) -> DataFrame:
-    """Each category's distinct response rates with their counts, quartiles and outlier side."""
-    return fenced_values(labelled(cleaned), ["category_label"], finite(F.col("response_rate_pct")))
+    """Each finite response rate with its category's quartiles and, for an outlier, its side."""
+    rates = labelled(cleaned).select("category_label", "response_rate_pct")
+    return with_fences(rates, ["category_label"], finite(F.col("response_rate_pct")))
 
 
 def response_box_stats(cleaned: DataFrame) -> DataFrame:

@@ -99,6 +99,6 @@ def write_chart_data(cleaned: DataFrame, folder: str, rules: CleaningRules = DEF
 
 def write_response_outliers(cleaned: DataFrame, folder: str) -> DataFrame:
     """Write each category's outlying response rates with their counts; return the box-plot figures."""
-    fenced = materialize(charts.fenced_response_rates(cleaned), "rates")
+    fenced = charts.fenced_response_rates(cleaned)
     box_outliers(fenced, ["category_label"]).write.mode("overwrite").parquet(folder)
     return box_figures(fenced, ["category_label"])

@@ -107,7 +107,8 @@ class Load:
         """
         links = []
         if self.draft.changed.keys() >= MERGED_TABLES.keys():
-            links.append(unknown_suppliers(product_rows(self.batches.listings), self.draft.read("suppliers")))
+            linked = product_rows(self.batches.listings).selectExpr("supplier_id AS id", "supplier_id").distinct()
+            links.append(unknown_suppliers(linked, self.draft.read("suppliers")))
         _record(self.draft, self._runs_with_table_size(), "success")
         self.warehouse.publish(self.draft, links)
 

@@ -20,7 +20,7 @@ DEFAULT_LOAD_TIME = datetime(2026, 8, 1)
 
 USD_BY_CATEGORY_AND_REGION = """
 SELECT category_label, region, count(*) AS listings,
-       round(avg(nanvl(price_usd, NULL)) * 100) / 100 AS avg_usd
+       round(round(avg(nanvl(price_usd, NULL)) * 100, 5)) / 100 AS avg_usd
 FROM {products}
 WHERE nanvl(price, NULL) IS NOT NULL
 GROUP BY ALL
