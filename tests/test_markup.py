@@ -88,6 +88,7 @@ def scan_by_tree(html):
         ('<div class="suppliers">x</div>', "supplier", ""),
         ('<span class="block">In stock</span><div class="loc">Pune</div>', "location", "In stock"),
         ('<a href="/other"></a><a title="a > b" href=/p/?q=1&amp;r=2>T</a>', "link", "/p/?q=1&r=2"),
+        ('<a title href="?a&region=2&copy=&#51;&notes;">T</a>', "link", "?a&region=2&copy=3&notes;"),
         ('<a class="prd-name">T</a><a href="/other"></a>', "link", ""),
         ("<a></a><h2>T</h2><a HREF='/first' href='/second'></a>", "link", "/first"),
     ],

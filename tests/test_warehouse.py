@@ -12,9 +12,9 @@ from tradeshelf.operators.constraints import ConstraintError
 from tradeshelf.operators.merge import upsert
 from tradeshelf.plans.backfill import backfill, prepare_runs
 from tradeshelf.plans.prepare import prepare
-from tradeshelf.schemas import PRODUCTS, RAW_LISTINGS, SUPPLIERS
+from tradeshelf.schemas import PRODUCTS, RAW_LISTINGS, SCRAPE_RUNS, SUPPLIERS
 from tradeshelf.sources.tables import Tables
-from tradeshelf.warehouse.load import Batches, Load, load_batches, unfinished_records
+from tradeshelf.warehouse.load import Batches, Load, first_unfinished_run, load_batches
 from tradeshelf.warehouse.model import PRODUCT_POLICY
 from tradeshelf.warehouse.store import Warehouse, open_warehouse
 
@@ -103,6 +103,14 @@ def test_reopening_keeps_everything_and_sql_sees_the_latest_load(spark, warehous
     assert values(reopened.table("schema_migrations"), "version", "description") == [("v2", "Initial schema")]
 
 
+def test_a_run_that_turns_up_late_does_not_overwrite_newer_prices(spark, warehouse):
+    newer = [listing(1, "a", RUNS[1], price=20.0)]
+    older = [listing(2, "a", RUNS[0], price=10.0), listing(3, "b", RUNS[0], price=5.0)]
+    for arrived in (newer, newer + older):
+        backfill(warehouse, frame(spark, RAW_LISTINGS, arrived), frame(spark, SCRAPE_RUNS, []), None)
+    assert values(warehouse.table("products"), "id", "price") == [("a", 20.0), ("b", 5.0)]
+
+
 @pytest.mark.parametrize("merged_before_stop", [[], ["suppliers"], ["suppliers", "products"]])
 def test_a_stopped_load_is_invisible_and_its_restart_completes_it(spark, tmp_path, merged_before_stop):
     tables = Tables(spark, write_tables(tmp_path / "in", **awkward_tables()))
@@ -119,11 +127,12 @@ def test_a_stopped_load_is_invisible_and_its_restart_completes_it(spark, tmp_pat
         assert_same_rows(records(restarted.table(name)), rows)
     unfinished = restarted.table("ingestion_runs").where("status <> 'success'")
     assert values(unfinished, "run_id", "status", "records_out", "finished_at") == [(stopped_run, "running", 0, None)]
-    pending = {run_id for (run_id,) in values(unfinished_records(restarted, raw), "run_id")}
-    assert pending == {run_id for run_id in RUNS if run_id >= stopped_run}
+    assert first_unfinished_run(restarted, raw) == stopped_run
 
     assert backfill(restarted, raw, run_log, lookups)
     assert not backfill(restarted, raw, run_log, lookups)
+    successes = restarted.store.read("ingestion_runs").where("status = 'success'")
+    assert values(successes, "run_id") == [(run_id,) for run_id in RUNS]
     specs = {"suppliers": "load_runs_suppliers", "products": "load_runs_products", "ingestion_runs": "load_audit"}
     for name, spec in specs.items():
         assert_same_rows(records(restarted.table(name)), run_spec(spec, tables.folder))

@@ -12,8 +12,8 @@ from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tradeshelf.functions.numbers import clamp, nan_to_null
 from tradeshelf.functions.text import parse_number, parse_price, strip_space
 from tradeshelf.operators.dedup import keep_first
-from tradeshelf.operators.shape import project
-from tradeshelf.schemas import CLEAN_FIELDS, LISTING, SCHEMA_VERSION
+from tradeshelf.operators.shape import conform
+from tradeshelf.schemas import CLEAN_FIELDS, LISTING, SCHEMA_VERSION, columns, pick
 
 # Fields that cleaning creates when a batch lacks them. Any other absent field stays absent.
 CORE_FIELDS = ("category", "price_raw", "price", "currency", "city", "state", "location")
@@ -103,21 +103,32 @@ def score_completeness(
     return listings.withColumn("quality_score", F.rint(filled * 1000.0 / scored) / 10)
 
 
+def tag_schema(listings: DataFrame) -> DataFrame:
+    """Add ``schema_version`` and give the listing fields its order and types, after all other columns.
+
+    Batches from every source can then share one lake and one CSV layout.
+    """
+    changes = {"schema_version": F.lit(SCHEMA_VERSION)}
+    if ("years_in_business", "double") in listings.dtypes:
+        changes["years_in_business"] = F.rint("years_in_business")
+    others = [name for name in listings.columns if name not in CLEAN_FIELDS.names]
+    fields = [name for name in CLEAN_FIELDS.names if name in changes or name in listings.columns]
+    return conform(listings.withColumns(changes), columns(pick(listings.schema, *others), pick(CLEAN_FIELDS, *fields)))
+
+
 def clean_rows(
     listings: DataFrame, rules: CleaningRules = DEFAULT_RULES, expected: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Apply every step but deduplication. Columns that are no listing fields are kept and come first."""
-    cleaned = (
+    """Apply every step but deduplication. Columns that are no listing fields pass through."""
+    return (
         listings.transform(add_core_fields)
         .transform(coerce_numbers)
         .transform(repair_prices, rules)
         .transform(label_and_locate, rules)
         .transform(grade_supplier_signals, rules)
         .transform(score_completeness, rules, expected)
-        .withColumn("schema_version", F.lit(SCHEMA_VERSION))
+        .transform(tag_schema)
     )
-    position = {name: number for number, name in enumerate(CLEAN_FIELDS.names)}
-    return project(cleaned, sorted(cleaned.columns, key=lambda name: position.get(name, -1)))
 
 
 def clean(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES, per: Sequence[str] = ()) -> DataFrame:

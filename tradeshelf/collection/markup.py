@@ -10,6 +10,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
+from html.entities import html5
 
 from pyspark import cloudpickle
 
@@ -28,6 +29,7 @@ _MARKUP = re.compile(
 )
 _NAME = re.compile(r"/?([^\s/]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|/\Z""", re.ASCII)
+_ENTITY = re.compile(r"&(#\w+;?|\w+;)", re.ASCII)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -125,7 +127,7 @@ class CardScanner:
         head = _NAME.match(tag)
         name = head[1].lower()
         pairs = _ATTRIBUTE.findall(tag, head.end())
-        attributes = {key.lower(): _decode("".join(value)) for key, *value in reversed(pairs)}
+        attributes = {key.lower(): _decode_attribute("".join(value)) for key, *value in reversed(pairs)}
         shape = (name, attributes.get("class"), *attributes)
         if shape not in self._known_shapes:
             self._known_shapes[shape] = [
@@ -138,6 +140,11 @@ class CardScanner:
         return known
 
 
+def _decode_attribute(text: str) -> str:
+    """Decode only complete entities, so that the ``&reg`` of ``?a=1&region=2`` stays."""
+    return _ENTITY.sub(lambda found: _decode(found[0]) if found[1] in html5 or "#" in found[1] else found[0], text)
+
+
 def _decode(text: str) -> str:
     """Decode entities. One with thousands of digits is beyond Python's integer parser and stays as it is."""
     try:

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradeshelf.enrichment.enrich import Lookups
 from tradeshelf.plans.prepare import BY_RUN, prepare
 from tradeshelf.sources.storage import materialize
-from tradeshelf.warehouse.load import MERGED_TABLES, Batches, load_batches, unfinished_records
+from tradeshelf.warehouse.load import MERGED_TABLES, Batches, first_unfinished_run, load_batches
 from tradeshelf.warehouse.store import Warehouse
 
 
@@ -23,11 +24,13 @@ def backfill(
     lookups: Lookups | None,
     tables: Sequence[str] = tuple(MERGED_TABLES),
 ) -> bool:
-    """Load the runs that the audit log doesn't show as successful, as if in order of run id.
+    """Load the runs from the first unfinished one on, as if in order of run id; return whether there was one.
 
-    Returns whether there were any. Call it again after any failure: it needs nothing but what is stored.
+    Call it again after any failure: it needs nothing but what is stored. If a run turns up after later ones
+    were loaded, those are replayed after it, so that its older prices don't overwrite theirs.
     """
-    pending = unfinished_records(warehouse, raw)
-    if pending is not None:
-        load_batches(warehouse, prepare_runs(pending, run_log, lookups), tables)
-    return pending is not None
+    first = first_unfinished_run(warehouse, raw)
+    if first is not None:
+        # A literal bound reaches the scan, which can then skip the files of finished runs.
+        load_batches(warehouse, prepare_runs(raw.where(F.col("run_id") >= first), run_log, lookups), tables)
+    return first is not None

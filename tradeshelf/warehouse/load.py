@@ -146,15 +146,12 @@ def load_batches(warehouse: Warehouse, batches: Batches, tables: Sequence[str] =
     log.info("Published %s as version %d", ", ".join(tables), load.draft.version)
 
 
-def unfinished_records(warehouse: Warehouse, raw: DataFrame) -> DataFrame | None:
-    """The raw records of the runs that have not been loaded successfully, or ``None`` if there are none."""
-    finished = warehouse.table("ingestion_runs").where("status = 'success'").select("run_id")
+def first_unfinished_run(warehouse: Warehouse, raw: DataFrame) -> str | None:
+    """The least run id in ``raw`` that the audit log doesn't show as successful, if there is one."""
+    finished = warehouse.table("ingestion_runs").where("status = 'success'")
     pending = raw.select("run_id").distinct().join(finished, "run_id", "left_anti")
-    [(first, last)] = pending.agg(F.min("run_id"), F.max("run_id")).collect()
-    if first is None:
-        return None
-    # The range reaches the scan, which can then skip the files of long-finished runs.
-    return attach(raw.where(F.col("run_id").between(first, last)), finished, ["run_id"], "left_anti")
+    [(first,)] = pending.agg(F.min("run_id")).collect()
+    return first
 
 
 def _record(draft: Draft, runs: DataFrame, status: str) -> None:

@@ -45,8 +45,6 @@ def supplier_rows(listings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         "first_seen": load_date,
         "last_seen": load_date,
     }
-    if ("years_in_business", "double") in listings.dtypes:
-        derived["years_in_business"] = F.rint("years_in_business")
     return conform(first.withColumns(derived), columns(SUPPLIERS, pick(listings.schema, *per)))
 
 
