@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.functions.text import collapse_space, content_key, format_price, join_places, parse_iso_date
-from tradeshelf.operators.joins import attach
+from tradeshelf.operators.joins import attach_per_run
 
 
 def add_page_key(listings: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def display_fields(cleaned: DataFrame, runs: DataFrame) -> DataFrame:
     listed_on = parse_iso_date(F.col("listed_date"))
     # Formatting the text form keeps a time without zone clear of the session zone's daylight-saving gaps.
     load_stamp = F.translate(F.substring(F.col("loaded_at").cast("string"), 1, 19), " -:", "_")
-    return attach(cleaned, runs.select("run_id", "loaded_at"), ["run_id"]).select(
+    return attach_per_run(cleaned, runs.select("run_id", "loaded_at")).select(
         "id",
         format_price(F.col("price"), F.col("unit")).alias("price_text"),
         join_places("city", "state").alias("place_text"),

@@ -16,7 +16,7 @@ from tradeshelf.enrichment.lookups import (
 )
 from tradeshelf.functions.numbers import finite, round_exact
 from tradeshelf.functions.text import lookup_phrase
-from tradeshelf.operators.joins import attach
+from tradeshelf.operators.joins import attach, attach_per_run
 from tradeshelf.operators.ranking import count_by
 from tradeshelf.operators.shape import project
 from tradeshelf.schemas import ENRICHMENT
@@ -49,7 +49,7 @@ def convert_prices(listings: DataFrame, rates: DataFrame | None = None) -> DataF
     if rates is None:
         rated = listings.withColumns(dict.fromkeys(rate_names, F.lit(None)))
     else:
-        rated = attach(listings, rates.select("run_id", *rate_names), ["run_id"])
+        rated = attach_per_run(listings, rates.select("run_id", *rate_names))
     price = finite(F.col("price"))
     amounts = {f"price_{code}": price * F.coalesce(f"{code}_rate", F.lit(rate)) for code, rate in fallbacks.items()}
     rounded = {name: round_exact(F.col(name), 2) for name in amounts}
@@ -67,7 +67,7 @@ def add_country(listings: DataFrame, countries: DataFrame) -> DataFrame:
     """Add ``country_region`` and ``country_subregion`` of each record's run; defaults for an unknown run."""
     keys = ("region", "subregion")
     country = F.col("_country")
-    located = attach(listings, countries.select("run_id", F.struct(*keys).alias("_country")), ["run_id"])
+    located = attach_per_run(listings, countries.select("run_id", F.struct(*keys).alias("_country")))
     return located.withColumns(
         {f"country_{key}": F.when(country.isNull(), COUNTRY_DEFAULTS[key]).otherwise(country[key]) for key in keys}
     ).drop("_country")

@@ -1,21 +1,25 @@
 """The many-to-one join used for every lookup."""
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.operators.shape import quoted
-from tradeshelf.sources.storage import materialize
+from tradeshelf.sources.storage import materialize, size_in_bytes
+
+BROADCAST_FILE_BYTES = 8 * 2**20
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key. Null keys match each other.
 
-    Nothing is force-broadcast. Spark broadcasts the lookup when its size is under the session's
-    threshold; beyond it both sides are shuffled and adaptive execution splits the partitions of hot keys.
-    Spark can only split when each side comes straight from a shuffle, which a plain equi-join omits for
-    a lookup that was just grouped by the same keys. Null-safe keys hash differently and so keep it.
+    Spark broadcasts the lookup when its size is under the session's threshold. Beyond it both sides are
+    shuffled and adaptive execution splits the partitions of hot keys. It can only do so when each side comes
+    straight from a shuffle, which a plain equi-join omits for a lookup that was just grouped by the same
+    keys. Null-safe keys hash differently and so keep that shuffle.
 
     Without keys, the lookup's only row is attached to all rows as a scalar subquery.
     """
@@ -32,4 +36,16 @@ def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how
 
     The summary is computed and stored first. If it proves small, it is broadcast before any row is shuffled.
     """
-    return attach(rows, materialize(summary, "summary") if keys else summary, keys, how)
+    return attach(rows, broadcast_if_small(materialize(summary, "summary")) if keys else summary, keys, how)
+
+
+def attach_per_run(rows: DataFrame, per_run: DataFrame) -> DataFrame:
+    """As :func:`attach`, for columns of the run log. With so few values, ``run_id`` is a poor shuffle key."""
+    return attach(rows, broadcast_if_small(per_run), ["run_id"])
+
+
+def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_FILE_BYTES) -> DataFrame:
+    """Mark a stored table, or a row-by-row derivation of one, for broadcast if its files are within the limit."""
+    files = table.inputFiles()
+    running_sizes = accumulate(size_in_bytes(table.sparkSession, unquote(file)) for file in files)
+    return F.broadcast(table) if files and all(size <= limit_bytes for size in running_sizes) else table

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeshelf.operators.joins import attach
+from tradeshelf.operators.joins import attach, attach_per_run
 from tradeshelf.operators.merge import collapse_changes, upsert
 from tradeshelf.operators.ranking import count_by
 from tradeshelf.operators.shape import conform
@@ -55,8 +55,8 @@ class Batches:
     def history(cls, cleaned: DataFrame, run_log: DataFrame) -> "Batches":
         """Past runs, cleaned per ``run_id``, with their times from the run log; null if it lacks them."""
         times = run_log.selectExpr("run_id", "started_at", "loaded_at AS finished_at")
-        runs = attach(count_by(cleaned, ["run_id"], "records_in"), times, ["run_id"])
-        return cls(attach(cleaned, run_log.select("run_id", "loaded_at"), ["run_id"]), runs, many=True)
+        runs = attach_per_run(count_by(cleaned, ["run_id"], "records_in"), times)
+        return cls(attach_per_run(cleaned, run_log.select("run_id", "loaded_at")), runs, many=True)
 
     def changes(self, table: str) -> DataFrame:
         """The net change to ``suppliers`` or ``products``: one row per key, for all runs in order of id.
