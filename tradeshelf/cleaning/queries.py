@@ -6,7 +6,7 @@ from tradeshelf.cleaning import checks, display, steps
 from tradeshelf.functions.text import parse_price
 from tradeshelf.plans.prepare import BY_RUN, clean_feed
 from tradeshelf.sources.array_files import read_array_files
-from tradeshelf.sources.storage import materialize, scratch_folder
+from tradeshelf.sources.storage import materialize, output_folder
 from tradeshelf.sources.tables import Tables
 
 
@@ -17,11 +17,11 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned
 
 
-def clean_landed_files(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def clean_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean each delivered file as its own batch, scored only on the fields that it has."""
     records = read_array_files(
         Tables(spark, data_dir).read("landed_files"),
-        quarantine_dir or scratch_folder(spark, "quarantine"),
+        output_folder(spark, "quarantined_files", output_dir),
         track_keys=steps.optional_scored_fields(),
     )
     return steps.clean_file_records(records).select(

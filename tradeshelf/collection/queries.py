@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeshelf.collection import cards, frontier, monitoring
 from tradeshelf.collection.crawl import Crawl
 from tradeshelf.operators.ranking import count_by
-from tradeshelf.sources.storage import scratch_folder
+from tradeshelf.sources.storage import output_folder
 from tradeshelf.sources.tables import Tables
 
 
@@ -29,7 +29,7 @@ def page_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def seen_pages_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a checkpoint advanced by the successfully fetched pages, and return it with the new ones marked."""
     tables = Tables(spark, data_dir)
-    crawl = Crawl(spark, scratch_folder(spark, "crawl"), tables.path("seen_pages"))
+    crawl = Crawl(spark, output_folder(spark, "crawl"), tables.path("seen_pages"))
     crawl.start_session(tables.read("crawl_targets"), tables.read("fetched_pages")).save_checkpoint()
     return crawl.seen().selectExpr("url_id", "session_no IS NOT NULL AS is_new")
 
@@ -58,7 +58,7 @@ def fetch_retry_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run a collection session and read back all listings landed in ``output_dir``."""
     tables = Tables(spark, data_dir)
-    crawl = Crawl(spark, output_dir or scratch_folder(spark, "crawl"), tables.path("seen_pages"))
+    crawl = Crawl(spark, output_folder(spark, "crawl", output_dir), tables.path("seen_pages"))
     crawl.collect(tables.read("crawl_targets"), tables.read("fetched_pages"))
     return crawl.listings().drop("run_id")
 
@@ -70,7 +70,7 @@ def resume_stopped_crawl(
 
     Returns each collected page with its session, its fetch and the number of listings finally landed for it.
     """
-    tables, root = Tables(spark, data_dir), scratch_folder(spark, "crawl")
+    tables, root = Tables(spark, data_dir), output_folder(spark, "crawl")
     targets, fetches = tables.read("crawl_targets"), tables.read("fetched_pages")
     early = fetches.where(F.col("fetched_at") < F.lit(first_session_until.isoformat()).cast("timestamp_ntz"))
 

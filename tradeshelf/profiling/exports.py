@@ -10,7 +10,7 @@ from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tradeshelf.operators.distributions import box_figures, box_outliers
 from tradeshelf.operators.shape import conform, stack
 from tradeshelf.profiling import charts, statistics
-from tradeshelf.schemas import CLEAN_FIELDS, DOUBLE, TEXT, columns
+from tradeshelf.schemas import CLEAN_FIELDS, DOUBLE, TEXT, columns, pick
 from tradeshelf.session import run_together
 from tradeshelf.sources.storage import materialize
 
@@ -19,6 +19,12 @@ Figure = Callable[[DataFrame], DataFrame]
 # Numeric cells are in ``value``; the related words of the keyword sample are in ``text``.
 REPORT = columns(section=TEXT, item=TEXT, measure=TEXT, value=DOUBLE, text=TEXT)
 
+CHARTED_FIELDS = pick(
+    CLEAN_FIELDS,
+    *("id", "title", "category_label", "region", "price_bucket", "supplier_maturity", "quality_score"),
+    *charts.KEY_FIELDS,
+)
+
 # Each numeric section with the column that names its rows, if it has several.
 _SECTIONS: dict[str, tuple[Figure, str | None]] = {
     "dataset_overview": (statistics.dataset_overview, None),
@@ -70,7 +76,7 @@ def write_chart_data(cleaned: DataFrame, folder: str, rules: CleaningRules = DEF
 
     A chart of a field that the batch lacks is still written, from nulls, so no older export shows through.
     """
-    padded = conform(cleaned, CLEAN_FIELDS)
+    padded = conform(cleaned, CHARTED_FIELDS)
     figures: dict[str, Figure] = {
         "category_counts": charts.category_counts,
         "log_price_histogram": charts.log_price_histogram,

@@ -5,7 +5,7 @@ Each reads only the service logs that its figures depend on.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeshelf.cleaning.steps import clean_rows, deduplicate, label_and_locate
+from tradeshelf.cleaning.steps import clean_rows, deduplicate
 from tradeshelf.enrichment.enrich import add_related_keywords, convert_prices
 from tradeshelf.enrichment.lookups import exchange_rates, related_words
 from tradeshelf.operators.distributions import box_outliers
@@ -13,21 +13,21 @@ from tradeshelf.operators.shape import conform
 from tradeshelf.plans.prepare import clean_feed
 from tradeshelf.profiling import charts, exports, sketches, statistics
 from tradeshelf.schemas import CLEAN_LISTINGS
-from tradeshelf.sources.storage import materialize, scratch_folder
+from tradeshelf.sources.storage import materialize, output_folder
 from tradeshelf.sources.tables import Tables
 
 
 def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the whole statistical report and return its numbers in long form."""
     cleaned = materialize(clean_feed(spark, data_dir, enriched=True), "clean")
-    report = exports.write_report(cleaned, output_dir or scratch_folder(spark, "report"))
+    report = exports.write_report(cleaned, output_folder(spark, "report", output_dir))
     return report.where("section <> 'keyword_sample'").drop("text")
 
 
 def chart_data_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the data of all 13 charts and return the size of each data set."""
-    cleaned = materialize(clean_feed(spark, data_dir, enriched=True), "clean")
-    return exports.write_chart_data(cleaned, output_dir or scratch_folder(spark, "charts"))
+    cleaned = _stored(_with_dollar_prices(spark, data_dir), *exports.CHARTED_FIELDS.names)
+    return exports.write_chart_data(cleaned, output_folder(spark, "charts", output_dir))
 
 
 def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +57,7 @@ def price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usd_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median dollar prices per category, ranked from the cheapest median up."""
-    rates = exchange_rates(Tables(spark, data_dir).read("scrape_runs"))
-    converted = label_and_locate(convert_prices(_first_records(spark, data_dir), rates))
-    return statistics.usd_by_category(_stored(converted, "category_label", "price_usd"))
+    return statistics.usd_by_category(_stored(_with_dollar_prices(spark, data_dir), "category_label", "price_usd"))
 
 
 def region_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +106,9 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.rating_histogram(_stored(clean_feed(spark, data_dir), "rating"))
 
 
-def response_box_stats(spark: SparkSession, data_dir: str, outliers_dir: str | None = None) -> DataFrame:
-    """Box-plot figures of response rates per category. The outlying values go to ``outliers_dir``."""
-    folder = outliers_dir or scratch_folder(spark, "outliers")
+def response_box_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Box-plot figures of response rates per category. The outlying values go to ``output_dir``."""
+    folder = output_folder(spark, "response_outliers", output_dir)
     return exports.write_response_outliers(_stored_response_rates(spark, data_dir), folder)
 
 
@@ -163,5 +161,10 @@ def _stored_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(clean_feed(spark, data_dir), "category_label", "response_rate_pct")
 
 
+def _with_dollar_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    rates = exchange_rates(Tables(spark, data_dir).read("scrape_runs"))
+    return clean_rows(convert_prices(_first_records(spark, data_dir), rates))
+
+
 def _first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate(Tables(spark, data_dir).read("raw_listings"))

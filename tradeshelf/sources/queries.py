@@ -6,25 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeshelf.collection.queries import cards_to_listings
-from tradeshelf.plans.prepare import BY_RUN, clean_feed
+from tradeshelf.enrichment.enrich import Lookups
+from tradeshelf.plans.prepare import BY_RUN, clean_feed, prepare
 from tradeshelf.schemas import CLEAN_LISTINGS, RAW_LISTINGS
 from tradeshelf.sources import array_files, csv_files, feeds, lake, landing, synthetic
-from tradeshelf.sources.storage import materialize, scratch_folder
+from tradeshelf.sources.storage import materialize, output_folder
 from tradeshelf.sources.tables import Tables
+from tradeshelf.warehouse.queries import DEFAULT_LOAD_TIME, supplier_dimension
 
 
 def land_raw_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land every run as JSON, then the latest once more, as a retry would."""
-    raw, folder = Tables(spark, data_dir).read("raw_listings"), output_dir or scratch_folder(spark, "landing")
+    raw, folder = Tables(spark, data_dir).read("raw_listings"), output_folder(spark, "landing", output_dir)
     landing.land_batches(raw, folder, F.col("run_id"))
     landing.land_batches(_latest_run(raw), folder, F.col("run_id"))
     return landing.read_landed(spark, RAW_LISTINGS, folder)
 
 
-def read_landed_files(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def read_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed records of all readable delivered files. The other files go to quarantine."""
-    files = Tables(spark, data_dir).read("landed_files")
-    return array_files.read_array_files(files, quarantine_dir or scratch_folder(spark, "quarantine")).drop("file_keys")
+    files, folder = Tables(spark, data_dir).read("landed_files"), output_folder(spark, "quarantined_files", output_dir)
+    return array_files.read_array_files(files, folder).drop("file_keys")
 
 
 def combine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def combine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the clean table as CSV, then again over it, as the next run would."""
     cleaned = materialize(clean_feed(spark, data_dir, enriched=True), "clean")
-    folder = output_dir or scratch_folder(spark, "csv")
+    folder = output_folder(spark, "clean_csv", output_dir)
     csv_files.write_csv(cleaned, folder)
     csv_files.write_csv(cleaned, folder)
     return csv_files.read_csv(spark, folder, CLEAN_LISTINGS)
@@ -44,10 +46,10 @@ def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def category_lake_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every run's clean batch to the lake, rewrite the latest, and total each folder."""
-    batches = materialize(clean_feed(spark, data_dir, enriched=True, per=BY_RUN), "runs")
-    folder = output_dir or scratch_folder(spark, "lake")
-    lake.write_lake(batches, folder)
-    lake.write_lake(_latest_run(batches), folder)
+    tables, folder = Tables(spark, data_dir), output_folder(spark, "lake", output_dir)
+    raw, lookups = tables.read("raw_listings"), Lookups.from_logs(tables)
+    for records in (raw, _latest_run(raw)):
+        lake.write_lake(prepare(records, lookups, per=BY_RUN), folder)
     return (
         lake.read_lake(spark, folder)
         .groupBy("category", "run_id")
@@ -62,13 +64,20 @@ def category_lake_write(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def category_lake_read(spark: SparkSession, data_dir: str, category: str = "textile-fabric") -> DataFrame:
     """Build the lake and read one category's history from its folders alone."""
-    folder = scratch_folder(spark, "lake")
+    folder = output_folder(spark, "lake")
     lake.write_lake(clean_feed(spark, data_dir, enriched=True, per=BY_RUN), folder)
     history = lake.read_category(spark, folder, category)
     return history.select("run_id", "id", "category", "title", "supplier", "price", "quality_score")
 
 
-def synthetic_listings(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 8, 1)) -> DataFrame:
+def plain_parquet_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the feed's suppliers. They have no category, so the lake writer gives them one plain folder."""
+    suppliers, folder = supplier_dimension(spark, data_dir), output_folder(spark, "lake", output_dir)
+    lake.write_lake(suppliers, folder)
+    return lake.read_lake(spark, lake.plain_folder(folder), suppliers.schema)
+
+
+def synthetic_listings(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """A seeded feed for load tests, with 120 made-up records for each crawl target of a known category."""
     return synthetic.synthetic_listings(Tables(spark, data_dir).read("crawl_targets"), as_of)
 

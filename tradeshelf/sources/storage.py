@@ -75,6 +75,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def output_folder(spark: SparkSession, name: str, parent: str | None = None) -> str:
+    """A job's own folder inside ``parent``, by default a scratch folder. Nothing else in ``parent`` is touched."""
+    return f"{parent or scratch_folder(spark, name)}/{name}"
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table.
 
@@ -82,7 +87,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     read only its columns and gives the planner true sizes.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    path = output_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -6,14 +6,14 @@ Each processes the files that have arrived, stops and returns its table. Called
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeshelf.sources.storage import scratch_folder
+from tradeshelf.sources.storage import output_folder
 from tradeshelf.sources.tables import Tables
 from tradeshelf.streaming.jobs import HourlyQuality, ListingIngest, PageCollect, ProductUpsert
 
 
 def stream_listing_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each run's clean batch, kept up to date from the stream of raw records."""
-    job = ListingIngest(spark, output_dir or scratch_folder(spark, "stream"))
+    job = ListingIngest(spark, output_folder(spark, "listing_ingest", output_dir))
     job.catch_up(Tables(spark, data_dir).stream("raw_listings"))
     return job.listings().select(
         *("run_id", "id", "seq", "title", "supplier", "category_label", "city", "region"),
@@ -25,7 +25,7 @@ def stream_product_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     """The stored products' prices and scores, kept current from the stream of raw records."""
     tables = Tables(spark, data_dir)
     initial = tables.read("stored_products").select("id", "title", "category", "price", "quality_score", "ingested_at")
-    job = ProductUpsert(initial, output_dir or scratch_folder(spark, "stream"))
+    job = ProductUpsert(initial, output_folder(spark, "product_upsert", output_dir))
     job.catch_up(tables.stream("raw_listings"))
     return job.products()
 
@@ -33,13 +33,13 @@ def stream_product_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_page_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The listings of each unseen address, extracted from the stream of fetches."""
     tables = Tables(spark, data_dir)
-    job = PageCollect(tables.read("seen_pages"), output_dir or scratch_folder(spark, "stream"))
+    job = PageCollect(tables.read("seen_pages"), output_folder(spark, "page_collect", output_dir))
     job.catch_up(tables.stream("fetched_pages"))
     return job.listings().drop("run_id")
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Volume and quality of the stream of raw records, per hour and source."""
-    job = HourlyQuality(spark, output_dir or scratch_folder(spark, "stream"))
+    job = HourlyQuality(spark, output_folder(spark, "hourly_quality", output_dir))
     job.catch_up(Tables(spark, data_dir).stream("raw_listings"))
     return job.hours()

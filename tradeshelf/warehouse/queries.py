@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeshelf.cleaning.steps import deduplicate
 from tradeshelf.operators.shape import stack
 from tradeshelf.plans.prepare import clean_feed
-from tradeshelf.sources.storage import materialize, scratch_folder
+from tradeshelf.sources.storage import materialize, output_folder
 from tradeshelf.sources.tables import Tables
 from tradeshelf.warehouse import checks, views
 from tradeshelf.warehouse.load import Batches, merge_table, run_stamp
@@ -46,11 +46,11 @@ def supplier_dimension(spark: SparkSession, data_dir: str, loaded_at: datetime =
 
 
 def product_fact(
-    spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME, quarantine_dir: str | None = None
+    spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME, output_dir: str | None = None
 ) -> DataFrame:
     """The clean feed as product rows. Listings without a title or supplier go to quarantine."""
     batch = _batch(materialize(clean_feed(spark, data_dir, enriched=True), "clean"), loaded_at)
-    rejected(batch.listings).write.mode("overwrite").parquet(quarantine_dir or scratch_folder(spark, "quarantine"))
+    rejected(batch.listings).write.mode("overwrite").parquet(output_folder(spark, "quarantined_listings", output_dir))
     return batch.changes("products")
 
 
@@ -67,7 +67,7 @@ def upsert_products(spark: SparkSession, data_dir: str, loaded_at: datetime = DE
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse, import the stored tables, open it again and list its tables and views."""
-    tables, root = Tables(spark, data_dir), scratch_folder(spark, "warehouse")
+    tables, root = Tables(spark, data_dir), output_folder(spark, "warehouse")
     suppliers, products = _stored(tables)
     Warehouse(spark, root).import_tables(suppliers=suppliers, products=products)
     return stack(
@@ -83,7 +83,7 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_sql(spark: SparkSession, data_dir: str, sql: str = SUPPLY_BY_CATEGORY_AND_HOME_REGION) -> DataFrame:
     """Run Spark SQL over the four tables and three views; by default, where each category's supply is from."""
-    return open_warehouse(Tables(spark, data_dir), scratch_folder(spark, "warehouse")).sql(sql)
+    return open_warehouse(Tables(spark, data_dir), output_folder(spark, "warehouse")).sql(sql)
 
 
 def category_region_usd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def _batch(cleaned: DataFrame, loaded_at: datetime) -> Batches:
 
 
 def _upserted(tables: Tables, name: str, batch: Batches) -> DataFrame:
-    warehouse = open_warehouse(tables, scratch_folder(tables.spark, "warehouse"), seeded=[name])
+    warehouse = open_warehouse(tables, output_folder(tables.spark, "warehouse"), seeded=[name])
     draft = warehouse.store.draft()
     merge_table(draft, name, batch)
     warehouse.publish(draft)
