@@ -168,5 +168,6 @@ def awkward_tables():
             {"id": "s1", "title": "A", "price": NAN, "price_usd": 2.0, "category_label": "", "supplier_id": "twin-2"},
             {"id": "s2", "title": "B", "price": -5.0, "price_usd": NAN, "quality_score": NAN, "supplier_id": "gone"},
             {"id": "s3", "title": "C", "price_bucket": ">10L", "quality_score": 60.0, "region": "West"},
+            {"id": "s4", "title": "D", "price": INF, "category_label": "Endless", "region": "East"},
         ],
     }

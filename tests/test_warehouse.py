@@ -56,7 +56,7 @@ def test_a_corrected_rerun_empties_only_its_own_quarantine(spark, warehouse):
 
 def test_bucketed_products_are_merged_without_shuffling_them(spark, tmp_path):
     root = str(tmp_path / "trader's warehouse")
-    for day, buckets in enumerate([None, 3, 4, 4], 1):
+    for day, buckets in enumerate([None, 3, 4, None], 1):
         warehouse = Warehouse(spark, root, buckets)
         changes = batch(spark, day, *(listing(n, f"{n:03d}", price=float(day)) for n in range(20 * day, 20 * day + 40)))
         load_batches(warehouse, changes)

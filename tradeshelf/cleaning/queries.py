@@ -6,8 +6,8 @@ from tradeshelf.cleaning import checks, display, steps
 from tradeshelf.functions.text import parse_price
 from tradeshelf.plans.prepare import BY_RUN, clean_feed
 from tradeshelf.sources.array_files import read_array_files
-from tradeshelf.sources.storage import materialize, output_folder
 from tradeshelf.sources.tables import Tables
+from tradeshelf.storage import materialize, output_folder
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from tradeshelf.operators.shape import empty_table
 from tradeshelf.schemas import FLAG, INT, LONG, PAGE_LISTINGS, SEEN_PAGES, TEXT, columns
 from tradeshelf.session import run_together
 from tradeshelf.sources.landing import batch_folder, land_batch, read_landed
-from tradeshelf.sources.storage import materialize
 from tradeshelf.sources.table_store import Draft, TableStore
+from tradeshelf.storage import materialize
 
 log = logging.getLogger(__name__)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tradeshelf.collection import cards, frontier, monitoring
 from tradeshelf.collection.crawl import Crawl
 from tradeshelf.operators.ranking import count_by
-from tradeshelf.sources.storage import output_folder
 from tradeshelf.sources.tables import Tables
+from tradeshelf.storage import output_folder
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tradeshelf.functions.text import parse_iso_date
 from tradeshelf.operators.distributions import with_fences
 from tradeshelf.operators.quantiles import summarize
 from tradeshelf.operators.ranking import count_by
-from tradeshelf.sources.storage import materialize
+from tradeshelf.storage import materialize
 
 
 def monthly_trend(cleaned: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradeshelf.operators.components import connected_components, edges_by_shared_link
 from tradeshelf.operators.joins import attach
-from tradeshelf.sources.storage import materialize
+from tradeshelf.storage import materialize
 
 
 def listing_groups(raw: DataFrame) -> DataFrame:

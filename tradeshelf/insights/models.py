@@ -12,7 +12,7 @@ from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tradeshelf.functions.numbers import clamp
 from tradeshelf.operators.joins import attach, attach_summary
 from tradeshelf.operators.ranking import count_by, most_frequent
-from tradeshelf.sources.storage import materialize
+from tradeshelf.storage import materialize
 
 # Ids are hashes, so their last digit holds out a stable 3/16 of the listings.
 TEST_ID_ENDINGS = ("0", "1", "2")

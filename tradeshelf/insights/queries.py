@@ -8,8 +8,8 @@ from tradeshelf.cleaning.steps import deduplicate, repair_prices
 from tradeshelf.collection.queries import cards_to_listings
 from tradeshelf.insights import history, identity, matching, models
 from tradeshelf.plans.prepare import BY_RUN, clean_feed
-from tradeshelf.sources.storage import materialize
 from tradeshelf.sources.tables import Tables
+from tradeshelf.storage import materialize
 
 log = logging.getLogger(__name__)
 

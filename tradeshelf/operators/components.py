@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.operators.joins import attach, attach_summary
-from tradeshelf.sources.storage import materialize
+from tradeshelf.storage import materialize
 
 # Send this module's task code along with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.operators.shape import quoted
-from tradeshelf.sources.storage import materialize, size_in_bytes
+from tradeshelf.storage import materialize, size_in_bytes
 
 BROADCAST_FILE_BYTES = 8 * 2**20
 

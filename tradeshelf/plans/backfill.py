@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeshelf.enrichment.enrich import Lookups
 from tradeshelf.plans.prepare import BY_RUN, prepare
-from tradeshelf.sources.storage import materialize
+from tradeshelf.storage import materialize
 from tradeshelf.warehouse.load import MERGED_TABLES, Batches, first_unfinished_run, load_batches
 from tradeshelf.warehouse.store import Warehouse
 

@@ -19,8 +19,8 @@ from tradeshelf.schemas import CLEAN_LISTINGS, ENRICHMENT, RAW_LISTINGS
 from tradeshelf.sources.csv_files import read_csv
 from tradeshelf.sources.lake import read_lake
 from tradeshelf.sources.landing import batch_folder, read_landed
-from tradeshelf.sources.storage import scratch_folder
 from tradeshelf.sources.tables import Tables
+from tradeshelf.storage import scratch_folder
 from tradeshelf.warehouse.load import Load
 from tradeshelf.warehouse.queries import DEFAULT_LOAD_TIME
 from tradeshelf.warehouse.store import Warehouse, open_warehouse

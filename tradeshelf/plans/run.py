@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from tradeshelf import storage
 from tradeshelf.cleaning.checks import verify_clean
 from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tradeshelf.collection.crawl import Crawl
@@ -17,7 +18,6 @@ from tradeshelf.plans.prepare import prepare
 from tradeshelf.profiling.exports import write_chart_data, write_report
 from tradeshelf.profiling.statistics import headline_figures
 from tradeshelf.session import run_together
-from tradeshelf.sources import storage
 from tradeshelf.sources.csv_files import read_csv, write_csv
 from tradeshelf.sources.lake import write_lake
 from tradeshelf.sources.landing import batch_folder, land_batch

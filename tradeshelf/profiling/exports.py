@@ -12,7 +12,7 @@ from tradeshelf.operators.shape import conform, stack
 from tradeshelf.profiling import charts, statistics
 from tradeshelf.schemas import CLEAN_FIELDS, DOUBLE, TEXT, columns, pick
 from tradeshelf.session import run_together
-from tradeshelf.sources.storage import materialize
+from tradeshelf.storage import materialize
 
 Figure = Callable[[DataFrame], DataFrame]
 

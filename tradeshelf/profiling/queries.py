@@ -13,8 +13,8 @@ from tradeshelf.operators.shape import conform
 from tradeshelf.plans.prepare import clean_feed
 from tradeshelf.profiling import charts, exports, sketches, statistics
 from tradeshelf.schemas import CLEAN_LISTINGS
-from tradeshelf.sources.storage import materialize, output_folder
 from tradeshelf.sources.tables import Tables
+from tradeshelf.storage import materialize, output_folder
 
 
 def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 from tradeshelf.functions.payloads import ANY_JSON, json_integer, whole_json
 from tradeshelf.functions.text import parse_number
 from tradeshelf.schemas import LISTING, TEXT, columns
-from tradeshelf.sources.storage import materialize
+from tradeshelf.storage import materialize
 
 # Fields that arrive as JSON numbers or as text.
 _NUMBERS = ("price", "rating", "response_rate_pct", "years_in_business")

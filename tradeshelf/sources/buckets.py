@@ -1,5 +1,6 @@
 """Parquet folders hashed into buckets, which Spark can join and group by their key without a shuffle."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,17 @@ class Buckets:
     key: str
     count: int
 
+    @property
+    def suffix(self) -> str:
+        """The ending by which a folder's name records this layout."""
+        return f"-{self.count}-buckets-of-{self.key}"
+
+    @classmethod
+    def of_folder(cls, folder: str) -> "Buckets | None":
+        """The layout that a folder's name records, if any."""
+        found = re.search(r"-(\d+)-buckets-of-(\w+)$", folder)
+        return cls(found[2], int(found[1])) if found else None
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Give each bucket its own partition. Spark drops this step for rows that :meth:`read` returned."""
         return rows.repartition(self.count, self.key)

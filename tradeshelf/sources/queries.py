@@ -10,8 +10,8 @@ from tradeshelf.enrichment.enrich import Lookups
 from tradeshelf.plans.prepare import BY_RUN, clean_feed, prepare
 from tradeshelf.schemas import CLEAN_LISTINGS, RAW_LISTINGS
 from tradeshelf.sources import array_files, csv_files, feeds, lake, landing, synthetic
-from tradeshelf.sources.storage import materialize, output_folder
 from tradeshelf.sources.tables import Tables
+from tradeshelf.storage import materialize, output_folder
 from tradeshelf.warehouse.queries import DEFAULT_LOAD_TIME, supplier_dimension
 
 

@@ -13,8 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tradeshelf import storage
 from tradeshelf.operators.shape import empty_table, project
-from tradeshelf.sources import storage
 from tradeshelf.sources.buckets import Buckets
 
 
@@ -34,7 +34,7 @@ class TableStore:
         self.spark = spark
         self.root = storage.absolute(spark, root)
         self.schemas = schemas
-        self.buckets = buckets or {}
+        self.buckets = dict(buckets or {})
 
     def read(self, table: str) -> DataFrame:
         """The table as last published. Later commits don't affect the returned DataFrame."""
@@ -61,6 +61,11 @@ class TableStore:
                 draft.assign(table, [storage.absolute(self.spark, path)])
         draft.commit()
 
+    def keep_layout(self, table: str) -> None:
+        """Go on with the buckets that the table was last written in, unless it has been given others."""
+        for layout in filter(None, map(Buckets.of_folder, self.draft().folders(table))):
+            self.buckets.setdefault(table, layout)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped work, for a retention job to remove while nothing runs."""
         published = self.draft()
@@ -77,19 +82,20 @@ class TableStore:
 
     def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
         """Some folders of a table."""
-        schema = self.schemas[table]
+        schema, layout = self.schemas[table], self.buckets.get(table)
         if not folders:
             return empty_table(self.spark, schema)
-        if table in self.buckets and len(folders) == 1 and folders[0].endswith(self._layout_suffix(table)):
-            return self.buckets[table].read(self.spark, schema, folders[0])
+        if layout and len(folders) == 1 and Buckets.of_folder(folders[0]) == layout:
+            return layout.read(self.spark, schema, folders[0])
         return self.spark.read.schema(schema).parquet(*folders)
 
     def write_folder(self, table: str, rows: DataFrame, version: int) -> str:
         """Write rows to a new folder of the table, which no commit lists yet, and return it."""
-        folder = f"{self.root}/{table}/{version:010d}-{uuid.uuid4().hex[:8]}{self._layout_suffix(table)}"
+        layout = self.buckets.get(table)
+        folder = f"{self.root}/{table}/{version:010d}-{uuid.uuid4().hex[:8]}{layout.suffix if layout else ''}"
         rows = project(rows, self.schemas[table].names)
-        if table in self.buckets:
-            self.buckets[table].write(rows, folder)
+        if layout:
+            layout.write(rows, folder)
         else:
             rows.write.parquet(folder)
         return folder
@@ -102,10 +108,6 @@ class TableStore:
         }
         storage.create_text(self.spark, self._commit_path(version), json.dumps(listing, indent=2))
 
-    def _layout_suffix(self, table: str) -> str:
-        layout = self.buckets.get(table)
-        return f"-{layout.count}-buckets-of-{layout.key}" if layout else ""
-
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:010d}.json"
 

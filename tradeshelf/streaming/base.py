@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tradeshelf.operators.shape import project
-from tradeshelf.sources.storage import size_in_bytes
 from tradeshelf.sources.table_store import Draft, TableStore
+from tradeshelf.storage import size_in_bytes
 
 
 @dataclass(frozen=True)

@@ -6,8 +6,8 @@ Each processes the files that have arrived, stops and returns its table. Called
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeshelf.sources.storage import output_folder
 from tradeshelf.sources.tables import Tables
+from tradeshelf.storage import output_folder
 from tradeshelf.streaming.jobs import HourlyQuality, ListingIngest, PageCollect, ProductUpsert
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
+from tradeshelf.functions.numbers import clamp, nan_to_null
 from tradeshelf.functions.text import parse_iso_date
 from tradeshelf.operators.constraints import RowRule, broken_rules, dangling_links, not_null, repeated_keys
 from tradeshelf.operators.shape import stack
@@ -45,7 +46,8 @@ def violation_report(batch: DataFrame, suppliers: DataFrame, products: DataFrame
 def stale_prices(products: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Products whose bucket or anomaly flag no longer fits their price. Merges refresh only the price."""
     price, buckets = F.col("price"), rules.price_buckets
-    due = F.when(price < buckets.edges[0], buckets.labels[0]).otherwise(buckets.label(price))
+    # A stored price may lie outside all buckets; it then belongs to the nearest.
+    due = buckets.label(clamp(nan_to_null(price), buckets.edges[0], buckets.edges[-2]))
     return products.select(
         "id",
         "price",

@@ -72,6 +72,7 @@ class Batches:
 def merge_table(draft: Draft, table: str, batches: Batches) -> None:
     """Write the table merged with the batches into the draft."""
     _, policy = MERGED_TABLES[table]
+    draft.store.keep_layout(table)
     stored, incoming = (draft.store.arrange(table, rows) for rows in (draft.read(table), batches.changes(table)))
     draft.replace(table, upsert(stored, incoming, policy))
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tradeshelf.cleaning.steps import deduplicate
 from tradeshelf.operators.shape import stack
 from tradeshelf.plans.prepare import clean_feed
-from tradeshelf.sources.storage import materialize, output_folder
 from tradeshelf.sources.tables import Tables
+from tradeshelf.storage import materialize, output_folder
 from tradeshelf.warehouse import checks, views
 from tradeshelf.warehouse.load import Batches, merge_table, run_stamp
 from tradeshelf.warehouse.model import rejected

@@ -30,8 +30,8 @@ QUARANTINE = schemas.columns(schemas.CLEAN_LISTINGS, run_id=schemas.TEXT, versio
 class Warehouse:
     """The warehouse under ``root``. Opening it creates what is absent and keeps what is there.
 
-    With ``buckets``, products are stored in that many hash buckets of their id. A load then shuffles only
-    its batch and never the stored table. Aim for a few hundred megabytes per bucket.
+    With ``buckets``, products are from now on stored in that many hash buckets of their id. A load then
+    shuffles only its batch and never the stored table. Aim for a few hundred megabytes per bucket.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
