@@ -1,8 +1,6 @@
 """Building small tables and comparing results."""
 
-import inspect
 import math
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -10,16 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tradeshelf.catalog import jobs
 from tradeshelf.sources.tables import INPUT_SCHEMAS
 from tradeshelf.specs import spec_sql
 
-AREAS = "plans sources collection enrichment cleaning warehouse profiling insights streaming".split()
-JOBS = {
-    name: function
-    for module in (import_module(f"tradeshelf.{area}.queries") for area in AREAS)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+JOBS = jobs()
 
 
 def arrow_table(schema, rows):

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, records, run_spec, values, write_tables
+from tests.support import JOBS, assert_same_rows, records, run_spec, values, write_tables
 from tradeshelf.cli import main
 from tradeshelf.plans import queries
 from tradeshelf.plans.run import Outputs, RunOptions, run
@@ -100,7 +100,20 @@ def test_command_line_loads_files_and_made_up_listings_and_answers_sql(tables, o
     assert ("files", 4) in values(read_lake(tables.spark, outputs.lake), "run_id", "years_in_business")
     question = "SELECT (SELECT years_in_business FROM suppliers WHERE name = 'S') || '/' || count(*) AS n FROM products"
     assert main(["sql", "--output", outputs.root, question]) == 0
-    assert "|4/18|" in capsys.readouterr().out
+    stored, from_the_file, made_up = len(awkward_tables()["stored_products"]), 1, 3 * 4
+    assert f"|4/{stored + from_the_file + made_up}|" in capsys.readouterr().out
     assert main(["summary", "--output", outputs.root]) == 0
     assert "Textile & Fabric" in capsys.readouterr().out
     assert main(["backfill", "--data", str(tmp_path / "missing"), "--output", outputs.root]) == 1
+
+
+def test_command_line_lists_and_runs_ready_made_jobs(spark, tables, tmp_path, capsys):
+    assert main(["jobs"]) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+    assert main(["job", "top_cities", "--data", tables.folder]) == 0
+    assert "Pune" in capsys.readouterr().out
+
+    saved = str(tmp_path / "records")
+    assert main(["job", "read_landed_files", "--data", tables.folder, "--output", str(tmp_path), "--save", saved]) == 0
+    assert_same_rows(records(spark.read.parquet(saved)), run_spec("read_landed_files", tables.folder))
+    assert spark.read.parquet(str(tmp_path / "quarantined_files")).count() == 9

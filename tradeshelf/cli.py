@@ -5,9 +5,9 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tradeshelf import catalog
 from tradeshelf.enrichment.enrich import Lookups
 from tradeshelf.plans.backfill import backfill
 from tradeshelf.plans.run import MODE_STEPS, Outputs, RunOptions, run
@@ -26,45 +26,64 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tradeshelf").setLevel(logging.INFO)
     try:
-        options.command(build_session(), options)
+        options.command(options)
     except Exception:
         log.exception("The job failed")
         return 1
     return 0
 
 
-def _run(spark: SparkSession, given: argparse.Namespace) -> None:
-    tables, outputs = Tables(spark, given.data), Outputs(given.output)
+def _run(given: argparse.Namespace) -> None:
+    tables, outputs = Tables(build_session(), given.data), Outputs(given.output)
     time = {"loaded_at": given.loaded_at} if given.loaded_at else {}
     options = RunOptions(given.mode, given.live, given.enrich, run_id=given.run_id, buckets=given.buckets, **time)
     feed = None
     if given.synthetic is not None:
         feed = synthetic_listings(tables.read("crawl_targets"), options.loaded_at, given.synthetic)
     elif given.files:
-        records = read_array_files(list_array_files(spark, given.files), outputs.unreadable_files(options.run_id))
+        files = list_array_files(tables.spark, given.files)
+        records = read_array_files(files, outputs.unreadable_files(options.run_id))
         feed = records.drop("file_keys").withColumn("run_id", F.lit(options.run_id))
     run(tables, outputs, options, feed)
 
 
-def _backfill(spark: SparkSession, given: argparse.Namespace) -> None:
-    tables = Tables(spark, given.data)
+def _backfill(given: argparse.Namespace) -> None:
+    tables = Tables(build_session(), given.data)
     warehouse = open_warehouse(tables, Outputs(given.output).warehouse, buckets=given.buckets)
     lookups = Lookups.from_logs(tables) if given.enrich else None
     if not backfill(warehouse, tables.read("raw_listings"), tables.read("scrape_runs"), lookups):
         log.info("Every run is loaded already")
 
 
-def _sql(spark: SparkSession, given: argparse.Namespace) -> None:
-    Warehouse(spark, Outputs(given.output).warehouse).sql(given.statement).show(given.rows, truncate=False)
+def _sql(given: argparse.Namespace) -> None:
+    _warehouse(given).sql(given.statement).show(given.rows, truncate=False)
 
 
-def _summary(spark: SparkSession, given: argparse.Namespace) -> None:
-    objects = Warehouse(spark, Outputs(given.output).warehouse).refresh_views()
+def _summary(given: argparse.Namespace) -> None:
+    objects = _warehouse(given).refresh_views()
     for name, rows in (("v_category_summary", 50), ("v_region_summary", 50), ("v_top_suppliers", 10)):
         print(name)
         objects[name].show(rows, truncate=False)
 
 
+def _list_jobs(given: argparse.Namespace) -> None:
+    print("\n".join(f"{name:26}{catalog.purpose(job)}" for name, job in catalog.jobs().items()))
+
+
+def _job(given: argparse.Namespace) -> None:
+    job = catalog.jobs()[given.name]
+    kept = {"output_dir": given.output} if catalog.keeps_output(job) else {}
+    result = job(build_session(), given.data, **kept)
+    if given.save:
+        result.write.parquet(given.save)
+    else:
+        result.show(given.rows, truncate=False)
+
+
+def _warehouse(given: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), Outputs(given.output).warehouse)
+
+
 def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="folder of the results, shared by successive runs")
@@ -96,4 +115,14 @@ def _parser() -> argparse.ArgumentParser:
 
     summary = commands.add_parser("summary", parents=[output], help="show the warehouse's three summary views")
     summary.set_defaults(command=_summary)
+
+    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
+
+    job = commands.add_parser("job", help="run one ready-made job")
+    job.add_argument("name", choices=catalog.jobs(), metavar="NAME")
+    job.add_argument("--data", required=True, help="folder of the input tables")
+    job.add_argument("--output", help="where a job that keeps files, such as a stream, puts them (default: scratch)")
+    job.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder, not the screen")
+    job.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    job.set_defaults(command=_job)
     return parser

@@ -15,6 +15,7 @@ SESSION_DEFAULTS = {
     # Lookup joins rely on adaptive execution to broadcast by measured size and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method; Spark then generates smaller ones per operator instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
