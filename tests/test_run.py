@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import JOBS, assert_same_rows, records, run_spec, values, write_tables
+from tests.support import JOBS, ROUNDING_STEPS, assert_same_rows, records, run_spec, values, write_tables
 from tradeshelf.cli import main
 from tradeshelf.plans import queries
 from tradeshelf.plans.run import Outputs, RunOptions, run
@@ -53,6 +53,10 @@ def test_repeating_a_run_changes_no_sink(spark, tables, outputs):
 def test_an_unenriched_run_reads_no_lookups_and_replaces_the_report(spark, tables, outputs, tmp_path):
     run(tables, outputs, RunOptions("full", run_id="first"))
     assert len(sections(spark, outputs)) == 10
+    for folder in Path(outputs.charts).iterdir():
+        name = folder.name.partition("_")[2]
+        expected = [row for row in run_spec(name, tables.folder) if "token" not in row or row["place"] <= 20]
+        assert_same_rows(records(spark.read.parquet(str(folder))), expected, ROUNDING_STEPS.get(name))
     from_the_batch = records(spark.read.parquet(outputs.report).where("section IN ('top_cities', 'price_describe')"))
     run(tables, outputs, RunOptions("report", run_id="again"))
     from_the_csv = records(spark.read.parquet(outputs.report).where("section IN ('top_cities', 'price_describe')"))

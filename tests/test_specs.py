@@ -5,15 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import JOBS, assert_same_rows, records, run_spec, write_tables
+from tests.support import JOBS, ROUNDING_STEPS, assert_same_rows, records, run_spec, write_tables
 from tradeshelf.specs import has_spec
 
-# Rounded means and interpolations. On an exact half, the order of floating-point steps decides the last digit.
-ROUNDING_STEPS = {
-    "price_by_category": {"mean": 0.01, "median": 0.01},
-    "usd_by_category": {"mean_usd": 0.0001},
-}
-
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request, tmp_path_factory):

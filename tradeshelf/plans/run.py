@@ -15,7 +15,7 @@ from tradeshelf.collection.site import DEFAULT_SITE, Site
 from tradeshelf.enrichment.enrich import Lookups
 from tradeshelf.plans.manifest import Manifest
 from tradeshelf.plans.prepare import prepare
-from tradeshelf.profiling.exports import write_chart_data, write_report
+from tradeshelf.profiling.exports import Profile
 from tradeshelf.profiling.statistics import headline_figures
 from tradeshelf.session import run_together
 from tradeshelf.sources.csv_files import read_csv, write_csv
@@ -155,12 +155,13 @@ def _published_batch(tables: Tables, outputs: Outputs) -> DataFrame:
 
 
 def _profile(cleaned: DataFrame, outputs: Outputs, options: RunOptions) -> dict:
+    profile = Profile(cleaned, options.rules)
     headline, *_ = run_together(
         cleaned.sparkSession,
         [
             lambda: headline_figures(cleaned).first().asDict(),
-            lambda: write_report(cleaned, outputs.report),
-            lambda: write_chart_data(cleaned, outputs.charts, options.rules),
+            lambda: profile.write_report(outputs.report),
+            lambda: profile.write_chart_data(outputs.charts),
         ],
     )
     log.info("Run %s: %s", options.run_id, headline)

@@ -1,5 +1,7 @@
 """The numbers that the charts draw. Each function takes a clean batch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tradeshelf.operators.ranking import count_by
 from tradeshelf.profiling.statistics import labelled
 
 KEY_FIELDS = ("price", "rating", "response_rate_pct", "years_in_business", "city", "price_usd")
+CHARTED_KEYWORDS = 20
 # Column names for the default price buckets, whose labels are awkward in SQL.
 BUCKET_COLUMNS = dict(zip(PRICE_BUCKETS.labels, ("under_1k", "from_1k", "from_10k", "from_1l", "from_10l")))
 
@@ -59,9 +62,10 @@ def response_box_stats(cleaned: DataFrame) -> DataFrame:
     return box_figures(fenced_response_rates(cleaned), ["category_label"])
 
 
-def key_null_profile(cleaned: DataFrame) -> DataFrame:
-    """The missing share of each key field that has gaps, graded by severity, highest first."""
-    shares = null_shares(cleaned, [name for name in KEY_FIELDS if name in cleaned.columns]).where("null_pct > 0")
+def key_null_profile(cleaned: DataFrame, among: Sequence[str] = KEY_FIELDS) -> DataFrame:
+    """The missing share of each key field ``among`` these that has gaps, graded by severity, highest first."""
+    fields = [name for name in KEY_FIELDS if name in among and name in cleaned.columns]
+    shares = null_shares(cleaned, fields).where("null_pct > 0")
     severity = F.expr("CASE WHEN null_pct > 20 THEN 'high' WHEN null_pct > 10 THEN 'medium' ELSE 'low' END")
     return shares.withColumn("severity", severity).orderBy(F.desc("null_pct"), "column_name")
 

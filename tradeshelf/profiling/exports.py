@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from functools import partial
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,93 +16,107 @@ from tradeshelf.schemas import CLEAN_FIELDS, DOUBLE, TEXT, columns, pick
 from tradeshelf.session import run_together
 from tradeshelf.storage import materialize
 
-Figure = Callable[[DataFrame], DataFrame]
-
 # Numeric cells are in ``value``; the related words of the keyword sample are in ``text``.
 REPORT = columns(section=TEXT, item=TEXT, measure=TEXT, value=DOUBLE, text=TEXT)
-
 CHARTED_FIELDS = pick(
     CLEAN_FIELDS,
     *("id", "title", "category_label", "region", "price_bucket", "supplier_maturity", "quality_score"),
     *charts.KEY_FIELDS,
 )
 
-# Each numeric section with the column that names its rows, if it has several.
-_SECTIONS: dict[str, tuple[Figure, str | None]] = {
-    "dataset_overview": (statistics.dataset_overview, None),
-    "null_profile": (statistics.null_profile, "column_name"),
-    "price_describe": (statistics.price_describe, None),
-    "price_by_category": (statistics.price_by_category, "category_label"),
-    "usd_by_category": (statistics.usd_by_category, "category_label"),
-    "region_share": (statistics.region_share, "region"),
-    "top_cities": (statistics.top_cities, "city"),
-    "top_title_keywords": (statistics.top_title_keywords, "token"),
-    "quality_describe": (statistics.quality_describe, None),
-}
-
 
-def write_report(cleaned: DataFrame, folder: str) -> DataFrame:
-    """Overwrite ``folder`` with all sections in long form, one row per cell, and return what was written.
+class Section(NamedTuple):
+    """A section of the report: its figure, the column that names its rows, and an optional field that it needs."""
 
-    ``cleaned`` should be a stored table: the sections run side by side and each reads only its columns.
-    An unenriched batch has no dollar and related-word sections.
-    """
+    figure: Callable[[DataFrame], DataFrame]
+    key: str | None = None
+    needs: str | None = None
 
-    def numeric_cells(name: str) -> DataFrame:
-        figure, key = _SECTIONS[name]
-        table = figure(cleaned)
-        measures = [F.col(column).cast("double") for column in table.columns if column != key]
-        labels = [F.lit(name).alias("section"), (F.col(key) if key else F.lit("")).alias("item")]
-        return table.select(*labels, *measures).unpivot(["section", "item"], None, "measure", "value")
 
-    def sample_cells() -> DataFrame:
-        return statistics.keyword_sample(cleaned).selectExpr(
-            "'keyword_sample' AS section", "title AS item", "'related_keywords' AS measure", "related_keywords AS text"
-        )
-
-    def computed(cells: Callable[[], DataFrame]) -> DataFrame:
-        return materialize(conform(cells(), REPORT), "section")
-
-    spark = cleaned.sparkSession
-    names = [name for name in _SECTIONS if name != "usd_by_category" or "price_usd" in cleaned.columns]
-    sections: list[Callable[[], DataFrame]] = [partial(numeric_cells, name) for name in names]
-    if "related_keywords" in cleaned.columns:
-        sections.append(sample_cells)
-    report = stack(run_together(spark, [partial(computed, cells) for cells in sections]))
-    report.hint("rebalance").write.mode("overwrite").parquet(folder)
-    return spark.read.schema(REPORT).parquet(folder)
+SECTIONS = {
+    "dataset_overview": Section(statistics.dataset_overview),
+    "null_profile": Section(statistics.null_profile, "column_name"),
+    "price_describe": Section(statistics.price_describe),
+    "price_by_category": Section(statistics.price_by_category, "category_label"),
+    "usd_by_category": Section(statistics.usd_by_category, "category_label", needs="price_usd"),
+    "keyword_sample": Section(statistics.keyword_sample, "title", needs="related_keywords"),
+    "region_share": Section(statistics.region_share, "region"),
+    "top_cities": Section(statistics.top_cities, "city"),
+    "top_title_keywords": Section(statistics.top_title_keywords, "token"),
+    "quality_describe": Section(statistics.quality_describe),
+}
 
 
-def write_chart_data(cleaned: DataFrame, folder: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Overwrite one Parquet folder per chart and return ``chart_no``, ``dataset`` and ``row_count`` of each.
+class Profile:
+    """The report and the chart data of one clean batch. A figure that both show is computed once.
 
-    A chart of a field that the batch lacks is still written, from nulls, so no older export shows through.
+    ``cleaned`` should be a stored table: the figures run side by side and each reads only its columns.
     """
-    padded = conform(cleaned, CHARTED_FIELDS)
-    figures: dict[str, Figure] = {
-        "category_counts": charts.category_counts,
-        "log_price_histogram": charts.log_price_histogram,
-        "price_bucket_crosstab": partial(charts.price_bucket_crosstab, buckets=rules.price_buckets.labels),
-        "top_cities": statistics.top_cities,
-        "region_share": statistics.region_share,
-        "rating_histogram": charts.rating_histogram,
-        "response_box_stats": charts.response_box_stats,
-        "key_null_profile": lambda _: charts.key_null_profile(cleaned),
-        "quality_histogram": charts.quality_histogram,
-        "price_rating_points": charts.price_rating_points,
-        "top_title_keywords": partial(statistics.top_title_keywords, k=20),
-        "maturity_counts": charts.maturity_counts,
-        "usd_by_category": statistics.usd_by_category,
-    }
-
-    def export(chart_no: int, name: str) -> DataFrame:
-        table, path = figures[name](padded), f"{folder}/{chart_no:02d}_{name}"
-        table.write.mode("overwrite").parquet(path)
-        written = table.sparkSession.read.schema(table.schema).parquet(path)
-        return written.selectExpr(f"{chart_no} AS chart_no", f"'{name}' AS dataset", "count(*) AS row_count")
-
-    exports = [partial(export, chart_no, name) for chart_no, name in enumerate(figures, 1)]
-    return stack(run_together(cleaned.sparkSession, exports))
+
+    def __init__(self, cleaned: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
+        self.spark = cleaned.sparkSession
+        self.cleaned = cleaned
+        self.rules = rules
+        self.section_names = [name for name, section in SECTIONS.items() if section.needs in (None, *cleaned.columns)]
+        self._computed: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in self.section_names}
+
+    def section(self, name: str) -> DataFrame:
+        """A section's figure, which is computed and stored when it is first asked for."""
+        with self._locks[name]:
+            if name not in self._computed:
+                self._computed[name] = materialize(SECTIONS[name].figure(self.cleaned), name)
+            return self._computed[name]
+
+    def write_report(self, folder: str) -> DataFrame:
+        """Overwrite ``folder`` with all sections in long form, one row per cell, and return what was written.
+
+        An unenriched batch has no dollar and related-word sections.
+        """
+        cells = stack(run_together(self.spark, [partial(self._cells, name) for name in self.section_names]))
+        conform(cells, REPORT).hint("rebalance").write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(REPORT).parquet(folder)
+
+    def write_chart_data(self, folder: str) -> DataFrame:
+        """Overwrite one Parquet folder per chart and return ``chart_no``, ``dataset`` and ``row_count`` of each.
+
+        A chart of a field that the batch lacks is still written, from nulls, so no older export shows through.
+        """
+        padded = conform(self.cleaned, CHARTED_FIELDS)
+        figures = {
+            "category_counts": charts.category_counts,
+            "log_price_histogram": charts.log_price_histogram,
+            "price_bucket_crosstab": partial(charts.price_bucket_crosstab, buckets=self.rules.price_buckets.labels),
+            "top_cities": statistics.top_cities,
+            "region_share": statistics.region_share,
+            "rating_histogram": charts.rating_histogram,
+            "response_box_stats": charts.response_box_stats,
+            "key_null_profile": partial(charts.key_null_profile, among=self.cleaned.columns),
+            "quality_histogram": charts.quality_histogram,
+            "price_rating_points": charts.price_rating_points,
+            "top_title_keywords": statistics.top_title_keywords,
+            "maturity_counts": charts.maturity_counts,
+            "usd_by_category": statistics.usd_by_category,
+        }
+
+        def export(chart_no: int, name: str) -> DataFrame:
+            table = self.section(name) if name in self.section_names else figures[name](padded)
+            if name == "top_title_keywords":
+                table = table.where(F.col("place") <= charts.CHARTED_KEYWORDS)
+            path = f"{folder}/{chart_no:02d}_{name}"
+            table.write.mode("overwrite").parquet(path)
+            written = self.spark.read.schema(table.schema).parquet(path)
+            return written.selectExpr(f"{chart_no} AS chart_no", f"'{name}' AS dataset", "count(*) AS row_count")
+
+        return stack(run_together(self.spark, [partial(export, *chart) for chart in enumerate(figures, 1)]))
+
+    def _cells(self, name: str) -> DataFrame:
+        table, key = self.section(name), SECTIONS[name].key
+        labels = [F.lit(name).alias("section"), (F.col(key) if key else F.lit("")).alias("item")]
+        if name == "keyword_sample":
+            return table.select(*labels, "related_keywords").unpivot(["section", "item"], None, "measure", "text")
+        measures = [F.col(column).cast("double") for column in table.columns if column != key]
+        return table.select(*labels, *measures).unpivot(["section", "item"], None, "measure", "value")
 
 
 def write_response_outliers(cleaned: DataFrame, folder: str) -> DataFrame:

@@ -20,14 +20,14 @@ from tradeshelf.storage import materialize, output_folder
 def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the whole statistical report and return its numbers in long form."""
     cleaned = materialize(clean_feed(spark, data_dir, enriched=True), "clean")
-    report = exports.write_report(cleaned, output_folder(spark, "report", output_dir))
+    report = exports.Profile(cleaned).write_report(output_folder(spark, "report", output_dir))
     return report.where("section <> 'keyword_sample'").drop("text")
 
 
 def chart_data_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the data of all 13 charts and return the size of each data set."""
     cleaned = _stored(_with_dollar_prices(spark, data_dir), *exports.CHARTED_FIELDS.names)
-    return exports.write_chart_data(cleaned, output_folder(spark, "charts", output_dir))
+    return exports.Profile(cleaned).write_chart_data(output_folder(spark, "charts", output_dir))
 
 
 def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
