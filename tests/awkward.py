@@ -13,7 +13,10 @@ FIELD_VALUES = {
         *("Gate Valve 20mm", "GATE\xa0VALVE for the trade", "gate valve, brass", "LED Kit", "Mélange Yarn yarn"),
         *("Steel\r\nPipe \\ \"A\" grade ", "🔥🔥 Pump", "पंप मोटर", " \t", "", None),
     ],
-    "category": ["textile-fabric", "Textile-Fabric", "industrial-machinery", "pipes/valves", "a=b%20", "", None],
+    "category": [
+        *("textile-fabric", "Textile-Fabric", "industrial-machinery"),
+        *("pipes/valves", "a=b%20*", "वस्त्र ", "007", "", None),
+    ],
     "price_raw": ["₹1,25,000 / pc", "₹500 - ₹900", "₹2.5 Lakh", "-40", "1\xa0200", "₹0", "9" * 400, "Ask", "", None],
     "price": [0.99, 1.0, 1.25, 2.5, 999.99, 1e3, 69701.25, 1e6, 5e7, 5e7 + 0.01, -4.0, 0.0, INF, -INF, NAN, None, None],
     "currency": ["INR", "USD", "", None],

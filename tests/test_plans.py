@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import JOBS, plan_of
+from tests.support import JOBS, assert_same_rows, plan_of, records, run_spec
 from tradeshelf.operators.dedup import keep_last
 from tradeshelf.operators.joins import attach, broadcast_if_small
 from tradeshelf.plans.prepare import clean_feed
@@ -59,14 +59,23 @@ def test_no_cross_join_python_or_whole_group_buffer(spark, data_dir, name):
     assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|percentile\(", plan)
 
 
-def test_only_a_lookup_of_checked_size_is_marked_for_broadcast(spark, tmp_path):
+def test_only_a_lookup_of_checked_size_is_marked_for_broadcast(spark, tmp_path, monkeypatch):
     session, folder = spark.newSession(), str(tmp_path / "a 100% small lookup")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.range(100).write.parquet(folder)
     rows, stored = session.range(1000), session.read.parquet(folder)
     assert "BroadcastHashJoin" in plan_of(attach(rows, broadcast_if_small(stored), ["id"]))
-    assert "Broadcast" not in plan_of(attach(rows, broadcast_if_small(stored, limit_bytes=100), ["id"]))
     assert "Broadcast" not in plan_of(attach(rows, broadcast_if_small(session.range(10**12)), ["id"]))
+    monkeypatch.setattr("tradeshelf.operators.joins.BROADCAST_FILE_BYTES", 100)
+    assert "Broadcast" not in plan_of(attach(rows, broadcast_if_small(stored), ["id"]))
+
+
+@pytest.mark.parametrize("name", ["clean_listings", "category_price_outliers", "supplier_alias_groups"])
+def test_results_hold_when_no_lookup_is_small_enough_to_broadcast(spark, data_dir, monkeypatch, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("tradeshelf.operators.joins.BROADCAST_FILE_BYTES", 0)
+    assert_same_rows(records(JOBS[name](session, data_dir)), run_spec(name, data_dir))
 
 
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):

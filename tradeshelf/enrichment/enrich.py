@@ -16,7 +16,7 @@ from tradeshelf.enrichment.lookups import (
 )
 from tradeshelf.functions.numbers import finite, round_exact
 from tradeshelf.functions.text import lookup_phrase
-from tradeshelf.operators.joins import attach, attach_per_run
+from tradeshelf.operators.joins import attach, attach_per_run, attach_summary, has_small_files
 from tradeshelf.operators.ranking import count_by
 from tradeshelf.operators.shape import project
 from tradeshelf.schemas import ENRICHMENT
@@ -60,7 +60,12 @@ def add_related_keywords(listings: DataFrame, words: DataFrame) -> DataFrame:
     """Add the title's lookup ``phrase`` and its ``related_keywords``, which are ``''`` if there are none."""
     texts = words.select("phrase", F.array_join("words", ", ").alias("related_keywords"))
     phrased = listings.withColumn("phrase", lookup_phrase("title"))
-    return attach(phrased, texts, ["phrase"]).fillna({"related_keywords": ""})
+    if has_small_files(texts):
+        joined = attach(phrased, F.broadcast(texts), ["phrase"])
+    else:
+        # A large log may still reduce to few phrases, which spares the listings their shuffle.
+        joined = attach_summary(phrased, texts, ["phrase"])
+    return joined.fillna({"related_keywords": ""})
 
 
 def add_country(listings: DataFrame, countries: DataFrame) -> DataFrame:

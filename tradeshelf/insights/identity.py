@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.operators.components import connected_components, edges_by_shared_link
-from tradeshelf.operators.joins import attach
+from tradeshelf.operators.joins import attach, broadcast_if_small
 from tradeshelf.storage import materialize
 
 
@@ -15,7 +15,7 @@ def listing_groups(raw: DataFrame) -> DataFrame:
     """
     components = materialize(connected_components(_shared_address_edges(raw, "id")), "components")
     groups = components.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    members = attach(components, groups, ["component"]).withColumnRenamed("node", "id")
+    members = attach(components, broadcast_if_small(groups), ["component"]).withColumnRenamed("node", "id")
     return (
         raw.select("id")
         .distinct()
@@ -40,7 +40,7 @@ def supplier_groups(raw: DataFrame) -> DataFrame:
         F.min_by("supplier", F.struct(-F.col("listings"), "supplier")).alias("main_name"),
         F.count("*").alias("group_size"),
     )
-    return attach(members, groups, ["component"]).drop("component")
+    return attach(members, broadcast_if_small(groups), ["component"]).drop("component")
 
 
 def namesakes(cleaned: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeshelf.operators.joins import attach, attach_summary
+from tradeshelf.operators.joins import attach, attach_summary, broadcast_if_small
 from tradeshelf.storage import materialize
 
 # Send this module's task code along with the job, so executors need not have the package installed.
@@ -66,7 +66,7 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _move_end(edges: DataFrame, moves: DataFrame, end: str) -> DataFrame:
-    moved = attach(edges, moves.withColumnRenamed("node", end), [end])
+    moved = attach(edges, broadcast_if_small(moves.withColumnRenamed("node", end)), [end])
     return moved.drop(end).withColumnRenamed("target", end)
 
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeshelf.operators.joins import attach
+from tradeshelf.operators.joins import attach, broadcast_if_small
 from tradeshelf.operators.shape import stack
 
 
@@ -54,9 +54,9 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def dangling_links(rows: DataFrame, key: str, link: str, targets: DataFrame, name: str) -> DataFrame:
-    """One row per row whose non-null ``link`` is not in the same column of ``targets``."""
+    """One row per row whose non-null ``link`` is not in the same column of the stored table ``targets``."""
     linked = rows.select(key, link).where(F.isnotnull(link))
-    offenders = attach(linked, targets.select(link), [link], "left_anti")
+    offenders = attach(linked, broadcast_if_small(targets.select(link)), [link], "left_anti")
     return broken_rules(offenders, key, [RowRule(name, F.lit(True), link)])
 
 

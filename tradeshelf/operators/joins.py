@@ -44,8 +44,13 @@ def attach_per_run(rows: DataFrame, per_run: DataFrame) -> DataFrame:
     return attach(rows, broadcast_if_small(per_run), ["run_id"])
 
 
-def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_FILE_BYTES) -> DataFrame:
-    """Mark a stored table, or a row-by-row derivation of one, for broadcast if its files are within the limit."""
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it :func:`has_small_files`."""
+    return F.broadcast(table) if has_small_files(table) else table
+
+
+def has_small_files(table: DataFrame) -> bool:
+    """Whether a table that is no larger than the files it is read from is small enough to broadcast."""
     files = table.inputFiles()
     running_sizes = accumulate(size_in_bytes(table.sparkSession, unquote(file)) for file in files)
-    return F.broadcast(table) if files and all(size <= limit_bytes for size in running_sizes) else table
+    return bool(files) and all(size <= BROADCAST_FILE_BYTES for size in running_sizes)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeshelf.enrichment.enrich import Lookups
 from tradeshelf.functions.numbers import nan_to_null
-from tradeshelf.operators.joins import attach
+from tradeshelf.operators.joins import attach, broadcast_if_small
 from tradeshelf.operators.shape import stack
 from tradeshelf.plans.backfill import backfill, prepare_runs
 from tradeshelf.plans.run import Outputs, RunOptions, run
@@ -118,7 +118,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     products = warehouse.table("products").select(
         "id", "supplier_id", "price", "price_usd", "quality_score", "ingested_at"
     )
-    return attach(products, suppliers, ["supplier_id"])
+    return attach(products, broadcast_if_small(suppliers), ["supplier_id"])
 
 
 def _log_state(moment: str, warehouse: Warehouse) -> None:
