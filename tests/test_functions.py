@@ -91,7 +91,7 @@ def test_round_exact_matches_python_on_near_ties(spark):
     assert apply(spark, lambda x: numbers.round_exact(x, 2), DOUBLE, amounts) == [round(x, 2) for x in amounts]
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.floats(allow_nan=False), min_size=50, max_size=100), st.integers(0, 9))
 def test_round_exact_matches_python_on_any_double(spark, amounts, places):
     rounded = apply(spark, lambda x: numbers.round_exact(x, places), DOUBLE, amounts)

@@ -120,13 +120,13 @@ PIECES = [
 ]
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@settings(max_examples=500, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from(PIECES), max_size=40))
 def test_random_markup_matches_the_tree(pieces):
     assert scan("".join(pieces)) == scan_by_tree("".join(pieces))
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@settings(max_examples=500, deadline=None, derandomize=True)
 @given(st.text(alphabet="<>/!-=\"' \n?&#;x9adiv", max_size=60))
 def test_no_text_makes_it_fail(junk):
     assert scan(f'<div class="prd-card"><h2>{junk}')[0] == 1

@@ -70,7 +70,7 @@ def test_only_a_lookup_of_checked_size_is_marked_for_broadcast(spark, tmp_path,
     assert "Broadcast" not in plan_of(attach(rows, broadcast_if_small(stored), ["id"]))
 
 
-@pytest.mark.parametrize("name", ["clean_listings", "category_price_outliers", "supplier_alias_groups"])
+@pytest.mark.parametrize("name", ["clean_listings", "live_collect", "category_price_outliers", "supplier_alias_groups"])
 def test_results_hold_when_no_lookup_is_small_enough_to_broadcast(spark, data_dir, monkeypatch, name):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

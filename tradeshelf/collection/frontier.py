@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tradeshelf.collection.site import DEFAULT_SITE, Site
 from tradeshelf.functions.text import short_hash
 from tradeshelf.operators.dedup import keep_first
+from tradeshelf.operators.joins import has_small_files
+from tradeshelf.storage import materialize
 
 
 def fetch_succeeded() -> Column:
@@ -22,8 +24,8 @@ def planned_pages(targets: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 
 def unseen(pages: DataFrame, seen: DataFrame) -> DataFrame:
-    """The pages whose ``url_id`` is not in the checkpoint."""
-    return pages.join(seen.select("url_id"), "url_id", "left_anti").select(*pages.columns)
+    """The pages whose ``url`` is not in the checkpoint."""
+    return pages.join(seen.selectExpr("url_id AS _seen"), short_hash("url") == F.col("_seen"), "left_anti")
 
 
 def successful_fetches(fetches: DataFrame) -> DataFrame:
@@ -36,13 +38,20 @@ def successful_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def first_successes(fetches: DataFrame) -> DataFrame:
-    """The earliest successful fetch of each address, with its ``url_id``."""
-    return keep_first(fetches.where(fetch_succeeded()), ["url"], ["fetch_id"]).withColumn("url_id", short_hash("url"))
+    """The earliest successful fetch of each address."""
+    return keep_first(fetches.where(fetch_succeeded()), ["url"], ["fetch_id"])
 
 
 def fetches_to_collect(frontier: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The earliest successful fetch of each frontier page. Both steps share one shuffle of the HTML."""
-    return first_successes(fetches).join(frontier.select("url"), "url", "left_semi")
+    """The earliest successful fetch of each frontier page. HTML is shuffled once.
+
+    A small frontier filters the log before that shuffle, so pages collected long ago never enter it. A large
+    one is joined afterwards, when an address that was fetched very often is already down to one row.
+    """
+    addresses = materialize(frontier.select("url"), "frontier")
+    if has_small_files(addresses):
+        return first_successes(fetches.join(F.broadcast(addresses), "url", "left_semi"))
+    return first_successes(fetches).join(addresses, "url", "left_semi")
 
 
 def page_outcomes(planned: DataFrame, seen: DataFrame, succeeded: DataFrame) -> DataFrame:

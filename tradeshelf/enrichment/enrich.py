@@ -18,8 +18,6 @@ from tradeshelf.functions.numbers import finite, round_exact
 from tradeshelf.functions.text import lookup_phrase
 from tradeshelf.operators.joins import attach, attach_per_run, attach_summary, has_small_files
 from tradeshelf.operators.ranking import count_by
-from tradeshelf.operators.shape import project
-from tradeshelf.schemas import ENRICHMENT
 from tradeshelf.sources.tables import Tables
 
 
@@ -80,13 +78,13 @@ def add_country(listings: DataFrame, countries: DataFrame) -> DataFrame:
 
 def enrich(listings: DataFrame, lookups: Lookups) -> DataFrame:
     """Add foreign-currency prices, related words and country context."""
-    enriched = (
+    return (
         listings.transform(coerce_numbers, ["price"])
         .transform(convert_prices, lookups.rates)
-        .transform(add_country, lookups.countries)
         .transform(add_related_keywords, lookups.words)
+        .transform(add_country, lookups.countries)
+        .drop("phrase")
     )
-    return project(enriched, [*listings.columns, *ENRICHMENT.names])
 
 
 def lookup_backlog(listings: DataFrame, responses: DataFrame) -> DataFrame:

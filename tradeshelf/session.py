@@ -17,6 +17,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row can be a whole page or file, and a task holds a full batch of rows in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     # The JVM never compiles a longer method; Spark then generates smaller ones per operator instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A run has a few hundred stages, and later runs and increments can reuse their compiled code.

@@ -93,7 +93,8 @@ class PageCollect(TableStream):
         return stream.where(fetch_succeeded())
 
     def changes(self, increment: DataFrame, increment_no: int) -> Mapping[str, DataFrame]:
-        return {"pages": scan_pages(unseen(first_successes(increment), self.seen), self.site)}
+        # Seen pages are rarely fetched again; dropping them last saves a second shuffle of all the HTML.
+        return {"pages": unseen(scan_pages(first_successes(increment), self.site), self.seen)}
 
     def listings(self) -> DataFrame:
         """The listings of all collected pages."""
