@@ -26,7 +26,7 @@ def results(request, spark, data_dir):
     def run(name):
         return records(JOBS[name](spark.newSession(), data_dir))
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 

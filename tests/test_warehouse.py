@@ -1,5 +1,6 @@
 """Loads, their audit trail, and what readers see when one stops or fails."""
 
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -23,14 +24,19 @@ def batch(spark, day, *rows):
     return Batches.single(prepare(frame(spark, RAW_LISTINGS, rows)), f"run{day}", datetime(2026, 8, day))
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    opened = Warehouse(spark, str(tmp_path / "warehouse"))
-    opened.import_tables(
+@pytest.fixture(scope="module")
+def template(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("template")
+    Warehouse(spark, str(root)).import_tables(
         suppliers=frame(spark, SUPPLIERS, [{"supplier_id": key("Borealis"), "name": "Borealis", "rating": 4.0}]),
         products=frame(spark, PRODUCTS, [{"id": "a", "title": "Old", "price": 900.0, "price_bucket": "<1K"}]),
     )
-    return opened
+    return root
+
+
+@pytest.fixture
+def warehouse(spark, template, tmp_path):
+    return Warehouse(spark, str(shutil.copytree(template, tmp_path / "warehouse")))
 
 
 def test_a_load_refreshes_only_the_named_columns_and_can_be_repeated(spark, warehouse):
