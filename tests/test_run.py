@@ -101,7 +101,8 @@ def test_command_line_loads_files_and_made_up_listings_and_answers_sql(tables, o
     places = ["--data", tables.folder, "--output", outputs.root]
     assert main(["run", *places, "--mode", "etl", "--run-id", "files", "--files", str(tmp_path / "batch.json")]) == 0
     assert main(["run", *places, "--mode", "etl", "--run-id", "made-up", "--synthetic", "4", "--no-enrich"]) == 0
-    assert ("files", 4) in values(read_lake(tables.spark, outputs.lake), "run_id", "years_in_business")
+    history = values(read_lake(tables.spark, outputs.lake), "run_id", "years_in_business", "quality_score")
+    assert ("files", 4, 66.7) in history
     question = "SELECT (SELECT years_in_business FROM suppliers WHERE name = 'S') || '/' || count(*) AS n FROM products"
     assert main(["sql", "--output", outputs.root, question]) == 0
     stored, from_the_file, made_up = len(awkward_tables()["stored_products"]), 1, 3 * 4

@@ -24,7 +24,7 @@ def clean_landed_files(spark: SparkSession, data_dir: str, output_dir: str | Non
         output_folder(spark, "quarantined_files", output_dir),
         track_keys=steps.optional_scored_fields(),
     )
-    return steps.clean_file_records(records).select(
+    return steps.clean(records, per=["file_id"]).select(
         *("file_id", "record_no", "id", "price", "price_anomaly", "price_bucket", "currency", "category_label"),
         *("city", "region", "rating", "response_tier", "supplier_maturity", "quality_score"),
     )

@@ -1,9 +1,7 @@
 """The cleaning steps. Deduplication is the only shuffle; all other steps also work on streams."""
 
 import json
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,18 +87,23 @@ def grade_supplier_signals(listings: DataFrame, rules: CleaningRules = DEFAULT_R
     return listings.withColumns(graded)
 
 
-def score_completeness(
-    listings: DataFrame, rules: CleaningRules = DEFAULT_RULES, expected: Mapping[str, Column] | None = None
-) -> DataFrame:
+def optional_scored_fields(rules: CleaningRules = DEFAULT_RULES) -> list[str]:
+    """The scored fields that count only for batches that have them."""
+    return [name for name in rules.scored_fields if name not in CORE_FIELDS]
+
+
+def score_completeness(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add ``quality_score``: the percent of scored fields that are filled, to one place.
 
     A record is not marked down for a field that its source never delivers: one that is no column of the
-    table, or whose condition in ``expected`` is false.
+    table or, for the record of a delivered file, an optional one that is not among its ``file_keys``.
     """
     fields = [name for name in rules.scored_fields if name in listings.columns]
-    filled = reduce(operator.add, (F.isnotnull(name).cast("int") for name in fields))
-    scored = reduce(operator.add, ((expected or {}).get(name, F.lit(True)).cast("int") for name in fields))
-    return listings.withColumn("quality_score", F.rint(filled * 1000.0 / scored) / 10)
+    per_file = optional_scored_fields(rules) if "file_keys" in listings.columns else []
+    delivered = (F.array_contains("file_keys", name).cast("int") if name in per_file else 1 for name in fields)
+    filled = sum(F.isnotnull(name).cast("int") for name in fields)
+    scored = listings.withColumn("quality_score", F.rint(filled * 1000.0 / sum(delivered)) / 10)
+    return scored.drop("file_keys") if "file_keys" in listings.columns else scored
 
 
 def tag_schema(listings: DataFrame) -> DataFrame:
@@ -116,9 +119,7 @@ def tag_schema(listings: DataFrame) -> DataFrame:
     return conform(listings.withColumns(changes), columns(pick(listings.schema, *others), pick(CLEAN_FIELDS, *fields)))
 
 
-def clean_rows(
-    listings: DataFrame, rules: CleaningRules = DEFAULT_RULES, expected: Mapping[str, Column] | None = None
-) -> DataFrame:
+def clean_rows(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Apply every step but deduplication. Columns that are no listing fields pass through."""
     return (
         listings.transform(add_core_fields)
@@ -126,7 +127,7 @@ def clean_rows(
         .transform(repair_prices, rules)
         .transform(label_and_locate, rules)
         .transform(grade_supplier_signals, rules)
-        .transform(score_completeness, rules, expected)
+        .transform(score_completeness, rules)
         .transform(tag_schema)
     )
 
@@ -136,17 +137,6 @@ def clean(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES, per: Sequen
     return clean_rows(deduplicate(listings, per), rules)
 
 
-def optional_scored_fields(rules: CleaningRules = DEFAULT_RULES) -> list[str]:
-    """The scored fields that count only for batches that have them."""
-    return [name for name in rules.scored_fields if name not in CORE_FIELDS]
-
-
-def clean_file_records(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Clean each delivered file as its own batch, scoring it only on the fields in its ``file_keys``."""
-    expected = {name: F.array_contains("file_keys", name) for name in optional_scored_fields(rules)}
-    return clean_rows(deduplicate(records, ["file_id"]), rules, expected).drop("file_keys")
-
-
 def _mapped(column: str, mapping: Mapping[str, str]) -> Column:
     """Look a column up in a small map, which Spark parses once while planning."""
     return F.try_element_at(F.from_json(F.lit(json.dumps(dict(mapping))), "map<string, string>"), column)

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tradeshelf import catalog
+from tradeshelf.cleaning.steps import optional_scored_fields
 from tradeshelf.enrichment.enrich import Lookups
 from tradeshelf.plans.backfill import backfill
 from tradeshelf.plans.run import MODE_STEPS, Outputs, RunOptions, run
@@ -42,8 +43,8 @@ def _run(given: argparse.Namespace) -> None:
         feed = synthetic_listings(tables.read("crawl_targets"), options.loaded_at, given.synthetic)
     elif given.files:
         files = list_array_files(tables.spark, given.files)
-        records = read_array_files(files, outputs.unreadable_files(options.run_id))
-        feed = records.drop("file_keys").withColumn("run_id", F.lit(options.run_id))
+        records = read_array_files(files, outputs.unreadable_files(options.run_id), optional_scored_fields())
+        feed = records.withColumn("run_id", F.lit(options.run_id))
     run(tables, outputs, options, feed)
 
 

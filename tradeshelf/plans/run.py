@@ -89,7 +89,7 @@ def run(tables: Tables, outputs: Outputs, options: RunOptions, feed: DataFrame |
     """Run the steps of the mode and return the clean batch, or ``None`` if the mode makes none.
 
     The batch is ``feed``, by default all of ``raw_listings``. A manifest is written in any case; a failed
-    step skips the later ones and its error is raised. Repeating a run under its id changes no output.
+    step skips the later ones and its error is raised. Repeating a run with the same options changes no output.
     """
     steps = MODE_STEPS[options.mode]
     manifest = Manifest(options.run_id, options.mode, steps)
@@ -110,6 +110,9 @@ def run(tables: Tables, outputs: Outputs, options: RunOptions, feed: DataFrame |
             with manifest.step("profile") as step:
                 cleaned = _published_batch(tables, outputs) if cleaned is None else cleaned
                 step["output"] = _profile(cleaned, outputs, options)
+    except Exception:
+        log.error("Run %s failed. Repeat it under that id to load what it has collected.", options.run_id)
+        raise
     finally:
         storage.write_text(tables.spark, outputs.manifest(options.run_id), manifest.to_json())
     return cleaned
