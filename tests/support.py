@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -50,6 +51,25 @@ def run_spec(name, data_dir):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+@contextmanager
+def session_settings(spark, settings):
+    """Change some settings of the shared session for a while."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def spread_over(spark, partitions):
+    """Keep every shuffle at this many partitions, however few rows it has."""
+    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return session_settings(spark, settings)
+
+
 def records(rows):
     """The rows of a DataFrame, as dicts."""
     return [row.asDict() for row in rows.collect()]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import INF, NAN
-from tests.support import frame, records, values
+from tests.support import frame, records, spread_over, values
 from tradeshelf.operators import constraints, distributions, merge
 from tradeshelf.operators.components import connected_components, edges_by_shared_link
 from tradeshelf.operators.dedup import keep_first, keep_last
@@ -162,8 +162,8 @@ def groups_of(pairs):
     return sorted(map(sorted, groups.values()))
 
 
-@pytest.mark.parametrize("finish_edges", [0, 100, 10_000])
-def test_components_of_a_chain_a_star_and_random_edges(spark, finish_edges):
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_components_of_a_chain_a_star_and_random_edges(spark, partitions):
     draw = random.Random(5)
     edges = [(f"chain{n:03d}", f"chain{n + 1:03d}") for n in range(200)]
     edges += [("hub", f"spoke{n}") for n in range(300)] * 2
@@ -172,7 +172,8 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, finish_edges):
     for a, b in edges:
         label = {node: label[a] if current == label[b] else current for node, current in label.items()}
 
-    found = values(connected_components(frame(spark, columns(a=TEXT, b=TEXT), [*edges, ("x", "x")]), finish_edges))
+    with spread_over(spark, partitions):
+        found = values(connected_components(frame(spark, columns(a=TEXT, b=TEXT), [*edges, ("x", "x")])))
     assert len(found) == len(label)
     assert groups_of(found) == groups_of(label.items())
 

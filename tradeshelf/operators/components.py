@@ -1,9 +1,10 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by union-find inside partitions and contraction between them.
 
-In each pass every node moves to the member of its neighbourhood with the least hash, and the edges follow.
-That shrinks the graph by a constant factor whatever its shape, so long chains need a logarithmic number of
-passes, each cheaper than the one before. Every pass is written to shared storage, which keeps plans short
-and survives lost executors.
+In each pass every partition joins the edges that it holds into trees. A node that was seen by several partitions
+ties their roots together, and those ties are the edges of the next pass. Edges go to the partition of their greater
+end and the least node of a tree is its root, in an order that is drawn anew for every pass. The graph thus loses a
+constant share of its nodes per pass whatever its shape, and the loop ends when no edge is left. Every pass is written
+to shared storage, which keeps plans short and survives lost executors.
 """
 
 import sys
@@ -14,13 +15,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeshelf.operators.joins import attach, attach_summary, broadcast_if_small
+from tradeshelf.operators.joins import attach, attach_summary
 from tradeshelf.storage import materialize
 
 # Send this module's task code along with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FINISH_EDGES = 200_000
+# A task hands in its trees and starts afresh at this many nodes, which bounds its memory.
+FOREST_NODES = 500_000
 
 
 def edges_by_shared_link(memberships: DataFrame) -> DataFrame:
@@ -34,55 +36,53 @@ def edges_by_shared_link(memberships: DataFrame) -> DataFrame:
     return spokes.where("node <> hub").selectExpr("hub AS a", "node AS b")
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
-    """Give each text ``node`` that has an edge to another one a ``component``, named after one of its members.
-
-    Contraction runs until at most ``finish_edges`` edges are counted. That bounded remainder is resolved by
-    one task, which saves a long tail of passes over almost nothing.
-    """
-    remaining = materialize(_simple_graph(edges), "edges")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` that has an edge ``a``, ``b`` to another one a ``component``, named after a member."""
     passes = []
-    while remaining.count() > finish_edges:
-        moves = materialize(_moves(remaining, seed=len(passes)), "moves")
-        remaining = materialize(_simple_graph(_move_end(_move_end(remaining, moves, "a"), moves, "b")), "edges")
-        passes.append(moves)
-
-    labels = remaining.coalesce(1).mapInArrow(_union_find, "node string, component string")
-    for moves in reversed(passes):
-        labelled = attach(moves, labels.withColumnRenamed("node", "target"), ["target"])
-        labels = materialize(labelled.selectExpr("node", "coalesce(component, target) AS component"), "labels")
+    while not passes or edges.count():
+        roots = materialize(_roots_by_node(edges, seed=len(passes)), "roots")
+        passes.append(roots.selectExpr("node", "roots[0] AS component"))
+        edges = roots.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
+
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        joined = attach(earlier, labels.selectExpr("node AS component", "component AS merged"), ["component"])
+        labels = materialize(joined.selectExpr("node", "coalesce(merged, component) AS component"), "labels")
     return labels
 
 
-def _simple_graph(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``target``: the node with the least seeded hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("target"))
-
-
-def _move_end(edges: DataFrame, moves: DataFrame, end: str) -> DataFrame:
-    moved = attach(edges, broadcast_if_small(moves.withColumnRenamed("node", end)), [end])
-    return moved.drop(end).withColumnRenamed("target", end)
+def _roots_by_node(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node with the roots of the trees that it is in, one per forest at most."""
+    kind = edges.schema["a"].dataType.simpleString()
+    # The first pass keeps the nodes' own order, which settles a star around its least node at once.
+    draws = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in "ab"}
+    ends = [F.struct(draw.alias("draw"), F.col(end).alias("node")) for end, draw in draws.items()]
+    ordered = edges.where("a <> b").select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    dealt = ordered.hint("rebalance", "high").selectExpr("low.*", "high.*").toDF("a_draw", "a", "b_draw", "b")
+    trees = dealt.mapInArrow(_union_find, f"node {kind}, root {kind}")
+    return trees.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
+    parents: dict[tuple, tuple] = {}
 
-    def root(node: str) -> str:
+    def root(node: tuple) -> tuple:
         while (parent := parents.setdefault(node, node)) != node:
             grandparent = parents[parent]
             parents[node] = grandparent
             node = grandparent
         return node
 
+    def hand_in(kind: pa.DataType) -> pa.RecordBatch:
+        nodes, roots = [node for _, node in parents], [root(node)[1] for node in parents]
+        parents.clear()
+        return pa.record_batch({"node": pa.array(nodes, kind), "root": pa.array(roots, kind)})
+
     for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(b)] = root(a)
-    nodes = list(parents)
-    if nodes:
-        yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
+        for a_draw, a, b_draw, b in zip(*(column.to_pylist() for column in batch.columns)):
+            least, greatest = sorted((root((a_draw, a)), root((b_draw, b))))
+            parents[greatest] = least
+        if len(parents) >= FOREST_NODES:
+            yield hand_in(batch["a"].type)
+    if parents:
+        yield hand_in(batch["a"].type)
