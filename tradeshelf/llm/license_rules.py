@@ -22,8 +22,8 @@ class Catalogue:
 
 
 def _versioned(version: str, *names: str) -> list[str]:
-    numbers = {version, version.removesuffix(".0")}
-    return [f"{name} {number}{tail}" for name in names for number in sorted(numbers) for tail in ("", " License")]
+    titles = [f"{name} {number}" for name in names for number in sorted({version, version.removesuffix(".0")})]
+    return titles + [f"{title} License" for title in titles if "License" not in title]
 
 
 def _gnu(version: str, short: str, title: str) -> list[str]:
@@ -140,7 +140,7 @@ STANDARD_CATALOGUE = Catalogue(
         Rule("MIT", ["rights-reserved", "mit-grant", "mit-notice"]),
         Rule("MIT", ["mit-grant", "mit-notice"]),
         Rule("Apache-2.0", ["rights-reserved", "apache-grant", "apache-compliance"]),
-        Rule("Apache-2.0", ["apache-grant", "apache-compliance"]),
+        Rule("Apache-2.0", ["apache-grant"]),
         Rule("ISC", ["isc-grant"]),
         Rule("MPL-2.0", ["mpl-grant"]),
         Rule("Unlicense", ["unlicense-dedication"]),

@@ -23,6 +23,8 @@ WRAPPED_LINES = 16
 
 # A sentence ends at a blank line or at punctuation before white space, but not in "v. 2.0" or "; either version".
 _SENTENCE_END = r"[.!?;:](?=\s)(?<!\bv\.)(?<!identifier:)(?!\s+either\s)|\n[^\p{L}\p{N}\n]*+\n"
+# A line may also start a sentence, unless the one before it ends in a negation.
+_LINE_END = r"(?<!\bnot|\bnever|n't|\r)\r?\n"
 
 # The steps that bring a lower-case sentence to its normal form. Java and Python read these patterns alike.
 _NORMALISATION = (
@@ -94,14 +96,14 @@ def _sentence_sequence(text: Column, identifiers: dict[str, str]) -> Column:
             readings = F.array(F.when(F.size(lines) - number <= WRAPPED_LINES, rest), line)
             return F.get(F.array_compact(F.transform(F.filter(F.array_distinct(readings), has_cue), look_up)), 0)
 
-        return F.array_compact(F.transform(lines, starting_at))
+        return F.array_distinct(F.array_compact(F.transform(lines, starting_at)))
 
     def or_unknown(found: Column) -> Column:
         return F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(UNKNOWN)))
 
     def sequence(lowered: Column) -> Column:
         sentences = F.filter(F.split(lowered, _SENTENCE_END), lambda sentence: sentence.rlike(r"\p{L}"))
-        lines = F.transform(sentences, lambda sentence: F.when(has_cue(sentence), F.split(sentence, "\n")))
+        lines = F.transform(sentences, lambda sentence: F.when(has_cue(sentence), F.split(sentence, _LINE_END)))
         return F.flatten(F.transform(F.transform(lines, identify), or_unknown))
 
     return F.flatten(F.transform(F.filter(F.array(F.lower(text)), has_cue), sequence))
