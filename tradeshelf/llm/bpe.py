@@ -42,6 +42,10 @@ class Tokenizer:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
         self.segment_chars = segment_chars
 
+    def __getstate__(self) -> dict:
+        """Tasks get the ranks and build their own encoder."""
+        return {"ranks": self.ranks, "segment_chars": self.segment_chars}
+
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
