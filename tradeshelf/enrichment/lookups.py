@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tradeshelf.functions.payloads import ANY_JSON, is_json_object, json_at, json_number, json_text, whole_json
+from tradeshelf.functions.payloads import (
+    ANY_JSON,
+    accept_repeated_keys,
+    is_json_object,
+    json_at,
+    json_number,
+    json_text,
+    whole_json,
+)
 from tradeshelf.operators.dedup import keep_last
 from tradeshelf.schemas import TEXT, columns
 
@@ -27,6 +35,7 @@ WORDS_ANSWER = ArrayType(ANY_JSON)
 
 def exchange_rates(runs: DataFrame) -> DataFrame:
     """Each run's ``usd_rate`` and ``eur_rate``, and for each whether it is the fallback."""
+    accept_repeated_keys(runs.sparkSession)
     answer = F.col("answer")
     rates, flags = [], []
     for code, fallback in FALLBACK_RATES.items():
@@ -43,6 +52,7 @@ def country_facts(runs: DataFrame) -> DataFrame:
     An absent key takes its default and a null one stays null. An unusable answer gives only the default
     region and subregion.
     """
+    accept_repeated_keys(runs.sparkSession)
     country = F.get("answer", 0)
 
     def fact(key: str, kind: str) -> Column:
@@ -62,6 +72,7 @@ def country_facts(runs: DataFrame) -> DataFrame:
 
 def related_words(responses: DataFrame) -> DataFrame:
     """Per ``phrase``, the ``words`` and ``response_id`` of its latest answer that is a valid JSON array."""
+    accept_repeated_keys(responses.sparkSession)
     words = F.array_compact(F.transform("answer", lambda item: json_text(json_at(item, "$.word"))))
     usable = responses.withColumn("answer", F.explode(whole_json("payload", WORDS_ANSWER)))
     answers = usable.select("phrase", words.alias("words"), "response_id")
@@ -70,6 +81,7 @@ def related_words(responses: DataFrame) -> DataFrame:
 
 def phrase_history(responses: DataFrame) -> DataFrame:
     """Per ``phrase``: how many ``responses`` are logged, and whether any of them ``answered`` it."""
+    accept_repeated_keys(responses.sparkSession)
     usable = whole_json("payload", WORDS_ANSWER).isNotNull()
     return responses.groupBy("phrase").agg(
         F.count_distinct("response_id").alias("responses"), F.bool_or(usable).alias("answered")

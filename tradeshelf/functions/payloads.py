@@ -1,10 +1,12 @@
 """Strict JSON reading for payloads that may be cut off, malformed or of the wrong shape."""
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
 
-from tradeshelf.schemas import FLAG, TEXT, columns
+from tradeshelf.schemas import TEXT, columns
 
 ANY_JSON = VariantType()
 
@@ -13,25 +15,34 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_OPENING, _CLOSING = secrets.token_hex(16), secrets.token_hex(16)
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let an untyped JSON object repeat a key, as the standard does; the last value wins.
+
+    Spark reads this setting when a plan runs, so it has to stay set in the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def whole_json(text: Column | str, shape: DataType) -> Column:
     """An array holding the parsed document if all of ``text`` is one JSON value of ``shape``, else null.
 
     ``from_json`` alone ignores trailing text, returns partial results and passes a lone object off as an
-    array. Parsing inside an envelope that must be read to its end rules out all three. Pass the result to
-    ``explode`` to keep only valid documents or to ``explode_outer`` to keep every row; either way the
-    text is parsed once, however often the document is used afterwards.
+    array. Parsing inside an envelope rules out all three: it must come back with exactly its two secret keys,
+    which text that closes it early cannot bring about. Pass the result to ``explode`` to keep only valid
+    documents or to ``explode_outer`` to keep every row; either way the text is parsed once.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}')),
-        columns(documents=ArrayType(shape), complete=FLAG, corrupt=TEXT),
+        F.concat(F.lit(f'{{"envelope":{{"{_OPENING}":['), text, F.lit(f'],"{_CLOSING}":[]}}}}')),
+        columns(envelope=MapType(TEXT, ArrayType(shape)), corrupt=TEXT),
         _STRICT,
     )
 
     def only_document(parsed: Column) -> Column:
-        documents = parsed["documents"]
-        intact = parsed["complete"] & parsed["corrupt"].isNull()
+        documents = parsed["envelope"][_OPENING]
+        intact = (F.map_keys(parsed["envelope"]) == F.lit([_OPENING, _CLOSING])) & parsed["corrupt"].isNull()
         return F.when(intact & (F.size(documents) == 1) & F.get(documents, 0).isNotNull(), documents)
 
     return F.get(F.transform(F.array(envelope), only_document), 0)

@@ -26,8 +26,6 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The jobs add no JARs, and a class loader per session slows down every compilation.
     "spark.sql.artifact.isolation.enabled": "false",
-    # A JSON object may legally repeat a key; the last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

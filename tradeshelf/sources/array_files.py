@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tradeshelf.functions.payloads import ANY_JSON, json_integer, whole_json
+from tradeshelf.functions.payloads import ANY_JSON, accept_repeated_keys, json_integer, whole_json
 from tradeshelf.functions.text import parse_number
 from tradeshelf.schemas import LISTING, TEXT, columns
 from tradeshelf.storage import materialize
@@ -32,14 +32,24 @@ def read_array_files(files: DataFrame, quarantine_dir: str, track_keys: Sequence
     their name and text. ``file_keys`` lists those of ``track_keys`` that occur anywhere in the record's
     file, even with a null value. Each file is parsed once and nothing is shuffled.
     """
-    parsed = materialize(_parse_files(files, track_keys), "files")
-    unreadable = parsed.where("NOT readable").select("file_id", "file_name", "payload")
-    unreadable.write.mode("overwrite").parquet(quarantine_dir)
-    return parsed.where("record_no IS NOT NULL").select("file_id", "record_no", *LISTING.names, "file_keys")
+    parsed = materialize(parse_files(files, track_keys), "files")
+    unreadable_files(parsed).write.mode("overwrite").parquet(quarantine_dir)
+    return file_records(parsed)
 
 
-def _parse_files(files: DataFrame, track_keys: Sequence[str]) -> DataFrame:
-    """One row per record, and one row without ``record_no`` for each file that gives no records."""
+def unreadable_files(parsed: DataFrame) -> DataFrame:
+    """The files of :func:`parse_files` that belong in quarantine."""
+    return parsed.where("NOT readable").select("file_id", "file_name", "payload")
+
+
+def file_records(parsed: DataFrame) -> DataFrame:
+    """The records of :func:`parse_files`."""
+    return parsed.where("record_no IS NOT NULL").drop("file_name", "readable", "payload")
+
+
+def parse_files(files: DataFrame, track_keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """One row per record, and one without ``record_no`` for each file that gives none, with the ``carry`` columns."""
+    accept_repeated_keys(files.sparkSession)
     # Only an untyped JSON value tells an absent key from a null one, and the number 5 from the text "5".
     untyped = {"moq", *track_keys}
     shape = ArrayType(columns(**{name: ANY_JSON if name in untyped else TEXT for name in LISTING.names}))
@@ -61,9 +71,10 @@ def _parse_files(files: DataFrame, track_keys: Sequence[str]) -> DataFrame:
             "file_name",
             "readable",
             "payload",
-            "file_keys",
             (F.col("position") + 1).alias("record_no"),
             *(_typed_field(name).alias(name) for name in LISTING.names),
+            "file_keys",
+            *carry,
         )
     )
 
