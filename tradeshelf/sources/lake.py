@@ -1,26 +1,43 @@
 """The lake: the history of clean batches as Parquet folders ``category=…/run_id=…``."""
 
+from collections.abc import Collection
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeshelf.schemas import CLEAN_LISTINGS, TEXT, columns
+from tradeshelf.storage import children
 
 LAKE_LISTINGS = columns(CLEAN_LISTINGS, run_id=TEXT)
 
 
-def write_lake(batches: DataFrame, lake_dir: str, partition_column: str = "category") -> None:
-    """Add clean rows that carry a ``run_id``. Writing a run again replaces its folder in each category.
+def write_lake(
+    batches: DataFrame, lake_dir: str, partition_column: str = "category", run_ids: Collection[str] | None = None
+) -> None:
+    """Add clean rows that carry a ``run_id``. Writing a run again replaces all of its rows, and no others.
 
-    Rows whose category is null or ``''`` share Spark's default folder. A table without the partition
-    column overwrites one plain folder beside the lake, :func:`plain_folder`, and leaves the history alone.
+    ``run_ids`` are the runs to replace, by default those that have rows. Rows whose category is null or ``''``
+    share Spark's default folder. A table without the partition column overwrites one plain folder beside the lake,
+    :func:`plain_folder`, and leaves the history alone.
     """
     if partition_column not in batches.columns:
         batches.write.mode("overwrite").parquet(plain_folder(lake_dir))
         return
+    spark = batches.sparkSession
+    folders = [folder for category in children(spark, lake_dir) for folder in children(spark, category)]
+    if folders and run_ids is None:
+        run_ids = {row.run_id for row in batches.select("run_id").distinct().collect()}
+    earlier = {path: children(spark, path) for path in folders if unquote(path.rpartition("/run_id=")[2]) in run_ids}
+
     # Rebalancing gives a small folder one file and spreads a dominant one over many tasks.
     writer = batches.hint("rebalance", partition_column, "run_id").write.partitionBy(partition_column, "run_id")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(lake_dir)
+    for folder, files in earlier.items():
+        if children(spark, folder) == files:
+            # The run no longer has this category, so its new content there is no rows.
+            batches.drop(partition_column, "run_id").limit(0).write.mode("overwrite").parquet(folder)
 
 
 def plain_folder(lake_dir: str) -> str:
