@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import INF, NAN, RUNS, listing
-from tests.support import frame, plan_of, records, values
+from tests.support import JOBS, frame, plan_of, records, values, write_tables
 from tradeshelf import storage
 from tradeshelf.schemas import CRAWL_TARGETS, INT, RAW_LISTINGS, TEXT, columns
 from tradeshelf.sources import array_files, csv_files, lake, landing, synthetic
@@ -76,6 +76,36 @@ def test_lake_adds_new_runs_replaces_reruns_and_prunes(spark, tmp_path):
     assert values(lake.read_category(spark, folder, "a/b", LAKE)) == [("1", "a/b", "01"), ("6", "a/b", "02")]
 
 
+def test_a_rerun_leaves_none_of_its_rows_in_a_category_that_it_has_lost(spark, tmp_path):
+    folder, other_run = str(tmp_path / "lake"), ("2", "wrong/one", "02")
+    lake.write_lake(frame(spark, LAKE, [("1", "wrong/one", "run 1:a"), other_run]), folder)
+    lake.write_lake(frame(spark, LAKE, [("1", "right", "run 1:a")]), folder)
+    assert values(spark.read.schema(LAKE).parquet(folder)) == [("1", "right", "run 1:a"), other_run]
+    lake.write_lake(frame(spark, LAKE, []), folder, run_ids=["run 1:a"])
+    assert values(spark.read.schema(LAKE).parquet(folder)) == [other_run]
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, scratch = spark.read.parquet(str(tmp_path / "given")), storage.materialize(spark.range(3), "numbers")
+    storage.release(given, scratch.select("id"))
+    assert given.count() == scratch.count() == 3
+    storage.release(scratch)
+    assert not any(storage.exists(spark, file) for file in scratch.inputFiles())
+
+
+def test_json_validity_does_not_depend_on_the_session(spark, tmp_path):
+    # The payloads are made up for the test. The last one tries to close the envelope that it is parsed in.
+    payloads = ['[{"word": "old"}]', '[{"word": "first", "word": "last"}]', '[{"word": "bad"}]],"x":[1']
+    answers = [{"response_id": n, "phrase": "pump", "payload": text} for n, text in enumerate(payloads)]
+    files = [{"file_id": 1, "file_name": "crafted.json", "payload": '[{"id": "bad"}]],"x":[[{}]'}]
+    folder = write_tables(tmp_path, keyword_responses=answers, landed_files=files)
+    session = spark.newSession()
+    assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert values(JOBS["keywords_from_json"](session, folder), "word") == [("last",)]
+    assert JOBS["read_landed_files"](session, folder).isEmpty()
+
+
 def test_a_table_without_categories_overwrites_one_plain_folder(spark, tmp_path):
     folder = str(tmp_path / "lake")
     lake.write_lake(frame(spark, LAKE, [("0", "a", "01")]), folder)

@@ -5,12 +5,16 @@ Paths go through Hadoop's file system layer, so they may name any storage that t
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folder that this process made for each materialized table.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -87,9 +91,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     read only its columns and gives the planner true sizes.
     """
     spark = rows.sparkSession
-    path = output_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(f"{folder}/{label}")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/{label}")
+    _OWN_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the scratch folders of tables that :func:`materialize` returned and that nothing will read again.
+
+    Any other DataFrame is left alone, so this can only remove what this process made itself.
+    """
+    for table in tables:
+        if folder := _OWN_FOLDERS.pop(table, None):
+            file_system, location = _locate(table.sparkSession, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
 
 
 def _shared_folder(spark: SparkSession) -> str:
