@@ -1,7 +1,5 @@
 """Landing and export jobs over a folder of input tables. Each returns what it reads back from storage."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +7,10 @@ from tradeshelf.collection.queries import cards_to_listings
 from tradeshelf.enrichment.enrich import Lookups
 from tradeshelf.plans.prepare import BY_RUN, clean_feed, prepare
 from tradeshelf.schemas import CLEAN_LISTINGS, RAW_LISTINGS
-from tradeshelf.sources import array_files, csv_files, feeds, lake, landing, synthetic
+from tradeshelf.sources import array_files, csv_files, feeds, lake, landing
 from tradeshelf.sources.tables import Tables
 from tradeshelf.storage import materialize, output_folder
-from tradeshelf.warehouse.queries import DEFAULT_LOAD_TIME, supplier_dimension
+from tradeshelf.warehouse.queries import supplier_dimension
 
 
 def land_raw_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,11 +75,6 @@ def plain_parquet_export(spark: SparkSession, data_dir: str, output_dir: str | N
     return lake.read_lake(spark, lake.plain_folder(folder), suppliers.schema)
 
 
-def synthetic_listings(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """A seeded feed for load tests, with 120 made-up records for each crawl target of a known category."""
-    return synthetic.synthetic_listings(Tables(spark, data_dir).read("crawl_targets"), as_of)
-
-
 def _latest_run(rows: DataFrame) -> DataFrame:
     """The run id is fetched first, since only a literal reaches the scan and lets it skip files."""
     [(latest,)] = rows.agg(F.max("run_id")).collect()
