@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -70,6 +71,21 @@ def spread_over(spark, partitions):
     return session_settings(spark, settings)
 
 
+def shuffled_rows(spark, action):
+    """How many rows all the jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    assert stages
+    return sum(figures.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def records(rows):
     """The rows of a DataFrame, as dicts."""
     return [row.asDict() for row in rows.collect()]

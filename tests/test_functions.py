@@ -101,7 +101,8 @@ def test_round_exact_matches_python_on_any_double(spark, amounts, places):
 def test_scaled_rounding_rules(spark):
     amounts = [n / 1000 for n in range(-3000, 3000, 5)]
     assert apply(spark, lambda x: numbers.round_half_even(x, 2), DOUBLE, amounts) == list(np.round(amounts, 2))
-    check(spark, lambda x: numbers.round_half_away(x, 2), DOUBLE, {0.125: 0.13, -0.125: -0.13, None: None})
+    halves = ", ".join(numbers.round_half_away(value, 2) for value in ("0.125D", "-0.125D", "double(NULL)"))
+    assert tuple(spark.sql(f"SELECT {halves}").first()) == (0.13, -0.13, None)
 
 
 def test_clamp_and_finite_keep_null(spark):
@@ -124,6 +125,7 @@ def test_bands_refuse_unordered_edges():
 def test_whole_json_accepts_only_one_complete_value_of_the_shape(spark):
     # The broken payloads are made up for the test.
     broken = ["[1", "[1]]", "[1] x", "[1],[2]", "[1,]", "['a']", "[NaN]", '{"a": 1}', "null", '""', " ", None]
+    broken += ['[{"word":"bad"}]],"x":[1', '[1]],"x":[[1]', '[1]]}}', '[1]]},"envelope":{"x":[[2]', '[1]],"x":[["']
     cases = dict.fromkeys(["[]", ' \n[1, {"a": null}] '], True) | dict.fromkeys(broken, False)
     check(spark, lambda x: payloads.whole_json(x, ArrayType(payloads.ANY_JSON)).isNotNull(), TEXT, cases)
 

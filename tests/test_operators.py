@@ -131,10 +131,12 @@ def applied_in_turn(stored, changes):
 
 def test_upsert_of_collapsed_changes_equals_applying_them_in_turn(spark):
     stored, changes = random_changes(1)
-    net = merge.collapse_changes(frame(spark, columns(STORED, at=LONG), changes[::-1]), "at", POLICY)
-    once = merge.upsert(frame(spark, STORED, stored), net, POLICY)
+    stamped = merge.stamp_changes(frame(spark, columns(STORED, at=LONG), changes[::-1]), F.col("at"), POLICY)
+    net = merge.fold_sql("{changes}", STORED.names, POLICY)
+    upsert = merge.upsert_sql("{table}", f"({net})", STORED.names, POLICY)
+    once = spark.sql(upsert, table=frame(spark, STORED, stored), changes=stamped)
     assert values(once) == applied_in_turn(stored, changes)
-    assert values(merge.upsert(once, net, POLICY)) == values(once)
+    assert values(spark.sql(upsert, table=once, changes=stamped)) == values(once)
 
 
 def test_folding_allows_any_order_grouping_and_repeats(spark):

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import JOBS, assert_same_rows, plan_of, records, run_spec
+from tests.awkward import key, listing
+from tests.support import JOBS, assert_same_rows, plan_of, records, run_spec, spread_over, values, write_tables
 from tradeshelf.operators.dedup import keep_last
 from tradeshelf.operators.joins import attach, broadcast_if_small
 from tradeshelf.plans.prepare import clean_feed
@@ -116,3 +117,18 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
 def test_rankings_come_greatest_first(spark, data_dir, name, column):
     figures = [row[column] for row in JOBS[name](spark, data_dir).collect()]
     assert len(figures) > 1 and figures == sorted(figures, reverse=True)
+
+
+def test_a_long_chain_of_edits_is_one_group_across_many_partitions(spark, tmp_path):
+    names = [key(str(number)) for number in range(400)]
+    rows = [
+        listing(2 * number + moved, name, supplier=f"firm {name}", url=f"https://shop.example/{number + moved}")
+        for number, name in enumerate(names)
+        for moved in (0, 1)
+    ]
+    folder = write_tables(tmp_path, raw_listings=rows)
+    with spread_over(spark, 16):
+        listings = values(JOBS["listing_identity_groups"](spark, folder), "group_id", "group_size")
+        suppliers = values(JOBS["supplier_alias_groups"](spark, folder), "main_name", "group_size")
+    assert listings == [(min(names), 400)] * 400
+    assert suppliers == [(f"firm {min(names)}", 400)] * 400

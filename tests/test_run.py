@@ -1,6 +1,7 @@
 """Whole runs: modes, switches, repeats, failures and the command line."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from tests.awkward import awkward_tables
 from tests.support import JOBS, ROUNDING_STEPS, assert_same_rows, records, run_spec, values, write_tables
 from tradeshelf.cli import main
 from tradeshelf.plans import queries
+from tradeshelf.plans.manifest import Step
 from tradeshelf.plans.run import Outputs, RunOptions, run
 from tradeshelf.sources.csv_files import read_csv
 from tradeshelf.sources.lake import read_lake
@@ -40,7 +42,7 @@ def sections(spark, outputs):
 
 
 def test_scrape_mode_only_lands(tables, outputs):
-    assert run(tables, outputs, RunOptions("scrape", loaded_at=datetime(2026, 8, 1, 9, 5))) is None
+    assert run(tables, outputs, RunOptions("scrape", loaded_at=datetime(2026, 8, 1, 9, 5))).cleaned is None
     assert statuses(outputs, "20260801_090500") == {"collect": "success"}
     assert sorted(path.name for path in Path(outputs.root).iterdir()) == ["landing", "manifests"]
 
@@ -57,10 +59,9 @@ def test_an_unenriched_run_reads_no_lookups_and_replaces_the_report(spark, table
         name = folder.name.partition("_")[2]
         expected = [row for row in run_spec(name, tables.folder) if "token" not in row or row["place"] <= 20]
         assert_same_rows(records(spark.read.parquet(str(folder))), expected, ROUNDING_STEPS.get(name))
-    from_the_batch = records(spark.read.parquet(outputs.report).where("section IN ('top_cities', 'price_describe')"))
+    from_the_batch = records(spark.read.parquet(outputs.report))
     run(tables, outputs, RunOptions("report", run_id="again"))
-    from_the_csv = records(spark.read.parquet(outputs.report).where("section IN ('top_cities', 'price_describe')"))
-    assert_same_rows(from_the_csv, from_the_batch)
+    assert_same_rows(records(spark.read.parquet(outputs.report)), from_the_batch)
 
     no_tables = Tables(spark, str(tmp_path / "nothing here"))
     run(no_tables, outputs, RunOptions("eda", enrich=False, run_id="second"), feed=tables.read("raw_listings"))
@@ -68,28 +69,60 @@ def test_an_unenriched_run_reads_no_lookups_and_replaces_the_report(spark, table
     assert len(list(Path(outputs.charts).iterdir())) == 13
     assert "price_usd" not in read_csv(spark, outputs.csv).columns
     assert set(values(read_lake(spark, outputs.lake), "run_id")) == {("first",), ("second",)}
-    assert manifest(outputs, "second")["steps"]["profile"]["output"]["api_enriched"] is False
+    assert manifest(outputs, "second")["steps"]["measure"]["output"]["api_enriched"] is False
 
 
-def test_a_failed_live_run_skips_the_rest_and_its_repeat_loses_no_page(spark, tables, outputs, monkeypatch):
+@pytest.mark.parametrize("next_id", ["", "a-new-id"])
+def test_a_failed_live_run_skips_the_rest_and_the_next_loses_no_page(spark, tables, outputs, monkeypatch, next_id):
     def full_disk(*_):
         raise OSError("no space left")
 
     options = RunOptions("full", live=True, loaded_at=datetime(2026, 8, 1))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr("tradeshelf.warehouse.load.merge_table", full_disk)
+        patch.setattr("tradeshelf.warehouse.load.Merge.merge", full_disk)
         run(tables, outputs, options)
     failed = manifest(outputs, options.run_id)
     assert (failed["status"], failed["steps"]["load"]["error"]) == ("failed", "OSError: no space left")
-    assert list(statuses(outputs, options.run_id).values()) == ["success", "success", "failed", "skipped"]
+    assert list(statuses(outputs, options.run_id).values()) == ["success", "success", "failed", "success", "skipped"]
+    assert not Path(outputs.report).exists()
     warehouse = Warehouse(spark, outputs.warehouse)
     assert values(warehouse.table("ingestion_runs"), "status") == [("failed",)]
 
+    options = replace(options, run_id=next_id)
     run(tables, outputs, options)
     assert manifest(outputs, options.run_id)["status"] == "success"
+    assert run(tables, outputs, RunOptions("etl", live=True, run_id="nothing-new")).cleaned_rows == 0
     assert_same_rows(records(warehouse.table("products")), run_spec("live_etl_run", tables.folder))
 
 
+def test_a_restart_from_landed_files_needs_no_feed_and_leaves_them_alone(spark, tables, outputs, tmp_path):
+    run(tables, outputs, RunOptions("scrape", run_id="collected"))
+    landed = {path: path.stat().st_mtime_ns for path in Path(outputs.landing).rglob("*")}
+    without_feed = Tables(spark, write_tables(tmp_path / "in", **awkward_tables() | {"raw_listings": []}))
+    run(without_feed, outputs, RunOptions("etl", from_landed=True, loaded_at=datetime(2026, 8, 1)))
+    products = Warehouse(spark, outputs.warehouse).table("products")
+    assert_same_rows(records(products), run_spec("etl_from_landed", tables.folder))
+    assert {path: path.stat().st_mtime_ns for path in Path(outputs.landing).rglob("*")} == landed
+
+
+def test_a_failed_step_of_the_caller_skips_exactly_what_depends_on_it(tables, outputs):
+    steps = [
+        Step("validate", lambda state: 1 / 0, needs=["prepare"], before=["load"]),
+        Step("count", lambda state: state.cleaned.count(), needs=["prepare"]),
+        Step("notify", lambda state: "sent", needs=["count"]),
+    ]
+    with pytest.raises(ZeroDivisionError):
+        run(tables, outputs, RunOptions("full", run_id="own", steps=steps))
+    assert statuses(outputs, "own") == {
+        **dict.fromkeys(["collect", "prepare", "count", "notify"], "success"),
+        **dict.fromkeys(["load", "measure", "profile"], "skipped"),
+        "validate": "failed",
+    }
+    assert manifest(outputs, "own")["steps"]["validate"]["error"] == "ZeroDivisionError: division by zero"
+    with pytest.raises(ValueError, match="may depend only on"):
+        run(tables, outputs, RunOptions("scrape", steps=steps))
+
+
 @pytest.mark.parametrize("options", [{"mode": "unknown"}, {"run_id": "../elsewhere"}])
 def test_bad_options_are_refused(options):
     with pytest.raises(ValueError):
@@ -118,6 +151,11 @@ def test_command_line_lists_and_runs_ready_made_jobs(spark, tables, tmp_path, ca
     assert main(["job", "top_cities", "--data", tables.folder]) == 0
     assert "Pune" in capsys.readouterr().out
 
+    assert main(["job", "top_cities", "--data", tables.folder, "--output", str(tmp_path)]) == 1
+    assert main(["job", "upsert_suppliers", "--data", tables.folder, "--output", str(tmp_path)]) == 0
+    suppliers = Warehouse(spark, str(tmp_path / "warehouse")).table("suppliers")
+    assert_same_rows(records(suppliers), run_spec("upsert_suppliers", tables.folder))
+
     saved = str(tmp_path / "records")
     assert main(["job", "read_landed_files", "--data", tables.folder, "--output", str(tmp_path), "--save", saved]) == 0
     assert_same_rows(records(spark.read.parquet(saved)), run_spec("read_landed_files", tables.folder))

@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, records, run_spec, values, write_tables
-from tradeshelf.sources.table_store import Draft
+from tests.support import arrow_table, assert_same_rows, plan_of, records, run_spec, values, write_tables
+from tradeshelf.sources.table_store import Draft, settled_folders
 from tradeshelf.sources.tables import INPUT_SCHEMAS, Tables
 from tradeshelf.streaming import queries
-from tradeshelf.streaming.base import settled_folders
-from tradeshelf.streaming.jobs import ProductUpsert
+from tradeshelf.streaming.jobs import PageCollect
+from tradeshelf.streaming.loads import LandedFileLoad, ProductUpsert
+from tradeshelf.warehouse.store import open_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -33,11 +34,12 @@ def deliver(folder, table, number, rows):
         (queries.stream_product_upsert, "raw_listings"),
         (queries.stream_hourly_quality, "raw_listings"),
         (queries.stream_page_collect, "fetched_pages"),
+        (queries.stream_landed_load, "landed_files"),
     ],
 )
 def test_reversed_arrival_with_stops_and_crashes(spark, tmp_path, monkeypatch, whole_tables, job, source):
     tables, arriving = awkward_tables(), tmp_path / "in"
-    for name in ("stored_products", "seen_pages"):
+    for name in ("stored_products", "seen_pages", "scrape_runs", "keyword_responses"):
         deliver(arriving, name, 0, tables[name])
     latest_first = sorted(tables[source], key=lambda row: -row[INPUT_SCHEMAS[source].names[0]])
     third, commit = len(latest_first) // 3 + 1, Draft.commit
@@ -47,9 +49,11 @@ def test_reversed_arrival_with_stops_and_crashes(spark, tmp_path, monkeypatch, w
 
     def crash(after_publishing):
         def stop(draft):
-            if after_publishing:
+            has_rows = draft.changed.keys() - {"unreadable"}
+            if after_publishing or not has_rows:
                 commit(draft)
-            raise OSError("crash made up for the test")
+            if has_rows:
+                raise OSError("crash made up for the test")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(Draft, "commit", stop)
@@ -68,14 +72,41 @@ def test_many_increments_keep_the_whole_product_table_in_few_folders(spark, tmp_
     rows = awkward_tables()["raw_listings"]
     for number in range(8):
         deliver(tmp_path, "raw_listings", number, rows[number::8])
-    job = ProductUpsert(Tables(spark, whole_tables).read("stored_products"), str(tmp_path / "out"))
+    warehouse = open_warehouse(Tables(spark, whole_tables), str(tmp_path / "warehouse"))
+    job = ProductUpsert(warehouse, str(tmp_path / "out"))
     job.catch_up(Tables(spark, str(tmp_path)).stream("raw_listings", files_per_increment=1))
 
     expected = run_spec("stream_product_upsert", whole_tables)
-    assert_same_rows(records(job.products().select(*expected[0])), expected)
-    assert len(job.store.draft().folders("products")) <= 4
+    assert_same_rows(records(warehouse.table("products").select(*expected[0])), expected)
+    assert len(warehouse.store.draft().folders("products_changes")) <= 4
     unloadable = sorted((row["seq"],) for row in rows if row["title"] is None or row["supplier"] is None)
-    assert values(job.quarantined(), "seq") == unloadable
+    assert values(warehouse.quarantined(), "seq") == unloadable
+    audit = values(warehouse.table("ingestion_runs"), "records_out", "status")
+    assert len(audit) == 8 and audit[-1] == (len(expected), "success")
+
+
+def test_files_that_are_delivered_twice_change_nothing(spark, tmp_path, whole_tables):
+    inputs, results = Tables(spark, whole_tables), []
+    job = LandedFileLoad(open_warehouse(inputs, str(tmp_path / "warehouse")), inputs, str(tmp_path / "out"))
+    for number in range(2):
+        deliver(tmp_path, "landed_files", number, awkward_tables()["landed_files"])
+        job.catch_up(Tables(spark, str(tmp_path)).stream("landed_files"))
+        tables = *map(job.warehouse.table, ("products", "suppliers")), job.warehouse.quarantined(), job.unreadable()
+        results.append(list(map(records, tables)))
+    for once, twice in zip(*results):
+        assert once
+        assert_same_rows(twice, once)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_seen_pages_are_dropped_before_they_are_parsed(spark, tmp_path, monkeypatch, whole_tables, broadcast_bytes):
+    monkeypatch.setattr("tradeshelf.operators.joins.BROADCAST_FILE_BYTES", broadcast_bytes)
+    tables = Tables(spark, whole_tables)
+    pages = PageCollect(tables.read("seen_pages"), str(tmp_path)).changes(tables.read("fetched_pages"), 0)["pages"]
+    after_parsing, before_parsing = plan_of(pages).split("MapInArrow")
+    assert "LeftAnti" in before_parsing and "LeftAnti" not in after_parsing
+    listings = queries.stream_page_collect(spark, whole_tables)
+    assert_same_rows(records(listings), run_spec("stream_page_collect", whole_tables))
 
 
 def test_folders_and_rewrites_grow_logarithmically():

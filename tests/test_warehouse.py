@@ -1,22 +1,22 @@
 """Loads, their audit trail, and what readers see when one stops or fails."""
 
+import random
 import shutil
 from datetime import date, datetime
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import RUNS, awkward_tables, key, listing
-from tests.support import assert_same_rows, frame, plan_of, records, run_spec, values, write_tables
+from tests.support import assert_same_rows, frame, plan_of, records, run_spec, session_settings, shuffled_rows, values, write_tables
 from tradeshelf.enrichment.enrich import Lookups
 from tradeshelf.operators.constraints import ConstraintError
-from tradeshelf.operators.merge import upsert
-from tradeshelf.plans.backfill import backfill, prepare_runs
+from tradeshelf.plans.backfill import backfill, due_runs, prepare_runs
 from tradeshelf.plans.prepare import prepare
 from tradeshelf.schemas import PRODUCTS, RAW_LISTINGS, SCRAPE_RUNS, SUPPLIERS
 from tradeshelf.sources.tables import Tables
-from tradeshelf.warehouse.load import Batches, Load, first_unfinished_run, load_batches
-from tradeshelf.warehouse.model import PRODUCT_POLICY
+from tradeshelf.warehouse.load import Batches, Load, load_batches
 from tradeshelf.warehouse.store import Warehouse, open_warehouse
 
 
@@ -60,21 +60,34 @@ def test_a_corrected_rerun_empties_only_its_own_quarantine(spark, warehouse):
     assert values(warehouse.quarantined(), "id", "run_id") == [("b", "run1")]
 
 
+def test_a_small_load_neither_shuffles_nor_rewrites_the_stored_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.import_tables(products=spark.range(100_000).selectExpr("string(id) AS id", "'Old' AS title"))
+    stored_files = set(warehouse.table("products").inputFiles())
+    changes = batch(spark, 1, *(listing(n, str(n), price=5.0) for n in range(99_950, 100_050)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, lambda: load_batches(warehouse, changes)) < 1000
+    products = warehouse.table("products")
+    assert stored_files < set(products.inputFiles())
+    assert spark.read.parquet(*set(products.inputFiles()) - stored_files).count() == 100
+    counts = values(products.groupBy("title", "price").count())
+    assert counts == [("Gate Valve", 5.0, 50), ("Old", None, 99_950), ("Old", 5.0, 50)]
+    assert values(warehouse.table("ingestion_runs"), "records_in", "records_out") == [(100, 100_050)]
+
+
 def test_bucketed_products_are_merged_without_shuffling_them(spark, tmp_path):
-    root = str(tmp_path / "trader's warehouse")
+    root, old = str(tmp_path / "trader's warehouse"), [{"id": f"{n:03d}", "title": "Old"} for n in range(20, 60)]
+    tables = Tables(spark, write_tables(tmp_path / "in", stored_products=old))
     for day, buckets in enumerate([None, 3, 4, None], 1):
-        warehouse = Warehouse(spark, root, buckets)
+        warehouse = open_warehouse(tables, root, buckets=buckets)
         changes = batch(spark, day, *(listing(n, f"{n:03d}", price=float(day)) for n in range(20 * day, 20 * day + 40)))
         load_batches(warehouse, changes)
     stored = warehouse.table("products")
     assert values(stored, "id", "price") == [(f"{n:03d}", min(n // 20, 4)) for n in range(20, 120)]
     assert values(Warehouse(spark, root).table("products")) == values(stored)
     assert values(warehouse.sql("SELECT median_price_inr FROM v_category_summary")) == [(3.0,)]
-    assert len(stored.inputFiles()) == 4
-
-    sides = (warehouse.store.arrange("products", rows) for rows in (stored, frame(spark, PRODUCTS, [{"id": "x"}])))
-    plan = plan_of(upsert(*sides, PRODUCT_POLICY))
-    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert sum("-4-buckets-of-id/" in file for file in stored.inputFiles()) == 4
+    assert "Bucketed: true" in plan_of(stored) and plan_of(stored).count("Exchange") == 1
 
 
 def test_a_load_that_breaks_a_constraint_is_audited_and_publishes_nothing(spark, warehouse):
@@ -88,8 +101,9 @@ def test_a_load_that_breaks_a_constraint_is_audited_and_publishes_nothing(spark,
 
 def test_products_are_not_published_without_their_suppliers(spark, warehouse):
     load = Load(warehouse, batch(spark, 1, listing(1, "b", supplier="New")))
-    load.merge(["products"])
-    load.draft.replace("suppliers", warehouse.table("suppliers"))
+    load.merge("products")
+    load.batches = batch(spark, 1, listing(1, "b", supplier="Other"))
+    load.merge("suppliers")
     with pytest.raises(ConstraintError, match="unknown_supplier"):
         load.publish()
 
@@ -109,12 +123,76 @@ def test_reopening_keeps_everything_and_sql_sees_the_latest_load(spark, warehous
     assert values(reopened.table("schema_migrations"), "version", "description") == [("v2", "Initial schema")]
 
 
-def test_a_run_that_turns_up_late_does_not_overwrite_newer_prices(spark, warehouse):
-    newer = [listing(1, "a", RUNS[1], price=20.0)]
-    older = [listing(2, "a", RUNS[0], price=10.0), listing(3, "b", RUNS[0], price=5.0)]
+def backfill_rows(warehouse, rows, **options):
+    spark = warehouse.spark
+    return backfill(warehouse, frame(spark, RAW_LISTINGS, rows), frame(spark, SCRAPE_RUNS, []), None, **options)
+
+
+def test_a_run_that_turns_up_late_takes_its_place_before_newer_ones(warehouse):
+    newer = [listing(1, "a", RUNS[1], price=20.0), listing(2, "b", RUNS[1], title="Newer"), listing(3, "c", RUNS[1])]
+    older = [listing(4, "a", RUNS[0], price=10.0), listing(5, "b", RUNS[0], title="Older", price=5.0)]
     for arrived in (newer, newer + older):
-        backfill(warehouse, frame(spark, RAW_LISTINGS, arrived), frame(spark, SCRAPE_RUNS, []), None)
-    assert values(warehouse.table("products"), "id", "price") == [("a", 20.0), ("b", 5.0)]
+        backfill_rows(warehouse, arrived)
+    products = values(warehouse.table("products"), "id", "title", "price")
+    assert products == [("a", "Old", 20.0), ("b", "Older", 5.0), ("c", "Gate Valve", None)]
+    audit = values(warehouse.table("ingestion_runs"), "run_id", "records_in", "records_out")
+    assert audit == [(RUNS[0], 2, 2), (RUNS[1], 3, 3)]
+
+
+def test_a_late_row_can_undo_what_its_run_had_loaded(warehouse):
+    loaded = [listing(5, "b", RUNS[0], supplier="Gone", price=7.0), listing(6, "c", RUNS[1])]
+    backfill_rows(warehouse, loaded)
+    assert backfill_rows(warehouse, [*loaded, listing(1, "b", RUNS[0], title=None)])
+    assert values(warehouse.table("products"), "id") == [("a",), ("c",)]
+    assert values(warehouse.table("suppliers"), "name") == [("Borealis",)]
+    assert values(warehouse.quarantined(), "seq") == [(1,)]
+    assert values(warehouse.table("ingestion_runs"), "run_id", "records_out") == [(RUNS[0], 1), (RUNS[1], 2)]
+
+
+def test_tables_can_be_backfilled_one_at_a_time(warehouse):
+    rows = [listing(1, "b", RUNS[0], supplier="New"), listing(2, "c", RUNS[0], title=None)]
+    assert backfill_rows(warehouse, rows, tables=["suppliers"])
+    assert backfill_rows(warehouse, rows, tables=["products"])
+    assert not backfill_rows(warehouse, rows)
+    assert values(warehouse.table("products"), "id") == [("a",), ("b",)]
+    assert values(warehouse.table("suppliers"), "name") == [("Borealis",), ("New",)]
+    assert values(warehouse.quarantined(), "id") == [("c",)]
+
+
+@pytest.mark.parametrize("arrival", ["by seq", "whole runs first"])
+def test_backfills_after_each_delivery_end_like_one_backfill(spark, tmp_path, arrival):
+    inputs = awkward_tables()
+    rows = sorted(inputs["raw_listings"], key=lambda row: row["seq"])
+    deliveries = [rows[start : start + len(rows) // 3 + 1] for start in range(0, len(rows), len(rows) // 3 + 1)]
+    if arrival == "whole runs first":
+        # Loading run after run folds their folders into one, which the late rows then have to take apart.
+        late = random.Random(3).sample([row for row in rows if row["run_id"] == RUNS[2]], 20)
+        deliveries = [*([row for row in rows if row["run_id"] == run and row not in late] for run in RUNS[::-1]), late]
+    specs = {"suppliers": "load_runs_suppliers", "products": "load_runs_products", "ingestion_runs": "load_audit"}
+    for number, arrived in enumerate(accumulate(deliveries)):
+        tables = Tables(spark, write_tables(tmp_path / f"in{number}", **inputs | {"raw_listings": arrived}))
+        warehouse = open_warehouse(tables, str(tmp_path / "warehouse"))
+        assert backfill(warehouse, tables.read("raw_listings"), tables.read("scrape_runs"), Lookups.from_logs(tables))
+        for name, spec in specs.items():
+            assert_same_rows(records(warehouse.table(name)), run_spec(spec, tables.folder))
+
+
+def test_plain_sql_in_a_new_session_follows_loads_that_succeed(spark, warehouse):
+    def ask(question):
+        return values(spark.newSession().sql(question))
+
+    Warehouse(spark, warehouse.store.root, namespace="shop")
+    assert ask("SELECT total_listings, median_price_inr FROM shop.v_category_summary") == [(1, 900.0)]
+    reopened = Warehouse(spark, warehouse.store.root)
+    load_batches(reopened, batch(spark, 1, listing(1, "b", price=100.0)))
+    cleaned = prepare(frame(spark, RAW_LISTINGS, [listing(2, "c")]))
+    with pytest.raises(ConstraintError):
+        load_batches(reopened, Batches.single(cleaned.union(cleaned), "it's {bad}", datetime(2026, 8, 2)))
+    assert ask("SELECT id, price FROM shop.products") == [("a", 900.0), ("b", 100.0)]
+    assert ask("SELECT name, listing_count FROM shop.v_top_suppliers") == [("Borealis", 1)]
+    assert ask("SELECT sum(total_listings) FROM shop.v_region_summary") == [(2,)]
+    assert ask("SELECT run_id, status FROM shop.ingestion_runs") == [("it's {bad}", "failed"), ("run1", "success")]
+    assert ask("SELECT version FROM shop.schema_migrations") == [("v2",)]
 
 
 @pytest.mark.parametrize("merged_before_stop", [[], ["suppliers"], ["suppliers", "products"]])
@@ -126,18 +204,21 @@ def test_a_stopped_load_is_invisible_and_its_restart_completes_it(spark, tmp_pat
     backfill(first, raw.where(F.col("run_id") < stopped_run), run_log, lookups)
     published = {name: records(first.table(name)) for name in ("suppliers", "products")}
 
-    Load(first, prepare_runs(raw.where(F.col("run_id") == stopped_run), run_log, lookups)).merge(merged_before_stop)
+    due = due_runs(first, raw.where(F.col("run_id") == stopped_run))
+    stopped = Load(first, prepare_runs(raw, due, run_log, lookups))
+    for table in merged_before_stop:
+        stopped.merge(table)
 
     restarted = Warehouse(spark, root)
     for name, rows in published.items():
         assert_same_rows(records(restarted.table(name)), rows)
     unfinished = restarted.table("ingestion_runs").where("status <> 'success'")
     assert values(unfinished, "run_id", "status", "records_out", "finished_at") == [(stopped_run, "running", 0, None)]
-    assert first_unfinished_run(restarted, raw) == stopped_run
+    assert list(due_runs(restarted, raw)) == RUNS[RUNS.index(stopped_run) :]
 
     assert backfill(restarted, raw, run_log, lookups)
     assert not backfill(restarted, raw, run_log, lookups)
-    successes = restarted.store.read("ingestion_runs").where("status = 'success'")
+    successes = restarted.table("ingestion_runs").where("status = 'success'")
     assert values(successes, "run_id") == [(run_id,) for run_id in RUNS]
     specs = {"suppliers": "load_runs_suppliers", "products": "load_runs_products", "ingestion_runs": "load_audit"}
     for name, spec in specs.items():

@@ -69,8 +69,8 @@ def label_and_locate(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES)
     region_of_state = {state: region for region, states in rules.region_states.items() for state in states}
     return listings.withColumns({name: strip_space(name) for name in ("city", "state", "location")}).withColumns(
         {
-            "category_label": F.coalesce(_mapped("category", rules.category_labels), "category"),
-            "region": F.coalesce(_mapped("state", region_of_state), F.lit(rules.default_region)),
+            "category_label": F.coalesce(mapped("category", rules.category_labels), "category"),
+            "region": F.coalesce(mapped("state", region_of_state), F.lit(rules.default_region)),
         }
     )
 
@@ -137,6 +137,6 @@ def clean(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES, per: Sequen
     return clean_rows(deduplicate(listings, per), rules)
 
 
-def _mapped(column: str, mapping: Mapping[str, str]) -> Column:
+def mapped(column: str, mapping: Mapping[str, str]) -> Column:
     """Look a column up in a small map, which Spark parses once while planning."""
     return F.try_element_at(F.from_json(F.lit(json.dumps(dict(mapping))), "map<string, string>"), column)

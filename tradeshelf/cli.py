@@ -37,7 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(given: argparse.Namespace) -> None:
     tables, outputs = Tables(build_session(), given.data), Outputs(given.output)
     time = {"loaded_at": given.loaded_at} if given.loaded_at else {}
-    options = RunOptions(given.mode, given.live, given.enrich, run_id=given.run_id, buckets=given.buckets, **time)
+    switches = given.mode, given.live, given.enrich, given.from_landed
+    options = RunOptions(*switches, run_id=given.run_id, buckets=given.buckets, namespace=given.namespace, **time)
     feed = None
     if given.synthetic is not None:
         feed = synthetic_listings(tables.read("crawl_targets"), options.loaded_at, given.synthetic)
@@ -50,7 +51,8 @@ def _run(given: argparse.Namespace) -> None:
 
 def _backfill(given: argparse.Namespace) -> None:
     tables = Tables(build_session(), given.data)
-    warehouse = open_warehouse(tables, Outputs(given.output).warehouse, buckets=given.buckets)
+    root = Outputs(given.output).warehouse
+    warehouse = open_warehouse(tables, root, buckets=given.buckets, namespace=given.namespace)
     lookups = Lookups.from_logs(tables) if given.enrich else None
     if not backfill(warehouse, tables.read("raw_listings"), tables.read("scrape_runs"), lookups):
         log.info("Every run is loaded already")
@@ -73,7 +75,9 @@ def _list_jobs(given: argparse.Namespace) -> None:
 
 def _job(given: argparse.Namespace) -> None:
     job = catalog.jobs()[given.name]
-    kept = {"output_dir": given.output} if catalog.keeps_output(job) else {}
+    if given.output and not catalog.keeps_output(job):
+        raise ValueError(f"{given.name} keeps no files; use --save to keep its result")
+    kept = {"output_dir": given.output} if given.output else {}
     result = job(build_session(), given.data, **kept)
     if given.save:
         result.write.parquet(given.save)
@@ -91,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False, parents=[output])
     inputs.add_argument("--data", required=True, help="folder of the input tables")
     inputs.add_argument("--no-enrich", dest="enrich", action="store_false", help="read no lookups")
-    inputs.add_argument("--buckets", type=int, help="store products in this many buckets, so loads don't shuffle them")
+    inputs.add_argument("--buckets", type=int, help="store products in this many buckets, so reads don't shuffle them")
+    inputs.add_argument("--namespace", help="publish the tables and views under this name in Spark's catalog")
 
     parser = argparse.ArgumentParser(prog="tradeshelf", description="Load and profile marketplace listings.")
     commands = parser.add_subparsers(required=True)
@@ -100,13 +105,14 @@ def _parser() -> argparse.ArgumentParser:
     one_run.add_argument("--mode", choices=MODE_STEPS, default="full")
     one_run.add_argument("--run-id", default="", help="repeat an id to redo that run (default: the load time)")
     one_run.add_argument("--loaded-at", type=datetime.fromisoformat, help="ISO load time (default: now, in UTC)")
+    one_run.add_argument("--from-landed", action="store_true", help="collect nothing; start from what was landed")
     source = one_run.add_mutually_exclusive_group()
     source.add_argument("--live", action="store_true", help="collect from fetched pages instead of the feed")
     source.add_argument("--files", metavar="FOLDER", help="collect from a folder of JSON array files")
     source.add_argument("--synthetic", metavar="N", type=int, help="make up N listings per crawl target")
     one_run.set_defaults(command=_run)
 
-    history = commands.add_parser("backfill", parents=[inputs], help="load the feed's runs that are not loaded yet")
+    history = commands.add_parser("backfill", parents=[inputs], help="load the feed's runs that are new or have late rows")
     history.set_defaults(command=_backfill)
 
     sql = commands.add_parser("sql", parents=[output], help="query the warehouse's tables and views")

@@ -1,6 +1,7 @@
 """Collection sessions that land every page exactly once, across restarts."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,13 +55,15 @@ class Crawl:
         """The finished sessions with their counts of attempted, successful, skipped and failed pages."""
         return self.checkpoint.read("sessions")
 
-    def listings(self, label: str | None = None) -> DataFrame:
-        """The listings landed by finished sessions: all of them, or those with the given label."""
+    def landed_batches(self) -> list[str]:
+        """The names of the batches that finished sessions have landed."""
+        return [str(row.session_no) for row in sorted(self.sessions().where("landed").collect())]
+
+    def listings(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """The listings of some of the :meth:`landed_batches`, by default of all."""
         spark = self.checkpoint.spark
-        sessions = self.sessions().where("landed")
-        if label is not None:
-            sessions = sessions.where(F.col("label") == label)
-        folders = [batch_folder(self.landing_dir, row.session_no) for row in sessions.collect()]
+        batches = self.landed_batches() if batches is None else batches
+        folders = [batch_folder(self.landing_dir, batch) for batch in batches]
         return read_landed(spark, PAGE_LISTINGS, *folders) if folders else empty_table(spark, PAGE_LISTINGS)
 
     def start_session(self, targets: DataFrame, fetches: DataFrame, label: str = "") -> "CrawlSession":

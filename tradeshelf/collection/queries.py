@@ -26,10 +26,10 @@ def page_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return frontier.page_outcomes(planned, tables.read("seen_pages"), succeeded)
 
 
-def seen_pages_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def seen_pages_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a checkpoint advanced by the successfully fetched pages, and return it with the new ones marked."""
     tables = Tables(spark, data_dir)
-    crawl = Crawl(spark, output_folder(spark, "crawl"), tables.path("seen_pages"))
+    crawl = Crawl(spark, output_folder(spark, "seen_pages_update", output_dir), tables.path("seen_pages"))
     crawl.start_session(tables.read("crawl_targets"), tables.read("fetched_pages")).save_checkpoint()
     return crawl.seen().selectExpr("url_id", "session_no IS NOT NULL AS is_new")
 

@@ -59,13 +59,14 @@ def round_half_even(value: Column, places: int) -> Column:
     return _round_scaled(value, places, F.rint)
 
 
-def round_half_away(value: Column, places: int) -> Column:
-    """Round with halves away from zero, as SQL does. Used for warehouse views.
+def round_half_away(value: str, places: int) -> str:
+    """SQL that rounds a SQL expression with halves away from zero. Used for warehouse views.
 
     Digits far below the last place are cleared first. They depend on the order in which a mean was summed,
     and would make a published figure that lies on a half flicker from one query to the next.
     """
-    return _round_scaled(value, places, lambda scaled: F.round(F.round(scaled, 5)))
+    scale = 10.0**places
+    return f"if(abs({value}) < {2.0**53 / scale}D, round(round(({value}) * {scale}D, 5)) / {scale}D, {value})"
 
 
 def round_exact(value: Column, places: int) -> Column:

@@ -47,10 +47,10 @@ def broken_rules(rows: DataFrame, key: str, rules: Sequence[RowRule]) -> DataFra
     return offenders.select(F.inline(F.array(*map(finding, rules)))).where("rule IS NOT NULL")
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key that occurs more than once, with its number of rows as ``bad_value``."""
+def repeated_keys(rows: DataFrame, key: str, per: Sequence[str] = ()) -> DataFrame:
+    """One row per key that occurs more than once within the columns ``per``, with its row count as ``bad_value``."""
     rule = RowRule(f"repeated_{key}", (F.col("count") > 1) & F.col(key).isNotNull(), "count")
-    return broken_rules(rows.groupBy(key).count(), key, [rule])
+    return broken_rules(rows.groupBy(key, *per).count(), key, [rule])
 
 
 def dangling_links(rows: DataFrame, key: str, link: str, targets: DataFrame, name: str) -> DataFrame:

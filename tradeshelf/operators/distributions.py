@@ -50,22 +50,21 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: Column, bins: int) ->
     )
 
 
-def tukey_fences(rows: DataFrame, keys: Sequence[str], value: Column, reach: float = 1.5) -> DataFrame:
-    """Per group: ``q1``, ``median``, ``q3`` and the fences ``reach`` box lengths beyond the box."""
-    margin = (F.col("q3") - F.col("q1")) * reach
-    return exact_quantiles(rows, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}).withColumns(
-        {"fence_low": F.col("q1") - margin, "fence_high": F.col("q3") + margin}
-    )
+def with_fences(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """The rows that have a ``value``, with it, set :func:`against_fences` around their group's exact quartiles."""
+    quartiles = exact_quantiles(rows, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    return against_fences(rows.withColumn("value", value), keys, quartiles)
 
 
-def with_fences(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """The rows that have a ``value``, with it, their group's :func:`tukey_fences` and their ``side``.
+def against_fences(rows: DataFrame, keys: Sequence[str], quartiles: DataFrame, reach: float = 1.5) -> DataFrame:
+    """Give each non-null ``value`` its group's quartiles, the fences ``reach`` box lengths beyond them, and ``side``.
 
     The side is ``low`` or ``high`` for a value strictly beyond a fence, else null.
     """
-    valued = rows.withColumn("value", value).where("value IS NOT NULL")
+    margin = (F.col("q3") - F.col("q1")) * reach
+    fences = quartiles.withColumns({"fence_low": F.col("q1") - margin, "fence_high": F.col("q3") + margin})
     side = F.expr("CASE WHEN value < fence_low THEN 'low' WHEN value > fence_high THEN 'high' END")
-    return attach_summary(valued, tukey_fences(rows, keys, value), keys).withColumn("side", side)
+    return attach_summary(rows.where("value IS NOT NULL"), fences, keys).withColumn("side", side)
 
 
 def box_figures(fenced: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Upserts as pure functions of DataFrames, with a rule per column."""
+"""Upserts with a rule per column. Those that are SQL text can also define a view in a catalog."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,16 +17,16 @@ class MergePolicy:
     replace: tuple[str, ...] = ()
     replace_unless_null: tuple[str, ...] = ()
 
-    def within(self, names: Collection[str]) -> "MergePolicy":
-        """The same policy for a table that has only these columns."""
-        replace = tuple(name for name in self.replace if name in names)
-        return MergePolicy(self.key, replace, tuple(name for name in self.replace_unless_null if name in names))
+    @property
+    def stamps(self) -> list[str]:
+        """The columns that :func:`stamp_changes` adds."""
+        return ["_first_at", "_last_at", *map(_set_at, self.replace_unless_null)]
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, policy: MergePolicy) -> DataFrame:
-    """Insert new keys whole and update known ones by ``policy``.
+def upsert_sql(stored: str, incoming: str, names: Sequence[str], policy: MergePolicy) -> str:
+    """A query that inserts new keys whole and updates known ones by ``policy``.
 
-    Both sides have the same columns and one row per key, so the join has no hot keys.
+    Both relations have the columns ``names`` and one row per key, so the join has no hot keys.
     """
     key = quoted(policy.key)
 
@@ -38,8 +38,8 @@ def upsert(stored: DataFrame, incoming: DataFrame, policy: MergePolicy) -> DataF
             return f"if(incoming.{key} IS NULL, {old}, {new})"
         return f"if(stored.{key} IS NULL, {new}, {old})"
 
-    both = stored.alias("stored").join(incoming.alias("incoming"), F.expr(f"stored.{key} = incoming.{key}"), "full")
-    return both.selectExpr(*(f"{merged(name)} AS {quoted(name)}" for name in stored.columns))
+    values = ", ".join(f"{merged(name)} AS {quoted(name)}" for name in names)
+    return f"SELECT {values} FROM {stored} stored FULL JOIN {incoming} incoming ON stored.{key} = incoming.{key}"
 
 
 def stamp_changes(changes: DataFrame, order: Column, policy: MergePolicy) -> DataFrame:
@@ -70,10 +70,21 @@ def fold_changes(stamped: DataFrame, policy: MergePolicy) -> DataFrame:
     return project(folded.select(policy.key, *(f"_{i}.*" for i in range(len(picks)))), stamped.columns)
 
 
-def collapse_changes(changes: DataFrame, order: str, policy: MergePolicy) -> DataFrame:
-    """One row per key whose upsert has the effect of upserting all of ``changes`` by ascending ``order``."""
-    stamped = stamp_changes(changes, F.col(order), policy)
-    return project(fold_changes(stamped, policy), (name for name in changes.columns if name != order))
+def fold_sql(stamped: str, names: Sequence[str], policy: MergePolicy) -> str:
+    """:func:`fold_changes` as a query, for a relation with few rows per key, such as one per run.
+
+    A combiner would gain nothing there. This form sorts once, and a join on the key reuses its partitioning.
+    """
+    stamp_of = dict.fromkeys(("_last_at", *policy.replace), "_last_at")
+    for name in policy.replace_unless_null:
+        stamp_of |= dict.fromkeys((name, _set_at(name)), _set_at(name))
+    in_order = f"PARTITION BY {quoted(policy.key)} ORDER BY _first_at"
+    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    latest = {name: quoted(f"_latest_{name}") for name in names if name in stamp_of}
+    picks = [f"max_by({quoted(name)}, {quoted(stamp_of[name])}) OVER ({whole}) AS {latest[name]}" for name in latest]
+    numbered = f"SELECT {', '.join(['*', *picks])}, row_number() OVER ({in_order}) AS _place FROM {stamped}"
+    values = ", ".join(f"{latest.get(name, quoted(name))} AS {quoted(name)}" for name in names)
+    return f"SELECT {values} FROM ({numbered}) WHERE _place = 1"
 
 
 def _set_at(name: str) -> str:

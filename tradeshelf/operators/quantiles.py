@@ -33,33 +33,54 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column, fractio
 
     A quantile is interpolated linearly at position ``(n - 1) * fraction`` of the sorted non-null values.
     """
+    return rows.sparkSession.sql(quantiles_sql("{rows}", keys, fractions), rows=present_values(rows, keys, value))
+
+
+def quantiles_sql(values: str, keys: Sequence[str], fractions: Mapping[str, float]) -> str:
+    """:func:`exact_quantiles` as a query over a relation of the keys and a non-null double ``value``."""
     positions = {name: f"((_total - 1) * {float(fraction)}D)" for name, fraction in fractions.items()}
     # A cell or value covers the ranks from _before to _before + n - 1, counted from 0 within its group.
     holds_wanted_rank = " OR ".join(f"{at} > _before - 1 AND {at} < _before + n" for at in positions.values())
-    parent = [*keys, "_total", "_before"]
 
-    def wanted(cells: DataFrame, cell: str) -> DataFrame:
+    def listed(*names: str) -> str:
+        return ", ".join([*map(quoted, keys), *names])
+
+    def wanted(cells: str, cell: str) -> str:
         """Turn ``_before`` from the parent cell's first rank into each cell's own; keep wanted cells."""
-        running = f"sum(n) OVER (PARTITION BY {', '.join(map(quoted, parent))} ORDER BY {cell})"
-        return cells.withColumn("_before", F.expr(f"_before + {running} - n")).where(holds_wanted_rank)
-
-    def interpolate(at: str) -> Column:
-        lower = f"max(if(_before <= {at}, value, NULL))"
-        upper = f"min(if(_before + n - 1 >= {at}, value, NULL))"
-        return F.expr(f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * max({at} % 1))")
-
-    located, count = present_values(rows, keys, value).selectExpr("*", _COARSE), F.expr("count(*) AS n")
-    whole_group = {"_total": F.sum("n").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
-    coarse = wanted(located.groupBy(*keys, "_coarse").agg(count).withColumns(whole_group), "_coarse").drop("n")
-
-    # The whole coarse grid has 4.3 million cells, which bounds this broadcast for any number of groups.
-    nearby = located.join(F.broadcast(coarse.select("_coarse").distinct()), "_coarse", "left_semi")
-    candidates = nearby.groupBy(*keys, "value").agg(count).selectExpr("*", _COARSE, _FINE)
-
-    in_coarse = attach(candidates, coarse, [*keys, "_coarse"], "inner")
-    fine = wanted(in_coarse.groupBy(*parent, "_fine").agg(F.expr("sum(n) AS n")), "_fine").drop("n")
-    neighbours = wanted(attach(candidates, fine, [*keys, "_fine"], "inner"), "value")
-    return neighbours.groupBy(*keys).agg(*(interpolate(at).alias(name) for name, at in positions.items()))
+        own = f"_before + sum(n) OVER (PARTITION BY {listed('_total', '_before')} ORDER BY {cell}) - n AS _before"
+        return f"SELECT * FROM (SELECT {listed(cell, 'n', '_total', own)} FROM {cells}) WHERE {holds_wanted_rank}"
+
+    def candidates_in(cells: str, cell: str) -> str:
+        same_cell = " AND ".join(f"c.{name} <=> w.{name}" for name in [*map(quoted, keys), cell])
+        return f"SELECT c.*, w._total, w._before FROM candidates c JOIN {cells} w ON {same_cell}"
+
+    def interpolate(name: str, at: str) -> str:
+        lower, upper = f"max(if(_before <= {at}, value, NULL))", f"min(if(_before + n - 1 >= {at}, value, NULL))"
+        return f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * max({at} % 1)) AS {quoted(name)}"
+
+    # The whole coarse grid has 4.3 million cells, which bounds the broadcast for any number of groups.
+    return f"""
+        WITH located AS (SELECT *, {_COARSE} FROM {values}),
+        coarse_cells AS (
+            SELECT {listed("_coarse")}, count(*) AS n, 0 AS _before,
+                   sum(count(*)) OVER ({f"PARTITION BY {listed()}" if keys else ""}) AS _total
+            FROM located GROUP BY {listed("_coarse")}
+        ),
+        coarse AS ({wanted("coarse_cells", "_coarse")}),
+        candidates AS (
+            SELECT /*+ BROADCAST(near) */ {listed("value")}, count(*) AS n, {_COARSE}, {_FINE}
+            FROM located SEMI JOIN (SELECT DISTINCT _coarse FROM coarse) near USING (_coarse)
+            GROUP BY {listed("value")}
+        ),
+        fine_cells AS (
+            SELECT {listed("_total", "_before", "_fine")}, sum(n) AS n
+            FROM ({candidates_in("coarse", "_coarse")}) GROUP BY ALL
+        ),
+        fine AS ({wanted("fine_cells", "_fine")}),
+        in_fine_cells AS ({candidates_in("fine", "_fine")})
+        SELECT {listed(*(interpolate(name, at) for name, at in positions.items()))}
+        FROM ({wanted("in_fine_cells", "value")}) GROUP BY ALL
+    """
 
 
 def summarize(

@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\u007B", "}": r"\u007D"})
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A text as a SQL string. Braces are spelled as escapes, so that no substitution of variables touches it."""
+    return "'" + text.translate(_ESCAPES) + "'"
+
+
 def project(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Select columns by exact name. On wide tables this builds the plan much faster than ``select``."""
     return rows.selectExpr(*map(quoted, names))

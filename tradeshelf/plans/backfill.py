@@ -1,4 +1,4 @@
-"""Loading a history of runs, and picking up where an earlier attempt stopped."""
+"""Loading a history of runs, picking up stopped loads and rows that arrived late."""
 
 from collections.abc import Sequence
 
@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.enrichment.enrich import Lookups
+from tradeshelf.operators.joins import attach_per_run
 from tradeshelf.plans.prepare import BY_RUN, prepare
-from tradeshelf.storage import materialize
-from tradeshelf.warehouse.load import MERGED_TABLES, Batches, first_unfinished_run, load_batches
+from tradeshelf.storage import materialize, release
+from tradeshelf.warehouse.audit import Run
+from tradeshelf.warehouse.changes import MergedTable
+from tradeshelf.warehouse.load import Batches, load_batches
+from tradeshelf.warehouse.model import MERGED_TABLES
 from tradeshelf.warehouse.store import Warehouse
 
 
-def prepare_runs(raw: DataFrame, run_log: DataFrame, lookups: Lookups | None) -> Batches:
-    """Clean every run of ``raw`` as its own batch, in one pass, into a stored table."""
-    return Batches.history(materialize(prepare(raw, lookups, per=BY_RUN), "runs"), run_log)
-
-
 def backfill(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -24,13 +23,45 @@ def backfill(
     lookups: Lookups | None,
     tables: Sequence[str] = tuple(MERGED_TABLES),
 ) -> bool:
-    """Load the runs from the first unfinished one on, as if in order of run id; return whether there was one.
+    """Bring ``tables`` up to date with the runs of ``raw``, as if loaded in order of id; return whether any was due.
+
+    ``raw`` holds all rows so far of the runs that it has. Call it again after a failure or a new delivery: it needs
+    nothing but what is stored, and cleans only the runs that are new, unfinished or changed.
+    """
+    due = due_runs(warehouse, raw, tables)
+    if due:
+        batches = prepare_runs(raw, due, run_log, lookups)
+        try:
+            load_batches(warehouse, batches, tables)
+        finally:
+            release(batches.listings)
+    return bool(due)
+
+
+def due_runs(warehouse: Warehouse, raw: DataFrame, tables: Sequence[str] = tuple(MERGED_TABLES)) -> dict[str, str]:
+    """The runs whose rows are not the ones that each of ``tables`` was loaded from, with their fingerprints.
+
+    A fingerprint is the number of a run's rows and a checksum of their ``seq``, so just two columns are scanned.
+    """
+    published = warehouse.store.draft()
+    loaded = [MergedTable(published, table).runs for table in tables]
+    fingerprints = raw.groupBy("run_id").agg(F.expr("concat(count(*), ':', hex(bit_xor(xxhash64(seq))))"))
+    return {
+        run_id: fingerprint
+        for run_id, fingerprint in sorted(fingerprints.collect())
+        if any(runs.get(run_id, {}).get("fingerprint") != fingerprint for runs in loaded)
+    }
+
+
+def prepare_runs(raw: DataFrame, due: dict[str, str], run_log: DataFrame, lookups: Lookups | None) -> Batches:
+    """Clean each of the ``due`` runs as its own batch, in one pass, into a stored table.
 
-    Call it again after any failure: it needs nothing but what is stored. If a run turns up after later ones
-    were loaded, those are replayed after it, so that its older prices don't overwrite theirs.
+    Times come from the run log, and are null for a run that it lacks.
     """
-    first = first_unfinished_run(warehouse, raw)
-    if first is not None:
-        # A literal bound reaches the scan, which can then skip the files of finished runs.
-        load_batches(warehouse, prepare_runs(raw.where(F.col("run_id") >= first), run_log, lookups), tables)
-    return first is not None
+    # Literal ids reach the scan, which can then skip the files of other runs.
+    is_due = F.col("run_id").isin(*due)
+    cleaned = attach_per_run(prepare(raw.where(is_due), lookups, per=BY_RUN), run_log.select("run_id", "loaded_at"))
+    listings = materialize(cleaned.withColumn("position", F.col("run_id")), "runs")
+    times = run_log.selectExpr("run_id", *(f"replace(string({at}), ' ', 'T')" for at in ("started_at", "loaded_at")))
+    figures = attach_per_run(listings.groupBy("run_id").count(), times).collect()
+    return Batches(listings, [Run(name, name, start, end, size, due[name]) for name, size, start, end in figures])

@@ -1,40 +1,74 @@
-"""The record of a run's steps."""
+"""The steps of a run, and the record of how they went."""
 
 import json
 import time
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
+from graphlib import TopologicalSorter
 from typing import Any
 
+from pyspark.sql import SparkSession
+
+from tradeshelf.session import run_together
+
+
+@dataclass(frozen=True)
+class Step:
+    """A named action on a run. What it returns goes into the manifest.
+
+    It starts once the steps that it ``needs`` have succeeded, and the steps that it comes ``before`` need it in turn.
+    """
+
+    name: str
+    action: Callable[[Any], object]
+    needs: Sequence[str] = ()
+    before: Sequence[str] = ()
+
 
 class Manifest:
     """Status, times, output and error of each planned step. A step that never starts stays ``skipped``."""
 
-    def __init__(self, run_id: str, mode: str, steps: Sequence[str]) -> None:
+    def __init__(self, run_id: str, mode: str, steps: Sequence[Step]) -> None:
         self.run_id = run_id
         self.mode = mode
+        self._actions = {step.name: step.action for step in steps}
+        self._needs = {step.name: {*step.needs, *(s.name for s in steps if step.name in s.before)} for step in steps}
+        named = {name for step in steps for name in (*step.needs, *step.before)}
+        if len(self._actions) < len(steps) or not named <= self._actions.keys():
+            raise ValueError(f"steps need distinct names and may depend only on {', '.join(self._actions)}")
         self.steps: dict[str, dict[str, Any]] = {
             name: {"status": "skipped"} | dict.fromkeys(("started_at", "ended_at", "seconds", "output", "error"))
-            for name in steps
+            for name in TopologicalSorter(self._needs).static_order()
         }
 
-    @contextmanager
-    def step(self, name: str) -> Iterator[dict[str, Any]]:
-        """Time a step and note how it ended. The body may set ``output`` on the entry that it is given."""
+    def execute(self, spark: SparkSession, run: object) -> None:
+        """Apply every step whose needs succeed to ``run``, independent ones side by side; raise the first failure."""
+        errors = []
+        while ready := [name for name in self.steps if self._is_ready(name)]:
+            errors += filter(None, run_together(spark, [partial(self._attempt, name, run) for name in ready]))
+        if errors:
+            raise errors[0]
+
+    def to_json(self) -> str:
+        """The manifest as JSON text. The run is a success only if every step is."""
+        succeeded = all(entry["status"] == "success" for entry in self.steps.values())
+        summary = {"run_id": self.run_id, "mode": self.mode, "status": "success" if succeeded else "failed"}
+        return json.dumps(summary | {"steps": self.steps}, indent=2, ensure_ascii=False, default=str)
+
+    def _is_ready(self, name: str) -> bool:
+        needs_met = all(self.steps[needed]["status"] == "success" for needed in self._needs[name])
+        return needs_met and self.steps[name]["status"] == "skipped"
+
+    def _attempt(self, name: str, run: object) -> Exception | None:
         entry, start = self.steps[name], time.monotonic()
         entry["started_at"] = datetime.now(UTC).isoformat()
         try:
-            yield entry
-            entry["status"] = "success"
-        except BaseException as error:
+            entry.update(output=self._actions[name](run), status="success")
+        except Exception as error:
             entry.update(status="failed", error=f"{type(error).__name__}: {error}")
-            raise
+            return error
         finally:
             entry.update(ended_at=datetime.now(UTC).isoformat(), seconds=round(time.monotonic() - start, 3))
-
-    def to_json(self) -> str:
-        """The manifest as JSON text. The run is a success only if every step is."""
-        succeeded = all(entry["status"] == "success" for entry in self.steps.values())
-        summary = {"run_id": self.run_id, "mode": self.mode, "status": "success" if succeeded else "failed"}
-        return json.dumps(summary | {"steps": self.steps}, indent=2, ensure_ascii=False)
+        return None

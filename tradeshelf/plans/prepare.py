@@ -1,6 +1,6 @@
 """From raw records to the clean table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +13,13 @@ BY_RUN = ("run_id",)
 
 
 def prepare(
-    raw: DataFrame, lookups: Lookups | None = None, rules: CleaningRules = DEFAULT_RULES, per: Sequence[str] = ()
+    raw: DataFrame,
+    lookups: Lookups | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+    per: Sequence[str] = (),
+    own_lookups: Sequence[Callable[[DataFrame], DataFrame]] = (),
 ) -> DataFrame:
-    """Deduplicate, enrich (unless there are no ``lookups``) and clean.
+    """Deduplicate, enrich (unless there are no ``lookups``), apply the caller's ``own_lookups`` and clean.
 
     ``raw`` is one batch, or many if the columns ``per`` tell them apart. Enrichment treats each record on
     its own, so deduplicating first gives the same table and keeps the repeats out of its joins.
@@ -23,6 +27,8 @@ def prepare(
     records = deduplicate(raw, per)
     if lookups is not None:
         records = enrich(records, lookups)
+    for lookup in own_lookups:
+        records = lookup(records)
     return clean_rows(records.drop(*({"run_id", "scraped_at"} - set(per))), rules)
 
 

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeshelf.enrichment.enrich import Lookups
-from tradeshelf.functions.numbers import nan_to_null
 from tradeshelf.operators.joins import attach, broadcast_if_small
 from tradeshelf.operators.shape import stack
-from tradeshelf.plans.backfill import backfill, prepare_runs
+from tradeshelf.plans.backfill import backfill, due_runs, prepare_runs
+from tradeshelf.plans.extensions import code_lookup, hold_back
 from tradeshelf.plans.run import Outputs, RunOptions, run
-from tradeshelf.profiling.statistics import headline_figures
-from tradeshelf.schemas import CLEAN_LISTINGS, ENRICHMENT, RAW_LISTINGS
+from tradeshelf.schemas import CLEAN_LISTINGS, ENRICHMENT, RAW_LISTINGS, TEXT, columns
 from tradeshelf.sources.csv_files import read_csv
-from tradeshelf.sources.lake import read_lake
+from tradeshelf.sources.lake import LAKE_LISTINGS, read_lake
 from tradeshelf.sources.landing import batch_folder, read_landed
 from tradeshelf.sources.tables import Tables
 from tradeshelf.storage import scratch_folder
@@ -27,14 +26,39 @@ from tradeshelf.warehouse.store import Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
+# The customs (HSN) heading of each category.
+HSN_CODES = {
+    "industrial-machinery": "8479",
+    "electronics-components": "8542",
+    "textile-fabric": "5208",
+    "agriculture-equipment": "8432",
+    "construction-materials": "6810",
+}
+
 
 def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land, enrich, clean, load and profile the feed; return its headline figures and the table sizes."""
     outputs = _outputs(spark, output_dir)
-    cleaned = run(Tables(spark, data_dir), outputs, RunOptions("full", loaded_at=DEFAULT_LOAD_TIME))
+    state = run(Tables(spark, data_dir), outputs, RunOptions("full", loaded_at=DEFAULT_LOAD_TIME))
     warehouse = Warehouse(spark, outputs.warehouse)
     sizes = {f"{name}_total": warehouse.table(name).agg(F.count("*")).scalar() for name in ("products", "suppliers")}
-    return headline_figures(cleaned).withColumns(sizes)
+    return state.profile.headline().withColumns(sizes)
+
+
+def extended_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A full run that also looks up customs codes and holds back price anomalies; return what became of each id."""
+    outputs, validation = _outputs(spark, output_dir), hold_back("validate", "price_anomaly")
+    lookups = [code_lookup("hsn_code", "category", HSN_CODES)]
+    options = RunOptions("full", loaded_at=DEFAULT_LOAD_TIME, lookups=lookups, steps=[validation])
+    state = run(Tables(spark, data_dir), outputs, options)
+    held = spark.read.schema(state.cleaned.schema).parquet(outputs.held_rows(options.run_id, validation.name))
+    lake = read_lake(spark, outputs.lake, columns(LAKE_LISTINGS, hsn_code=TEXT))
+    outcomes = stack(
+        rows.select("id", F.lit(outcome).alias("outcome"), "hsn_code", "price", "price_usd", "quality_score")
+        for outcome, rows in (("held", held), ("passed", lake.where(F.col("run_id") == options.run_id)))
+    )
+    products = Warehouse(spark, outputs.warehouse).table("products")
+    return outcomes.join(products.selectExpr("id", "price AS warehouse_price", "ingested_at"), "id", "left")
 
 
 def etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,14 +74,24 @@ def etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
         "products": warehouse.table("products"),
         "suppliers": warehouse.table("suppliers").selectExpr("supplier_id AS id", "double(NULL) AS price"),
     }
-    price = nan_to_null("price")
-    totals = [
-        F.count("*").alias("row_count"),
+    measured = ("id", "nanvl(price, NULL) AS price", "true AS is_row")
+    rows = stack(sink.selectExpr(f"'{name}' AS sink", *measured) for name, sink in sinks.items())
+    # An empty sink gets its line from this marker, which counts as no row.
+    markers = spark.range(1).select(F.explode(F.lit(list(sinks))).alias("sink"))
+    return stack([rows, markers]).groupBy("sink").agg(
+        F.count("is_row").alias("row_count"),
         F.count_distinct("id").alias("distinct_keys"),
-        F.count(price).alias("priced_rows"),
-        F.coalesce(F.sum(price), F.lit(0.0)).alias("price_total"),
-    ]
-    return stack(rows.select(F.lit(name).alias("sink"), *totals) for name, rows in sinks.items())
+        F.count("price").alias("priced_rows"),
+        F.coalesce(F.sum("price"), F.lit(0.0)).alias("price_total"),
+    )
+
+
+def etl_from_landed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Only land the feed, then load it in a second run that starts from the landed files; return the products."""
+    tables, outputs = Tables(spark, data_dir), _outputs(spark, output_dir)
+    run(tables, outputs, RunOptions("scrape", loaded_at=DEFAULT_LOAD_TIME))
+    run(tables, outputs, RunOptions("etl", from_landed=True, loaded_at=DEFAULT_LOAD_TIME))
+    return Warehouse(spark, outputs.warehouse).table("products")
 
 
 def etl_run_unenriched(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,21 +109,38 @@ def live_etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return Warehouse(spark, outputs.warehouse).table("products")
 
 
-def load_runs_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_runs_suppliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The supplier table after backfilling every run of the feed."""
-    return _backfilled(Tables(spark, data_dir), "suppliers", lookups=None).table("suppliers")
+    return _backfilled(Tables(spark, data_dir), "suppliers", None, output_dir).table("suppliers")
 
 
-def load_runs_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_runs_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The product table after backfilling every run of the feed."""
     tables = Tables(spark, data_dir)
-    return _backfilled(tables, "products", Lookups.from_logs(tables)).table("products")
+    return _backfilled(tables, "products", Lookups.from_logs(tables), output_dir).table("products")
 
 
-def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The audit log after backfilling the products: what each run took in, and the table's size after it."""
     tables = Tables(spark, data_dir)
-    return _backfilled(tables, "products", Lookups.from_logs(tables)).table("ingestion_runs")
+    return _backfilled(tables, "products", Lookups.from_logs(tables), output_dir).table("ingestion_runs")
+
+
+def late_rows_backfill(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Replay the feed in order of arrival with a backfill after each delivery, so loaded runs gain late rows.
+
+    Returns the final products with their supplier's rating and dates.
+    """
+    tables, root = Tables(spark, data_dir), scratch_folder(spark, "warehouse")
+    raw, run_log, lookups = tables.read("raw_listings"), tables.read("scrape_runs"), Lookups.from_logs(tables)
+    first, last = (seq or 0 for seq in raw.agg(F.min("seq"), F.max("seq")).first())
+    for delivery in range(1, deliveries + 1):
+        arrived = raw.where(F.col("seq") <= first + delivery * (last - first) // deliveries)
+        backfill(open_warehouse(tables, root), arrived, run_log, lookups)
+    warehouse = Warehouse(spark, root)
+    if backfill(warehouse, raw, run_log, lookups):
+        raise RuntimeError("a backfill without new rows found runs to load")
+    return _with_supplier(warehouse.table("products"), warehouse, "rating", "first_seen", "last_seen")
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +151,10 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, root = Tables(spark, data_dir), scratch_folder(spark, "warehouse")
     raw, run_log, lookups = tables.read("raw_listings"), tables.read("scrape_runs"), Lookups.from_logs(tables)
     [(latest,)] = raw.agg(F.max("run_id")).collect()
-    is_latest = F.col("run_id") == latest
 
     warehouse = open_warehouse(tables, root)
-    backfill(warehouse, raw.where(~is_latest), run_log, lookups)
-    Load(warehouse, prepare_runs(raw.where(is_latest), run_log, lookups)).merge(["suppliers"])
+    backfill(warehouse, raw.where(F.col("run_id") != latest), run_log, lookups)
+    Load(warehouse, prepare_runs(raw, due_runs(warehouse, raw), run_log, lookups)).merge("suppliers")
     _log_state("after the stop", warehouse)
 
     backfill(Warehouse(spark, root), raw, run_log, lookups)
@@ -112,12 +162,15 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RuntimeError("the restart left runs unfinished")
     _log_state("after the restart", warehouse)
 
-    suppliers = warehouse.table("suppliers").selectExpr(
-        "supplier_id", "rating AS supplier_rating", "last_seen AS supplier_last_seen"
-    )
     products = warehouse.table("products").select(
         "id", "supplier_id", "price", "price_usd", "quality_score", "ingested_at"
     )
+    return _with_supplier(products, warehouse, "rating", "last_seen")
+
+
+def _with_supplier(products: DataFrame, warehouse: Warehouse, *names: str) -> DataFrame:
+    details = (f"{name} AS supplier_{name}" for name in names)
+    suppliers = warehouse.table("suppliers").selectExpr("supplier_id", *details)
     return attach(products, broadcast_if_small(suppliers), ["supplier_id"])
 
 
@@ -130,7 +183,7 @@ def _outputs(spark: SparkSession, output_dir: str | None) -> Outputs:
     return Outputs(output_dir or scratch_folder(spark, "run"))
 
 
-def _backfilled(tables: Tables, name: str, lookups: Lookups | None) -> Warehouse:
-    warehouse = open_warehouse(tables, scratch_folder(tables.spark, "warehouse"), seeded=[name])
+def _backfilled(tables: Tables, name: str, lookups: Lookups | None, output_dir: str | None) -> Warehouse:
+    warehouse = open_warehouse(tables, _outputs(tables.spark, output_dir).warehouse, seeded=[name])
     backfill(warehouse, tables.read("raw_listings"), tables.read("scrape_runs"), lookups, tables=[name])
     return warehouse

@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -13,26 +14,26 @@ from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tradeshelf.collection.crawl import Crawl
 from tradeshelf.collection.site import DEFAULT_SITE, Site
 from tradeshelf.enrichment.enrich import Lookups
-from tradeshelf.plans.manifest import Manifest
+from tradeshelf.plans.manifest import Manifest, Step
 from tradeshelf.plans.prepare import prepare
 from tradeshelf.profiling.exports import Profile
-from tradeshelf.profiling.statistics import headline_figures
 from tradeshelf.session import run_together
-from tradeshelf.sources.csv_files import read_csv, write_csv
+from tradeshelf.sources.csv_files import write_csv
 from tradeshelf.sources.lake import write_lake
-from tradeshelf.sources.landing import batch_folder, land_batch
+from tradeshelf.sources.landing import batch_folder, land_batch, read_all_batches
 from tradeshelf.sources.tables import Tables
+from tradeshelf.warehouse.audit import consumed_by_others
 from tradeshelf.warehouse.load import Batches, load_batches, run_stamp
-from tradeshelf.warehouse.store import open_warehouse
+from tradeshelf.warehouse.store import Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
 MODE_STEPS = {
     "scrape": ("collect",),
     "etl": ("collect", "prepare", "load"),
-    "eda": ("collect", "prepare", "load", "profile"),
-    "full": ("collect", "prepare", "load", "profile"),
-    "report": ("profile",),
+    "eda": ("collect", "prepare", "load", "measure", "profile"),
+    "full": ("collect", "prepare", "load", "measure", "profile"),
+    "report": ("measure", "profile"),
 }
 
 
@@ -48,6 +49,15 @@ class Outputs:
         self.warehouse = f"{root}/warehouse"
         self.report = f"{root}/report"
         self.charts = f"{root}/charts"
+        self.last_loaded = f"{root}/clean/last_loaded"
+
+    def clean_batch(self, run_id: str, step: str) -> str:
+        """The Parquet copy of a run's clean batch as a step left it."""
+        return f"{self.root}/clean/{run_id}/{step}"
+
+    def held_rows(self, run_id: str, step: str) -> str:
+        """The rows that a step of a run held back."""
+        return f"{self.root}/held/{run_id}/{step}"
 
     def manifest(self, run_id: str) -> str:
         """The manifest file of a run."""
@@ -62,19 +72,26 @@ class Outputs:
 class RunOptions:
     """What a run does.
 
-    ``mode`` is a key of :data:`MODE_STEPS`; ``report`` profiles the last published CSV without loading.
-    ``live`` collects from fetched pages instead of the feed. ``run_id`` defaults to a stamp of ``loaded_at``.
-    ``buckets`` is passed to the :class:`~tradeshelf.warehouse.store.Warehouse`.
+    ``mode`` is a key of :data:`MODE_STEPS`; ``report`` profiles the last loaded batch again. ``live`` collects from
+    fetched pages instead of the feed, and ``from_landed`` restarts from what earlier runs have landed. ``run_id``
+    defaults to a stamp of ``loaded_at``. ``buckets`` and ``namespace`` are passed to the warehouse.
+
+    ``lookups`` are the caller's functions that add columns during enrichment, and ``steps`` the caller's steps; see
+    :mod:`tradeshelf.plans.extensions`.
     """
 
     mode: str = "full"
     live: bool = False
     enrich: bool = True
+    from_landed: bool = False
     loaded_at: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
     run_id: str = ""
     buckets: int | None = None
+    namespace: str | None = None
     rules: CleaningRules = DEFAULT_RULES
     site: Site = DEFAULT_SITE
+    lookups: Sequence[Callable[[DataFrame], DataFrame]] = ()
+    steps: Sequence[Step] = ()
 
     def __post_init__(self) -> None:
         if not self.run_id:
@@ -85,45 +102,100 @@ class RunOptions:
             raise ValueError("run_id names folders, so it may hold only letters, digits, '_', '.' and '-'")
 
 
-def run(tables: Tables, outputs: Outputs, options: RunOptions, feed: DataFrame | None = None) -> DataFrame | None:
-    """Run the steps of the mode and return the clean batch, or ``None`` if the mode makes none.
+@dataclass
+class RunState:
+    """What the steps of a run share. A step that comes before ``load`` may change the batch with :meth:`keep`."""
+
+    tables: Tables
+    outputs: Outputs
+    options: RunOptions
+    raw: DataFrame | None = None
+    crawl_batches: Sequence[str] = ()
+    cleaned: DataFrame | None = None
+    cleaned_by: str = ""
+    cleaned_rows: int | None = None
+    profile: Profile | None = None
+
+    def keep(self, cleaned: DataFrame, step: str) -> None:
+        """Store ``cleaned`` as the run's batch from this step on."""
+        folder = self.outputs.clean_batch(self.options.run_id, step)
+        cleaned.write.mode("overwrite").parquet(folder)
+        self.cleaned = self.tables.spark.read.schema(cleaned.schema).parquet(folder)
+        self.cleaned_by, self.cleaned_rows = step, None
+
+
+def run(tables: Tables, outputs: Outputs, options: RunOptions, feed: DataFrame | None = None) -> RunState:
+    """Run the steps of the mode and those of the caller.
 
-    The batch is ``feed``, by default all of ``raw_listings``. A manifest is written in any case; a failed
-    step skips the later ones and its error is raised. Repeating a run with the same options changes no output.
+    The batch is ``feed``, by default all of ``raw_listings``. A manifest is written in any case; a failed step skips
+    those that depend on it and its error is raised. Repeating a run with the same options changes no output.
     """
-    steps = MODE_STEPS[options.mode]
-    manifest = Manifest(options.run_id, options.mode, steps)
-    cleaned = None
+    state, manifest = RunState(tables, outputs, options, feed), Manifest(options.run_id, options.mode, _steps(options))
     try:
-        if "collect" in steps:
-            with manifest.step("collect") as step:
-                raw, step["output"] = _collect(tables, outputs, options, feed)
-        if "prepare" in steps:
-            with manifest.step("prepare") as step:
-                lookups = Lookups.from_logs(tables) if options.enrich else None
-                cleaned = storage.materialize(prepare(raw, lookups, options.rules), "clean")
-                step["output"] = verify_clean(raw, cleaned)
-        if "load" in steps:
-            with manifest.step("load") as step:
-                step["output"] = load_everywhere(cleaned, tables, outputs, options)
-        if "profile" in steps:
-            with manifest.step("profile") as step:
-                cleaned = _published_batch(tables, outputs) if cleaned is None else cleaned
-                step["output"] = _profile(cleaned, outputs, options)
-    except Exception:
-        log.error("Run %s failed. Repeat it under that id to load what it has collected.", options.run_id)
-        raise
+        manifest.execute(tables.spark, state)
     finally:
         storage.write_text(tables.spark, outputs.manifest(options.run_id), manifest.to_json())
-    return cleaned
-
-
-def load_everywhere(cleaned: DataFrame, tables: Tables, outputs: Outputs, options: RunOptions) -> dict[str, str]:
-    """Send a stored clean batch to the CSV, the lake and the warehouse side by side; return their paths."""
-    batch = Batches.single(cleaned, options.run_id, options.loaded_at)
+    return state
+
+
+def _steps(options: RunOptions) -> list[Step]:
+    # The batch is measured while it is loaded, so whatever the load waits for, the measuring waits for too.
+    before_load = [step.name for step in options.steps if "load" in step.before]
+    needs = {
+        "collect": [],
+        "prepare": ["collect"],
+        "load": ["prepare"],
+        "measure": ["prepare", *before_load],
+        "profile": ["load", "measure"],
+    }
+    actions = {"collect": _collect, "prepare": _prepare, "load": _load, "measure": _measure, "profile": _profile}
+    names = MODE_STEPS[options.mode]
+    left_out = actions.keys() - names
+    return [*(Step(name, actions[name], sorted({*needs[name]} - left_out)) for name in names), *options.steps]
+
+
+def _collect(state: RunState) -> dict:
+    """Land the run's raw records, or find those that were landed before."""
+    tables, outputs, options = state.tables, state.outputs, state.options
+    if options.live:
+        return _collect_pages(state)
+    if options.from_landed:
+        state.raw = read_all_batches(tables.spark, outputs.landing)
+        return {"restarted_from": outputs.landing}
+    state.raw = tables.read("raw_listings") if state.raw is None else state.raw
+    land_batch(state.raw, outputs.landing, options.run_id)
+    return {"landed": batch_folder(outputs.landing, options.run_id)}
+
+
+def _collect_pages(state: RunState) -> dict:
+    """Landed pages are never collected again, so the batch is all that no other run has loaded successfully."""
+    tables, outputs, options = state.tables, state.outputs, state.options
+    crawl, counts = Crawl(tables.spark, outputs.crawl, tables.path("seen_pages"), options.site), {}
+    if not options.from_landed:
+        counts = crawl.collect(tables.read("crawl_targets"), tables.read("fetched_pages"), label=options.run_id)
+    loaded = consumed_by_others(Warehouse(tables.spark, outputs.warehouse).store.draft(), options.run_id)
+    state.crawl_batches = [batch for batch in crawl.landed_batches() if batch not in loaded]
+    state.raw = crawl.listings(state.crawl_batches)
+    return counts | {"batches": state.crawl_batches}
+
+
+def _prepare(state: RunState) -> dict:
+    options = state.options
+    lookups = Lookups.from_logs(state.tables) if options.enrich else None
+    state.keep(prepare(state.raw, lookups, options.rules, own_lookups=options.lookups), "prepare")
+    totals = verify_clean(state.raw, state.cleaned)
+    state.cleaned_rows = totals["rows_out"]
+    return totals
+
+
+def _load(state: RunState) -> dict:
+    """Send the clean batch to the CSV, the lake and the warehouse side by side."""
+    tables, outputs, options = state.tables, state.outputs, state.options
+    details = {"records_in": state.cleaned_rows, "consumes": state.crawl_batches}
+    batch = Batches.single(state.cleaned, options.run_id, options.loaded_at, **details)
 
     def load_warehouse() -> None:
-        warehouse = open_warehouse(tables, outputs.warehouse, buckets=options.buckets)
+        warehouse = open_warehouse(tables, outputs.warehouse, buckets=options.buckets, namespace=options.namespace)
         load_batches(warehouse, batch)
         warehouse.refresh_views()
 
@@ -131,41 +203,28 @@ def load_everywhere(cleaned: DataFrame, tables: Tables, outputs: Outputs, option
         tables.spark,
         [
             load_warehouse,
-            lambda: write_csv(cleaned, outputs.csv),
-            lambda: write_lake(batch.listings.drop("loaded_at"), outputs.lake),
+            lambda: write_csv(state.cleaned, outputs.csv),
+            lambda: write_lake(batch.listings.drop("loaded_at", "position"), outputs.lake, run_ids=[options.run_id]),
         ],
     )
+    storage.write_text(tables.spark, outputs.last_loaded, f"{options.run_id}\n{state.cleaned_by}")
     return {"csv": outputs.csv, "lake": outputs.lake, "warehouse": outputs.warehouse}
 
 
-def _collect(tables: Tables, outputs: Outputs, options: RunOptions, feed: DataFrame | None) -> tuple[DataFrame, dict]:
-    """Land the run's raw records and return them with a note for the manifest."""
-    if not options.live:
-        raw = tables.read("raw_listings") if feed is None else feed
-        land_batch(raw, outputs.landing, options.run_id)
-        return raw, {"landed": batch_folder(outputs.landing, options.run_id)}
-    crawl = Crawl(tables.spark, outputs.crawl, tables.path("seen_pages"), options.site)
-    counts = crawl.collect(tables.read("crawl_targets"), tables.read("fetched_pages"), label=options.run_id)
-    # A repeated run finds its pages already seen, so its batch is all that was landed under its id.
-    return crawl.listings(label=options.run_id), counts
-
-
-def _published_batch(tables: Tables, outputs: Outputs) -> DataFrame:
-    """The last run's CSV. It stores ``''`` like null, so fields that are never null get it back."""
-    published = read_csv(tables.spark, outputs.csv)
-    never_null = {"city", "state", "location", "related_keywords"}.intersection(published.columns)
-    return storage.materialize(published.fillna("", sorted(never_null)), "clean")
+def _measure(state: RunState) -> dict:
+    spark, outputs = state.tables.spark, state.outputs
+    if state.cleaned is None:
+        run_id, step = storage.read_text(spark, outputs.last_loaded).splitlines()
+        state.cleaned = spark.read.parquet(outputs.clean_batch(run_id, step))
+    state.profile = Profile(state.cleaned, state.options.rules)
+    state.profile.measure()
+    headline = state.profile.headline().first().asDict()
+    log.info("Run %s: %s", state.options.run_id, headline)
+    return headline
 
 
-def _profile(cleaned: DataFrame, outputs: Outputs, options: RunOptions) -> dict:
-    profile = Profile(cleaned, options.rules)
-    headline, *_ = run_together(
-        cleaned.sparkSession,
-        [
-            lambda: headline_figures(cleaned).first().asDict(),
-            lambda: profile.write_report(outputs.report),
-            lambda: profile.write_chart_data(outputs.charts),
-        ],
-    )
-    log.info("Run %s: %s", options.run_id, headline)
-    return headline | {"report": outputs.report, "charts": outputs.charts}
+def _profile(state: RunState) -> dict:
+    profile, outputs = state.profile, state.outputs
+    writes = [lambda: profile.write_report(outputs.report), lambda: profile.write_chart_data(outputs.charts)]
+    run_together(state.tables.spark, writes)
+    return {"report": outputs.report, "charts": outputs.charts}

@@ -1,76 +1,83 @@
-"""The numbers that the charts draw. Each function takes a clean batch."""
-
-from collections.abc import Sequence
+"""The numbers that the charts draw. Each function takes a clean batch, or its summaries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.cleaning.rules import PRICE_BUCKETS
-from tradeshelf.functions.numbers import finite, log_price
-from tradeshelf.operators.distributions import box_figures, histogram, null_shares, with_fences
-from tradeshelf.operators.ranking import count_by
-from tradeshelf.profiling.statistics import labelled
+from tradeshelf.functions.numbers import log_price
+from tradeshelf.operators.distributions import against_fences, box_figures
+from tradeshelf.profiling.statistics import labelled, top_title_keywords
+from tradeshelf.profiling.summaries import Batch, Summaries
 
 KEY_FIELDS = ("price", "rating", "response_rate_pct", "years_in_business", "city", "price_usd")
 CHARTED_KEYWORDS = 20
 # Column names for the default price buckets, whose labels are awkward in SQL.
 BUCKET_COLUMNS = dict(zip(PRICE_BUCKETS.labels, ("under_1k", "from_1k", "from_10k", "from_1l", "from_10l")))
+_BIN_COLUMNS = ("bin_no", "bin_low", "bin_high", "n AS listings")
 
 
-def category_counts(cleaned: DataFrame) -> DataFrame:
+def category_counts(batch: Batch) -> DataFrame:
     """Listings per category, most first."""
-    return count_by(labelled(cleaned), ["category_label"], "listings").orderBy(F.desc("listings"), "category_label")
+    counts = labelled(Summaries.of(batch).counts("category_label")).drop("priced")
+    return counts.orderBy(F.desc("listings"), "category_label")
 
 
-def maturity_counts(cleaned: DataFrame) -> DataFrame:
+def maturity_counts(batch: Batch) -> DataFrame:
     """Listings (not suppliers) per band of years in business, most first."""
-    band = F.coalesce("supplier_maturity", F.lit("Unknown")).alias("supplier_maturity")
-    return count_by(cleaned, [band], "listings").orderBy(F.desc("listings"), "supplier_maturity")
+    counts = Summaries.of(batch).counts("supplier_maturity").drop("priced").fillna({"supplier_maturity": "Unknown"})
+    return counts.orderBy(F.desc("listings"), "supplier_maturity")
 
 
-def price_bucket_crosstab(cleaned: DataFrame, buckets: tuple[str, ...] = PRICE_BUCKETS.labels) -> DataFrame:
+def price_bucket_crosstab(batch: Batch, buckets: tuple[str, ...] = PRICE_BUCKETS.labels) -> DataFrame:
     """Priced listings per category, with one column for each price bucket."""
-    counts = [F.count_if(F.col("price_bucket") == label).alias(BUCKET_COLUMNS.get(label, label)) for label in buckets]
-    return labelled(cleaned).where("price IS NOT NULL").groupBy("category_label").agg(*counts)
+    counts = labelled(Summaries.of(batch).counts("category_label", "price_bucket")).where("priced > 0")
+    cells = {label: F.when(F.col("price_bucket") == label, F.col("priced")).otherwise(0) for label in buckets}
+    sums = (F.sum(cell).alias(BUCKET_COLUMNS.get(label, label)) for label, cell in cells.items())
+    return counts.groupBy("category_label").agg(*sums)
 
 
-def log_price_histogram(cleaned: DataFrame, bins: int = 25) -> DataFrame:
+def log_price_histogram(batch: Batch, bins: int = 25) -> DataFrame:
     """Each category's prices in equal bins on a log scale, over its own range."""
-    counted = histogram(labelled(cleaned), ["category_label"], log_price(F.col("price")), bins)
-    return counted.withColumnRenamed("n", "listings").drop("mean")
+    return Summaries.of(batch).histogram(bins, "log_price").selectExpr("category_label", *_BIN_COLUMNS)
 
 
-def rating_histogram(cleaned: DataFrame, bins: int = 20) -> DataFrame:
+def rating_histogram(batch: Batch, bins: int = 20) -> DataFrame:
     """Ratings in equal bins, with their mean."""
-    return histogram(cleaned, [], F.col("rating"), bins).withColumnsRenamed({"n": "listings", "mean": "mean_rating"})
+    return Summaries.of(batch).histogram(bins, "rating").selectExpr(*_BIN_COLUMNS, "mean AS mean_rating")
 
 
-def quality_histogram(cleaned: DataFrame, bins: int = 20) -> DataFrame:
+def quality_histogram(batch: Batch, bins: int = 20) -> DataFrame:
     """Completeness scores in equal bins, with their mean."""
-    counted = histogram(cleaned, [], F.col("quality_score"), bins)
-    return counted.withColumnsRenamed({"n": "listings", "mean": "mean_score"})
+    return Summaries.of(batch).histogram(bins, "quality").selectExpr(*_BIN_COLUMNS, "mean AS mean_score")
 
 
-def fenced_response_rates(cleaned: DataFrame) -> DataFrame:
+def fenced_response_rates(batch: Batch) -> DataFrame:
     """Each finite response rate with its category's quartiles and, for an outlier, its side."""
-    rates = labelled(cleaned).select("category_label", "response_rate_pct")
-    return with_fences(rates, ["category_label"], finite(F.col("response_rate_pct")))
+    summaries = Summaries.of(batch)
+    figures = summaries.distribution("response_rate")
+    quartiles = figures.selectExpr("category_label", "p25 AS q1", "p50 AS median", "p75 AS q3")
+    return against_fences(summaries.values("response_rate"), ["category_label"], quartiles)
 
 
-def response_box_stats(cleaned: DataFrame) -> DataFrame:
+def response_box_stats(batch: Batch) -> DataFrame:
     """Box-plot figures of response rates per category."""
-    return box_figures(fenced_response_rates(cleaned), ["category_label"])
+    return box_figures(fenced_response_rates(batch), ["category_label"])
 
 
-def key_null_profile(cleaned: DataFrame, among: Sequence[str] = KEY_FIELDS) -> DataFrame:
-    """The missing share of each key field ``among`` these that has gaps, graded by severity, highest first."""
-    fields = [name for name in KEY_FIELDS if name in among and name in cleaned.columns]
-    shares = null_shares(cleaned, fields).where("null_pct > 0")
+def key_null_profile(batch: Batch) -> DataFrame:
+    """The missing share of each key field of the batch that has gaps, graded by severity, highest first."""
+    summaries = Summaries.of(batch)
+    shares = summaries.null_shares([name for name in KEY_FIELDS if name in summaries.fields]).where("null_pct > 0")
     severity = F.expr("CASE WHEN null_pct > 20 THEN 'high' WHEN null_pct > 10 THEN 'medium' ELSE 'low' END")
     return shares.withColumn("severity", severity).orderBy(F.desc("null_pct"), "column_name")
 
 
-def price_rating_points(cleaned: DataFrame) -> DataFrame:
+def charted_keywords(batch: Batch) -> DataFrame:
+    """The head of the report's list of title words."""
+    return top_title_keywords(batch).where(F.col("place") <= CHARTED_KEYWORDS)
+
+
+def price_rating_points(batch: Batch) -> DataFrame:
     """Every point of the price against rating scatter chart. Nothing is sampled; it stays distributed."""
-    plotted = labelled(cleaned).where("price IS NOT NULL AND rating IS NOT NULL")
+    plotted = labelled(Summaries.of(batch).cleaned).where("price IS NOT NULL AND rating IS NOT NULL")
     return plotted.select("id", "category_label", log_price(F.col("price")).alias("log_price"), "rating")

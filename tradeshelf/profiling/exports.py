@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from functools import partial
-from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,9 +11,9 @@ from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tradeshelf.operators.distributions import box_figures, box_outliers
 from tradeshelf.operators.shape import conform, stack
 from tradeshelf.profiling import charts, statistics
+from tradeshelf.profiling.summaries import Batch, SharedSummaries
 from tradeshelf.schemas import CLEAN_FIELDS, DOUBLE, TEXT, columns, pick
 from tradeshelf.session import run_together
-from tradeshelf.storage import materialize
 
 # Numeric cells are in ``value``; the related words of the keyword sample are in ``text``.
 REPORT = columns(section=TEXT, item=TEXT, measure=TEXT, value=DOUBLE, text=TEXT)
@@ -28,7 +27,7 @@ CHARTED_FIELDS = pick(
 class Section(NamedTuple):
     """A section of the report: its figure, the column that names its rows, and an optional field that it needs."""
 
-    figure: Callable[[DataFrame], DataFrame]
+    figure: Callable[[Batch], DataFrame]
     key: str | None = None
     needs: str | None = None
 
@@ -48,41 +47,36 @@ SECTIONS = {
 
 
 class Profile:
-    """The report and the chart data of one clean batch. A figure that both show is computed once.
+    """The report and the chart data of one clean batch, cut from a few summaries that they share.
 
-    ``cleaned`` should be a stored table: the figures run side by side and each reads only its columns.
+    ``cleaned`` should be a stored table: the summaries run side by side and each reads only its columns.
     """
 
     def __init__(self, cleaned: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
         self.spark = cleaned.sparkSession
-        self.cleaned = cleaned
         self.rules = rules
-        self.section_names = [name for name, section in SECTIONS.items() if section.needs in (None, *cleaned.columns)]
-        self._computed: dict[str, DataFrame] = {}
-        self._locks = {name: Lock() for name in self.section_names}
-
-    def section(self, name: str) -> DataFrame:
-        """A section's figure, which is computed and stored when it is first asked for."""
-        with self._locks[name]:
-            if name not in self._computed:
-                self._computed[name] = materialize(SECTIONS[name].figure(self.cleaned), name)
-            return self._computed[name]
-
-    def write_report(self, folder: str) -> DataFrame:
-        """Overwrite ``folder`` with all sections in long form, one row per cell, and return what was written.
-
-        An unenriched batch has no dollar and related-word sections.
-        """
-        cells = stack(run_together(self.spark, [partial(self._cells, name) for name in self.section_names]))
-        conform(cells, REPORT).hint("rebalance").write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(REPORT).parquet(folder)
-
-    def write_chart_data(self, folder: str) -> DataFrame:
-        """Overwrite one Parquet folder per chart and return ``chart_no``, ``dataset`` and ``row_count`` of each.
-
-        A chart of a field that the batch lacks is still written, from nulls, so no older export shows through.
-        """
-        padded = conform(self.cleaned, CHARTED_FIELDS)
+        self.summaries = SharedSummaries(cleaned)
+        self._report: DataFrame | None = None
+        self._charts: dict[str, DataFrame] = {}
+
+    def headline(self) -> DataFrame:
+        """One row that sums up the batch."""
+        return statistics.headline_figures(self.summaries)
+
+    def measure(self) -> None:
+        """Compute all summaries now, so that the report and the charts are quick to write later."""
+        run_together(self.spark, [self.report, self.charts])
+
+    def report(self) -> DataFrame:
+        """All sections in long form, one row per cell. An unenriched batch has no dollar and related-word sections."""
+        if self._report is None:
+            names = [name for name, section in SECTIONS.items() if section.needs in (None, *self.summaries.fields)]
+            sections = run_together(self.spark, [partial(self._cells, name) for name in names], at_once=len(names))
+            self._report = conform(stack(sections), REPORT)
+        return self._report
+
+    def charts(self) -> dict[str, DataFrame]:
+        """The data of each chart, in order. A chart of a field that the batch lacks is made from nulls."""
         figures = {
             "category_counts": charts.category_counts,
             "log_price_histogram": charts.log_price_histogram,
@@ -91,32 +85,38 @@ class Profile:
             "region_share": statistics.region_share,
             "rating_histogram": charts.rating_histogram,
             "response_box_stats": charts.response_box_stats,
-            "key_null_profile": partial(charts.key_null_profile, among=self.cleaned.columns),
+            "key_null_profile": charts.key_null_profile,
             "quality_histogram": charts.quality_histogram,
             "price_rating_points": charts.price_rating_points,
-            "top_title_keywords": statistics.top_title_keywords,
+            "top_title_keywords": charts.charted_keywords,
             "maturity_counts": charts.maturity_counts,
             "usd_by_category": statistics.usd_by_category,
         }
+        if not self._charts:
+            plans = [partial(figure, self.summaries) for figure in figures.values()]
+            self._charts = dict(zip(figures, run_together(self.spark, plans, at_once=len(plans))))
+        return self._charts
 
-        def export(chart_no: int, name: str) -> DataFrame:
-            table = self.section(name) if name in self.section_names else figures[name](padded)
-            if name == "top_title_keywords":
-                table = table.where(F.col("place") <= charts.CHARTED_KEYWORDS)
-            path = f"{folder}/{chart_no:02d}_{name}"
-            table.write.mode("overwrite").parquet(path)
-            written = self.spark.read.schema(table.schema).parquet(path)
-            return written.selectExpr(f"{chart_no} AS chart_no", f"'{name}' AS dataset", "count(*) AS row_count")
+    def write_report(self, folder: str) -> DataFrame:
+        """Overwrite ``folder`` with the :meth:`report`, and return what was written."""
+        self.report().write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(REPORT).parquet(folder)
 
-        return stack(run_together(self.spark, [partial(export, *chart) for chart in enumerate(figures, 1)]))
+    def write_chart_data(self, folder: str) -> dict[str, str]:
+        """Overwrite one Parquet folder for each of the :meth:`charts`, and return the folders by chart."""
+        tables = self.charts()
+        paths = {name: f"{folder}/{number:02d}_{name}" for number, name in enumerate(tables, 1)}
+        writes = [partial(table.write.parquet, paths[name], mode="overwrite") for name, table in tables.items()]
+        run_together(self.spark, writes, at_once=len(writes))
+        return paths
 
     def _cells(self, name: str) -> DataFrame:
-        table, key = self.section(name), SECTIONS[name].key
-        labels = [F.lit(name).alias("section"), (F.col(key) if key else F.lit("")).alias("item")]
+        table, key = SECTIONS[name].figure(self.summaries), SECTIONS[name].key
+        labels = f"'{name}' AS section", f"{key or repr('')} AS item"
         if name == "keyword_sample":
-            return table.select(*labels, "related_keywords").unpivot(["section", "item"], None, "measure", "text")
-        measures = [F.col(column).cast("double") for column in table.columns if column != key]
-        return table.select(*labels, *measures).unpivot(["section", "item"], None, "measure", "value")
+            return table.selectExpr(*labels, "'related_keywords' AS measure", "related_keywords AS text")
+        cells = [f"'{column}', double(`{column}`)" for column in table.columns if column != key]
+        return table.selectExpr(*labels, f"stack({len(cells)}, {', '.join(cells)}) AS (measure, value)")
 
 
 def write_response_outliers(cleaned: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ Each reads only the service logs that its figures depend on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeshelf.cleaning.steps import clean_rows, deduplicate
 from tradeshelf.enrichment.enrich import add_related_keywords, convert_prices
@@ -13,21 +14,40 @@ from tradeshelf.operators.shape import conform
 from tradeshelf.plans.prepare import clean_feed
 from tradeshelf.profiling import charts, exports, sketches, statistics
 from tradeshelf.schemas import CLEAN_LISTINGS
+from tradeshelf.sources.csv_files import read_csv, write_csv
 from tradeshelf.sources.tables import Tables
-from tradeshelf.storage import materialize, output_folder
+from tradeshelf.storage import materialize, output_folder, release
 
 
 def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the whole statistical report and return its numbers in long form."""
     cleaned = materialize(clean_feed(spark, data_dir, enriched=True), "clean")
-    report = exports.Profile(cleaned).write_report(output_folder(spark, "report", output_dir))
-    return report.where("section <> 'keyword_sample'").drop("text")
+    report = _report_numbers(cleaned, output_dir)
+    release(cleaned)
+    return report
+
+
+def report_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the clean CSV and write the report from it alone, where empty text reads as null."""
+    folder = output_folder(spark, "clean_csv", output_dir)
+    write_csv(clean_feed(spark, data_dir, enriched=True), folder)
+    published = materialize(read_csv(spark, folder), "published")
+    report = _report_numbers(published, output_dir)
+    release(published)
+    return report
 
 
 def chart_data_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the data of all 13 charts and return the size of each data set."""
     cleaned = _stored(_with_dollar_prices(spark, data_dir), *exports.CHARTED_FIELDS.names)
-    return exports.Profile(cleaned).write_chart_data(output_folder(spark, "charts", output_dir))
+    paths = exports.Profile(cleaned).write_chart_data(output_folder(spark, "charts", output_dir))
+    release(cleaned)
+    # Counting needs no column. An empty data set gets its line from the marker, which counts as no row.
+    written = spark.read.schema("no_column int").parquet(*paths.values())
+    rows = written.selectExpr("split_part(_metadata.file_path, '/', -2) AS folder", "true AS is_row")
+    markers = spark.range(1).select(F.explode(F.lit([path.rpartition("/")[2] for path in paths.values()])), F.lit(None))
+    sizes = rows.union(markers).groupBy("folder").agg(F.count("is_row").alias("row_count"))
+    return sizes.selectExpr("int(left(folder, 2)) AS chart_no", "substring(folder, 4) AS dataset", "row_count")
 
 
 def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +172,11 @@ def approx_frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_keywords(_first_records(spark, data_dir))
 
 
+def _report_numbers(cleaned: DataFrame, output_dir: str | None) -> DataFrame:
+    report = exports.Profile(cleaned).write_report(output_folder(cleaned.sparkSession, "report", output_dir))
+    return report.where("section <> 'keyword_sample'").drop("text")
+
+
 def _stored(cleaned: DataFrame, *names: str) -> DataFrame:
     """Store just these columns, so that a figure which takes several passes cleans the feed only once."""
     return materialize(cleaned.select(*names), "columns")

@@ -1,122 +1,103 @@
-"""The sections of the statistical report. Each takes a clean batch and returns a small table.
+"""The sections of the statistical report. Each takes a clean batch, or its summaries, and returns a small table.
 
 Listings without a category are left out of per-category figures, and halves round to even.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeshelf.cleaning.checks import mean_quality, priced_pct
 from tradeshelf.cleaning.steps import arrival_order
 from tradeshelf.functions.numbers import percent, round_half_even
-from tradeshelf.functions.text import title_tokens
-from tradeshelf.operators.distributions import null_shares
-from tradeshelf.operators.quantiles import summarize
-from tradeshelf.operators.ranking import count_by, most_frequent
-from tradeshelf.schemas import CLEAN_FIELDS
+from tradeshelf.profiling.summaries import PERCENTILES, Batch, Summaries
 
 
-def labelled(cleaned: DataFrame) -> DataFrame:
-    """The listings that have a category."""
-    return cleaned.where("category_label IS NOT NULL")
+def labelled(rows: DataFrame) -> DataFrame:
+    """The rows that have a category."""
+    return rows.where("category_label IS NOT NULL")
 
 
-def headline_figures(cleaned: DataFrame) -> DataFrame:
+def headline_figures(batch: Batch) -> DataFrame:
     """One row that sums up a run: sizes, price coverage, mean score and whether it was enriched."""
-    return cleaned.agg(
-        F.count("*").alias("n_records"),
-        F.count_distinct("category_label").alias("n_categories"),
-        F.count_distinct("supplier").alias("n_suppliers"),
-        priced_pct().alias("price_coverage_pct"),
-        mean_quality().alias("avg_quality_score"),
-        F.lit("price_usd" in cleaned.columns).alias("api_enriched"),
-    )
+    summaries = Summaries.of(batch)
+    sizes = (f"{name} AS n_{name}" for name in ("records", "categories", "suppliers"))
+    enriched = f"{'price_usd' in summaries.fields} AS api_enriched"
+    return summaries.totals().selectExpr(*sizes, "price_coverage_pct", "avg_quality_score", enriched)
 
 
-def dataset_overview(cleaned: DataFrame) -> DataFrame:
+def dataset_overview(batch: Batch) -> DataFrame:
     """One row with the number of records, listing fields, categories, suppliers and cities."""
-    return cleaned.agg(
-        F.count("*").alias("records"),
-        F.lit(len(_listing_fields(cleaned))).alias("column_count"),
-        F.count_distinct("category_label").alias("categories"),
-        F.count_distinct("supplier").alias("suppliers"),
-        F.count_distinct("city").alias("cities"),
-    )
+    summaries = Summaries.of(batch)
+    width = f"{len(summaries.fields)} AS column_count"
+    return summaries.totals().selectExpr("records", width, "categories", "suppliers", "cities")
 
 
-def null_profile(cleaned: DataFrame) -> DataFrame:
+def null_profile(batch: Batch) -> DataFrame:
     """The listing fields that have missing values, highest share first."""
-    shares = _rounded(null_shares(cleaned, _listing_fields(cleaned)), ["null_pct"], 2)
+    summaries = Summaries.of(batch)
+    shares = _rounded(summaries.null_shares(summaries.fields), ["null_pct"], 2)
     return shares.where("null_pct > 0").orderBy(F.desc("null_pct"), "column_name")
 
 
-def price_describe(cleaned: DataFrame) -> DataFrame:
+def price_describe(batch: Batch) -> DataFrame:
     """One row with the count, mean, sample deviation, range and exact percentiles of the prices."""
-    return _describe(cleaned, "price", (10, 25, 50, 75, 90), places=2)
+    return _describe(batch, "price", list(PERCENTILES), places=2)
 
 
-def quality_describe(cleaned: DataFrame) -> DataFrame:
+def quality_describe(batch: Batch) -> DataFrame:
     """One row describing the completeness scores, with the number of price anomalies."""
-    return _describe(cleaned, "quality_score", (25, 50, 75), places=1, price_anomalies=F.count_if("price_anomaly"))
+    anomalies = Summaries.of(batch).totals().select("price_anomalies").scalar()
+    return _describe(batch, "quality", ["p25", "p50", "p75"], places=1).withColumn("price_anomalies", anomalies)
 
 
-def price_by_category(cleaned: DataFrame) -> DataFrame:
+def price_by_category(batch: Batch) -> DataFrame:
     """The number, mean, exact median and range of each category's prices."""
-    totals = {"n": F.count("price"), "mean": F.avg("price"), "min": F.min("price"), "max": F.max("price")}
-    figures = summarize(labelled(cleaned), ["category_label"], "price", {"median": 0.5}, **totals)
-    money = ["mean", "median", "min", "max"]
-    return _rounded(figures, money, 2).select("category_label", "n", *money)
+    figures = Summaries.of(batch).distribution("category_price")
+    figures = figures.selectExpr("category_label", "n", "mean", "p50 AS median", "min", "max")
+    return _rounded(figures, ["mean", "median", "min", "max"], 2)
 
 
-def usd_by_category(cleaned: DataFrame) -> DataFrame:
+def usd_by_category(batch: Batch) -> DataFrame:
     """Mean and exact median dollar price per category, with its ``place`` from the cheapest median up."""
-    figures = summarize(
-        labelled(cleaned), ["category_label"], "price_usd", {"median_usd": 0.5}, mean_usd=F.avg("price_usd")
-    )
+    figures = Summaries.of(batch).distribution("category_usd")
+    figures = figures.selectExpr("category_label", "mean AS mean_usd", "p50 AS median_usd")
     # The window sees one row per category.
     cheapest_first = Window.orderBy(F.asc_nulls_last("median_usd"), "category_label")
     return _rounded(figures, ["mean_usd", "median_usd"], 4).withColumn("place", F.row_number().over(cheapest_first))
 
 
-def keyword_sample(cleaned: DataFrame, k: int = 10) -> DataFrame:
+def keyword_sample(batch: Batch, k: int = 10) -> DataFrame:
     """The first ``k`` listings that received related words, as a spot check of enrichment."""
+    cleaned = Summaries.of(batch).cleaned
     order = arrival_order(cleaned)
     enriched = cleaned.where("related_keywords <> ''").select(*order, "title", "related_keywords")
     return enriched.orderBy(*order).limit(k)
 
 
-def region_share(cleaned: DataFrame) -> DataFrame:
+def region_share(batch: Batch) -> DataFrame:
     """Listings per region and their percent of all, most first. There are only as many rows as regions."""
     share = percent(F.col("listings"), F.sum("listings").over(Window.partitionBy()))
-    shares = count_by(cleaned, ["region"], "listings").withColumn("share_pct", share)
+    shares = Summaries.of(batch).counts("region").select("region", "listings", share.alias("share_pct"))
     return _rounded(shares, ["share_pct"], 1).orderBy(F.desc("listings"), "region")
 
 
-def top_cities(cleaned: DataFrame, k: int = 15) -> DataFrame:
+def top_cities(batch: Batch, k: int = 15) -> DataFrame:
     """The ``k`` cities with the most listings."""
-    return most_frequent(cleaned.where("city <> ''"), "city", "listings", k)
+    return Summaries.of(batch).top_cities(k)
 
 
-def top_title_keywords(cleaned: DataFrame, k: int = 30) -> DataFrame:
+def top_title_keywords(batch: Batch, k: int = 30) -> DataFrame:
     """The ``k`` most frequent title words, counting repeats within a title."""
-    return most_frequent(cleaned.select(F.explode(title_tokens("title")).alias("token")), "token", "occurrences", k)
+    return Summaries.of(batch).top_tokens(k)
 
 
-def _describe(
-    cleaned: DataFrame, column: str, percents: Sequence[int], places: int, **further: Column
-) -> DataFrame:
-    fractions = {f"p{pct}": pct / 100 for pct in percents}
-    moments = {"n": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
-    totals = {name: aggregate(column) for name, aggregate in moments.items()}
-    figures = summarize(cleaned, [], column, fractions, **totals, **further)
-    measures = ["mean", "std", "min", *fractions, "max"]
-    return _rounded(figures, measures, places).select("n", *measures, *further)
-
-
-def _listing_fields(cleaned: DataFrame) -> list[str]:
-    return [name for name in cleaned.columns if name in CLEAN_FIELDS.names]
+def _describe(batch: Batch, measure: str, percentiles: Sequence[str], places: int) -> DataFrame:
+    """Aggregating the measure's only row also gives an empty batch its row."""
+    names = ["mean", "std", "min", *percentiles, "max"]
+    figures = Summaries.of(batch).distribution(measure)
+    only_row = figures.selectExpr("coalesce(max(n), 0) AS n", *(f"max({name}) AS {name}" for name in names))
+    return _rounded(only_row, names, places)
 
 
 def _rounded(figures: DataFrame, names: Sequence[str], places: int) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tradeshelf.operators.shape import quoted
+from tradeshelf.operators.shape import literal, quoted
 
 
 @dataclass(frozen=True)
@@ -35,17 +35,16 @@ class Buckets:
         return rows.repartition(self.count, self.key)
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        """Write a new folder. Rows that were arranged, or joined from arranged rows, make one file per bucket."""
+        """Write a new folder. Rows that were arranged make one sorted file per bucket."""
         with _catalog_name(rows.sparkSession) as name:
-            rows.write.bucketBy(self.count, self.key).saveAsTable(name, format="parquet", path=folder)
+            rows.write.bucketBy(self.count, self.key).sortBy(self.key).saveAsTable(name, format="parquet", path=folder)
 
     def read(self, spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
         """Read a folder that was written with this layout."""
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
         with _catalog_name(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-                f"CLUSTERED BY ({quoted(self.key)}) INTO {self.count} BUCKETS LOCATION '{location}'"
+                f"CLUSTERED BY ({quoted(self.key)}) INTO {self.count} BUCKETS LOCATION {literal(folder)}"
             )
             return spark.table(name)
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
+from tradeshelf import storage
 from tradeshelf.functions.numbers import finite
-from tradeshelf.schemas import TEXT, columns
+from tradeshelf.schemas import RAW_LISTINGS, TEXT, columns
 
 _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+_SCHEMA_FILE = "_columns"
 
 
 def batch_folder(landing_dir: str, batch: str) -> str:
@@ -21,7 +23,9 @@ def batch_folder(landing_dir: str, batch: str) -> str:
 
 def land_batch(records: DataFrame, landing_dir: str, batch: str) -> None:
     """Land all records as one batch, in place of an earlier landing of that batch."""
-    _writer(records).json(batch_folder(landing_dir, batch))
+    folder = batch_folder(landing_dir, batch)
+    _writer(records).json(folder)
+    storage.write_text(records.sparkSession, f"{folder}/{_SCHEMA_FILE}", records.schema.toNullable().toDDL())
 
 
 def land_batches(records: DataFrame, landing_dir: str, batch: Column) -> None:
@@ -35,6 +39,16 @@ def read_landed(spark: SparkSession, schema: StructType, *folders: str) -> DataF
     return spark.read.schema(columns(schema, batch=TEXT)).options(**_FORMAT).json(list(folders)).drop("batch")
 
 
+def read_all_batches(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """All landed batches as one, with the columns that they were landed with; by default those of the feed."""
+    folders = [folder for folder in storage.children(spark, landing_dir) if "/batch=" in folder[len(landing_dir) :]]
+    notes, feed = (f"{folder}/{_SCHEMA_FILE}" for folder in folders), RAW_LISTINGS.toDDL()
+    layouts = {storage.read_text(spark, note) if storage.exists(spark, note) else feed for note in notes}
+    if len(layouts) != 1:
+        raise ValueError(f"{landing_dir} must hold batches of exactly one kind, not of {len(layouts)}")
+    return read_landed(spark, StructType.fromDDL(layouts.pop()), *folders)
+
+
 def _writer(records: DataFrame) -> DataFrameWriter:
     """JSON has no NaN or infinity, so they are landed as null."""
     numbers = {name: finite(F.col(name)) for name, kind in records.dtypes if kind == "double"}

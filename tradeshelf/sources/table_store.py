@@ -2,8 +2,8 @@
 
 Parquet tables cannot be updated in place, and overwriting one destroys it before its successor exists.
 So data always goes to new folders, and a small numbered commit file lists the folders that make up each
-table. Readers follow the highest commit; work that stopped before its commit is never seen. Nothing is
-deleted. There must be one writer at a time.
+table, with any notes that must change together with them. Readers follow the highest commit; work that
+stopped before its commit is never seen. Nothing is deleted. There must be one writer at a time.
 """
 
 import json
@@ -17,6 +17,8 @@ from tradeshelf import storage
 from tradeshelf.operators.shape import empty_table, project
 from tradeshelf.sources.buckets import Buckets
 
+_NOTES = "_notes"
+
 
 class TableStore:
     """The published tables under ``root``. A table that was never written is empty.
@@ -44,11 +46,12 @@ class TableStore:
         """Start the next version from the last published one."""
         version = self._last_version()
         listing = json.loads(storage.read_text(self.spark, self._commit_path(version))) if version else {}
+        notes = listing.pop(_NOTES, {})
         folders = {
             table: [self.root + entry[1:] if entry.startswith("./") else entry for entry in entries]
             for table, entries in listing.items()
         }
-        return Draft(self, version + 1, folders)
+        return Draft(self, version + 1, folders, notes)
 
     def adopt(self, **paths: str) -> None:
         """Start tables that were never written from existing Parquet data, without copying it.
@@ -61,25 +64,17 @@ class TableStore:
                 draft.assign(table, [storage.absolute(self.spark, path)])
         draft.commit()
 
-    def keep_layout(self, table: str) -> None:
-        """Go on with the buckets that the table was last written in, unless it has been given others."""
-        for layout in filter(None, map(Buckets.of_folder, self.draft().folders(table))):
-            self.buckets.setdefault(table, layout)
-
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped work, for a retention job to remove while nothing runs."""
         published = self.draft()
+        listed = {folder for table in self.schemas for folder in published.folders(table)}
         return [
             folder
             for table in self.schemas
             for folder in storage.children(self.spark, f"{self.root}/{table}")
-            if folder not in published.folders(table)
+            if folder not in listed
         ]
 
-    def arrange(self, table: str, rows: DataFrame) -> DataFrame:
-        """Partition rows like the table's buckets, if it has any."""
-        return self.buckets[table].arrange(rows) if table in self.buckets else rows
-
     def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
         """Some folders of a table."""
         schema, layout = self.schemas[table], self.buckets.get(table)
@@ -95,18 +90,18 @@ class TableStore:
         folder = f"{self.root}/{table}/{version:010d}-{uuid.uuid4().hex[:8]}{layout.suffix if layout else ''}"
         rows = project(rows, self.schemas[table].names)
         if layout:
-            layout.write(rows, folder)
+            layout.write(layout.arrange(rows), folder)
         else:
             rows.write.parquet(folder)
         return folder
 
-    def write_commit(self, version: int, folders: Mapping[str, Sequence[str]]) -> None:
+    def write_commit(self, version: int, folders: Mapping[str, Sequence[str]], notes: dict) -> None:
         """Publish a version. Its own folders are listed relative to the root, so the store can be moved."""
         listing = {
             table: [f".{path[len(self.root) :]}" if path.startswith(f"{self.root}/") else path for path in paths]
             for table, paths in folders.items()
         }
-        storage.create_text(self.spark, self._commit_path(version), json.dumps(listing, indent=2))
+        storage.create_text(self.spark, self._commit_path(version), json.dumps(listing | {_NOTES: notes}, indent=1))
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:010d}.json"
@@ -123,13 +118,14 @@ class TableStore:
 
 
 class Draft:
-    """Changes to a store that nobody else sees until :meth:`commit`."""
+    """Changes to a store that nobody else sees until :meth:`commit`. ``notes`` may hold any JSON values."""
 
-    def __init__(self, store: TableStore, version: int, published: Mapping[str, list[str]]) -> None:
+    def __init__(self, store: TableStore, version: int, published: Mapping[str, list[str]], notes: dict) -> None:
         self.store = store
         self.version = version
         self.changed: dict[str, list[str]] = {}
-        self._published = published
+        self.notes = notes
+        self._published, self._published_notes = published, json.dumps(notes)
 
     def folders(self, table: str) -> list[str]:
         """The folders of a table in this draft, oldest first."""
@@ -153,5 +149,19 @@ class Draft:
 
     def commit(self) -> None:
         """Publish all changes at once. Raises ``FileExistsError`` if another writer committed first."""
-        if self.changed:
-            self.store.write_commit(self.version, {**self._published, **self.changed})
+        if self.changed or json.dumps(self.notes) != self._published_notes:
+            self.store.write_commit(self.version, {**self._published, **self.changed}, self.notes)
+
+
+def version_of(folder: str) -> int:
+    """The version that :meth:`TableStore.write_folder` named a folder after."""
+    return int(folder.rpartition("/")[2].partition("-")[0])
+
+
+def settled_folders(sizes: Sequence[int]) -> int:
+    """How many of a table's oldest folders to leave as they are, given all their sizes.
+
+    A folder is rewritten once the newer ones together reach half its size. A table then has a logarithmic
+    number of folders, and each row is rewritten a logarithmic number of times.
+    """
+    return next((at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :])), len(sizes))

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs return, for checking them on a sample with DuckDB.
 
 Each statement is a file ``sql/NAME.sql`` beside the code of its job, written over the input tables. A line
-``-- uses: a, b`` lets it read other statements as tables. No job runs this SQL.
+``-- uses: a, b`` lets it read other statements as tables, and ``-- given: a = b`` makes them all read ``b``
+in the place of ``a``. No job runs this SQL.
 """
 
 import re
@@ -22,11 +23,20 @@ def has_spec(name: str) -> bool:
 
 def spec_sql(name: str) -> str:
     """The named statement as one self-contained DuckDB query."""
-    uses, waiting = {}, [name]
+    stand_ins = dict(entry.split(" = ") for entry in _directive(name, "given"))
+    texts, uses, waiting = {}, {}, [name]
     while waiting:
         current = waiting.pop()
-        lines = re.findall(r"^-- uses: (.*)$", _statements()[current], re.MULTILINE)
-        uses[current] = [used for line in lines for used in line.split(", ")]
+        nested = current != name and _directive(current, "given")
+        texts[current] = spec_sql(current) if nested else _statements()[current]
+        uses[current] = [] if nested else [used for used in _directive(current, "uses") if used not in stand_ins]
         waiting += uses[current]
-    parts = (f"{part} AS (\n{_statements()[part]})" for part in TopologicalSorter(uses).static_order())
+    parts = [f"given_{table} AS MATERIALIZED ({spec_sql(other)})" for table, other in stand_ins.items()]
+    parts += [f"{table} AS (FROM given_{table})" for table in stand_ins]
+    parts += [f"{part} AS (\n{texts[part]})" for part in TopologicalSorter(uses).static_order()]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+
+
+def _directive(name: str, kind: str) -> list[str]:
+    lines = re.findall(rf"^-- {kind}: (.*)$", _statements()[name], re.MULTILINE)
+    return [entry for line in lines for entry in line.split(", ")]

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tradeshelf.operators.shape import project
-from tradeshelf.sources.table_store import Draft, TableStore
+from tradeshelf.sources.table_store import Draft, TableStore, settled_folders
 from tradeshelf.storage import size_in_bytes
 
 
@@ -28,23 +28,21 @@ class FoldedTable:
     fold: Callable[[DataFrame], DataFrame]
 
 
-class TableStream(ABC):
-    """A streaming job with its tables and its checkpoint under ``root``. Starting it again resumes it."""
+class Stream(ABC):
+    """A streaming job with its checkpoint under ``root``. Starting it again resumes it."""
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, FoldedTable]) -> None:
-        self.tables = tables
-        self.store = TableStore(spark, f"{root}/tables", {name: table.schema for name, table in tables.items()})
+    def __init__(self, root: str) -> None:
         self.checkpoint_dir = f"{root}/checkpoint"
 
-    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming plan, whose output is handed to :meth:`changes` increment by increment."""
+        """The streaming plan, whose output is handed to :meth:`merge_increment`."""
+        return stream
 
     @abstractmethod
-    def changes(self, increment: DataFrame, increment_no: int) -> Mapping[str, DataFrame]:
-        """The rows that an increment contributes to each table."""
+    def merge_increment(self, increment: DataFrame, increment_no: int) -> None:
+        """Store an increment. After a crash, the same one may come again."""
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to Spark, such as ``processingTime="1 minute"``."""
@@ -56,6 +54,19 @@ class TableStream(ABC):
         """Process everything that has arrived since the checkpoint, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+
+class TableStream(Stream):
+    """A streaming job that keeps folded tables of its own under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, FoldedTable]) -> None:
+        super().__init__(root)
+        self.tables = tables
+        self.store = TableStore(spark, f"{root}/tables", {name: table.schema for name, table in tables.items()})
+
+    @abstractmethod
+    def changes(self, increment: DataFrame, increment_no: int) -> Mapping[str, DataFrame]:
+        """The rows that an increment contributes to each table."""
+
     def table(self, name: str) -> DataFrame:
         """A table as of the last merged increment."""
         published = self.store.draft()
@@ -74,12 +85,3 @@ class TableStream(ABC):
         settled = settled_folders([size_in_bytes(self.store.spark, folder) for folder in folders])
         recent = self.store.read_folders(name, folders[settled:])
         draft.replace(name, table.fold(project(rows, table.schema.names).union(recent)), keep=folders[:settled])
-
-
-def settled_folders(sizes: Sequence[int]) -> int:
-    """How many of a table's oldest folders to leave as they are, given all their sizes.
-
-    A folder is rewritten once the newer ones together reach half its size. A table then has a logarithmic
-    number of folders, and each row is rewritten a logarithmic number of times.
-    """
-    return next((at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :])), len(sizes))

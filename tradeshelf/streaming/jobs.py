@@ -1,4 +1,4 @@
-"""The streaming jobs. Their results don't depend on arrival order, on increments or on restarts."""
+"""Streaming jobs with tables of their own. Their results don't depend on arrival order, on increments or on restarts."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -12,13 +12,11 @@ from tradeshelf.collection.cards import page_listings, scan_pages, scanned_schem
 from tradeshelf.collection.frontier import fetch_succeeded, first_successes, unseen
 from tradeshelf.collection.site import DEFAULT_SITE, Site
 from tradeshelf.operators.dedup import keep_first, keep_last
-from tradeshelf.operators.merge import fold_changes, stamp_changes
+from tradeshelf.operators.joins import has_small_files
 from tradeshelf.schemas import DERIVED, DOUBLE, LONG, RAW_LISTINGS, TEXT, TIME, columns
 from tradeshelf.streaming.base import FoldedTable, TableStream
-from tradeshelf.warehouse.model import PRODUCT_POLICY, product_rows, rejected
 
 _CLEAN_RECORDS = columns(RAW_LISTINGS, DERIVED)
-_BEFORE_ANY_SEQ = -(2**63)
 
 
 class ListingIngest(TableStream):
@@ -39,43 +37,6 @@ class ListingIngest(TableStream):
         return self.table("listings")
 
 
-class ProductUpsert(TableStream):
-    """Keeps a product table current, as if the records were applied one by one in order of ``seq``.
-
-    ``initial`` gives the table's columns, any subset of the warehouse's with ``id``, and its first rows.
-    """
-
-    def __init__(self, initial: DataFrame, root: str, rules: CleaningRules = DEFAULT_RULES) -> None:
-        self.rules = rules
-        self.columns = initial.columns
-        self.policy = PRODUCT_POLICY.within(self.columns)
-        stamped = stamp_changes(initial, F.lit(_BEFORE_ANY_SEQ), self.policy)
-        tables = {
-            "products": FoldedTable(stamped.schema, partial(fold_changes, policy=self.policy)),
-            "quarantine": FoldedTable(_CLEAN_RECORDS, partial(keep_first, keys=["seq"], order=["seq"])),
-        }
-        super().__init__(initial.sparkSession, root, tables)
-        draft = self.store.draft()
-        if not draft.folders("products"):
-            draft.replace("products", stamped)
-            draft.commit()
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return clean_rows(stream, self.rules)
-
-    def changes(self, increment: DataFrame, increment_no: int) -> Mapping[str, DataFrame]:
-        products = product_rows(increment.withColumn("loaded_at", F.col("scraped_at")), per=["seq"])
-        return {"products": stamp_changes(products, F.col("seq"), self.policy), "quarantine": rejected(increment)}
-
-    def products(self) -> DataFrame:
-        """The current product table."""
-        return self.table("products").select(*self.columns)
-
-    def quarantined(self) -> DataFrame:
-        """The records without a title or supplier."""
-        return self.table("quarantine")
-
-
 class PageCollect(TableStream):
     """Reads the cards of pages as they are fetched. Each unseen address counts once, by its first success.
 
@@ -93,8 +54,13 @@ class PageCollect(TableStream):
         return stream.where(fetch_succeeded())
 
     def changes(self, increment: DataFrame, increment_no: int) -> Mapping[str, DataFrame]:
-        # Seen pages are rarely fetched again; dropping them last saves a second shuffle of all the HTML.
-        return {"pages": unseen(scan_pages(first_successes(increment), self.site), self.seen)}
+        # A small checkpoint filters the fetches before they are shuffled, a large one once they are down to one per
+        # address. Either way no seen page is parsed.
+        if has_small_files(self.seen):
+            pages = first_successes(unseen(increment, F.broadcast(self.seen)))
+        else:
+            pages = unseen(first_successes(increment), self.seen)
+        return {"pages": scan_pages(pages, self.site)}
 
     def listings(self) -> DataFrame:
         """The listings of all collected pages."""

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeshelf.sources.tables import Tables
 from tradeshelf.storage import output_folder
-from tradeshelf.streaming.jobs import HourlyQuality, ListingIngest, PageCollect, ProductUpsert
+from tradeshelf.streaming.jobs import HourlyQuality, ListingIngest, PageCollect
+from tradeshelf.streaming.loads import LandedFileLoad, ProductUpsert
+from tradeshelf.warehouse.store import open_warehouse
 
 
 def stream_listing_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,10 +26,18 @@ def stream_listing_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_product_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored products' prices and scores, kept current from the stream of raw records."""
     tables = Tables(spark, data_dir)
-    initial = tables.read("stored_products").select("id", "title", "category", "price", "quality_score", "ingested_at")
-    job = ProductUpsert(initial, output_folder(spark, "product_upsert", output_dir))
-    job.catch_up(tables.stream("raw_listings"))
-    return job.products()
+    warehouse = open_warehouse(tables, output_folder(spark, "warehouse", output_dir))
+    ProductUpsert(warehouse, output_folder(spark, "product_upsert", output_dir)).catch_up(tables.stream("raw_listings"))
+    return warehouse.table("products").select("id", "title", "category", "price", "quality_score", "ingested_at")
+
+
+def stream_landed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The product table, kept current from the stream of delivered JSON files."""
+    tables = Tables(spark, data_dir)
+    warehouse = open_warehouse(tables, output_folder(spark, "warehouse", output_dir))
+    job = LandedFileLoad(warehouse, tables, output_folder(spark, "landed_load", output_dir))
+    job.catch_up(tables.stream("landed_files"))
+    return warehouse.table("products")
 
 
 def stream_page_collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

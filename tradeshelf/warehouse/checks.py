@@ -1,6 +1,8 @@
 """The warehouse's constraints, and stored values that have drifted apart."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
@@ -13,11 +15,11 @@ from tradeshelf.operators.shape import stack
 REQUIRED_COLUMNS = {"suppliers": ("supplier_id", "name"), "products": ("id", "title")}
 
 
-def key_violations(table: str, rows: DataFrame) -> DataFrame:
+def key_violations(table: str, rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Repeated or null keys, and null names or titles, in rows meant for ``suppliers`` or ``products``."""
     required = REQUIRED_COLUMNS[table]
     key = required[0]
-    return repeated_keys(rows, key).unionByName(broken_rules(rows, key, [not_null(name) for name in required]))
+    return repeated_keys(rows, key, per).unionByName(broken_rules(rows, key, [not_null(name) for name in required]))
 
 
 def unknown_suppliers(products: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -45,14 +47,22 @@ def violation_report(batch: DataFrame, suppliers: DataFrame, products: DataFrame
 
 def stale_prices(products: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Products whose bucket or anomaly flag no longer fits their price. Merges refresh only the price."""
-    price, buckets = F.col("price"), rules.price_buckets
-    # A stored price may lie outside all buckets; it then belongs to the nearest.
-    due = buckets.label(clamp(nan_to_null(price), buckets.edges[0], buckets.edges[-2]))
     return products.select(
         "id",
         "price",
         "price_bucket",
-        due.alias("due_bucket"),
-        (~due.eqNullSafe(F.col("price_bucket"))).alias("stale_bucket"),
-        (F.col("price_anomaly") & price.between(*rules.price_range)).eqNullSafe(True).alias("stale_flag"),
+        due_bucket(rules).alias("due_bucket"),
+        (~due_bucket(rules).eqNullSafe(F.col("price_bucket"))).alias("stale_bucket"),
+        stale_flag(rules).alias("stale_flag"),
     ).where("stale_bucket OR stale_flag")
+
+
+def due_bucket(rules: CleaningRules) -> Column:
+    """The bucket of a stored price. One that lies outside all buckets belongs to the nearest."""
+    buckets = rules.price_buckets
+    return buckets.label(clamp(nan_to_null("price"), buckets.edges[0], buckets.edges[-2]))
+
+
+def stale_flag(rules: CleaningRules) -> Column:
+    """Whether a product is flagged as an anomaly although its price is now in range; never null."""
+    return (F.col("price_anomaly") & F.col("price").between(*rules.price_range)).eqNullSafe(True)

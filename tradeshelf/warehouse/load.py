@@ -2,28 +2,26 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeshelf.operators.joins import attach, attach_per_run
-from tradeshelf.operators.merge import collapse_changes, upsert
-from tradeshelf.operators.ranking import count_by
+from tradeshelf.operators.constraints import require_none
+from tradeshelf.operators.merge import fold_changes, stamp_changes
 from tradeshelf.operators.shape import conform
 from tradeshelf.session import run_together
-from tradeshelf.sources.table_store import Draft
-from tradeshelf.warehouse.checks import unknown_suppliers
-from tradeshelf.warehouse.model import PRODUCT_POLICY, SUPPLIER_POLICY, accepted, product_rows, rejected, supplier_rows
-from tradeshelf.warehouse.store import QUARANTINE, Warehouse
+from tradeshelf.warehouse import audit
+from tradeshelf.warehouse.audit import Run
+from tradeshelf.warehouse.changes import Change, MergedTable
+from tradeshelf.warehouse.checks import key_violations, unknown_suppliers
+from tradeshelf.warehouse.model import MERGED_TABLES, rejected
+from tradeshelf.warehouse.store import QUARANTINE, TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
-AUDIT_SOURCE = "etl_loader"
-# The tables that a load merges, in order, each with the maker of its rows and its merge policy.
-MERGED_TABLES = {"suppliers": (supplier_rows, SUPPLIER_POLICY), "products": (product_rows, PRODUCT_POLICY)}
-
 
 def run_stamp(time: datetime) -> str:
     """The id of a run that starts at ``time``. Text order of such ids is time order."""
@@ -32,114 +30,120 @@ def run_stamp(time: datetime) -> str:
 
 @dataclass(frozen=True)
 class Batches:
-    """Clean listings ready to load.
+    """Clean listings ready to load, and their runs.
 
-    ``listings`` carry ``run_id`` and ``loaded_at`` and hold each id once per run. ``runs`` has a row per
-    run with ``run_id``, ``started_at``, ``finished_at`` and ``records_in``.
+    ``listings`` carry ``run_id``, ``loaded_at`` and ``position``, a text whose order is the order in which they take
+    effect. They hold each id once per position. A run has one position, unless it is ``streamed``.
     """
 
     listings: DataFrame
-    runs: DataFrame
-    many: bool
-
-    @classmethod
-    def single(cls, cleaned: DataFrame, run_id: str, loaded_at: datetime) -> "Batches":
-        """One batch that is loaded now, under a new run id."""
-        run, time = F.lit(run_id), F.lit(loaded_at.isoformat()).cast("timestamp_ntz")
-        runs = count_by(cleaned, [], "records_in").withColumns(
-            {"run_id": run, "started_at": time, "finished_at": F.greatest(time, F.localtimestamp())}
-        )
-        return cls(cleaned.withColumns({"run_id": run, "loaded_at": time}), runs, many=False)
+    runs: Sequence[Run]
+    streamed: bool = False
 
     @classmethod
-    def history(cls, cleaned: DataFrame, run_log: DataFrame) -> "Batches":
-        """Past runs, cleaned per ``run_id``, with their times from the run log; null if it lacks them."""
-        times = run_log.selectExpr("run_id", "started_at", "loaded_at AS finished_at")
-        runs = attach_per_run(count_by(cleaned, ["run_id"], "records_in"), times)
-        return cls(attach_per_run(cleaned, run_log.select("run_id", "loaded_at")), runs, many=True)
+    def single(cls, cleaned: DataFrame, run_id: str, loaded_at: datetime, **details: object) -> "Batches":
+        """One batch, which takes its place among the runs by its load time. ``details`` are fields of its run."""
+        time, position = loaded_at.isoformat(), f"{run_stamp(loaded_at)}.{loaded_at:%f} {run_id}"
+        labels = {"run_id": F.lit(run_id), "loaded_at": F.lit(time).cast("timestamp_ntz"), "position": F.lit(position)}
+        return cls(cleaned.withColumns(labels), [Run(run_id, position, time, audit.WHEN_DONE, **details)])
 
     def changes(self, table: str) -> DataFrame:
-        """The net change to ``suppliers`` or ``products``: one row per key, for all runs in order of id.
-
-        Any number of runs thus costs one merge with the stored table instead of one rewrite each.
-        """
-        make_rows, policy = MERGED_TABLES[table]
-        if self.many:
-            return collapse_changes(make_rows(self.listings, per=["run_id"]), "run_id", policy)
-        return make_rows(self.listings)
-
-
-def merge_table(draft: Draft, table: str, batches: Batches) -> None:
-    """Write the table merged with the batches into the draft."""
-    _, policy = MERGED_TABLES[table]
-    draft.store.keep_layout(table)
-    stored, incoming = (draft.store.arrange(table, rows) for rows in (draft.read(table), batches.changes(table)))
-    draft.replace(table, upsert(stored, incoming, policy))
+        """What the runs do to ``suppliers`` or ``products``: one stamped row per key and run."""
+        _, policy, make_rows = MERGED_TABLES[table]
+        rows = stamp_changes(make_rows(self.listings, per=["run_id", "position"]), F.col("position"), policy)
+        return fold_changes(rows, policy) if self.streamed else rows
 
 
-class Load:
-    """One load in its phases. Creating it records its runs as ``running``.
-
-    The merged tables and the ``success`` entries are published by a single commit. However a load stops,
-    readers see all of it or none, and its runs are marked successful exactly if they are in the tables.
-    """
+class Merge:
+    """The changes of some batches to the warehouse's tables, which nobody sees until :meth:`publish`."""
 
     def __init__(self, warehouse: Warehouse, batches: Batches) -> None:
         self.warehouse = warehouse
         self.batches = batches
-        self._record_now("running", finished_at=F.lit(None).cast("timestamp_ntz"))
         self.draft = warehouse.store.draft()
-        self._products_before = self.draft.read("products")
+        self.changes: dict[str, Change] = {}
 
-    def merge(self, tables: Sequence[str]) -> None:
-        """Merge these tables, one after the other, without publishing them."""
-        for table in tables:
-            merge_table(self.draft, table, self.batches)
-
-    def quarantine(self) -> None:
-        """Set aside the listings that cannot be loaded. They are published with the tables."""
-        listings = rejected(self.batches.listings).withColumn("version", F.lit(self.draft.version))
-        self.draft.append("quarantine", conform(listings, QUARANTINE).hint("rebalance"))
+    def merge(self, table: str) -> None:
+        """Write the batches' changes to a table. Its stored rows are neither read nor rewritten."""
+        fingerprints = {run.run_id: run.fingerprint for run in self.batches.runs}
+        self.changes[table] = MergedTable(self.draft, table).add(self.batches.changes(table), fingerprints)
 
     def publish(self) -> None:
-        """Check keys and the batch's supplier links, then publish with the runs marked ``success``.
+        """Check the new rows' keys and supplier links, then publish all tables in one commit.
 
-        Links that dangled before the load don't hold it up; ``checks.violation_report`` lists those.
+        Links that dangled before don't hold it up; ``checks.violation_report`` lists those.
         """
-        links = []
-        if self.draft.changed.keys() >= MERGED_TABLES.keys():
-            linked = product_rows(self.batches.listings).selectExpr("supplier_id AS id", "supplier_id").distinct()
-            links.append(unknown_suppliers(linked, self.draft.read("suppliers")))
-        _record(self.draft, self._runs_with_table_size(), "success")
-        self.warehouse.publish(self.draft, links)
+        added = {table: change.added for table, change in self.changes.items()}
+        checks = [key_violations(table, rows, per=["run_id"]) for table, rows in added.items()]
+        if added.keys() == MERGED_TABLES.keys():
+            checks.append(unknown_suppliers(added["products"], added["suppliers"]))
+        counts = [self.changes["products"].count_new_keys] if "products" in added else []
+        run_together(self.warehouse.spark, [partial(require_none, checks), *counts])
+        self._commit()
+
+    def _commit(self) -> None:
+        self.warehouse.publish(self.draft, TABLES)
+
+
+class Load(Merge):
+    """A merge under audit. Creating it records its runs as ``running``.
+
+    The tables and the ``success`` entries are published by a single commit. However a load stops, readers see all
+    of it or none.
+    """
+
+    def __init__(self, warehouse: Warehouse, batches: Batches) -> None:
+        self.warehouse, self.runs = warehouse, [_counted(run, batches.listings) for run in batches.runs]
+        self._record_now("running", finished_at=None)
+        super().__init__(warehouse, batches)
+
+    def quarantine(self) -> None:
+        """Set aside the listings that cannot be loaded. They are published with the tables."""
+        draft = self.draft
+        listings = rejected(self.batches.listings).withColumn("version", F.lit(draft.version))
+        draft.append("quarantine", conform(listings, QUARANTINE).hint("rebalance"))
+        draft.notes.setdefault("quarantine", {}).update({run.run_id: draft.version for run in self.runs})
 
     def fail(self) -> None:
         """Record the runs as ``failed``, leaving the tables as they were."""
-        self._record_now("failed", finished_at=F.localtimestamp())
+        self._record_now("failed", finished_at=audit.now())
+
+    def starting_size(self) -> int:
+        """The number of products before any run, which is counted once and then remembered."""
+        folders, sizes = " ".join(self.draft.folders("products")), self.draft.notes.setdefault("starting_sizes", {})
+        if folders not in sizes:
+            sizes[folders] = self.draft.read("products").count()
+        return sizes[folders]
 
-    def _record_now(self, status: str, finished_at: Column) -> None:
+    def _record_now(self, status: str, finished_at: str | None) -> None:
         draft = self.warehouse.store.draft()
-        _record(draft, self.batches.runs.withColumns({"finished_at": finished_at, "records_out": F.lit(0)}), status)
-        draft.commit()
-
-    def _runs_with_table_size(self) -> DataFrame:
-        """Add ``records_out``: the final size of ``products`` less the ids that only later runs brought."""
-        final_size = F.lit(self.draft.read("products").count())
-        if not self.batches.many:
-            return self.batches.runs.withColumn("records_out", final_size)
-        first_runs = accepted(self.batches.listings).groupBy("id").agg(F.min("run_id").alias("run_id"))
-        new_ids = count_by(first_runs.join(self._products_before, "id", "left_anti"), ["run_id"], "new_ids")
-        # The window sees one row per run.
-        later_runs = Window.orderBy(F.desc("run_id")).rowsBetween(Window.unboundedPreceding, -1)
-        added_later = F.coalesce(F.sum("new_ids").over(later_runs), F.lit(0))
-        return attach(self.batches.runs, new_ids, ["run_id"]).withColumn("records_out", final_size - added_later)
+        for run in self.runs:
+            audit.record(draft, run, status, finished_at)
+        self.warehouse.publish(draft, ["ingestion_runs"])
+
+    def _commit(self) -> None:
+        """Mark the runs successful, and give them and all later ones the size of ``products`` after them."""
+        for run in self.runs:
+            done = max(run.started_at, audit.now()) if run.finished_at == audit.WHEN_DONE else run.finished_at
+            audit.record(self.draft, run, "success", done)
+        loaded, own = MergedTable(self.draft, "products").runs, {run.run_id for run in self.runs}
+        size = self.starting_size()
+        for run_id, entry in sorted(audit.entries(self.draft).items(), key=lambda item: item[1]["position"]):
+            size += loaded.get(run_id, {}).get("new_keys", 0)
+            if entry["status"] == "success" and (run_id in loaded or run_id in own):
+                entry["records_out"] = size
+        super()._commit()
 
 
 def load_batches(warehouse: Warehouse, batches: Batches, tables: Sequence[str] = tuple(MERGED_TABLES)) -> None:
-    """Quarantine what cannot be loaded, merge the rest into ``tables`` and publish, under audit."""
+    """Quarantine what cannot be loaded, merge the rest into ``tables`` and publish, under audit.
+
+    The tables are written side by side. Suppliers still come first for every reader, as one commit shows both.
+    """
     load = Load(warehouse, batches)
     try:
-        run_together(warehouse.spark, [lambda: load.merge(tables), load.quarantine])
+        merges = [partial(load.merge, table) for table in tables]
+        run_together(warehouse.spark, [*merges, load.quarantine, load.starting_size])
         load.publish()
     except Exception:
         load.fail()
@@ -147,19 +151,7 @@ def load_batches(warehouse: Warehouse, batches: Batches, tables: Sequence[str] =
     log.info("Published %s as version %d", ", ".join(tables), load.draft.version)
 
 
-def first_unfinished_run(warehouse: Warehouse, raw: DataFrame) -> str | None:
-    """The least run id in ``raw`` that the audit log doesn't show as successful, if there is one."""
-    finished = warehouse.table("ingestion_runs").where("status = 'success'")
-    pending = raw.select("run_id").distinct().join(finished, "run_id", "left_anti")
-    [(first,)] = pending.agg(F.min("run_id")).collect()
-    return first
-
-
-def _record(draft: Draft, runs: DataFrame, status: str) -> None:
-    entry = {
-        "source": F.lit(AUDIT_SOURCE),
-        "records_out": F.col("records_out").cast("long"),
-        "status": F.lit(status),
-        "version": F.lit(draft.version).cast("long"),
-    }
-    draft.append("ingestion_runs", runs.withColumns(entry))
+def _counted(run: Run, listings: DataFrame) -> Run:
+    if run.records_in is not None:
+        return run
+    return replace(run, records_in=listings.where(F.col("run_id") == run.run_id).count())

@@ -1,9 +1,11 @@
 """The star schema: how clean listings become supplier and product rows, and how those are merged."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradeshelf.cleaning.steps import arrival_order
 from tradeshelf.functions.text import parse_iso_date, short_hash
@@ -57,3 +59,17 @@ def product_rows(listings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     if "listed_date" in listings.columns:
         derived["listed_date"] = parse_iso_date(F.col("listed_date"))
     return conform(accepted(listings).withColumns(derived), columns(PRODUCTS, pick(listings.schema, *per)))
+
+
+class TableModel(NamedTuple):
+    """A merged table's columns, what a later row does to a known key, and how listings become its rows."""
+
+    schema: StructType
+    policy: MergePolicy
+    make_rows: Callable[..., DataFrame]
+
+
+MERGED_TABLES = {
+    "suppliers": TableModel(SUPPLIERS, SUPPLIER_POLICY, supplier_rows),
+    "products": TableModel(PRODUCTS, PRODUCT_POLICY, product_rows),
+}

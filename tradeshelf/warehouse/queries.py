@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeshelf.cleaning.steps import deduplicate
+from tradeshelf.enrichment.enrich import Lookups
 from tradeshelf.operators.shape import stack
 from tradeshelf.plans.prepare import clean_feed
 from tradeshelf.sources.tables import Tables
-from tradeshelf.storage import materialize, output_folder
+from tradeshelf.storage import materialize, output_folder, release
 from tradeshelf.warehouse import checks, views
-from tradeshelf.warehouse.load import Batches, merge_table, run_stamp
-from tradeshelf.warehouse.model import rejected
+from tradeshelf.warehouse.load import Batches, Merge, load_batches, run_stamp
+from tradeshelf.warehouse.model import product_rows, rejected, supplier_rows
+from tradeshelf.warehouse.refresh import refreshed
 from tradeshelf.warehouse.store import TABLES, Warehouse, open_warehouse
 
 # The load time of jobs that are given none. It is fixed so that their results repeat.
@@ -39,10 +41,17 @@ SELECT s.*, 100e0 * s.listings / c.total_listings AS category_share_pct, c.media
 FROM supply s JOIN v_category_summary c ON s.category_label <=> c.category_label
 """
 
+LISTINGS_BY_VIEW = """
+SELECT 'v_category_summary' AS view_name, category_label AS item, total_listings AS listings, avg_price_inr AS avg_price
+FROM {namespace}.v_category_summary
+UNION ALL SELECT 'v_region_summary', region, total_listings, avg_price_inr FROM {namespace}.v_region_summary
+UNION ALL SELECT 'v_top_suppliers', name, listing_count, avg_price FROM {namespace}.v_top_suppliers
+"""
+
 
 def supplier_dimension(spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """One keyed row per supplier name of the clean feed, described by its first listing."""
-    return _batch(clean_feed(spark, data_dir), loaded_at).changes("suppliers")
+    return supplier_rows(_batch(clean_feed(spark, data_dir), loaded_at).listings)
 
 
 def product_fact(
@@ -51,18 +60,49 @@ def product_fact(
     """The clean feed as product rows. Listings without a title or supplier go to quarantine."""
     batch = _batch(materialize(clean_feed(spark, data_dir, enriched=True), "clean"), loaded_at)
     rejected(batch.listings).write.mode("overwrite").parquet(output_folder(spark, "quarantined_listings", output_dir))
-    return batch.changes("products")
+    return product_rows(batch.listings)
 
 
-def upsert_suppliers(spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def upsert_suppliers(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Merge the feed's suppliers into the stored ones, check the result and publish it."""
-    return _upserted(Tables(spark, data_dir), "suppliers", _batch(clean_feed(spark, data_dir), loaded_at))
+    return _upserted(Tables(spark, data_dir), "suppliers", _batch(clean_feed(spark, data_dir), loaded_at), output_dir)
 
 
-def upsert_products(spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def upsert_products(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Merge the feed's products into the stored ones, check the result and publish it."""
     batch = _batch(clean_feed(spark, data_dir, enriched=True), loaded_at)
-    return _upserted(Tables(spark, data_dir), "products", batch)
+    return _upserted(Tables(spark, data_dir), "products", batch, output_dir)
+
+
+def refresh_stored_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair the stored products' stale buckets, flags and foreign prices, fill missed enrichment, and publish."""
+    tables = Tables(spark, data_dir)
+    warehouse = open_warehouse(tables, output_folder(spark, "warehouse", output_dir), seeded=["products"])
+    warehouse.import_tables(products=refreshed(warehouse.table("products"), Lookups.from_logs(tables)))
+    return warehouse.table("products")
+
+
+def warehouse_catalog(
+    spark: SparkSession, data_dir: str, namespace: str = "marketplace", output_dir: str | None = None
+) -> DataFrame:
+    """Publish the warehouse in the catalog, and read its views by name from new sessions before and after a load."""
+    root, answers = output_folder(spark, "warehouse", output_dir), output_folder(spark, "answers")
+    warehouse = open_warehouse(Tables(spark, data_dir), root, namespace=namespace)
+
+    def ask(stage: str) -> DataFrame:
+        answer = spark.newSession().sql(LISTINGS_BY_VIEW.format(namespace=namespace))
+        answer.write.parquet(f"{answers}/{stage}")
+        return spark.read.schema(answer.schema).parquet(f"{answers}/{stage}").select(F.lit(stage).alias("stage"), "*")
+
+    before = ask("before")
+    cleaned = materialize(clean_feed(spark, data_dir, enriched=True), "clean")
+    load_batches(warehouse, _batch(cleaned, DEFAULT_LOAD_TIME))
+    release(cleaned)
+    return before.union(ask("after"))
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +170,9 @@ def _batch(cleaned: DataFrame, loaded_at: datetime) -> Batches:
     return Batches.single(cleaned, run_stamp(loaded_at), loaded_at)
 
 
-def _upserted(tables: Tables, name: str, batch: Batches) -> DataFrame:
-    warehouse = open_warehouse(tables, output_folder(tables.spark, "warehouse"), seeded=[name])
-    draft = warehouse.store.draft()
-    merge_table(draft, name, batch)
-    warehouse.publish(draft)
+def _upserted(tables: Tables, name: str, batch: Batches, output_dir: str | None) -> DataFrame:
+    warehouse = open_warehouse(tables, output_folder(tables.spark, "warehouse", output_dir), seeded=[name])
+    merge = Merge(warehouse, batch)
+    merge.merge(name)
+    merge.publish()
     return warehouse.table(name)

@@ -8,72 +8,78 @@ from pyspark.sql import functions as F
 
 from tradeshelf import schemas
 from tradeshelf.operators.constraints import require_none
-from tradeshelf.operators.dedup import keep_last
-from tradeshelf.operators.joins import attach
-from tradeshelf.operators.shape import conform
+from tradeshelf.operators.dedup import keep_first
+from tradeshelf.operators.shape import literal, quoted
 from tradeshelf.sources.buckets import Buckets
 from tradeshelf.sources.table_store import Draft, TableStore
 from tradeshelf.sources.tables import Tables
-from tradeshelf.warehouse import views
-from tradeshelf.warehouse.checks import REQUIRED_COLUMNS, key_violations
+from tradeshelf.warehouse import audit
+from tradeshelf.warehouse.changes import MergedTable, stored_schemas
+from tradeshelf.warehouse.checks import key_violations
+from tradeshelf.warehouse.model import MERGED_TABLES
+from tradeshelf.warehouse.views import VIEWS
 
-# The audit log and the quarantine are only appended to; ``version`` is the commit that added a row.
-TABLES = {
-    "products": schemas.PRODUCTS,
-    "suppliers": schemas.SUPPLIERS,
-    "ingestion_runs": schemas.columns(schemas.INGESTION_RUNS, version=schemas.LONG),
-    "schema_migrations": schemas.SCHEMA_MIGRATIONS,
-}
-QUARANTINE = schemas.columns(schemas.CLEAN_LISTINGS, run_id=schemas.TEXT, version=schemas.LONG)
+TABLES = (*MERGED_TABLES, *audit.NOTED_TABLES)
+# The quarantine is only appended to; ``version`` is the commit that added a row.
+QUARANTINE = schemas.columns(schemas.CLEAN_LISTINGS, run_id=schemas.TEXT, position=schemas.TEXT, version=schemas.LONG)
+_STORED = {**stored_schemas("suppliers"), **stored_schemas("products"), "quarantine": QUARANTINE}
 
 
 class Warehouse:
     """The warehouse under ``root``. Opening it creates what is absent and keeps what is there.
 
-    With ``buckets``, products are from now on stored in that many hash buckets of their id. A load then
-    shuffles only its batch and never the stored table. Aim for a few hundred megabytes per bucket.
+    With ``buckets``, the products' starting rows are kept in that many sorted hash buckets of their id, so readers
+    shuffle only the changes. Aim for a few hundred megabytes per bucket. With ``namespace``, the tables and views
+    are published under that name in Spark's catalog, for plain SQL in any session. Both settings are remembered.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
-        layouts = {"products": Buckets("id", buckets)} if buckets else {}
+    def __init__(
+        self, spark: SparkSession, root: str, buckets: int | None = None, namespace: str | None = None
+    ) -> None:
         self.spark = spark
-        self.store = TableStore(spark, root, TABLES | {"quarantine": QUARANTINE}, layouts)
-        self._record_schema_version()
+        self.store = TableStore(spark, root, _STORED)
+        draft = self.store.draft()
+        settings = draft.notes.setdefault("settings", {})
+        settings.update({name: value for name, value in (("buckets", buckets), ("namespace", namespace)) if value})
+        if "buckets" in settings:
+            self.store.buckets = {"products": Buckets("id", settings["buckets"])}
+        audit.record_schema_version(draft)
+        self.publish(draft)
 
     def table(self, name: str) -> DataFrame:
         """A table as last published. ``ingestion_runs`` shows the latest state of each run."""
-        return _visible(self.store.draft(), name)
+        return _table(self.store.draft(), name)
 
     def quarantined(self) -> DataFrame:
-        """The listings that the last successful load of each run set aside."""
+        """The listings that the last successful load of each run set aside, each once."""
         published = self.store.draft()
-        successes = published.read("ingestion_runs").where("status = 'success'")
-        last_loads = successes.groupBy("run_id").agg(F.max("version").alias("version"))
-        return attach(published.read("quarantine"), last_loads, ["run_id", "version"], "left_semi").drop("version")
+        loads = [f"{version} {run_id}" for run_id, version in published.notes.get("quarantine", {}).items()]
+        current = published.read("quarantine").where(F.concat_ws(" ", "version", "run_id").isin(loads))
+        return keep_first(current, ["position", "id"], ["version"]).drop("position", "version")
 
     def import_tables(self, **tables: DataFrame) -> None:
-        """Replace ``suppliers``, ``products`` or both with checked copies of the given rows."""
+        """Let ``suppliers``, ``products`` or both start anew from checked copies of the given rows."""
         draft = self.store.draft()
         for name, rows in tables.items():
-            draft.replace(name, self.store.arrange(name, conform(rows, TABLES[name])))
+            MergedTable(draft, name).start_from(rows)
+        require_none([key_violations(name, draft.read(name)) for name in tables])
         self.publish(draft)
 
-    def publish(self, draft: Draft, further_checks: Iterable[DataFrame] = ()) -> None:
-        """Check what the draft has written and commit it. If a check fails, nothing changes for readers."""
-        checks = [key_violations(name, draft.read(name)) for name in REQUIRED_COLUMNS if name in draft.changed]
-        require_none([*checks, *further_checks])
+    def publish(self, draft: Draft, names: Iterable[str] = (*TABLES, *VIEWS)) -> None:
+        """Commit a draft and, if there is a namespace, point the given names in it at the new state."""
         draft.commit()
+        if namespace := draft.notes["settings"].get("namespace"):
+            prefix, location = ".".join(map(quoted, namespace.split("."))), literal(f"{self.store.root}/catalog")
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix} LOCATION {location}")
+            for name in names:
+                self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}.{name} AS {_definition(draft, name, f'{prefix}.')}")
 
     def refresh_views(self) -> dict[str, DataFrame]:
-        """Create or replace the session's views of the tables and summaries, all from one commit."""
-        published = self.store.draft()
-        objects = {name: _visible(published, name) for name in TABLES}
-        suppliers, products = objects["suppliers"], objects["products"]
-        objects["v_category_summary"] = views.category_summary(products)
-        objects["v_region_summary"] = views.region_summary(products)
-        objects["v_top_suppliers"] = views.supplier_ranking(suppliers, products)
-        for name, rows in objects.items():
-            rows.createOrReplaceTempView(name)
+        """Create or replace this session's views of the tables and summaries, all from one commit."""
+        published, objects = self.store.draft(), {}
+        for name in (*TABLES, *VIEWS):
+            objects[name] = _table(published, name)
+            objects[name].createOrReplaceTempView(name)
         return objects
 
     def sql(self, text: str, **parameters: Any) -> DataFrame:
@@ -81,28 +87,31 @@ class Warehouse:
         self.refresh_views()
         return self.spark.sql(text, args=parameters)
 
-    def _record_schema_version(self) -> None:
-        draft = self.store.draft()
-        if draft.read("schema_migrations").where(F.col("version") == schemas.SCHEMA_VERSION).isEmpty():
-            entry = self.spark.sql(
-                "SELECT :version AS version, localtimestamp() AS applied_at, 'Initial schema' AS description",
-                args={"version": schemas.SCHEMA_VERSION},
-            )
-            draft.append("schema_migrations", entry)
-            draft.commit()
 
+def open_warehouse(inputs: Tables, root: str, seeded: Iterable[str] = MERGED_TABLES, **settings: Any) -> Warehouse:
+    """Open a warehouse whose ``seeded`` tables, if still unwritten, start as the inputs' stored tables.
 
-def open_warehouse(
-    inputs: Tables, root: str, seeded: Iterable[str] = ("suppliers", "products"), buckets: int | None = None
-) -> Warehouse:
-    """Open a warehouse whose ``seeded`` tables, if still unwritten, start as the inputs' stored tables."""
-    warehouse = Warehouse(inputs.spark, root, buckets)
-    warehouse.store.adopt(**{name: inputs.path(f"stored_{name}") for name in seeded})
+    They are read where they lie, unless they have to be copied once to get the warehouse's buckets.
+    """
+    warehouse = Warehouse(inputs.spark, root, **settings)
+    store = warehouse.store
+    store.adopt(**{name: inputs.path(f"stored_{name}") for name in seeded if not MergedTable(store.draft(), name).runs})
+    if layout := store.buckets.get("products"):
+        draft = store.draft()
+        if any(Buckets.of_folder(folder) != layout for folder in draft.folders("products")):
+            draft.replace("products", draft.read("products"))
+            draft.commit()
+    warehouse.publish(store.draft(), MERGED_TABLES)
     return warehouse
 
 
-def _visible(published: Draft, name: str) -> DataFrame:
-    rows = published.read(name)
-    if name == "ingestion_runs":
-        return keep_last(rows, ["run_id"], ["version"]).drop("version")
-    return rows
+def _table(published: Draft, name: str) -> DataFrame:
+    if name in MERGED_TABLES:
+        return MergedTable(published, name).rows()
+    return published.store.spark.sql(_definition(published, name))
+
+
+def _definition(published: Draft, name: str, prefix: str = "") -> str:
+    if name in VIEWS:
+        return VIEWS[name].format(**{table: prefix + table for table in MERGED_TABLES})
+    return MergedTable(published, name).sql() if name in MERGED_TABLES else audit.table_sql(published, name)

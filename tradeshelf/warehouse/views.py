@@ -1,83 +1,77 @@
-"""The summary views. Null is a group of its own, NaN counts as null, and halves round away from zero."""
+"""The summary views. Null is a group of its own, NaN counts as null, and halves round away from zero.
+
+They are SQL over ``{products}`` and ``{suppliers}``, so that the same text can define them in a catalog.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeshelf.functions.numbers import nan_to_null, round_half_away
-from tradeshelf.operators.quantiles import summarize
+from tradeshelf.functions.numbers import round_half_away
+from tradeshelf.operators.quantiles import quantiles_sql
 from tradeshelf.operators.ranking import top_k
 
 _SUPPLIER_PROFILE = ("name", "city", "state", "rating", "response_rate_pct", "years_in_business")
+_PRICE, _MEAN_QUALITY = "nanvl(price, NULL)", round_half_away("avg(nanvl(quality_score, NULL))", 1)
+_PRICES = f"(SELECT category_label, price AS value FROM {{products}} WHERE {_PRICE} IS NOT NULL)"
+
+CATEGORY_SUMMARY = f"""
+WITH totals AS (
+    SELECT category_label, count(*) AS total_listings, count({_PRICE}) AS priced_listings, avg({_PRICE}) AS mean,
+           min({_PRICE}) AS lowest, max({_PRICE}) AS highest, {_MEAN_QUALITY} AS avg_quality_score
+    FROM {{products}} GROUP BY category_label
+), medians AS ({quantiles_sql(_PRICES, ["category_label"], {"median": 0.5})})
+SELECT totals.category_label, total_listings, priced_listings,
+       {round_half_away("mean", 2)} AS avg_price_inr, {round_half_away("median", 2)} AS median_price_inr,
+       {round_half_away("lowest", 2)} AS min_price_inr, {round_half_away("highest", 2)} AS max_price_inr,
+       avg_quality_score
+FROM totals LEFT JOIN medians ON totals.category_label <=> medians.category_label
+"""
+
+REGION_SUMMARY = f"""
+SELECT region, count(DISTINCT supplier_id) AS unique_suppliers, count(*) AS total_listings,
+       {round_half_away(f"avg({_PRICE})", 2)} AS avg_price_inr, {_MEAN_QUALITY} AS avg_quality
+FROM {{products}} GROUP BY region
+ORDER BY total_listings DESC, region
+"""
+
+# Products are summed per supplier before the join, so a dominant supplier reaches it as one row.
+_SUPPLIER_TOTALS = f"""
+SELECT {", ".join(_SUPPLIER_PROFILE)}, sum(listed) AS listing_count,
+       {round_half_away("try_divide(sum(amount), sum(priced))", 2)} AS avg_price
+FROM {{suppliers}} JOIN (
+    SELECT supplier_id, count(*) AS listed, count({_PRICE}) AS priced, sum({_PRICE}) AS amount
+    FROM {{products}} GROUP BY supplier_id
+) USING (supplier_id)
+GROUP BY ALL
+"""
+
+SUPPLIER_RANKING = f"""{_SUPPLIER_TOTALS}
+ORDER BY listing_count DESC, {", ".join(f"{name} NULLS LAST" for name in _SUPPLIER_PROFILE)}
+"""
+
+VIEWS = {
+    "v_category_summary": CATEGORY_SUMMARY,
+    "v_region_summary": REGION_SUMMARY,
+    "v_top_suppliers": SUPPLIER_RANKING,
+}
 
 
 def category_summary(products: DataFrame) -> DataFrame:
     """Listing counts, price levels with the exact median, and mean completeness per category."""
-    figures = summarize(
-        _without_nan(products),
-        ["category_label"],
-        "price",
-        {"median": 0.5},
-        total_listings=F.count("*"),
-        priced_listings=F.count("price"),
-        avg=F.avg("price"),
-        min=F.min("price"),
-        max=F.max("price"),
-        quality=F.avg("quality_score"),
-    )
-    return figures.select(
-        "category_label",
-        "total_listings",
-        "priced_listings",
-        *(round_half_away(F.col(name), 2).alias(f"{name}_price_inr") for name in ("avg", "median", "min", "max")),
-        round_half_away(F.col("quality"), 1).alias("avg_quality_score"),
-    )
+    return products.sparkSession.sql(CATEGORY_SUMMARY, products=products)
 
 
 def region_summary(products: DataFrame) -> DataFrame:
     """Suppliers, listings, mean price and mean completeness per listing region, most listings first."""
-    return (
-        _without_nan(products)
-        .groupBy("region")
-        .agg(
-            F.count_distinct("supplier_id").alias("unique_suppliers"),
-            F.count("*").alias("total_listings"),
-            round_half_away(F.avg("price"), 2).alias("avg_price_inr"),
-            round_half_away(F.avg("quality_score"), 1).alias("avg_quality"),
-        )
-        .orderBy(F.desc("total_listings"), "region")
-    )
+    return products.sparkSession.sql(REGION_SUMMARY, products=products)
 
 
 def supplier_ranking(suppliers: DataFrame, products: DataFrame) -> DataFrame:
     """Every supplier that has products, with their number and mean price, most listings first."""
-    return _supplier_totals(suppliers, products).orderBy(*_ranking_order())
+    return products.sparkSession.sql(SUPPLIER_RANKING, suppliers=suppliers, products=products)
 
 
 def top_suppliers(suppliers: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The head of :func:`supplier_ranking` with each ``place``, found without sorting the rest."""
-    return top_k(_supplier_totals(suppliers, products), _ranking_order(), k)
-
-
-def _supplier_totals(suppliers: DataFrame, products: DataFrame) -> DataFrame:
-    """Products are summed per supplier before the join, so a dominant supplier reaches it as one row."""
-    totals = (
-        _without_nan(products)
-        .groupBy("supplier_id")
-        .agg(F.count("*").alias("listed"), F.count("price").alias("priced"), F.sum("price").alias("amount"))
-    )
-    return (
-        suppliers.join(totals, "supplier_id")
-        .groupBy(*_SUPPLIER_PROFILE)
-        .agg(
-            F.sum("listed").alias("listing_count"),
-            round_half_away(F.try_divide(F.sum("amount"), F.sum("priced")), 2).alias("avg_price"),
-        )
-    )
-
-
-def _ranking_order() -> list:
-    return [F.desc("listing_count"), *map(F.asc_nulls_last, _SUPPLIER_PROFILE)]
-
-
-def _without_nan(products: DataFrame) -> DataFrame:
-    return products.withColumns({name: nan_to_null(name) for name in ("price", "quality_score")})
+    totals = products.sparkSession.sql(_SUPPLIER_TOTALS, suppliers=suppliers, products=products)
+    return top_k(totals, [F.desc("listing_count"), *map(F.asc_nulls_last, _SUPPLIER_PROFILE)], k)
