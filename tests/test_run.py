@@ -43,7 +43,7 @@ def sections(spark, outputs):
 
 def test_scrape_mode_only_lands(tables, outputs):
     assert run(tables, outputs, RunOptions("scrape", loaded_at=datetime(2026, 8, 1, 9, 5))).cleaned is None
-    assert statuses(outputs, "20260801_090500") == {"collect": "success"}
+    assert statuses(outputs, "20260801_090500") == {"collect": "success", "land": "success"}
     assert sorted(path.name for path in Path(outputs.root).iterdir()) == ["landing", "manifests"]
 
 
@@ -83,7 +83,11 @@ def test_a_failed_live_run_skips_the_rest_and_the_next_loses_no_page(spark, tabl
         run(tables, outputs, options)
     failed = manifest(outputs, options.run_id)
     assert (failed["status"], failed["steps"]["load"]["error"]) == ("failed", "OSError: no space left")
-    assert list(statuses(outputs, options.run_id).values()) == ["success", "success", "failed", "success", "skipped"]
+    assert statuses(outputs, options.run_id) == {
+        **dict.fromkeys(["collect", "land", "prepare", "measure"], "success"),
+        "load": "failed",
+        "profile": "skipped",
+    }
     assert not Path(outputs.report).exists()
     warehouse = Warehouse(spark, outputs.warehouse)
     assert values(warehouse.table("ingestion_runs"), "status") == [("failed",)]
@@ -114,7 +118,7 @@ def test_a_failed_step_of_the_caller_skips_exactly_what_depends_on_it(tables, ou
     with pytest.raises(ZeroDivisionError):
         run(tables, outputs, RunOptions("full", run_id="own", steps=steps))
     assert statuses(outputs, "own") == {
-        **dict.fromkeys(["collect", "prepare", "count", "notify"], "success"),
+        **dict.fromkeys(["collect", "land", "prepare", "count", "notify"], "success"),
         **dict.fromkeys(["load", "measure", "profile"], "skipped"),
         "validate": "failed",
     }

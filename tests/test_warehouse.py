@@ -9,7 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import RUNS, awkward_tables, key, listing
-from tests.support import assert_same_rows, frame, plan_of, records, run_spec, session_settings, shuffled_rows, values, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    plan_of,
+    records,
+    run_spec,
+    session_settings,
+    shuffled_rows,
+    values,
+    write_tables,
+)
 from tradeshelf.enrichment.enrich import Lookups
 from tradeshelf.operators.constraints import ConstraintError
 from tradeshelf.plans.backfill import backfill, due_runs, prepare_runs

@@ -12,6 +12,7 @@ from tradeshelf.operators.constraints import ConstraintError
 from tradeshelf.operators.joins import attach
 from tradeshelf.operators.ranking import count_by
 from tradeshelf.schemas import LISTING
+from tradeshelf.session import run_together
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +40,10 @@ def cleaning_metrics(raw: DataFrame, cleaned: DataFrame, per: Sequence[str] = ()
 def verify_clean(raw: DataFrame, cleaned: DataFrame, per: Sequence[str] = ()) -> dict[str, float | None]:
     """Raise :class:`ConstraintError` if an id repeats within a batch; else log and return the totals."""
     keys = F.count_distinct(F.struct("id", *per))
-    [(rows_out, distinct_keys, priced, score)] = cleaned.agg(
-        F.count("*"), keys, priced_pct(), mean_quality()
-    ).collect()
+    figures = cleaned.agg(F.count("*"), keys, priced_pct(), mean_quality())
+    rows_in, [(rows_out, distinct_keys, priced, score)] = run_together(raw.sparkSession, [raw.count, figures.collect])
     if distinct_keys != rows_out:
         raise ConstraintError(f"{rows_out - distinct_keys} cleaned rows repeat an id")
-    rows_in = raw.count()
     totals = {
         "rows_in": rows_in,
         "rows_out": rows_out,

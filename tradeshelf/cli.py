@@ -112,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--synthetic", metavar="N", type=int, help="make up N listings per crawl target")
     one_run.set_defaults(command=_run)
 
-    history = commands.add_parser("backfill", parents=[inputs], help="load the feed's runs that are new or have late rows")
+    history = commands.add_parser("backfill", parents=[inputs], help="load the runs that are new or have late rows")
     history.set_defaults(command=_backfill)
 
     sql = commands.add_parser("sql", parents=[output], help="query the warehouse's tables and views")

@@ -1,6 +1,7 @@
 """Joining the lookups onto listings. No step drops or multiplies a row."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tradeshelf.functions.numbers import finite, round_exact
 from tradeshelf.functions.text import lookup_phrase
 from tradeshelf.operators.joins import attach, attach_per_run, attach_summary, has_small_files
 from tradeshelf.operators.ranking import count_by
+from tradeshelf.session import run_together
 from tradeshelf.sources.tables import Tables
 
 
@@ -33,7 +35,8 @@ class Lookups:
     def from_logs(cls, tables: Tables) -> "Lookups":
         """Build them from the logged service answers."""
         runs = tables.read("scrape_runs")
-        return cls(exchange_rates(runs), related_words(tables.read("keyword_responses")), country_facts(runs))
+        plans = [(exchange_rates, runs), (related_words, tables.read("keyword_responses")), (country_facts, runs)]
+        return cls(*run_together(tables.spark, [partial(*plan) for plan in plans]))
 
 
 def convert_prices(listings: DataFrame, rates: DataFrame | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ def listing_groups(raw: DataFrame) -> DataFrame:
 
     ``group_id`` is the group's least id. Ids without a link never enter the graph.
     """
-    components = materialize(connected_components(_shared_address_edges(raw, "id")), "components")
+    components = connected_components(_shared_address_edges(raw, "id"))
     groups = components.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     members = attach(components, broadcast_if_small(groups), ["component"]).withColumnRenamed("node", "id")
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.operators.joins import attach, attach_summary
-from tradeshelf.storage import materialize
+from tradeshelf.storage import materialize, release
 
 # Send this module's task code along with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,15 +40,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that has an edge ``a``, ``b`` to another one a ``component``, named after a member."""
     passes = []
     while not passes or edges.count():
-        roots = materialize(_roots_by_node(edges, seed=len(passes)), "roots")
-        passes.append(roots.selectExpr("node", "roots[0] AS component"))
-        edges = roots.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
+        passes.append(materialize(_roots_by_node(edges, seed=len(passes)), "roots"))
+        edges = passes[-1].selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        joined = attach(earlier, labels.selectExpr("node AS component", "component AS merged"), ["component"])
-        labels = materialize(joined.selectExpr("node", "coalesce(merged, component) AS component"), "labels")
-    return labels
+        later = labels
+        moves = later.selectExpr("node AS root", "roots AS final")
+        joined = attach(earlier.selectExpr("node", "roots[0] AS root"), moves, ["root"])
+        labels = materialize(joined.selectExpr("node", "coalesce(final, array(root)) AS roots"), "labels")
+        release(earlier, later)
+    return labels.selectExpr("node", "roots[0] AS component")
 
 
 def _roots_by_node(edges: DataFrame, seed: int) -> DataFrame:

@@ -29,10 +29,10 @@ from tradeshelf.warehouse.store import Warehouse, open_warehouse
 log = logging.getLogger(__name__)
 
 MODE_STEPS = {
-    "scrape": ("collect",),
-    "etl": ("collect", "prepare", "load"),
-    "eda": ("collect", "prepare", "load", "measure", "profile"),
-    "full": ("collect", "prepare", "load", "measure", "profile"),
+    "scrape": ("collect", "land"),
+    "etl": ("collect", "land", "prepare", "load"),
+    "eda": ("collect", "land", "prepare", "load", "measure", "profile"),
+    "full": ("collect", "land", "prepare", "load", "measure", "profile"),
     "report": ("measure", "profile"),
 }
 
@@ -141,28 +141,35 @@ def run(tables: Tables, outputs: Outputs, options: RunOptions, feed: DataFrame |
 def _steps(options: RunOptions) -> list[Step]:
     # The batch is measured while it is loaded, so whatever the load waits for, the measuring waits for too.
     before_load = [step.name for step in options.steps if "load" in step.before]
-    needs = {
-        "collect": [],
-        "prepare": ["collect"],
-        "load": ["prepare"],
-        "measure": ["prepare", *before_load],
-        "profile": ["load", "measure"],
+    built_in = {
+        "collect": (_collect, []),
+        "land": (_land, ["collect"]),
+        "prepare": (_prepare, ["collect"]),
+        "load": (_load, ["land", "prepare"]),
+        "measure": (_measure, ["prepare", *before_load]),
+        "profile": (_profile, ["load", "measure"]),
     }
-    actions = {"collect": _collect, "prepare": _prepare, "load": _load, "measure": _measure, "profile": _profile}
-    names = MODE_STEPS[options.mode]
-    left_out = actions.keys() - names
-    return [*(Step(name, actions[name], sorted({*needs[name]} - left_out)) for name in names), *options.steps]
+    left_out = built_in.keys() - MODE_STEPS[options.mode]
+    steps = [Step(name, action, sorted({*needs} - left_out)) for name, (action, needs) in built_in.items()]
+    return [*(step for step in steps if step.name not in left_out), *options.steps]
 
 
 def _collect(state: RunState) -> dict:
-    """Land the run's raw records, or find those that were landed before."""
-    tables, outputs, options = state.tables, state.outputs, state.options
-    if options.live:
+    """Find the run's raw records."""
+    if state.options.live:
         return _collect_pages(state)
-    if options.from_landed:
-        state.raw = read_all_batches(tables.spark, outputs.landing)
-        return {"restarted_from": outputs.landing}
-    state.raw = tables.read("raw_listings") if state.raw is None else state.raw
+    if state.options.from_landed:
+        state.raw = read_all_batches(state.tables.spark, state.outputs.landing)
+        return {"source": state.outputs.landing}
+    state.raw = state.tables.read("raw_listings") if state.raw is None else state.raw
+    return {"source": "feed"}
+
+
+def _land(state: RunState) -> dict:
+    """Land the feed. A crawl has landed its pages already, before it marked them seen."""
+    outputs, options = state.outputs, state.options
+    if options.live or options.from_landed:
+        return {"landed": outputs.crawl if options.live else outputs.landing}
     land_batch(state.raw, outputs.landing, options.run_id)
     return {"landed": batch_folder(outputs.landing, options.run_id)}
 

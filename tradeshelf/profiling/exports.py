@@ -5,7 +5,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tradeshelf.operators.distributions import box_figures, box_outliers

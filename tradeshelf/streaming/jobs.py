@@ -1,4 +1,4 @@
-"""Streaming jobs with tables of their own. Their results don't depend on arrival order, on increments or on restarts."""
+"""Streaming jobs with tables of their own. Their results don't depend on arrival order, increments or restarts."""
 
 from collections.abc import Mapping
 from functools import partial

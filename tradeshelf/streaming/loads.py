@@ -37,7 +37,7 @@ class WarehouseStream(Stream):
 
     @abstractmethod
     def listings(self, increment: DataFrame) -> DataFrame:
-        """An increment's clean listings with their ``loaded_at`` and ``position``, as a stored table."""
+        """An increment's clean listings with their ``loaded_at`` and ``position``. They are read several times."""
 
     def merge_increment(self, increment: DataFrame, increment_no: int) -> None:
         started_at, listings = audit.now(), self.listings(increment)
@@ -66,7 +66,7 @@ class ProductUpsert(WarehouseStream):
 
     def listings(self, increment: DataFrame) -> DataFrame:
         placed = {"loaded_at": F.col("scraped_at"), "position": _position(F.lit(self.after_run), "seq")}
-        return materialize(clean_rows(increment, self.rules).withColumns(placed), "increment")
+        return clean_rows(increment, self.rules).withColumns(placed)
 
 
 class LandedFileLoad(WarehouseStream):

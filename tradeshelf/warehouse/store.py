@@ -1,6 +1,7 @@
 """The warehouse: four tables published together, three views, and SQL over all of them."""
 
 from collections.abc import Iterable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tradeshelf import schemas
 from tradeshelf.operators.constraints import require_none
 from tradeshelf.operators.dedup import keep_first
 from tradeshelf.operators.shape import literal, quoted
+from tradeshelf.session import run_together
 from tradeshelf.sources.buckets import Buckets
 from tradeshelf.sources.table_store import Draft, TableStore
 from tradeshelf.sources.tables import Tables
@@ -76,11 +78,15 @@ class Warehouse:
 
     def refresh_views(self) -> dict[str, DataFrame]:
         """Create or replace this session's views of the tables and summaries, all from one commit."""
-        published, objects = self.store.draft(), {}
-        for name in (*TABLES, *VIEWS):
-            objects[name] = _table(published, name)
-            objects[name].createOrReplaceTempView(name)
-        return objects
+        published = self.store.draft()
+
+        def create(name: str) -> tuple[str, DataFrame]:
+            rows = _table(published, name)
+            rows.createOrReplaceTempView(name)
+            return name, rows
+
+        tables = run_together(self.spark, [partial(create, name) for name in TABLES])
+        return dict(tables + run_together(self.spark, [partial(create, name) for name in VIEWS]))
 
     def sql(self, text: str, **parameters: Any) -> DataFrame:
         """Run Spark SQL over the current tables and views. ``parameters`` fill its ``:name`` markers."""
