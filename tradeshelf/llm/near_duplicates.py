@@ -5,7 +5,8 @@ pair from a bucket becomes a link if its sketches make the threshold likely enou
 
 Pairs are never listed bucket by bucket. Each member is first tried against its bucket's least member, which joins a
 group of copies of any size at linear cost. Only members that are still in different groups after that are compared
-with one another, in tiles of bounded size, so no link that could change a group is left out.
+with one another, in tiles of bounded size, so no link that could change a group is left out. A tile confirms its pairs
+itself and gives out only links that join two groups, fewer than it has rows.
 """
 
 import hashlib
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tradeshelf.llm.arrays import owners, ranges, run_bounds
 from tradeshelf.llm.batches import map_groups, map_slices, pack, unpack
 from tradeshelf.llm.set_sketch import REGISTER, JointLikelihood, SetSketch
-from tradeshelf.llm.shingles import overlaps, shingle_sets
+from tradeshelf.llm.shingles import ExactSets, shingle_sets
 from tradeshelf.llm.tables import store
 from tradeshelf.llm.words import text_bytes
 from tradeshelf.operators.components import connected_components
@@ -39,8 +40,8 @@ class SimilarityRule:
     """When two documents are linked, and how links are searched for.
 
     By default a pair right at the threshold shares no band with a chance of 1e-6, and is turned away by its sketches,
-    at ``deviations`` standard deviations, with a chance of 3e-7. Both fall fast above the threshold. ``tile_rows`` and
-    ``crowd_rows`` only divide the work.
+    at ``deviations`` standard deviations, with a chance of 3e-7. Both fall fast above the threshold. ``tile_shingles``
+    and ``crowd_rows`` only divide the work.
     """
 
     shingle_words: int = 5
@@ -48,7 +49,7 @@ class SimilarityRule:
     bands: int = 51
     band_registers: int = 5
     deviations: float = 5.0
-    tile_rows: int = 1024
+    tile_shingles: int = 2**18
     crowd_rows: int = 128
 
     @property
@@ -58,7 +59,7 @@ class SimilarityRule:
 
     def reached(self, common: np.ndarray, union: np.ndarray) -> np.ndarray:
         """Whether overlaps of these sizes make links."""
-        return 100 * common >= self.similarity_percent * union
+        return (100 * common >= self.similarity_percent * union) & (union > 0)
 
 
 def find_near_duplicates(documents: DataFrame, rule: SimilarityRule = SimilarityRule()) -> DataFrame:
@@ -85,7 +86,7 @@ def find_near_duplicates(documents: DataFrame, rule: SimilarityRule = Similarity
     spokes = members.where("doc_id <> hub")
     links = search.confirmed(search.likely(spokes.selectExpr("hub AS a", "doc_id AS b").distinct()))
     groups = connected_components(links).toDF("doc_id", "component")
-    further_links = search.confirmed(search.likely_across_groups(spokes.where("bucket_rows > 2"), groups))
+    further_links = search.links_across_groups(spokes.where("bucket_rows > 2"), groups)
 
     edges = groups.toDF("b", "a").unionByName(further_links).unionByName(copies.selectExpr("a", "doc_id AS b"))
     components = connected_components(edges).toDF("doc_id", "component")
@@ -155,34 +156,42 @@ class _Search:
         rule = self.rule
 
         def test(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            yield piece.filter(rule.reached(*overlaps(piece["a_text"], piece["b_text"], rule.shingle_words)))
+            sets = ExactSets(pa.concat_arrays([piece["a_text"], piece["b_text"]]), rule.shingle_words)
+            overlaps = (sets.overlaps(row, np.array([len(piece) + row])) for row in range(len(piece)))
+            yield piece.filter(np.concatenate([rule.reached(*sizes) for sizes in overlaps]))
 
         return map_slices(_with_both_ends(pairs, self.texts), test, "a long, b long")
 
-    def likely_across_groups(self, members: DataFrame, groups: DataFrame) -> DataFrame:
-        """The likely pairs of members of one bucket that are in different groups."""
+    def links_across_groups(self, members: DataFrame, groups: DataFrame) -> DataFrame:
+        """Enough confirmed links to connect whatever the members of a bucket connect beyond the known groups."""
         rule = self.rule
-        members = attach(members, broadcast_if_small(groups), ["doc_id"])
-        members = _mixed_buckets(members.withColumn("component", F.coalesce("component", "doc_id")))
-        crowd = members.where(F.col("outsiders") > rule.crowd_rows)
-        if not crowd.isEmpty():
-            loners = broadcast_if_small(self._loners(crowd.select("doc_id").distinct()))
-            members = _mixed_buckets(
-                crowd.join(loners, "doc_id", "left_anti").unionByName(members.where(f"outsiders <= {rule.crowd_rows}"))
-            )
-        tiles = _tiles(members.join(self.sketches, "doc_id"), rule.tile_rows)
-        pairs = map_groups(tiles, ["tile", "side"], lambda batch: _likely_in_tiles(batch, rule), "a long, b long")
-        return pairs.distinct()
-
-    def _loners(self, crowd: DataFrame) -> DataFrame:
-        """The documents of a crowd with so many shingles to themselves that no other can reach the threshold.
-
-        Boilerplate puts many unrelated documents into the same buckets. This exact test takes them out at linear cost.
+        sizes = self.sketches.groupBy("doc_id").agg(F.sum("n_shingles").alias("size"))
+        members = attach(members, broadcast_if_small(groups), ["doc_id"]).join(sizes, "doc_id")
+        members = _mixed_buckets(members.withColumn("component", F.coalesce("component", "doc_id")), rule)
+        crowded = F.col("outsiders") > rule.crowd_rows
+        if not members.where(crowded).isEmpty():
+            hopeful = self._without_loners(members.where(crowded))
+            members = _mixed_buckets(members.where(~crowded).unionByName(hopeful), rule)
+        tiles = _tiles(members.join(self.sketches, "doc_id").join(self.texts, "doc_id"))
+        return map_groups(tiles, ["tile", "side"], lambda batch: _links_in_tiles(batch, rule), "a long, b long")
+
+    def _without_loners(self, crowd: DataFrame) -> DataFrame:
+        """Drop the members that have so many shingles to themselves that nothing in their bucket can be near enough.
+
+        Boilerplate and heavily edited copies put many unlinked documents into the same buckets. This exact test takes
+        them out at linear cost: a link needs ``t / (1 + t)`` of the two sizes together in common.
         """
-        width = self.rule.shingle_words
-        sizes = self.sketches.join(crowd, "doc_id", "left_semi").groupBy("doc_id")
-        sizes = store(sizes.agg(F.sum("n_shingles").alias("n_shingles")), "crowd")
-        group_count = math.ceil(sizes.agg(F.sum("n_shingles")).first()[0] / _SHINGLES_PER_GROUP)
+        percent = self.rule.similarity_percent
+        members = crowd.join(self._private_shingles(crowd.select("doc_id", "size").distinct()), "doc_id", "left")
+        members = members.where(f"private IS NULL OR 100 * (size - private) >= {percent} * size")
+        smallest = members.groupBy("bucket").agg(F.expr("min(if(private IS NULL, 0, size)) AS smallest"))
+        hopeful = f"private IS NULL OR {100 + percent} * (size - private) >= {percent} * (size + smallest)"
+        return attach(members, smallest, ["bucket"], "inner").where(hopeful).select(*crowd.columns)
+
+    def _private_shingles(self, sizes: DataFrame) -> DataFrame:
+        """How many shingles of each given document no other one has. An id with several texts is left out."""
+        width, sizes = self.rule.shingle_words, store(sizes, "crowd")
+        group_count = math.ceil(sizes.agg(F.sum("size")).first()[0] / _SHINGLES_PER_GROUP)
 
         def send(piece: pa.RecordBatch) -> Iterator[dict]:
             sets = shingle_sets(piece["text"], width)
@@ -205,11 +214,9 @@ class _Search:
         texts = self.texts.join(broadcast_if_small(sizes.select("doc_id")), "doc_id", "left_semi")
         parcels = map_slices(texts, send, "group long, parcel binary")
         private = map_groups(parcels, ["group"], count_private, "doc_id long, private long")
-        # The bound holds for one text, so an id with several is never called a loner.
-        one_text = texts.groupBy("doc_id").count().where("count = 1")
-        counted = private.groupBy("doc_id").agg(F.sum("private").alias("private")).join(sizes, "doc_id")
-        hopeless = f"100 * (n_shingles - private) < {self.rule.similarity_percent} * n_shingles"
-        return store(counted.join(one_text, "doc_id").where(hopeless).select("doc_id"), "loners")
+        tallies = private.withColumn("texts", F.lit(0)).union(texts.selectExpr("doc_id", "0", "1"))
+        counted = tallies.groupBy("doc_id").sum("private", "texts").toDF(*tallies.columns)
+        return store(counted.where("texts = 1").drop("texts"), "private-shingles")
 
 
 def _with_both_ends(pairs: DataFrame, details: DataFrame) -> DataFrame:
@@ -219,51 +226,59 @@ def _with_both_ends(pairs: DataFrame, details: DataFrame) -> DataFrame:
     return pairs
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several groups. ``insiders`` belong to the largest group, ``main``."""
-    members = members.select("bucket", "doc_id", "component")
-    buckets = members.groupBy("bucket", "component").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("main"),
-        F.max("count").alias("insiders"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
+def _mixed_buckets(members: DataFrame, rule: SimilarityRule) -> DataFrame:
+    """The members of buckets with several groups, with the largest group, ``main``, and the number of ``outsiders``.
+
+    Insiders fill ``inner_blocks`` of a tile's half size, and outsiders ``outer_blocks``.
+    """
+    members = members.select("bucket", "doc_id", "component", "size")
+    weight = F.sum((F.col("size") + rule.sketch.size // 2) / rule.tile_shingles).alias("weight")
+    groups = members.groupBy("bucket", "component").agg(F.count("*").alias("rows"), weight)
+    largest = F.max(F.struct("rows", "component", "weight"))
+    buckets = groups.groupBy("bucket").agg(
+        largest["component"].alias("main"),
+        (F.sum("rows") - largest["rows"]).alias("outsiders"),
+        F.ceil(largest["weight"]).alias("inner_blocks"),
+        F.ceil(F.sum("weight") - largest["weight"]).alias("outer_blocks"),
     )
     return store(attach(members, buckets.where("outsiders > 0"), ["bucket"], "inner"), "mixed-buckets")
 
 
-def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+def _tiles(members: DataFrame) -> DataFrame:
     """Hash a bucket's outsiders, then its insiders, into blocks. A tile is two blocks, or one, with an outsider's."""
-    blocks = members.withColumns(
-        {"outer": F.ceil(F.col("outsiders") / tile_rows), "inner": F.ceil(F.col("insiders") / tile_rows)}
-    ).selectExpr(
+    inner, outer = "outer_blocks + pmod(xxhash64(doc_id), inner_blocks)", "pmod(xxhash64(doc_id), outer_blocks)"
+    blocks = members.selectExpr(
         "*",
-        "IF(component = main, `outer` + pmod(xxhash64(doc_id), `inner`), pmod(xxhash64(doc_id), `outer`)) AS block",
-        "explode(sequence(0, IF(component = main, `outer`, `outer` + `inner`) - 1)) AS other",
-    )
-    return blocks.selectExpr(
-        "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
-        "int(sign(block - other)) AS side",
-        "doc_id",
-        "component",
-        "n_shingles",
-        "registers",
+        f"IF(component = main, {inner}, {outer}) AS block",
+        "explode(sequence(0, outer_blocks + IF(component = main, 0, inner_blocks) - 1)) AS other",
     )
+    tile = "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile"
+    details = "doc_id", "component", "n_shingles", "registers", "text"
+    return blocks.selectExpr(tile, "int(sign(block - other)) AS side", *details)
 
 
-def _likely_in_tiles(batch: pa.RecordBatch, rule: SimilarityRule) -> Iterator[dict]:
+def _links_in_tiles(batch: pa.RecordBatch, rule: SimilarityRule) -> Iterator[dict]:
     """Compare side -1 of each tile with side 1, or the rows of a one-block tile, side 0, with those after them."""
-    tile, side, ids, component, sizes = (column.to_numpy() for column in batch.columns[:5])
-    registers, rows = _registers(batch["registers"]), np.arange(len(batch))
+    tile, side, ids, group, sizes = (column.to_numpy().copy() for column in batch.columns[:5])
+    registers, sets = _registers(batch["registers"]), ExactSets(batch["text"], rule.shingle_words)
     tile_ends, side_ends = (bounds[1:][owners(bounds)] for bounds in (run_bounds(tile), run_bounds(tile, side)))
+    rows, links = np.arange(len(batch)), []
     first_partner = np.where(side == 0, rows + 1, side_ends)
     partners = tile_ends - first_partner
     for start, end in pairwise(run_bounds(np.cumsum(partners) // _PAIRS_AT_ONCE)):
         a, b = np.repeat(rows[start:end], partners[start:end]), ranges(first_partner[start:end], partners[start:end])
-        apart = component[a] != component[b]
-        apart &= rule.reached(np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b]))
+        apart = (group[a] != group[b]) & rule.reached(np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b]))
         a, b = a[apart], b[apart]
         likely = _is_likely(rule, registers[a], registers[b], sizes[a], sizes[b])
-        a, b = ids[a[likely]], ids[b[likely]]
-        yield {"a": np.minimum(a, b), "b": np.maximum(a, b)}
+        a, b = a[likely], b[likely]
+        for first, last in pairwise(run_bounds(a)):
+            row, others = a[first], b[first:last]
+            others = others[group[others] != group[row]]
+            for other in others[rule.reached(*sets.overlaps(row, others))]:
+                if group[other] != group[row]:
+                    group[group == group[other]] = group[row]
+                    links.append((ids[row], ids[other]))
+    yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
 
 
 def _is_likely(

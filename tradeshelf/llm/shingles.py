@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from tradeshelf.llm.arrays import bounds_of, ranges, run_bounds
+from tradeshelf.llm.arrays import bounds_of, ranges, run_bounds, run_sums
 from tradeshelf.llm.words import NOT_SPACE, Words, window_codes, window_hashes
 
 
@@ -18,15 +18,25 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_distinct(hashes) for hashes in np.split(window_hashes(padded, width)[starts], bounds[1:-1])]
 
 
-def overlaps(left: pa.Array, right: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sizes of the intersection and union of each pair's shingle sets. Words are compared, not hashes."""
-    texts = pa.concat_arrays([left, right]).fill_null("").dictionary_encode()
-    words = Words.split(texts.dictionary, NOT_SPACE)
-    padded, starts, bounds = _lay_out(words.codes + 1, words.counts, width)
-    sets = [_distinct(codes) for codes in np.split(window_codes(padded, width)[starts], bounds[1:-1])]
-    pairs = [(sets[a], sets[b]) for a, b in texts.indices.to_numpy().reshape(2, -1).T]
-    common = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in pairs])
-    return common, np.array([len(a) + len(b) for a, b in pairs]) - common
+class ExactSets:
+    """The shingle sets of some texts, in codes that stand for the words themselves and not for their hashes."""
+
+    def __init__(self, texts: pa.Array, width: int):
+        encoded = texts.fill_null("").dictionary_encode()
+        words = Words.split(encoded.dictionary, NOT_SPACE)
+        padded, starts, bounds = _lay_out(words.codes + 1, words.counts, width)
+        sets = [_distinct(codes) for codes in np.split(window_codes(padded, width)[starts], bounds[1:-1])]
+        bounds, set_of_text = bounds_of([len(codes) for codes in sets]), encoded.indices.to_numpy()
+        self._codes, self._starts, self._sizes = np.concatenate(sets), bounds[set_of_text], np.diff(bounds)[set_of_text]
+        self._marks = np.zeros(len(padded), bool)
+
+    def overlaps(self, text: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of the intersections and unions of one text's set with those of others."""
+        own, sizes = self._codes[self._starts[text] :][: self._sizes[text]], self._sizes[others]
+        self._marks[own] = True
+        common = run_sums(self._marks[self._codes[ranges(self._starts[others], sizes)]], bounds_of(sizes))
+        self._marks[own] = False
+        return common, len(own) + sizes - common
 
 
 def _lay_out(values: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
