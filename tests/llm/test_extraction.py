@@ -21,8 +21,8 @@ def unmarked_page(site, number, *paragraphs):
     return f"<div>Home</div><div>About {site}</div>{body}<div>{prose(site, 30)} Page {number}</div>"
 
 
-@pytest.mark.parametrize("group_bytes", [2**20, 12_000])
-def test_a_hosts_template_goes_without_any_help_from_markup(spark, group_bytes):
+@pytest.mark.parametrize("group_pages", [1000, 20, 1])
+def test_a_hosts_template_goes_without_any_help_from_markup(spark, group_pages):
     articles = {n: [prose(n, 30), f"Short {n}", *[prose("quoted", 30)] * (n in (1, 2))] for n in range(120)}
     articles[5].append(prose("b", 30))
     rows = [
@@ -30,7 +30,7 @@ def test_a_hosts_template_goes_without_any_help_from_markup(spark, group_bytes):
         for n, paragraphs in articles.items()
         for site in ["a" if n < 115 else "b"]
     ]
-    result = extracted(spark, rows, group_bytes=group_bytes)
+    result = extracted(spark, rows, group_pages=group_pages)
     expected = [(n, "\n".join(paragraphs), 3) for n, paragraphs in articles.items()]
     assert table_rows(result, "page_id", "text", "n_template_blocks") == in_any_order(expected)
 
@@ -39,7 +39,8 @@ def test_inside_articles_only_what_nearly_all_pages_have_goes(spark):
     quote, plea = prose("quote", 20), prose("plea", 20)
     texts = {n: [prose(n, 20), *[quote] * (n % 2)] for n in range(12)}
     rows = [(n, "http://a.example/", f"<article><p>{'<p>'.join(texts[n])}<p>{plea}</article>") for n in texts]
-    assert table_rows(extracted(spark, rows), "page_id", "text") == in_any_order((n, "\n".join(texts[n])) for n in texts)
+    expected = in_any_order((n, "\n".join(texts[n])) for n in texts)
+    assert table_rows(extracted(spark, rows), "page_id", "text") == expected
 
 
 def test_odd_pages(spark):

@@ -1,34 +1,34 @@
 """Extracting the main text of web pages by removing what their host repeats.
 
-The words of a host's pages are concatenated and suffix-sorted. Equal runs of words then lie side by side, and a run
-that many distinct pages have is the host's template. Blocks covered by such runs go and the unique ones stay, which
-needs no help from the markup. Where the markup does name menus, adverts, comments or the article, that is believed as
-well, since rotating adverts and reader comments never repeat and a host may have a single page.
-
-A large host is hashed into groups of bounded size, each with its own suffix array. The thresholds are shares of a
-group's pages, so they mean the same for a part of a host as for the whole.
+The words of a host's distinct pages are concatenated and suffix-sorted. Equal runs of words then lie side by side, and
+a run that many pages have is the host's template. Blocks covered by such runs go and the unique ones stay, which needs
+no help from the markup. Where the markup does name menus, adverts, comments or the article, that is believed as well,
+since rotating adverts and reader comments never repeat and a host may have a single page.
+
+A large host is hashed into groups of bounded size, each with its own suffix array. A run that some share of the host's
+pages have reaches that share in at least one group, so the groups nominate runs, and those are then counted over all
+pages (Savasere, Omiecinski and Navathe, 1995). The result does not depend on the size of the groups.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.llm.arrays import bounds_of, covered, owners, ranges, room, run_bounds, run_sums
-from tradeshelf.llm.batches import map_groups, map_rows
+from tradeshelf.llm.batches import map_rows
 from tradeshelf.llm.html_blocks import Zone, visible_blocks
 from tradeshelf.llm.tables import store
-from tradeshelf.llm.words import NOT_SPACE, Words
+from tradeshelf.llm.words import NOT_SPACE, Words, window_hashes
 from tradeshelf.operators.joins import attach, broadcast_if_small
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
+_REMEMBERED_PAGES = 2**18
 
 
 @dataclass(frozen=True)
@@ -36,104 +36,161 @@ class TemplateRule:
     """When a run of words is a host's template.
 
     A run has ``run_words`` words or is a whole shorter block. It is template if ``min_pages`` distinct pages and
-    ``min_share`` of all have it. Articles quote one another, so inside marked content the stricter pair of limits
-    holds. A block goes if template covers ``min_cover`` of its words. ``group_bytes`` of HTML share a suffix array.
+    ``min_percent`` of all have it. Articles quote one another, so inside marked content the stricter pair of limits
+    holds. A block goes if template covers ``min_cover`` of its words. About ``group_pages`` share a suffix array.
     """
 
     run_words: int = 8
     min_pages: int = 2
-    min_share: float = 0.3
+    min_percent: int = 30
     content_min_pages: int = 8
-    content_min_share: float = 0.8
+    content_min_percent: int = 80
     min_cover: float = 0.5
-    group_bytes: int = 2 * 2**20
+    group_pages: int = 200
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """One row per row of ``pages``: its ``page_id`` and ``url``, the main ``text`` of its whole ``html``, ``n_chars``,
-    and ``n_template_blocks``, the number of blocks that were found to be its host's template.
+    """The ``page_id``, ``url`` and main ``text`` of each row of ``pages``, from its whole ``html``.
+
+    Blocks are joined in page order by line breaks. ``n_chars`` is the text's length, and ``n_template_blocks`` counts
+    the blocks that only their host's repeats gave away.
 
-    Blocks are joined in page order by line breaks. Null or empty html gives an empty text. Pages with the same content
-    count as one, so repeated rows do not erase each other. A page without a host is judged by its markup alone. Other
-    columns are not read, and no rows give no rows.
+    Null or empty html gives an empty text. Pages with the same content count as one, so repeated rows do not erase
+    each other. A page without a host is judged by its markup alone. Other columns are not read. No rows give no rows.
     """
-    hosted = pages.select("page_id", "url", "html").toDF("page_id", "url", "html")
-    hosted = hosted.withColumn("host", F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")))
-    weight = F.coalesce(F.octet_length("html"), F.lit(0)) + F.coalesce(F.octet_length("url"), F.lit(0)) + 64
-    hosts = hosted.groupBy("host").agg(F.ceil(F.sum(weight) / rule.group_bytes).alias("groups"))
-    sized = attach(hosted, broadcast_if_small(store(hosts.where("groups > 1"), "large-hosts")), ["host"])
-    identity = f"page_id {hosted.schema['page_id'].dataType.simpleString()}, url string"
-    parsed = map_rows(sized, _parse, f"group long, {identity}, has_host boolean, content long, blocks binary")
-    result = f"{identity}, text string, n_chars long, n_template_blocks long"
-    return map_groups(parsed, ["group"], lambda batch: _extract(batch, rule), result)
-
-
-def _parse(pages: Iterator[dict]) -> Iterator[dict]:
-    """Reduce each page to its compressed blocks before the shuffle, and choose its group."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+
+    def extract(rows: Iterator[dict]) -> Iterator[dict]:
+        for page in rows:
+            blocks = _content_blocks(page["html"])
+            unique = _without_template(blocks, page["runs"], page["content_runs"], rule) if page["runs"] else blocks
+            best_zone = max((zone for zone, _ in unique), default=None)
+            text = "\n".join(text for zone, text in unique if zone == best_zone)
+            figures = {"n_chars": len(text), "n_template_blocks": len(blocks) - len(unique)}
+            yield {"page_id": page["page_id"], "url": page["url"], "text": text, **figures}
+
+    hosted = attach(_with_host(pages), broadcast_if_small(host_templates(pages, rule)), ["host"])
+    page_id = f"page_id {hosted.schema['page_id'].dataType.simpleString()}"
+    return map_rows(hosted, extract, f"{page_id}, url string, text string, n_chars long, n_template_blocks long")
+
+
+def host_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
+    """Each ``host`` that has a template, with the hashes of its ``runs`` and of the stricter ``content_runs``."""
+    hosted = _with_host(pages).where("host IS NOT NULL")
+    sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / rule.group_pages).alias("groups"))
+    sized = attach(hosted, broadcast_if_small(store(sizes.where("groups > 1"), "large-hosts")), ["host"])
+    sized = sized.selectExpr("host", "html", "coalesce(groups, 1) AS groups")
+    contents = map_rows(sized, _distinct_contents, "host string, group long, groups long, content binary")
+
+    def nominate(group: pa.Table) -> pa.Table:
+        runs = _GroupStream(group["content"], rule.run_words).frequent_runs(rule, group["groups"][0].as_py())
+        return group.select(["host", "groups"]).take(np.zeros(len(runs), int)).append_column("run", pa.array(runs))
+
+    def count(group: pa.Table, nominated: pa.Table) -> pa.Table:
+        runs, holders = np.sort(nominated["run"].to_numpy()), np.zeros(len(nominated), np.int64)
+        if len(group) and len(runs):
+            holders = _GroupStream(group["content"], rule.run_words).holders(runs)
+        # The row without a run carries the number of distinct pages.
+        counts = {"run": pa.array([None, *runs], pa.int64()), "pages": [len(group["content"].unique()), *holders]}
+        return pa.table({"host": pa.repeat((group if len(group) else nominated)["host"][0], len(runs) + 1), **counts})
+
+    nominees = contents.groupBy("host", "group").applyInArrow(nominate, "host string, groups long, run long").distinct()
+    ballots = nominees.selectExpr("host", "explode(sequence(0, groups - 1)) AS group", "run").groupBy("host", "group")
+    votes = contents.groupBy("host", "group").cogroup(ballots).applyInArrow(count, "host string, run long, pages long")
+    totals = votes.groupBy("host", "run").agg(F.sum("pages").alias("pages"))
+    hosts = totals.groupBy("host").agg(F.max("pages").alias("total"), F.collect_list(F.struct("*")).alias("counts"))
+
+    def runs_in(least: int, percent: int) -> str:
+        return f"array_compact(filter(counts, c -> c.pages >= {least} AND 100 * c.pages >= {percent} * total).run)"
+
+    templates = hosts.selectExpr(
+        "host",
+        f"{runs_in(rule.min_pages, rule.min_percent)} AS runs",
+        f"{runs_in(rule.content_min_pages, rule.content_min_percent)} AS content_runs",
+    )
+    return store(templates.where("size(runs) > 0"), "templates")
+
+
+def _with_host(pages: DataFrame) -> DataFrame:
+    host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
+    return pages.select("page_id", "url", "html", host).toDF("page_id", "url", "html", "host")
+
+
+def _content_blocks(html: str | None) -> list[tuple[Zone, str]]:
+    return [(zone, text) for zone, text in visible_blocks(html or "") if zone > Zone.FURNITURE]
+
+
+def _distinct_contents(pages: Iterator[dict]) -> Iterator[dict]:
+    """Each page's compressed text and group. Copies share a group, so a task sends only one of them."""
+    compress, sent = zstandard.ZstdCompressor(level=1).compress, set()
     for page in pages:
-        blocks = visible_blocks(page["html"] or "")
-        best_zone = max((zone for zone, _ in blocks), default=None)
-        part = _hash(f"{page['page_id']} {page['url']}") % (page["groups"] or 1)
-        yield {
-            "group": _hash(f"{page['host']} {part}"),
-            "page_id": page["page_id"],
-            "url": page["url"],
-            "has_host": page["host"] is not None,
-            "content": _hash("\n".join(text for zone, text in blocks if zone == best_zone)),
-            "blocks": compress("\n".join(f"{zone:d}{text}" for zone, text in blocks).encode()),
-        }
-
-
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
-
-
-def _extract(batch: pa.RecordBatch, rule: TemplateRule) -> Iterator[dict]:
-    expand = zstandard.ZstdDecompressor().decompress
-    for start, end in pairwise(run_bounds(batch["group"].to_numpy())):
-        pages = batch[start:end]
-        lines = [expand(packed).splitlines() for packed in pages["blocks"].to_pylist()]
-        bounds = bounds_of([len(page) for page in lines])
-        zones = np.array([int(line[:1]) for page in lines for line in page], int)
-        blocks = pa.array([line[1:] for page in lines for line in page], pa.string())
-        versions, page_of_block = pages["content"].dictionary_encode(), owners(bounds)
-        version_of_block = versions.indices.to_numpy().astype(np.int64)[page_of_block]
-
-        usual = max(rule.min_pages, rule.min_share * len(versions.dictionary))
-        strict = max(rule.content_min_pages, rule.content_min_share * len(versions.dictionary))
-        template = _template_blocks(blocks, version_of_block, np.where(zones > Zone.UNMARKED, strict, usual), rule)
-        template &= pages["has_host"][0].as_py()
-
-        best_zones = np.full(len(pages), Zone.UNMARKED)
-        np.maximum.at(best_zones, page_of_block[~template], zones[~template])
-        kept = ~template & (zones == best_zones[page_of_block])
-        kept_blocks = pa.ListArray.from_arrays(bounds_of(run_sums(kept, bounds)).astype(np.int32), blocks.filter(kept))
-        text = pc.binary_join(kept_blocks, "\n")
-        yield {
-            "page_id": pages["page_id"],
-            "url": pages["url"],
-            "text": text,
-            "n_chars": pc.utf8_length(text),
-            "n_template_blocks": run_sums(template, bounds),
-        }
-
-
-def _template_blocks(blocks: pa.Array, pages: np.ndarray, needed: np.ndarray, rule: TemplateRule) -> np.ndarray:
-    """Which blocks are mostly covered by runs that at least their ``needed`` number of distinct pages have."""
-    words = Words.split(blocks, NOT_SPACE, lower=False)
-    # Padding lets a block shorter than a run match, but only as a whole.
-    bounds = bounds_of(np.maximum(words.counts, rule.run_words))
-    stream = np.zeros(bounds[-1], np.int64)
-    stream[ranges(bounds[:-1], words.counts)] = words.codes + 1
-
-    suffixes, prefixes = _sort_suffixes(stream, rule.run_words)
-    suffixes = suffixes[room(bounds)[suffixes] >= rule.run_words]
-    runs, block_of = prefixes[suffixes], owners(bounds)[suffixes]
-    sightings = np.sort(runs << 32 | pages[block_of])
-    page_counts = np.bincount(sightings[run_bounds(sightings)[:-1]] >> 32)
-    starts = suffixes[page_counts[runs] >= needed[block_of]]
-    return run_sums(covered(starts, starts + rule.run_words, len(stream)), bounds) >= rule.min_cover * np.diff(bounds)
+        content = "\n".join(text for _, text in _content_blocks(page.pop("html"))).encode()
+        digest = xxhash.xxh3_128_intdigest(f"{page['host']} ".encode() + content)
+        if len(sent) >= _REMEMBERED_PAGES:
+            sent.clear()
+        if content and digest not in sent:
+            sent.add(digest)
+            yield page | {"group": digest % page["groups"], "content": compress(content)}
+
+
+def _without_template(
+    blocks: list[tuple[Zone, str]], runs: list[int], content_runs: list[int], rule: TemplateRule
+) -> list[tuple[Zone, str]]:
+    stream = _Stream([text.encode() for _, text in blocks], rule.run_words)
+    marked = np.array([zone > Zone.UNMARKED for zone, _ in blocks], bool)[stream.block_of[stream.starts]]
+    hashes = stream.run_hashes()[stream.starts]
+    starts = stream.starts[np.where(marked, np.isin(hashes, content_runs), np.isin(hashes, runs))]
+    cover = run_sums(covered(starts, starts + rule.run_words, stream.bounds[-1]), stream.bounds)
+    return [block for block, share in zip(blocks, cover / np.diff(stream.bounds)) if share < rule.min_cover]
+
+
+class _Stream:
+    """The words of some blocks in a row. Padding lets a block shorter than a run be one, but only as a whole."""
+
+    def __init__(self, blocks: list[bytes], run_words: int):
+        self.run_words = run_words
+        self.words = Words.split(pa.array(blocks, pa.large_binary()), NOT_SPACE, lower=False)
+        self.bounds = bounds_of(np.maximum(self.words.counts, run_words))
+        self.block_of, self.starts = owners(self.bounds), np.flatnonzero(room(self.bounds) >= run_words)
+
+    def run_hashes(self) -> np.ndarray:
+        """A name for the run at each position that is the same in every task."""
+        hashes = self._padded(self.words.vocabulary_hashes()[self.words.codes])
+        return window_hashes(hashes, self.run_words).view(np.int64)
+
+    def _padded(self, values: np.ndarray) -> np.ndarray:
+        stream = np.zeros(self.bounds[-1], values.dtype)
+        stream[ranges(self.bounds[:-1], self.words.counts)] = values
+        return stream
+
+
+class _GroupStream(_Stream):
+    """The stream of the distinct pages of one group."""
+
+    def __init__(self, contents: pa.ChunkedArray, run_words: int):
+        expand = zstandard.ZstdDecompressor().decompress
+        pages = [expand(content).split(b"\n") for content in contents.unique().to_pylist()]
+        super().__init__([block for page in pages for block in page], run_words)
+        self.page_count, self.page_of = len(pages), owners(bounds_of([len(page) for page in pages]))[self.block_of]
+
+    def frequent_runs(self, rule: TemplateRule, groups: int) -> np.ndarray:
+        """The hashes of the runs that have the template's share of these pages, read off their suffix array."""
+        suffixes, prefixes = _sort_suffixes(self._padded(self.words.codes + 1), self.run_words)
+        suffixes = suffixes[room(self.bounds)[suffixes] >= self.run_words]
+        intervals = run_bounds(prefixes[suffixes])
+        pages = self._distinct_pages(owners(intervals), suffixes, len(intervals) - 1)
+        frequent = (100 * pages >= rule.min_percent * self.page_count) & ((pages >= rule.min_pages) | (groups > 1))
+        return self.run_hashes()[suffixes[intervals[:-1][frequent]]]
+
+    def holders(self, runs: np.ndarray) -> np.ndarray:
+        """How many pages have each of some sorted run hashes."""
+        hashes = self.run_hashes()[self.starts]
+        places = np.searchsorted(runs, hashes) % len(runs)
+        found = runs[places] == hashes
+        return self._distinct_pages(places[found], self.starts[found], len(runs))
+
+    def _distinct_pages(self, runs: np.ndarray, positions: np.ndarray, run_count: int) -> np.ndarray:
+        sightings = np.sort(runs << 32 | self.page_of[positions])
+        return np.bincount(sightings[run_bounds(sightings)[:-1]] >> 32, minlength=run_count)
 
 
 def _sort_suffixes(stream: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
