@@ -25,7 +25,7 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_order(spark):
         "again": [(1, "delta", "assistant", "bad"), (2, "regenerate", None, None), (3, "delta", None, "good")],
         "deleted": [(1, "message", "user", "oops"), (2, "delete", None, None), (3, "delta", None, "late")],
         "restored": [(1, "message", "user", "a"), (2, "delete", None, None), (3, "edit", "system", "b")],
-        "tied": [(1, "delta", None, "c"), (1, "delta", None, "b"), (1, "message", None, "z"), (None, "edit", None, "x")],
+        "tied": [*((1, "delta", None, text) for text in "cb"), (1, "message", None, "z"), (None, "edit", None, "x")],
         "headless": [(1, "delta", None, "a"), (2, "delta", None, None), (3, "ping", None, "x"), (4, None, None, "y")],
     }
     events = [(1, 0, name, *event) for name, history in histories.items() for event in history]

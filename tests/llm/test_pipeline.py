@@ -63,7 +63,8 @@ def sha256(data):
 
 
 def test_document_jobs_equal_brute_force(spark, sample):
-    rows, items = read(spark, sample, "documents", "doc_id", "text"), read(spark, sample, "benchmark", "item_id", "text")
+    rows = read(spark, sample, "documents", "doc_id", "text")
+    items = read(spark, sample, "benchmark", "item_id", "text")
     ids, texts = zip(*rows)
     assert table_rows(queries.near_duplicate_groups(spark, sample)) == in_any_order(brute_force.near_duplicates(rows))
     assert table_rows(queries.repeated_passages(spark, sample)) == in_any_order(

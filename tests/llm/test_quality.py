@@ -16,7 +16,8 @@ UNCASED = str.maketrans("abdefhiklmnoprstuvzéü", "אבגדהוזחטיכלמנ
 def corpus(spark):
     rows = [(n, prose(n), "xx") for n in range(40)]
     rows += [(n, prose(n).lower().translate(UNCASED), None) for n in range(40, 60)]
-    return spark.createDataFrame([*rows, (60, None, "xx"), (61, prose(61), "rare")], "doc_id long, text string, lang string")
+    rows += [(60, None, "xx"), (61, prose(61), "rare")]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string")
 
 
 @pytest.fixture(scope="module")

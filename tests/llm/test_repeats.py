@@ -22,8 +22,8 @@ def test_suffix_array_equals_sorting_the_suffixes(symbols, copies):
 
 def tricky_documents():
     draw, base, digits = random.Random(2), prose("base", 300), "".join(map(str, range(100, 200)))
-    texts = [base, base, *(edited(base, seed, 6) for seed in range(25))]
-    texts += [digits, f"<{digits[:49]}>", f"<{digits[100:150]}>", digits[200:230], digits[230:260], prose("own", 30) * 3]
+    texts = [prose("own", 30) * 3, base, base, *(edited(base, seed, 6) for seed in range(25))]
+    texts += [digits, f"<{digits[:49]}>", f"<{digits[100:150]}>", digits[200:230], digits[230:260]]
     texts += ["a" * 9000, "a" * 60, "\0" * 70, "\0" * 49 + "x", "\0" * 50, "ab" * 3000 + "c", "ba" * 40]
     texts += ["".join(draw.choices(["a" * 9, "b" * 11], k=60)) for _ in range(15)]
     return [*zip(draw.sample(range(-100, 100), len(texts)), texts), *odd_documents(), (950, prose("long", 2000))]

@@ -88,8 +88,8 @@ _CLAUSES = {
         " of the Software."
     ],
     "isc-grant": [
-        f"Permission to use, copy, modify, {conjunction} distribute this software for any purpose with or without fee is"
-        " hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+        f"Permission to use, copy, modify, {conjunction} distribute this software for any purpose with or without fee"
+        " is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
         for conjunction in ("and", "and/or")
     ],
     "bsd-grant": [
@@ -114,8 +114,8 @@ _CLAUSES = {
     "gnu-free": [f"This {work} is free software:" for work in ("program", "library", "file")],
     **{
         f"gnu-grant:{spdx}": [
-            f"You can redistribute it and/or modify it under the terms of the GNU {title} Public License as published by"
-            f" the Free Software Foundation, either version {version} of the License, or (at your option) any later"
+            f"You can redistribute it and/or modify it under the terms of the GNU {title} Public License as published"
+            f" by the Free Software Foundation, either version {version} of the License, or (at your option) any later"
             " version."
         ]
         for spdx, (title, version) in _GNU_NOTICES.items()

@@ -24,7 +24,7 @@ from tradeshelf.llm.arrays import owners, ranges, run_bounds
 from tradeshelf.llm.batches import map_groups, map_slices, pack, unpack
 from tradeshelf.llm.set_sketch import REGISTER, JointLikelihood, SetSketch
 from tradeshelf.llm.shingles import ExactSets, shingle_sets
-from tradeshelf.llm.tables import store
+from tradeshelf.llm.tables import store, stores_its_result
 from tradeshelf.llm.words import text_bytes
 from tradeshelf.operators.components import connected_components
 from tradeshelf.operators.dedup import keep_first
@@ -62,6 +62,7 @@ class SimilarityRule:
         return (100 * common >= self.similarity_percent * union) & (union > 0)
 
 
+@stores_its_result
 def find_near_duplicates(documents: DataFrame, rule: SimilarityRule = SimilarityRule()) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -104,7 +105,7 @@ def drop_near_duplicates(documents: DataFrame, rule: SimilarityRule = Similarity
     dropped = find_near_duplicates(documents, rule).where("NOT kept").select("doc_id")
     rows = documents.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     first = rows.selectExpr("*", "row_number() OVER (PARTITION BY doc_id ORDER BY row.text NULLS LAST) AS place")
-    kept = first.where("place = 1").join(store(dropped, "dropped-ids"), "doc_id", "left_anti")
+    kept = first.where("place = 1").join(dropped, "doc_id", "left_anti")
     return kept.select("row.*").union(documents.where("doc_id IS NULL"))
 
 

@@ -18,7 +18,7 @@ from tradeshelf.llm.arrays import SPANS, flat_spans, owners, room, run_bounds, r
 from tradeshelf.llm.batches import annotate, map_groups
 from tradeshelf.llm.passages import shared_passages
 from tradeshelf.llm.suffix_array import suffix_array
-from tradeshelf.llm.tables import store
+from tradeshelf.llm.tables import store, stores_its_result
 from tradeshelf.llm.words import outside_spans, text_bytes
 from tradeshelf.operators.dedup import keep_first
 from tradeshelf.operators.joins import attach, broadcast_if_small
@@ -50,7 +50,7 @@ def find_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> DataF
         F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), F.struct("*").alias("row")
     )
     texts = keyed.where("doc_id IS NOT NULL").select("doc_id", "row_key", F.col("row.text").alias("text"))
-    spans = store(_removed_spans(texts, rule), "repeats")
+    spans = _removed_spans(texts, rule)
     joined = attach(keyed, spans, ["doc_id", "row_key"])
     marked = joined.select(F.inline(F.array(F.col("row").withField("removed_spans", F.col("spans")))))
     added = f"removed_spans {SPANS}, kept_bytes binary, kept_text string"
@@ -68,6 +68,7 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> Dat
     return left.select(F.inline(F.array(F.col("others").withField("text", F.col("kept_text")))))
 
 
+@stores_its_result
 def _removed_spans(texts: DataFrame, rule: RepeatRule) -> DataFrame:
     """For each document that loses something, ``spans`` that may overlap."""
     passages = store(shared_passages(texts, rule.window_bytes, rule.shard_bytes), "passages")

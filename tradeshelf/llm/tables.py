@@ -1,12 +1,18 @@
 """The corpus tables, and the intermediate tables that the operators keep on shared storage."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeshelf.storage import materialize, size_in_bytes
+from tradeshelf.storage import materialize, release, size_in_bytes
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROW_GROUP_BYTES = 128 * 2**20
 
+_intermediates: ContextVar[list[DataFrame]] = ContextVar("intermediates")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a folder, with whatever columns it has."""
@@ -34,6 +40,27 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     before = settings.get(SHUFFLE_CLEANUP_SETTING)
     settings.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows, label)
+        table = materialize(rows, label)
     finally:
         settings.set(SHUFFLE_CLEANUP_SETTING, before)
+    _intermediates.get([]).append(table)
+    return table
+
+
+def stores_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a step :func:`store` what it returns, and then free the tables that it stored on the way."""
+
+    @wraps(step)
+    def run(*arguments: object, **named: object) -> DataFrame:
+        own: list[DataFrame] = []
+        outer = _intermediates.set(own)
+        try:
+            result = store(step(*arguments, **named), step.__name__.strip("_"))
+            own.pop()
+        finally:
+            _intermediates.reset(outer)
+            release(*own)
+        _intermediates.get([]).append(result)
+        return result
+
+    return run

@@ -75,11 +75,11 @@ def parse_record(record: bytes) -> dict:
     payload = rest[:size].partition(_BLANK_LINE)[2] if fields["WARC-Type"] == "response" else None
     if rest[size:] != _BLANK_LINE or payload is not None and payload_digest(payload) != digest:
         raise ValueError(f"record {fields['WARC-Record-ID']} is damaged")
-    target = fields["WARC-Target-URI"]
+    target = None if fields["WARC-Target-URI"] == NO_ADDRESS else fields["WARC-Target-URI"]
     page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
     return {
         "page_id": page_id,
-        "url": unquote(fields["Page-Address"]) if "Page-Address" in fields else None if target == NO_ADDRESS else target,
+        "url": unquote(fields["Page-Address"]) if "Page-Address" in fields else target,
         "record_type": fields["WARC-Type"],
         "refers_to": refers_to,
         "refers_to_url": fields.get("WARC-Refers-To-Target-URI"),
