@@ -14,6 +14,7 @@ from tradeshelf.llm.near_duplicates import drop_near_duplicates
 from tradeshelf.llm.quality import drop_low_quality
 from tradeshelf.llm.repeats import remove_repeats
 from tradeshelf.llm.tables import read_table, read_texts, store
+from tradeshelf.storage import release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each one's result is written as Parquet and read by the next."""
     docs = read_texts(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        previous, docs = docs, store(stage(spark, docs, sf_dir), name)
+        release(previous)
     return docs
