@@ -110,6 +110,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch for batch in batches if len(batch)):
             yield pa.record_batch([_as_arrow(columns[field.name], field.type) for field in fields], schema=fields)
+        # The worker is reused, and would otherwise keep the peak of every task that it has run.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, declared)
 

@@ -21,6 +21,7 @@ from tradeshelf.llm.batches import annotate, broadcast
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
+_ENCODED = "token_ids binary, n_tokens long"
 
 # The split pattern that goes with the rank files: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -102,12 +103,7 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     encoded alone, repeated or not, and no rows give no rows.
     """
     shared = broadcast(documents.sparkSession, tokenizer)
-
-    def compute(texts: pa.Array) -> dict:
-        packed = [shared.value.encode(text or "") for text in texts.to_pylist()]
-        return {"token_ids": packed, "n_tokens": [len(ids) // ID_TYPE.itemsize for ids in packed]}
-
-    return annotate(documents, ["text"], compute, "token_ids binary, n_tokens long")
+    return annotate(documents, ["text"], lambda texts: _encoded(texts, shared.value), _ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -122,3 +118,23 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         return {"decoded": [shared.value.decode(packed or b"") for packed in token_ids.to_pylist()]}
 
     return annotate(encoded, ["token_ids"], compute, "decoded binary")
+
+
+def encode_checked(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """As :func:`encode`, and add ``round_trips``, which says that the ids decode to the text.
+
+    This takes one Python worker per task, where :func:`encode` followed by :func:`decode` takes two.
+    """
+    shared = broadcast(documents.sparkSession, tokenizer)
+
+    def compute(texts: pa.Array) -> dict:
+        encoded = _encoded(texts, shared.value)
+        pairs = zip(map(shared.value.decode, encoded["token_ids"]), texts.cast(pa.large_binary()).to_pylist())
+        return encoded | {"round_trips": [decoded == (text or b"") for decoded, text in pairs]}
+
+    return annotate(documents, ["text"], compute, f"{_ENCODED}, round_trips boolean")
+
+
+def _encoded(texts: pa.Array, tokenizer: Tokenizer) -> dict:
+    packed = [tokenizer.encode(text or "") for text in texts.to_pylist()]
+    return {"token_ids": packed, "n_tokens": [len(ids) // ID_TYPE.itemsize for ids in packed]}
