@@ -8,7 +8,7 @@ rows; other columns pass through whatever their names, and no documents give no
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeshelf.llm.bpe import Tokenizer, decode, encode
+from tradeshelf.llm.bpe import Tokenizer, encode_checked
 from tradeshelf.llm.decontamination import drop_contaminated
 from tradeshelf.llm.near_duplicates import drop_near_duplicates
 from tradeshelf.llm.quality import drop_low_quality
@@ -39,9 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trips``, which says that the ids decode to the text."""
-    tokenizer = Tokenizer()
-    decoded = decode(encode(docs, tokenizer), tokenizer)
-    return decoded.withColumn("round_trips", F.expr("decoded = binary(coalesce(text, ''))")).drop("decoded")
+    return encode_checked(docs, Tokenizer())
 
 
 STAGES = [
