@@ -99,14 +99,20 @@ def _anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int) -> _Runs:
     return _Runs(row[inside], start[inside], end[inside], anchor[inside])
 
 
-def _window_anchors(data: np.ndarray, window: int) -> np.ndarray:
-    length = round(ANCHOR_SHARE * window)
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes, eight or more, that start at each position."""
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * GOLDEN
     eights ^= eights >> 32
-    least = eights[length - 8 :].copy()
+    hashes = eights[length - 8 :].copy()
     for step in range(0, length - 8, 8):
-        least *= GOLDEN
-        least += eights[step : step + len(least)]
+        hashes *= GOLDEN
+        hashes += eights[step : step + len(hashes)]
+    return hashes
+
+
+def _window_anchors(data: np.ndarray, window: int) -> np.ndarray:
+    length = round(ANCHOR_SHARE * window)
+    least = string_hashes(data, length)
     choices, known = window - length + 1, 1
     while known < choices:
         step = min(known, choices - known)

@@ -14,17 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeshelf.llm.arrays import SPANS, flat_spans, owners, room, run_bounds, run_sums, span_lists
+from tradeshelf.llm.arrays import SPANS, covered, flat_spans, owners, room, run_bounds, span_lists
 from tradeshelf.llm.batches import annotate, map_groups
-from tradeshelf.llm.passages import shared_passages
+from tradeshelf.llm.passages import shared_passages, string_hashes
 from tradeshelf.llm.suffix_array import suffix_array
 from tradeshelf.llm.tables import store, stores_its_result
 from tradeshelf.llm.words import outside_spans, text_bytes
 from tradeshelf.operators.dedup import keep_first
 from tradeshelf.operators.joins import attach, broadcast_if_small
 
-# Small blocks share one suffix array of about this size, which stays in a core's cache.
-SORTED_AT_ONCE = 2**13
+# Small blocks share one suffix array of up to about this size, which stays in a core's cache.
+SORTED_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -96,29 +96,31 @@ def _removed_spans(texts: DataFrame, rule: RepeatRule) -> DataFrame:
 
 def _judge_blocks(passages: pa.RecordBatch, window: int) -> Iterator[dict]:
     """For each distinct passage, the spans that even its first document loses."""
-    first_docs, blocks = passages["first_doc"].to_numpy(), run_bounds(passages["home"].to_numpy())
-    # Sorting can only find an earlier document in a block that has more than one.
-    mixed = np.minimum.reduceat(first_docs, blocks[:-1]) < np.maximum.reduceat(first_docs, blocks[:-1])
-    sizes = run_sums(np.diff(text_bytes(passages["bytes"])[1]), blocks) * mixed
-    block_of_row = owners(blocks)
-    contested = np.flatnonzero(mixed[block_of_row])
-    settled = passages.filter(~mixed[block_of_row])
-    yield {"passage": settled["passage"], "first_doc": settled["first_doc"], "spans": [[]] * len(settled)}
-    for start, end in pairwise(run_bounds((np.cumsum(sizes) // SORTED_AT_ONCE)[block_of_row[contested]])):
-        part = passages.take(contested[start:end])
-        spans = _windows_seen_earlier(part["bytes"], part["first_doc"].to_numpy(), window)
+    blocks = run_bounds(passages["home"].to_numpy())
+    block_starts = text_bytes(passages["bytes"])[1][blocks[:-1]]
+    for start, end in pairwise(blocks[run_bounds(block_starts // SORTED_AT_ONCE)]):
+        part = passages[start:end]
+        data, bounds = text_bytes(part["bytes"])
+        rows = owners(bounds)
+        places = _windows_seen_earlier(data, room(bounds) >= window, part["first_doc"].to_numpy()[rows], window)
+        starts = places - bounds[rows[places]]
+        spans = span_lists(rows[places], starts, starts + window, len(part))
         yield {"passage": part["passage"], "first_doc": part["first_doc"], "spans": spans}
 
 
-def _windows_seen_earlier(passages: pa.Array, doc_ids: np.ndarray, window: int) -> pa.ListArray:
-    data, bounds = text_bytes(passages)
-    suffixes = suffix_array(data)
-    suffixes = suffixes[room(bounds)[suffixes] >= window]
+def _windows_seen_earlier(data: np.ndarray, is_window: np.ndarray, doc_ids: np.ndarray, window: int) -> np.ndarray:
+    """The positions of the windows that a smaller id also has, given each byte's id."""
+    # A window whose hash is unique has no equal, so bytes that lie in no other window are left out of the sort.
+    places = np.flatnonzero(is_window)
+    _, hash_of_place, copies = np.unique(string_hashes(data, window)[places], return_inverse=True, return_counts=True)
+    places = places[copies[hash_of_place] > 1]
+    sorted_bytes = np.flatnonzero(covered(places, places + window, len(data)))
+
+    suffixes = sorted_bytes[suffix_array(data[sorted_bytes])]
+    suffixes = suffixes[np.isin(suffixes, places)]
     equal = run_bounds(np.ndarray(len(data) - window + 1, f"S{window}", data, strides=(1,))[suffixes])
-    rows = owners(bounds)[suffixes]
-    later = doc_ids[rows] > np.repeat(np.minimum.reduceat(doc_ids[rows], equal[:-1]), np.diff(equal))
-    starts = suffixes[later] - bounds[rows[later]]
-    return span_lists(rows[later], starts, starts + window, len(passages))
+    earliest = np.minimum.reduceat(doc_ids[suffixes], equal[:-1])
+    return suffixes[doc_ids[suffixes] > np.repeat(earliest, np.diff(equal))]
 
 
 def _judge_window_by_window(passages: DataFrame, window: int) -> DataFrame:
