@@ -54,10 +54,15 @@ def quantiles_sql(values: str, keys: Sequence[str], fractions: Mapping[str, floa
         same_cell = " AND ".join(f"c.{name} <=> w.{name}" for name in [*map(quoted, keys), cell])
         return f"SELECT c.*, w._total, w._before FROM candidates c JOIN {cells} w ON {same_cell}"
 
-    def interpolate(name: str, at: str) -> str:
-        lower, upper = f"max(if(_before <= {at}, value, NULL))", f"min(if(_before + n - 1 >= {at}, value, NULL))"
-        return f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * max({at} % 1)) AS {quoted(name)}"
-
+    neighbours = [
+        f"max(if(_before <= {at}, value, NULL)) AS _low{n}, min(if(_before + n - 1 >= {at}, value, NULL)) AS _high{n},"
+        f" max({at} % 1) AS _way{n}"
+        for n, at in enumerate(positions.values())
+    ]
+    quantiles = [
+        f"if(_low{n} = _high{n}, _low{n}, _low{n} + (_high{n} - _low{n}) * _way{n}) AS {quoted(name)}"
+        for n, name in enumerate(positions)
+    ]
     # The whole coarse grid has 4.3 million cells, which bounds the broadcast for any number of groups.
     return f"""
         WITH located AS (SELECT *, {_COARSE} FROM {values}),
@@ -78,8 +83,8 @@ def quantiles_sql(values: str, keys: Sequence[str], fractions: Mapping[str, floa
         ),
         fine AS ({wanted("fine_cells", "_fine")}),
         in_fine_cells AS ({candidates_in("fine", "_fine")})
-        SELECT {listed(*(interpolate(name, at) for name, at in positions.items()))}
-        FROM ({wanted("in_fine_cells", "value")}) GROUP BY ALL
+        SELECT {listed(*quantiles)}
+        FROM (SELECT {listed(*neighbours)} FROM ({wanted("in_fine_cells", "value")}) GROUP BY ALL)
     """
 
 

@@ -18,7 +18,6 @@ from tradeshelf.schemas import CLEAN_FIELDS
 from tradeshelf.storage import materialize
 
 PERCENTILES = {f"p{percent}": percent / 100 for percent in (10, 25, 50, 75, 90)}
-_GROUP = ["measure", "category_label"]
 # Columns with few values, whose combinations are few as well.
 _CLASSES = ("category_label", "region", "price_bucket", "supplier_maturity")
 
@@ -77,11 +76,11 @@ class Summaries:
         """``n``, ``mean``, ``std``, ``min``, ``max`` and the exact ``PERCENTILES`` per measure and category."""
         moments = {"n": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
         totals = {name: aggregate("value") for name, aggregate in moments.items()}
-        return summarize(self.values(*measures), _GROUP, "value", PERCENTILES, **totals)
+        return summarize(self.values(*measures), _keys(measures), "value", PERCENTILES, **totals)
 
     def histogram(self, bins: int, *measures: str) -> DataFrame:
         """Equal bins per measure and category."""
-        return histogram(self.values(*measures), _GROUP, F.col("value"), bins)
+        return histogram(self.values(*measures), _keys(measures), F.col("value"), bins)
 
     def values(self, *measures: str) -> DataFrame:
         """Each listing's ``value`` of each measure. One by category leaves out listings without a category."""
@@ -92,7 +91,8 @@ class Summaries:
             value = scale(F.col(field)).cast("double")
             return F.struct(F.lit(name).alias("measure"), label.alias("category_label"), value.alias("value"))
 
-        return self.cleaned.select(F.inline(F.array(*map(entry, measures)))).where("category_label IS NOT NULL")
+        entries = F.explode(F.array(*map(entry, measures))) if len(measures) > 1 else entry(*measures)
+        return self.cleaned.select(entries.alias("entry")).select("entry.*").where("category_label IS NOT NULL")
 
     def top_cities(self, k: int) -> DataFrame:
         """The ``k`` cities with the most listings."""
@@ -136,8 +136,9 @@ class SharedSummaries(Summaries):
         return self._once(Summaries.distribution, *together).where(F.col("measure").isin(*measures))
 
     def histogram(self, bins: int, *measures: str) -> DataFrame:
-        together = self.BINNED_ALIKE if set(measures) <= set(self.BINNED_ALIKE) else measures
-        return self._once(Summaries.histogram, bins, *together).where(F.col("measure").isin(*measures))
+        if not set(measures) <= set(self.BINNED_ALIKE):
+            return self._once(Summaries.histogram, bins, *measures)
+        return self._once(Summaries.histogram, bins, *self.BINNED_ALIKE).where(F.col("measure").isin(*measures))
 
     def top_cities(self, k: int) -> DataFrame:
         return self._once(Summaries.top_cities, k)
@@ -158,3 +159,9 @@ class SharedSummaries(Summaries):
 
 
 Batch = DataFrame | Summaries
+
+
+def _keys(measures: Sequence[str]) -> list[str]:
+    """The columns that tell the groups of some measures apart. A constant key would only cost shuffles."""
+    by_category = any(MEASURES[name].by_category for name in measures)
+    return ["measure"] * (len(measures) > 1) + ["category_label"] * by_category
