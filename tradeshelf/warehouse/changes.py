@@ -46,8 +46,9 @@ class MergedTable:
         start = self.draft.read(self.name)
         if not self.runs:
             return start
+        changes, layout = self.draft.read(self._changes), self.store.buckets.get(self.name)
         query = self._query("{start}", "{changes}")
-        return self.store.spark.sql(query, start=start, changes=self.draft.read(self._changes))
+        return self.store.spark.sql(query, start=start, changes=layout.arrange(changes) if layout else changes)
 
     def sql(self) -> str:
         """The current table as a query over its files, which any session can run."""
