@@ -37,9 +37,9 @@ def data_dir(request, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("in"), **makers[request.param]())
 
 
-def test_only_estimates_and_made_up_rows_lack_sql():
+def test_only_estimates_lack_sql():
     sketches = {"approx_price_quantiles", "approx_distinct_counts", "approx_frequent_keywords"}
-    others = {"predict_category", "estimate_missing_prices", "synthetic_listings"}
+    others = {"predict_category", "estimate_missing_prices"}
     assert {name for name in JOBS if not has_spec(name)} == sketches | others
 
 

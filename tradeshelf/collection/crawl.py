@@ -55,14 +55,18 @@ class Crawl:
         """The finished sessions with their counts of attempted, successful, skipped and failed pages."""
         return self.checkpoint.read("sessions")
 
-    def landed_batches(self) -> list[str]:
-        """The names of the batches that finished sessions have landed."""
-        return [str(row.session_no) for row in sorted(self.sessions().where("landed").collect())]
+    def landed_batches(self, label: str | None = None) -> list[str]:
+        """The batches landed by finished sessions: all of them, or those with the given label."""
+        sessions = sorted(self.sessions().where("landed").collect())
+        return [str(session.session_no) for session in sessions if label in (None, session.label)]
 
-    def listings(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """The listings of some of the :meth:`landed_batches`, by default of all."""
+    def listings(self, label: str | None = None) -> DataFrame:
+        """The listings of the :meth:`landed_batches`."""
+        return self.read_batches(self.landed_batches(label))
+
+    def read_batches(self, batches: Sequence[str]) -> DataFrame:
+        """The listings of some landed batches."""
         spark = self.checkpoint.spark
-        batches = self.landed_batches() if batches is None else batches
         folders = [batch_folder(self.landing_dir, batch) for batch in batches]
         return read_landed(spark, PAGE_LISTINGS, *folders) if folders else empty_table(spark, PAGE_LISTINGS)
 

@@ -182,7 +182,7 @@ def _collect_pages(state: RunState) -> dict:
         counts = crawl.collect(tables.read("crawl_targets"), tables.read("fetched_pages"), label=options.run_id)
     loaded = consumed_by_others(Warehouse(tables.spark, outputs.warehouse).store.draft(), options.run_id)
     state.crawl_batches = [batch for batch in crawl.landed_batches() if batch not in loaded]
-    state.raw = crawl.listings(state.crawl_batches)
+    state.raw = crawl.read_batches(state.crawl_batches)
     return counts | {"batches": state.crawl_batches}
 
 
