@@ -1,6 +1,7 @@
 """Suffix sorting and the removal of repeats equal their brute-force versions."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, in_any_order, odd_documents, prose, table_rows, with_clashing_columns
+from tradeshelf.llm.passages import _SIGHTING, _circles, _report
 from tradeshelf.llm.repeats import RepeatRule, find_repeats, remove_repeats
 from tradeshelf.llm.suffix_array import suffix_array
 
@@ -31,8 +33,12 @@ def tricky_documents():
 
 @pytest.mark.parametrize(
     "rule",
-    [RepeatRule(), RepeatRule(shard_bytes=50_000, block_bytes=1500), RepeatRule(window_bytes=14)],
-    ids=["default", "many shards and crowded blocks", "short window"],
+    [
+        pytest.param(RepeatRule(), id="default"),
+        pytest.param(RepeatRule(shard_bytes=50_000, block_bytes=1500), id="many shards and crowded blocks"),
+        pytest.param(RepeatRule(shard_bytes=5000, fan_in=4), id="several rounds of reports"),
+        pytest.param(RepeatRule(window_bytes=14), id="short window"),
+    ],
 )
 def test_removed_bytes_equal_brute_force(spark, rule):
     rows = tricky_documents()
@@ -43,6 +49,15 @@ def test_removed_bytes_equal_brute_force(spark, rule):
     ) == in_any_order((doc_id, spans, kept, "mine") for (doc_id, _), (spans, kept) in expected)
 
 
+@pytest.mark.parametrize(("shards", "fan_in"), [(1, 2), (9, 3), (10, 3), (1000, 32)])
+def test_reports_of_an_anchor_in_every_shard_meet_without_piling_up(shards, fan_in):
+    sighting, holders = np.array([(123_456_789, 0, False)], _SIGHTING), range(shards)
+    for circle in _circles(shards, fan_in):
+        holders = Counter(_report(sighting, holder, circle)["receiver"][0].as_py() for holder in holders)
+        assert max(holders.values()) <= fan_in
+    assert len(holders) == 1
+
+
 def test_texts_stay_valid_and_emptied_documents_go(spark):
     shared = "x" * 60
     rows = [(1, f"é{shared}é"), (2, f"a©{shared}èb"), (3, shared), (4, None), (5, "")]

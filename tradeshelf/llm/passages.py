@@ -5,18 +5,20 @@ anchors and neighbouring windows mostly share one. An anchor's *home* is a stret
 whose anchor is in one document only cannot repeat across documents; all others are sent to their anchor's home. The
 windows of a copied text have the same home and so travel together, as one *passage*.
 
-Documents are hashed into shards of bounded size, and a shard reports each anchor once. A text that is in a third of all
-documents therefore costs one record per shard instead of piling up in a task.
+Documents are hashed into shards of bounded size, and a shard reports each anchor once. Reports are merged in rounds, in
+each of which a receiver hears from a bounded number of senders, and the answers travel back the same way. A text that
+is in a third of all documents therefore never piles up in a task, and parcels stay full however many shards there are.
 """
 
 import hashlib
 import math
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tradeshelf.llm.arrays import GOLDEN, mix, owners, ranges, run_bounds
@@ -44,7 +46,7 @@ class _Runs(NamedTuple):
     anchor: np.ndarray
 
 
-def shared_passages(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+def shared_passages(texts: DataFrame, window: int, shard_bytes: int, fan_in: int) -> DataFrame:
     """The passages of ``texts`` (``doc_id``, ``text``, and ``row_key``, a hash of both) that other documents may have.
 
     Each row has the document's keys, the passage's ``start`` and ``bytes``, its ``home``, and a digest of those two as
@@ -52,8 +54,11 @@ def shared_passages(texts: DataFrame, window: int, shard_bytes: int) -> DataFram
     """
     if window < 14:
         raise ValueError("a window must have at least 14 bytes")
+    if fan_in < 2:
+        raise ValueError("a receiver must merge at least 2 reports")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shard_count = math.ceil(total / shard_bytes)
+    first_circle, *wider_circles = _circles(shard_count, fan_in)
     # Anchors keep just enough bits to make a chance collision rare. It would only add a needless passage.
     spare_bits = max(64 - total.bit_length() - 10, 1)
 
@@ -66,17 +71,15 @@ def shared_passages(texts: DataFrame, window: int, shard_bytes: int) -> DataFram
         _, bounds, runs = runs_of(shard)
         stretches = (runs.start - bounds[runs.row]) // HOME_BYTES
         homes = (shard["row_key"].to_numpy()[runs.row] >> _STRETCH_BITS << _STRETCH_BITS) + stretches
-        sightings = _one_per_anchor(runs.anchor, homes, runs.row)
-        return _parcels(sightings, sightings["anchor"] % shard_count, key[0].as_py())
+        return _report(_one_per_anchor(runs.anchor, homes, runs.row), key[0].as_py(), first_circle)
 
     def cut(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        return _cut_passages(shard, *runs_of(shard), unpack(answers["parcel"].to_pylist(), _SIGHTING)[0], window)
+        return _cut_passages(shard, *runs_of(shard), _opened(answers)[0], window)
 
     def shards() -> DataFrame:
         return texts.withColumn("shard", F.pmod("row_key", F.lit(shard_count))).toDF(*texts.columns, "shard")
 
-    reports = shards().groupBy("shard").applyInArrow(report, _PARCELS)
-    answers = reports.groupBy("receiver").applyInArrow(_answer, _PARCELS)
+    answers = _answers(shards().groupBy("shard").applyInArrow(report, _PARCELS), wider_circles)
     schema = "doc_id long, row_key long, start int, home long, passage binary, bytes binary"
     return shards().groupBy("shard").cogroup(answers.groupBy("receiver")).applyInArrow(cut, schema)
 
@@ -135,17 +138,69 @@ def _one_per_anchor(anchors: np.ndarray, homes: np.ndarray, rows: np.ndarray) ->
     return sightings
 
 
-def _answer(key: tuple, reports: pa.Table) -> pa.Table:
-    """Tell each shard which of its anchors repeat, and where their homes are."""
-    sightings, counts = unpack(reports["parcel"].to_pylist(), _SIGHTING)
+def _circles(shard_count: int, fan_in: int) -> list[int]:
+    """How many shards have merged their reports after each round. There are as few rounds as ``fan_in`` allows."""
+    rounds = next(rounds for rounds in count(1) if fan_in**rounds >= shard_count)
+    growth = next(growth for growth in count(1) if growth**rounds >= shard_count)
+    return [growth**done for done in range(1, rounds + 1)]
+
+
+def _report(sightings: np.ndarray, sender: int, circle: int) -> pa.Table:
+    """Deal sightings out by anchor among the ``circle`` consecutive receivers that the sender is one of."""
+    return _parcels(sightings, sender // circle * circle + sightings["anchor"] % circle, sender)
+
+
+def _answers(reports: DataFrame, wider_circles: list[int]) -> DataFrame:
+    """Parcels that tell each sender of ``reports`` which of its anchors repeat, and where their homes are."""
+
+    def decide(key: tuple, received: pa.Table) -> pa.Table:
+        sightings, senders = _opened(received)
+        merged = _merged(sightings)
+        return _reply(sightings, senders, merged[merged["repeats"]], key[0].as_py())
+
+    def pass_on(key: tuple, received: pa.Table) -> pa.Table:
+        return _report(_merged(_opened(received)[0]), key[0].as_py(), wider_circles[0])
+
+    def pass_back(key: tuple, received: pa.Table, answers: pa.Table) -> pa.Table:
+        return _reply(*_opened(received), _opened(answers)[0], key[0].as_py())
+
+    def by_receiver() -> GroupedData:
+        return reports.toDF(*reports.columns).groupBy("receiver")
+
+    if not wider_circles:
+        return by_receiver().applyInArrow(decide, _PARCELS)
+    from_beyond = _answers(by_receiver().applyInArrow(pass_on, _PARCELS), wider_circles[1:])
+    return by_receiver().cogroup(from_beyond.groupBy("receiver")).applyInArrow(pass_back, _PARCELS)
+
+
+def _merged(sightings: np.ndarray) -> np.ndarray:
+    """One sighting per anchor from those of several senders, which speak for different documents."""
     anchors = np.ascontiguousarray(sightings["anchor"])
     order = np.argsort(anchors)
     bounds = run_bounds(anchors[order])
-    sizes = np.diff(bounds)
-    repeated = np.repeat(sizes > 1, sizes) | sightings["repeats"][order]
-    answers = sightings[order[repeated]]
-    answers["home"] = np.repeat(np.minimum.reduceat(sightings["home"][order], bounds[:-1]), sizes)[repeated]
-    return _parcels(answers, np.repeat(reports["sender"].to_numpy(), counts)[order[repeated]], key[0].as_py())
+    merged = sightings.take(order[bounds[:-1]])
+    merged["home"] = np.minimum.reduceat(sightings["home"][order], bounds[:-1])
+    merged["repeats"] |= np.diff(bounds) > 1
+    return merged
+
+
+def _reply(sightings: np.ndarray, senders: np.ndarray, repeated: np.ndarray, receiver: int) -> pa.Table:
+    """Give the sender of each sighting the entry that ``repeated`` has for its anchor, if any."""
+    found, entries = _look_up(sightings["anchor"], repeated)
+    return _parcels(entries, senders[found], receiver)
+
+
+def _look_up(anchors: np.ndarray, sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the anchors that have a sighting, and those sightings."""
+    places = pc.index_in(anchors.copy(), pa.array(sightings["anchor"].copy())).fill_null(-1).to_numpy()
+    found = np.flatnonzero(places >= 0)
+    return found, sightings.take(places[found])
+
+
+def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sightings in some parcels, and the sender of each."""
+    sightings, counts = unpack(parcels["parcel"].to_pylist(), _SIGHTING)
+    return sightings, np.repeat(parcels["sender"].to_numpy(), counts)
 
 
 def _parcels(sightings: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
@@ -158,9 +213,8 @@ def _cut_passages(
     shard: pa.Table, data: np.ndarray, bounds: np.ndarray, runs: _Runs, answers: np.ndarray, window: int
 ) -> pa.Table:
     """Join neighbouring runs of the same home into passages of at most ``PASSAGE_WINDOWS`` windows."""
-    answer = pc.index_in(runs.anchor, pa.array(answers["anchor"].copy())).fill_null(-1).to_numpy()
-    chosen = np.flatnonzero(answer >= 0)
-    homes = answers["home"][answer[chosen]]
+    chosen, sightings = _look_up(runs.anchor, answers)
+    homes = sightings["home"]
     joined = run_bounds(homes, runs.row[chosen], chosen - np.arange(len(chosen)))
     first, last = chosen[joined[:-1]], chosen[joined[1:] - 1]
     parts = -((runs.start[first] - runs.end[last]) // PASSAGE_WINDOWS)

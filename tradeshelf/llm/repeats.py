@@ -29,11 +29,15 @@ SORTED_AT_ONCE = 2**14
 
 @dataclass(frozen=True)
 class RepeatRule:
-    """The least length of a repeat, and two bounds on a task's memory that never change a result."""
+    """The least length of a repeat, and three bounds on a task's memory that never change a result.
+
+    ``fan_in`` is the number of reports that one receiver merges. The default leaves about 64 anchors in a parcel.
+    """
 
     window_bytes: int = 50
     shard_bytes: int = 6 * 2**20
     block_bytes: int = 2**19
+    fan_in: int = 2**13
 
 
 def find_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
@@ -71,7 +75,7 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> Dat
 @stores_its_result
 def _removed_spans(texts: DataFrame, rule: RepeatRule) -> DataFrame:
     """For each document that loses something, ``spans`` that may overlap."""
-    passages = store(shared_passages(texts, rule.window_bytes, rule.shard_bytes), "passages")
+    passages = store(shared_passages(texts, rule.window_bytes, rule.shard_bytes, rule.fan_in), "passages")
     distinct = keep_first(passages.select("passage", "home", "doc_id", "bytes"), ["passage"], ["doc_id"])
     distinct = store(distinct.withColumnRenamed("doc_id", "first_doc"), "distinct-passages")
     sizes = distinct.groupBy("home").agg(F.sum(F.length("bytes")).alias("block_bytes"))
