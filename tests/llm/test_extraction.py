@@ -69,6 +69,9 @@ def test_odd_pages(spark):
         ("<header>h</header><article><header><h1>T</h1></header><footer>f</footer>x</article>", ["T", "x"]),
         ("<div class='has-sidebar'><div id='readerComments'><div>c</div>c</div>x</div><form>f</form>", ["x"]),
         ("<p hidden>h<p style='display: none'>h<p><span class=ad>buy</span>x<script>never closed", ["x"]),
+        ("<form><nav>n</nav><div class=content-sidebar-wrap>w<main>x<form>f</form></main>w</div></form>", ["x"]),
+        ("<div hidden><main>h</main></div><main hidden>h</main><main class=search-page>x</main>", ["x"]),
+        ("<article class='post tag-social'>x<p class=category-menu>m<article class=comment>c</article>", ["x"]),
         ("&#" + "9" * 5000 + ";<p cut='off", ["�"]),
     ],
 )

@@ -9,6 +9,7 @@ from html import unescape
 class Zone(IntEnum):
     """Where the markup puts a block. Content zones ascend with how surely they mark the article."""
 
+    HIDDEN = -1
     FURNITURE = 0
     UNMARKED = 1
     MAIN = 2
@@ -33,7 +34,9 @@ _FURNITURE_WORDS = frozenset(
     " pagination".split()
 )
 _CONTENT_WORDS = frozenset("main content article post entry story".split())
+# A label such as "has-sidebar", or an article's "tag-social", does not say what its element is.
 _STATE_WORDS = frozenset("has with without no".split())
+_TOPIC_WORDS = frozenset("tag category topic".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -97,17 +100,21 @@ def visible_blocks(html: str) -> list[tuple[Zone, str]]:
 
 
 def _zone(name: str, attributes: str, outer: Zone) -> Zone:
-    if outer is Zone.FURNITURE or name in ("html", "body"):
+    # A form or a layout wrapper may span the whole page, so the main element counts even inside furniture.
+    if outer is Zone.HIDDEN or outer is Zone.FURNITURE and name != "main" or name in ("html", "body"):
         return outer
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split() if values else ()
     parts = ([word.lower() for word in _WORD.findall(label)] for label in labels)
-    words = {word for label in parts if _STATE_WORDS.isdisjoint(label) for word in label}
+    beside_the_point = _STATE_WORDS | _TOPIC_WORDS if name == "article" else _STATE_WORDS
+    words = {word for label in parts if beside_the_point.isdisjoint(label) for word in label}
     hints = (words & _FURNITURE_WORDS) | ({name} & _FURNITURE)
     if outer is Zone.ARTICLE:
         # An article's own header holds its title.
         hints.discard("header")
-    if hints or "hidden" in values or _NOT_DISPLAYED.search(values.get("style", "")):
+    if "hidden" in values or _NOT_DISPLAYED.search(values.get("style", "")):
+        return Zone.HIDDEN
+    if hints and name != "main":
         return Zone.FURNITURE
     if name == "article":
         return Zone.ARTICLE
