@@ -5,7 +5,7 @@ from hashlib import sha256
 
 from tests.llm.corpus import in_any_order, table_rows, with_clashing_columns
 from tests.support import plan_of
-from tradeshelf.llm.chat import audit_rendering, fold_events, masked_text, parse_turns, render
+from tradeshelf.llm.chat import audit_log, audit_rendering, fold_events, masked_text, parse_turns, render
 
 
 def log(spark, events):
@@ -68,6 +68,19 @@ def test_a_long_conversation_is_rendered_in_parts_that_add_up(spark):
     assert table_rows(audit_rendering(rendered)) == in_any_order(expected)
 
 
+def test_digests_do_not_depend_on_where_they_are_taken(spark):
+    numbers = {1: [0, 1], 2: [0, 1, 2, 3], 3: [None, None], 4: [0, None], 5: [700], None: [1, 2]}
+    said = {conv_id: [f"{conv_id} said {n}" for n in range(len(turns))] for conv_id, turns in numbers.items()}
+    turns = [(conv, turn, "assistant", text) for conv in numbers for turn, text in zip(numbers[conv], said[conv])]
+    expected = [
+        (conv, *(sha256("".join(map(form.format, texts)).encode()).hexdigest() for form in ("assistant\n{}\n", "{}")))
+        for conv, texts in said.items()
+    ]
+    for turns_per_part in (2, 1000):
+        audited = audit_log(plain_log(spark, turns), turns_per_part)
+        assert table_rows(audited, "conv_id", "turns_sha256", "loss_sha256") == in_any_order(expected)
+
+
 def test_one_shuffle_no_python_and_no_rows_from_no_events(spark):
     rendered = render(fold_events(log(spark, [])))
     plan = plan_of(rendered)

@@ -18,6 +18,8 @@ is spread over the cluster. Folding and rendering share that one shuffle.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeshelf.operators.joins import attach_summary
+
 TURNS_PER_PART = 256
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _REPLACING = ("message", "edit", "regenerate", "delete")
@@ -33,7 +35,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     """
     log = events.where(F.col("kind").isin(*_REPLACING, "delta")).select(
         "conv_id",
-        F.expr(f"(turn - pmod(turn, {turns_per_part})) div {turns_per_part}").alias("part"),
+        _part(turns_per_part),
         "turn",
         "message_id",
         F.struct(
@@ -108,30 +110,48 @@ def masked_text(formatted: Column | str, loss_spans: Column | str) -> Column:
     return F.array_join(pieces, "")
 
 
-def audit_rendering(rendered: DataFrame) -> DataFrame:
+def audit_log(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Fold and render a log, and return the :func:`audit_rendering` of that."""
+    rendered = render(fold_events(events, turns_per_part))
+    return audit_rendering(rendered, events.select("conv_id", _part(turns_per_part)))
+
+
+def audit_rendering(rendered: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """Counts and SHA-256 digests of what reads back from each conversation's parts, to compare with its source.
 
-    A digest has to see its text in order, so this, unlike rendering, brings each conversation together in one row.
+    A conversation of one part is digested where it lies. A digest has to see its text in order, so the parts of a
+    longer one are brought together in one row. Which those are is read from ``parts``, by default ``rendered`` itself:
+    any table that has at least every ``conv_id`` and ``part`` of it.
     """
-    read_back = rendered.select(
+    known = (rendered if parts is None else parts).groupBy("conv_id")
+    several = F.expr("min(part) < max(part) OR count(part) BETWEEN 1 AND count(*) - 1 AS is_long")
+    rendered = rendered.select("conv_id", "part", "formatted", "loss_spans")
+    read_back = attach_summary(rendered, known.agg(several).where("is_long"), ["conv_id"]).select(
         "conv_id",
         "part",
+        "is_long",
         parse_turns("formatted").alias("turns"),
         masked_text("formatted", "loss_spans").alias("loss"),
         F.length("formatted").alias("chars"),
     )
-    lines = F.expr("array_join(transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n')), '') AS lines")
-    whole = read_back.groupBy("conv_id").agg(
+    lines = F.expr("array_join(transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n')), '')")
+    texts = {"turns_sha256": lines, "loss_sha256": F.col("loss")}
+    sent = (F.when(F.col("is_long"), text).otherwise(F.sha2(text, 256)).alias(name) for name, text in texts.items())
+    whole = read_back.groupBy("conv_id", "is_long").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", lines, "loss"))).alias("parts"),
+        F.sum(F.length("loss")).alias("loss_chars"),
         F.sum("chars").alias("formatted_chars"),
+        F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", *sent))).alias("parts"),
     )
-    loss = F.array_join("parts.loss", "")
+
+    def digest(name: str) -> Column:
+        received = F.array_join(F.col("parts")[name], "")
+        return F.when(F.col("is_long"), F.sha2(received, 256)).otherwise(received).alias(name)
+
     return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        "conv_id", "n_turns", digest("turns_sha256"), "loss_chars", digest("loss_sha256"), "formatted_chars"
     )
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.expr(f"(turn - pmod(turn, {turns_per_part})) div {turns_per_part}").alias("part")
