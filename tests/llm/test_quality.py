@@ -1,5 +1,8 @@
 """Counts equal a brute-force version, and divergence tells prose from junk. The junk is made up for the tests."""
 
+import random
+import string
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +15,18 @@ from tradeshelf.llm.queries import document_quality
 UNCASED = str.maketrans("abdefhiklmnoprstuvzéü", "אבגדהוזחטיכלמנסעפצקרש")
 
 
+def in_language(seed, text):
+    """The text in a language made up for the test, which has its own order of the alphabet."""
+    letters = "".join(random.Random(seed).sample(string.ascii_lowercase, 26))
+    return text.translate(str.maketrans(string.ascii_letters, letters + letters.upper()))
+
+
+def labelled_documents(spark, rows):
+    """A table of (text, lang, whether it should be kept) rows."""
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    return spark.createDataFrame(numbered, "doc_id long, text string, lang string, good boolean")
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     rows = [(n, prose(n), "xx") for n in range(40)]
@@ -64,6 +79,34 @@ def test_references_cover_all_rows_whatever_the_partitioning(corpus, references)
     assert fit_references(corpus, QualityRule(max_languages=1)).languages == ["xx"]
 
 
+def test_every_language_of_many_is_held_against_its_own_reference(spark, tmp_path):
+    rows = [(in_language(n, prose(f"{n} {copy}")), f"l{n:03}", True) for n in range(230) for copy in range(5)]
+    rows += [(in_language(n, "### ".join(prose(n).split())), f"l{n:03}", False) for n in range(230)]
+    given = labelled_documents(spark, rows)
+    given.write.parquet(f"{tmp_path}/documents.parquet")
+    scored = document_quality(spark, str(tmp_path)).where("kept")
+    assert table_rows(scored, "doc_id", "nearest_lang") == table_rows(given.where("good"), "doc_id", "lang")
+
+
+@pytest.mark.parametrize("max_languages", [0, 1, 200])
+def test_what_is_kept_does_not_depend_on_how_many_references_are_broadcast(spark, max_languages):
+    sizes = {"xx": 20, "yy": 12, None: 10, "zz": 8}
+    rows = [(in_language(lang or 0, prose(n)), lang, True) for lang, size in sizes.items() for n in range(size)]
+    rows += [(in_language("zz", prose("mislabelled")), lang, True) for lang in ("xx", "xx", "yy", None)]
+    rows += [(text, lang, False) for lang in sizes for text in (prose("shouted").upper(), "", None)]
+    given = with_clashing_columns(labelled_documents(spark, rows), "reference", "known", "digest", "nearest_lang")
+    kept = drop_low_quality(given, QualityRule(max_languages=max_languages))
+    assert table_rows(kept) == table_rows(given.where("good"))
+
+
+def test_only_the_counts_decide_in_a_language_too_rare_for_a_reference(spark):
+    rows = [*((prose(n), "xx", True) for n in range(10)), (prose("shouted").upper(), "xx", False)]
+    rows += [(in_language(1, prose(n, 400)), "rare", True) for n in range(3)]
+    rows += [(in_language(1, text), "rare", False) for text in (prose(4, 10), prose(5, 30) * 4)]
+    given = labelled_documents(spark, [*rows, (in_language(2, prose(6, 400)), None, True)])
+    assert table_rows(drop_low_quality(given)) == table_rows(given.where("good"))
+
+
 def test_the_distance():
     distances = jensen_shannon(np.array([1.0, 0]), np.array([[1.0, 0], [0, 1.0], [0.5, 0.5]]))
     assert distances == pytest.approx([0, 1, 0.5579230])

@@ -2,23 +2,29 @@
 
 Each language of the corpus gets two reference histograms, over classes of characters and over its commonest words. A
 document is rejected if one of its own histograms is too far from them in Jensen-Shannon distance. That catches symbol
-spam, shouting, menus and word lists without a rule for each. The documents are read twice and never shuffled.
+spam, shouting, menus and word lists without a rule for each.
+
+The references are a table, of which the commonest languages are broadcast. If that is all of them, the documents are
+read twice and never shuffled. Any others are joined by language, and a third reading searches them for the texts that
+would still be rejected.
 """
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.llm.arrays import covered, owners, room, run_sums
-from tradeshelf.llm.batches import annotate, broadcast, map_partitions, slices
-from tradeshelf.llm.tables import store
+from tradeshelf.llm.batches import annotate, broadcast, map_partitions, map_rows, map_slices, slices
+from tradeshelf.llm.tables import store, stores_its_result
 from tradeshelf.llm.words import ALPHANUMERIC, NOT_SPACE, Words, pair_codes, text_bytes, window_codes
+from tradeshelf.operators.joins import attach, broadcast_if_small
 
 # Digits are as plain as small letters: prose may be full of numbers, and a bare table of them lacks the common words.
 CHARACTER_CLASSES = ("plain", "upper", "uncased", "space", "pause", "emphasis", "enclosing", "symbol")
@@ -36,6 +42,7 @@ _SHARE_STEPS = 1000
 _TALLY_ROWS = 2**19
 # A longer run of letters is a code or a run-on text, and would make the references unbounded.
 _LONGEST_COMMON_WORD = 64
+_REFERENCE = "struct<lang: string, char_shares: array<double>, word_shares: array<double>, words: array<binary>>"
 
 
 @dataclass(frozen=True)
@@ -44,7 +51,8 @@ class QualityRule:
 
     A histogram of few observations is noisy, so it is judged only from ``min_chars`` characters or
     ``min_histogram_words`` words on, and the squared limit is widened by ``noise`` times its expected sampling error.
-    The ``max_languages`` commonest languages with ``min_reference_docs`` documents have references.
+    Every language with ``min_reference_docs`` documents has a reference. The ``max_languages`` commonest of them are
+    broadcast, which bounds memory and never changes what is kept.
     """
 
     min_words: int = 20
@@ -62,9 +70,10 @@ class QualityRule:
 
 @dataclass(frozen=True)
 class References:
-    """For each language, its shares of the character classes, and of its common words and then all others.
+    """For each broadcast language, its shares of the character classes, and of its common words and then all others.
 
     ``word_columns`` say where in ``vocabulary`` each language's words are; an unused slot points past its end.
+    ``others`` has the ``lang`` and ``reference`` of all further languages, if there are any.
     """
 
     languages: list[str | None]
@@ -72,6 +81,7 @@ class References:
     word_shares: np.ndarray
     word_columns: np.ndarray
     vocabulary: pa.Array
+    others: DataFrame | None = None
 
 
 def fit_references(documents: DataFrame, rule: QualityRule = QualityRule()) -> References:
@@ -80,21 +90,26 @@ def fit_references(documents: DataFrame, rule: QualityRule = QualityRule()) -> R
     Character shares are medians over documents, so junk among them does not move the reference. Common words are
     those in most documents, with their share of all words.
     """
-    # A language is a short code; cutting longer labels keeps what is fetched bounded.
-    texts = documents.select(F.left(F.col("lang").cast("string"), F.lit(35)), "text").toDF("lang", "text")
+    texts = documents.select(_language(), "text").toDF("lang", "text")
     schema = "lang string, word binary, char_class int, step int, docs long, words long"
     tallies = map_partitions(texts, lambda batches: _tally(batches, rule), schema)
     summed = tallies.groupBy("lang", "word", "char_class", "step").sum("docs", "words").toDF(*tallies.columns)
     ranked = summed.selectExpr(
         "*", "row_number() OVER (PARTITION BY lang, char_class, step ORDER BY docs DESC, word NULLS FIRST) AS place"
     )
-    leading = store(ranked.where(F.col("place") <= rule.common_words + 1), "language-tallies")
-    totals = leading.where(f"word IS NULL AND char_class IS NULL AND docs >= {rule.min_reference_docs}")
-    languages = [row.lang for row in totals.orderBy(F.desc("docs"), "lang").limit(rule.max_languages).collect()]
-    by_language = {language: [] for language in languages}
-    for row in leading.where(F.col("lang").isin(languages) | F.isnull("lang") & (None in languages)).collect():
-        by_language[row.lang].append(row)
-    return _references(by_language, rule)
+    leading = ranked.where(F.col("place") <= rule.common_words + 1).groupBy("lang")
+    gathered = leading.agg(F.max("docs").alias("docs"), F.collect_list(F.struct("*")).alias("tallies"))
+    fitted = map_rows(
+        gathered.where(F.col("docs") >= rule.min_reference_docs),
+        lambda rows: ({"docs": row["docs"], "reference": _fit(row["lang"], row["tallies"], rule)} for row in rows),
+        f"docs long, reference {_REFERENCE}",
+    )
+    table = store(fitted.select("reference.lang", "docs", "reference"), "language-references")
+    commonest = table.orderBy(F.desc("docs"), "lang").limit(rule.max_languages + 1).collect()
+    shared = _references([row.reference.asDict() for row in commonest[: rule.max_languages]], rule)
+    if len(commonest) <= rule.max_languages:
+        return shared
+    return replace(shared, others=table.where(~_among(shared.languages)).drop("docs"))
 
 
 def score_quality(documents: DataFrame, references: References, rule: QualityRule = QualityRule()) -> DataFrame:
@@ -103,28 +118,33 @@ def score_quality(documents: DataFrame, references: References, rule: QualityRul
     Words are separated by ASCII white space. ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
     ``n_repeat_words`` are counts, and ``base_failed`` marks a text that is too short or too repetitive.
     ``char_distance`` and ``word_distance`` are to ``nearest_lang``: crawled language labels are often wrong or null,
-    so a text is held against the reference that suits it best.
+    so a text is held against the one that suits it best of the broadcast references and that of its ``lang``. If it
+    diverges from those, all other references are tried before it is rejected.
+
+    Where ``lang`` has too few documents for a reference, only the counts decide. Without a ``lang`` column, all texts
+    are taken to be in languages that have one.
 
     Every row is judged alone, repeated or not. Null and empty texts count nothing, have no distances and fail as too
     short. Without any reference, only the counts decide. No rows give no rows.
     """
-    shared = broadcast(documents.sparkSession, references)
+    shared = broadcast(documents.sparkSession, replace(references, others=None))
 
-    def compute(texts: pa.Array) -> dict:
-        counts, distances = _counts(texts, rule), _distances(texts, shared.value, rule)
-        return {**counts, **distances, "kept": ~counts["base_failed"] & ~distances["divergent"]}
+    def compute(texts: pa.Array, language: pa.StructArray) -> dict:
+        counts, distances = _counts(texts, rule), _distances(texts, language.field("reference"), shared.value, rule)
+        rejected = distances["divergent"] & language.field("known").to_numpy(zero_copy_only=False)
+        return {**counts, **distances, "kept": ~counts["base_failed"] & ~rejected}
 
     added = (
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,"
         " kept boolean, nearest_lang string, char_distance double, word_distance double"
     )
-    return annotate(documents, ["text"], compute, added)
+    return annotate(_with_language(documents, references, shared, rule), ["text", "nearest_lang"], compute, added)
 
 
 def drop_low_quality(documents: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
     """The documents that :func:`score_quality` keeps by their own references, with all columns unchanged."""
-    scored = score_quality(documents.select(F.struct("*").alias("row"), "text"), fit_references(documents, rule), rule)
-    return scored.where("kept").select("row.*")
+    rows = documents.select(F.struct("*").alias("row"), "text", "lang")
+    return score_quality(rows, fit_references(documents, rule), rule).where("kept").select("row.*")
 
 
 def jensen_shannon(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -136,6 +156,65 @@ def jensen_shannon(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(entropy((left + right) / 2) - (entropy(left) + entropy(right)) / 2, 0, 1))
 
 
+def _language() -> Column:
+    # A language is a short code; cutting longer labels keeps what is fetched bounded.
+    return F.left(F.col("lang").cast("string"), F.lit(35))
+
+
+def _among(languages: list[str | None]) -> Column:
+    named = [language for language in languages if language is not None]
+    return F.when(F.isnull("lang"), None in languages).otherwise(F.col("lang").isin(named))
+
+
+def _with_language(
+    documents: DataFrame, references: References, shared: Broadcast[References], rule: QualityRule
+) -> DataFrame:
+    """Put into ``nearest_lang`` whether a row's language is ``known``, and a further ``reference`` to try."""
+    labelled = "lang" in map(str.lower, documents.columns)
+    rows = documents.select(_language() if labelled else F.lit(None).cast("string"), F.struct("*")).toDF("lang", "row")
+    known = _among(references.languages) | F.isnotnull("reference") if labelled else F.lit(True)
+    if references.others is None:
+        rows = rows.withColumn("reference", F.lit(None).cast(_REFERENCE)).withColumn("known", known)
+    else:
+        rows = attach(rows, broadcast_if_small(references.others), ["lang"])
+        rows = rows.withColumns({"known": known, "digest": F.sha2("row.text", 256)})
+        judged = rows.where("known").select("digest", F.col("row.text").alias("text"), "reference")
+        matches = _other_matches(judged, references.others, shared, rule)
+        rows = attach(rows, broadcast_if_small(matches), ["digest"])
+        rows = rows.withColumn("reference", F.coalesce("match", "reference"))
+    return rows.select(F.inline(F.array(F.col("row").withField("nearest_lang", F.struct("known", "reference")))))
+
+
+@stores_its_result
+def _other_matches(texts: DataFrame, others: DataFrame, shared: Broadcast[References], rule: QualityRule) -> DataFrame:
+    """By ``digest``, the best ``match`` in ``others`` of texts that fit neither their own nor a broadcast reference.
+
+    Parcels of such texts meet parts of ``others`` in bounded tiles. A text that diverges from all has no row.
+    """
+
+    def unmatched(piece: pa.RecordBatch) -> Iterator[dict]:
+        divergent = piece.filter(_distances(piece["text"], piece["reference"], shared.value, rule)["divergent"])
+        if len(divergent):
+            yield {"digests": [divergent["digest"].to_pylist()], "texts": [divergent["text"].to_pylist()]}
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for tile in (tile for batch in batches for tile in batch.to_pylist()):
+            found = _nearest(pa.array(tile["texts"], pa.string()), _references(tile["part"], rule), rule)
+            by_language, fits = {reference["lang"]: reference for reference in tile["part"]}, ~found["divergent"]
+            yield {
+                "digest": pa.array(tile["digests"]).filter(fits),
+                "misfit": found["misfit"][fits],
+                "match": [by_language[language] for language in found["nearest_lang"][fits]],
+            }
+
+    parcels = store(map_slices(texts, unmatched, "digests array<string>, texts array<string>"), "unmatched-texts")
+    part = F.pmod(F.xxhash64("lang"), F.lit(others.count() // max(rule.max_languages, 1) + 1))
+    parts = others.groupBy(part).agg(F.sort_array(F.collect_list("reference")).alias("part")).select("part")
+    tiles = parcels.crossJoin(broadcast_if_small(store(parts, "reference-parts")))
+    found = map_partitions(tiles, search, f"digest string, misfit double, match {_REFERENCE}")
+    return found.groupBy("digest").agg(F.min(F.struct("misfit", "match"))["match"].alias("match"))
+
+
 def _counts(texts: pa.Array, rule: QualityRule) -> dict:
     data, byte_bounds = text_bytes(texts)
     words = Words.split(texts, NOT_SPACE, lower=False)
@@ -155,10 +234,27 @@ def _counts(texts: pa.Array, rule: QualityRule) -> dict:
     }
 
 
-def _distances(texts: pa.Array, references: References, rule: QualityRule) -> dict:
+def _distances(texts: pa.Array, joined: pa.StructArray, references: References, rule: QualityRule) -> dict:
+    """Each text's distances from the nearest of ``references`` and the reference ``joined`` to its row, if any."""
+    best = _nearest(texts, references, rule)
+    rows = np.flatnonzero(joined.is_valid().to_numpy(zero_copy_only=False))
+    languages = joined.field("lang").take(rows).dictionary_encode(null_encoding="encode").indices.to_numpy()
+    for language in np.unique(languages):
+        alike = rows[languages == language]
+        own = _nearest(texts.take(alike), _references([joined[alike[0]].as_py()], rule), rule)
+        closer = own["misfit"] < best["misfit"][alike]
+        for name, values in own.items():
+            best[name][alike[closer]] = values[closer]
+    unmeasured = np.isinf(best["misfit"])
+    names = "nearest_lang", "char_distance", "word_distance"
+    return {**{name: pa.array(best[name], mask=unmeasured) for name in names}, "divergent": best["divergent"]}
+
+
+def _nearest(texts: pa.Array, references: References, rule: QualityRule) -> dict[str, np.ndarray]:
+    """For each text, the reference with the least ``misfit``. That is infinite where there is nothing to compare."""
     if not references.languages:
-        unknown = dict.fromkeys(("nearest_lang", "char_distance", "word_distance"), [None] * len(texts))
-        return {**unknown, "divergent": np.zeros(len(texts), bool)}
+        unknown = {name: np.full(len(texts), np.inf) for name in ("misfit", "char_distance", "word_distance")}
+        return {**unknown, "nearest_lang": np.full(len(texts), None), "divergent": np.zeros(len(texts), bool)}
     characters = _character_histograms(texts)
     char_counts = characters.sum(axis=1, keepdims=True)
     by_chars = jensen_shannon((characters / np.maximum(char_counts, 1))[:, None], references.char_shares)
@@ -172,12 +268,14 @@ def _distances(texts: pa.Array, references: References, rule: QualityRule) -> di
     word_counts, word_bins = words.counts[:, None], references.word_shares.shape[1]
     divergent = too_far(by_chars, rule.max_char_distance, len(CHARACTER_CLASSES), char_counts, rule.min_chars)
     divergent |= too_far(by_words, rule.max_word_distance, word_bins, word_counts, rule.min_histogram_words)
-    nearest, empty = np.argmin(by_chars + by_words + 2 * divergent, axis=1), char_counts[:, 0] == 0
+    misfit = by_chars + by_words + 2 * divergent
+    nearest = np.argmin(misfit, axis=1)
     chosen = np.arange(len(texts)), nearest
     return {
-        "nearest_lang": pa.array(references.languages, pa.string()).take(pa.array(nearest, mask=empty)),
-        "char_distance": pa.array(by_chars[chosen], mask=empty),
-        "word_distance": pa.array(by_words[chosen], mask=empty),
+        "misfit": np.where(char_counts[:, 0] > 0, misfit[chosen], np.inf),
+        "nearest_lang": np.array(references.languages, object)[nearest],
+        "char_distance": by_chars[chosen],
+        "word_distance": by_words[chosen],
         "divergent": divergent[chosen],
     }
 
@@ -260,21 +358,29 @@ def _slice_tallies(languages: pa.Array, texts: pa.Array, rule: QualityRule) -> l
     return [totals, shares.append_column("step", pa.array(steps.ravel())), per_word.filter(short)]
 
 
-def _references(tallies: dict[str | None, list], rule: QualityRule) -> References:
-    vocabulary = sorted({bytes(row.word) for rows in tallies.values() for row in rows if row.word is not None})
+def _fit(language: str | None, tallies: list[dict], rule: QualityRule) -> dict:
+    """One language's reference, from its leading tallies."""
+    steps = np.zeros((len(CHARACTER_CLASSES), _SHARE_STEPS + 1))
+    words, word_shares = [], np.zeros(rule.common_words + 1)
+    all_words = max(row["words"] for row in tallies)
+    for row in sorted(tallies, key=lambda row: row["place"]):
+        if row["char_class"] is not None:
+            steps[row["char_class"], row["step"]] = row["docs"]
+        elif row["word"] is not None:
+            word_shares[len(words)] = row["words"] / all_words
+            words.append(row["word"])
+    word_shares[-1] = 1 - word_shares.sum()
+    medians = np.argmax(2 * steps.cumsum(axis=1) >= steps.sum(axis=1, keepdims=True), axis=1)
+    char_shares = medians / max(medians.sum(), 1)
+    return {"lang": language, "char_shares": char_shares, "word_shares": word_shares, "words": words}
+
+
+def _references(fitted: list[dict], rule: QualityRule) -> References:
+    vocabulary = sorted({bytes(word) for reference in fitted for word in reference["words"]})
     columns = {word: column for column, word in enumerate(vocabulary)}
-    steps = np.zeros((len(tallies), len(CHARACTER_CLASSES), _SHARE_STEPS + 1))
-    word_shares = np.zeros((len(tallies), rule.common_words + 1))
-    word_columns = np.full((len(tallies), rule.common_words), len(vocabulary))
-    for language, rows in enumerate(tallies.values()):
-        all_words = max(row.words for row in rows)
-        for row in rows:
-            if row.char_class is not None:
-                steps[language, row.char_class, row.step] = row.docs
-            elif row.word is not None:
-                word_shares[language, row.place - 2] = row.words / all_words
-                word_columns[language, row.place - 2] = columns[bytes(row.word)]
-    word_shares[:, -1] = 1 - word_shares.sum(axis=1)
-    medians = np.argmax(2 * steps.cumsum(axis=2) >= steps.sum(axis=2, keepdims=True), axis=2)
-    char_shares = medians / np.maximum(medians.sum(axis=1, keepdims=True), 1)
-    return References(list(tallies), char_shares, word_shares, word_columns, pa.array(vocabulary, pa.large_binary()))
+    word_columns = np.full((len(fitted), rule.common_words), len(vocabulary))
+    for own_columns, reference in zip(word_columns, fitted):
+        own_columns[: len(reference["words"])] = [columns[bytes(word)] for word in reference["words"]]
+    shares = (np.array([reference[name] for reference in fitted]) for name in ("char_shares", "word_shares"))
+    languages = [reference["lang"] for reference in fitted]
+    return References(languages, *shares, word_columns, pa.array(vocabulary, pa.large_binary()))

@@ -69,8 +69,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition counts, its distances from the nearest language, and whether it is kept."""
-    references = fit_references(read_texts(spark, data_dir, "documents"))
-    return score_quality(_texts(spark, data_dir), references).drop("text")
+    documents = read_texts(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return score_quality(documents, fit_references(documents)).drop("text", "lang")
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
