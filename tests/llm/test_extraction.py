@@ -35,6 +35,29 @@ def test_a_hosts_template_goes_without_any_help_from_markup(spark, group_pages):
     assert table_rows(result, "page_id", "text", "n_template_blocks") == in_any_order(expected)
 
 
+@pytest.mark.parametrize("group_pages", [1000, 4])
+def test_each_section_of_a_host_loses_its_own_template(spark, group_pages):
+    articles = {n: [prose(n, 30), *[prose("quoted", 30)] * (n in (0, 5, 10, 15))] for n in range(60)}
+    articles[1].append(prose("en", 30))
+    rows = [
+        (n, f"https://a.example/{section}/{n}?from=/x/", unmarked_page(section, n, *paragraphs))
+        for n, paragraphs in articles.items()
+        for section in [("en", "de", "fr", "es", "it")[n % 5]]
+    ]
+    result = extracted(spark, rows, group_pages=group_pages)
+    expected = [(n, "\n".join(paragraphs), 3) for n, paragraphs in articles.items()]
+    assert table_rows(result, "page_id", "text", "n_template_blocks") == in_any_order(expected)
+
+
+def test_versions_and_copies_of_one_article_are_no_sections_template(spark):
+    texts = {f"news/{n}": [prose(n, 30)] for n in range(40)}
+    texts |= {f"story/?visit={n}": [prose("story", 30), f"Visitor {n}"] for n in range(8)}
+    texts |= {f"mirror/{n}": [prose("mirrored", 30)] for n in range(8)}
+    rows = [(n, f"http://a.example/{path}", "<p>".join(texts[path])) for n, path in enumerate(texts)]
+    expected = in_any_order(enumerate(map("\n".join, texts.values())))
+    assert table_rows(extracted(spark, rows), "page_id", "text") == expected
+
+
 def test_inside_articles_only_what_nearly_all_pages_have_goes(spark):
     quote, plea = prose("quote", 20), prose("plea", 20)
     texts = {n: [prose(n, 20), *[quote] * (n % 2)] for n in range(12)}

@@ -5,6 +5,9 @@ a run that many pages have is the host's template. Blocks covered by such runs g
 no help from the markup. Where the markup does name menus, adverts, comments or the article, that is believed as well,
 since rotating adverts and reader comments never repeat and a host may have a single page.
 
+Sections and language editions of a host often have menus of their own, which few of all its pages share. So the
+unmarked blocks of each section, named by the first segment of the path, are counted in the same way once more.
+
 A large host is hashed into groups of bounded size, each with its own suffix array. A run that some share of the host's
 pages have reaches that share in at least one group, so the groups nominate runs, and those are then counted over all
 pages (Savasere, Omiecinski and Navathe, 1995). The result does not depend on the size of the groups.
@@ -28,6 +31,7 @@ from tradeshelf.llm.words import NOT_SPACE, Words, window_hashes
 from tradeshelf.operators.joins import attach, broadcast_if_small
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
+_PATH = r"^\s*(?:[a-z][a-z0-9+.-]*://)?[^/?#]*/*([^?#]*)"
 _REMEMBERED_PAGES = 2**18
 
 
@@ -38,6 +42,9 @@ class TemplateRule:
     A run has ``run_words`` words or is a whole shorter block. It is template if ``min_pages`` distinct pages and
     ``min_percent`` of all have it. Articles quote one another, so inside marked content the stricter pair of limits
     holds. A block goes if template covers ``min_cover`` of its words. About ``group_pages`` share a suffix array.
+
+    Outside marked content, a run is also template in a section if ``section_min_pages`` of the section's distinct pages
+    and ``min_percent`` of them have it there. A section needs that many paths, or it may be versions of one article.
     """
 
     run_words: int = 8
@@ -47,6 +54,7 @@ class TemplateRule:
     content_min_percent: int = 80
     min_cover: float = 0.5
     group_pages: int = 200
+    section_min_pages: int = 5
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
@@ -62,28 +70,42 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     def extract(rows: Iterator[dict]) -> Iterator[dict]:
         for page in rows:
             blocks = _content_blocks(page["html"])
-            unique = _without_template(blocks, page["runs"], page["content_runs"], rule) if page["runs"] else blocks
+            runs = (page["runs"] or []) + (page["section_runs"] or [])
+            unique = _without_template(blocks, runs, page["content_runs"] or [], rule) if runs else blocks
             best_zone = max((zone for zone, _ in unique), default=None)
             text = "\n".join(text for zone, text in unique if zone == best_zone)
             figures = {"n_chars": len(text), "n_template_blocks": len(blocks) - len(unique)}
             yield {"page_id": page["page_id"], "url": page["url"], "text": text, **figures}
 
-    hosted = attach(_with_host(pages), broadcast_if_small(host_templates(pages, rule)), ["host"])
+    templates = host_templates(pages, rule)
+    of_hosts = templates.where("section IS NULL").drop("section")
+    of_sections = templates.where("section IS NOT NULL").selectExpr("host", "section", "runs AS section_runs")
+    hosted = attach(_with_host(pages), broadcast_if_small(of_hosts), ["host"])
+    hosted = attach(hosted, broadcast_if_small(of_sections), ["host", "section"])
     page_id = f"page_id {hosted.schema['page_id'].dataType.simpleString()}"
     return map_rows(hosted, extract, f"{page_id}, url string, text string, n_chars long, n_template_blocks long")
 
 
 def host_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """Each ``host`` that has a template, with the hashes of its ``runs`` and of the stricter ``content_runs``."""
+    """Each ``host`` and ``section`` with a template: the hashes of its ``runs`` and of the stricter ``content_runs``.
+
+    A null section stands for the whole host, and only that has ``content_runs``.
+    """
+    scope = ["host", "section"]
     hosted = _with_host(pages).where("host IS NOT NULL")
-    sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / rule.group_pages).alias("groups"))
+    groups = F.ceil(F.count("*") / rule.group_pages)
+    sizes = hosted.groupBy("host").agg(groups.alias("groups"))
+    sections = hosted.groupBy(*scope).agg(groups.alias("section_groups"), F.count_distinct("path").alias("paths"))
+    sections = store(sections.where(F.col("paths") >= rule.section_min_pages), "sections")
     sized = attach(hosted, broadcast_if_small(store(sizes.where("groups > 1"), "large-hosts")), ["host"])
-    sized = sized.selectExpr("host", "html", "coalesce(groups, 1) AS groups")
-    contents = map_rows(sized, _distinct_contents, "host string, group long, groups long, content binary")
+    sized = attach(sized, broadcast_if_small(sections), scope)
+    sized = sized.selectExpr(*scope, "html", "coalesce(groups, 1) AS groups", "section_groups")
+    keys = "host string, section string"
+    contents = map_rows(sized, _distinct_contents, f"{keys}, group long, groups long, content binary")
 
     def nominate(group: pa.Table) -> pa.Table:
         runs = _GroupStream(group["content"], rule.run_words).frequent_runs(rule, group["groups"][0].as_py())
-        return group.select(["host", "groups"]).take(np.zeros(len(runs), int)).append_column("run", pa.array(runs))
+        return group.select([*scope, "groups"]).take(np.zeros(len(runs), int)).append_column("run", pa.array(runs))
 
     def count(group: pa.Table, nominated: pa.Table) -> pa.Table:
         runs, holders = np.sort(nominated["run"].to_numpy()), np.zeros(len(nominated), np.int64)
@@ -91,28 +113,33 @@ def host_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
             holders = _GroupStream(group["content"], rule.run_words).holders(runs)
         # The row without a run carries the number of distinct pages.
         counts = {"run": pa.array([None, *runs], pa.int64()), "pages": [len(group["content"].unique()), *holders]}
-        return pa.table({"host": pa.repeat((group if len(group) else nominated)["host"][0], len(runs) + 1), **counts})
+        named = group if len(group) else nominated
+        return pa.table({**{name: pa.repeat(named[name][0], len(runs) + 1) for name in scope}, **counts})
 
-    nominees = contents.groupBy("host", "group").applyInArrow(nominate, "host string, groups long, run long").distinct()
-    ballots = nominees.selectExpr("host", "explode(sequence(0, groups - 1)) AS group", "run").groupBy("host", "group")
-    votes = contents.groupBy("host", "group").cogroup(ballots).applyInArrow(count, "host string, run long, pages long")
-    totals = votes.groupBy("host", "run").agg(F.sum("pages").alias("pages"))
-    hosts = totals.groupBy("host").agg(F.max("pages").alias("total"), F.collect_list(F.struct("*")).alias("counts"))
+    grouped = contents.groupBy(*scope, "group")
+    nominees = grouped.applyInArrow(nominate, f"{keys}, groups long, run long").distinct()
+    ballots = nominees.selectExpr(*scope, "explode(sequence(0, groups - 1)) AS group", "run").groupBy(*scope, "group")
+    votes = grouped.cogroup(ballots).applyInArrow(count, f"{keys}, run long, pages long")
+    totals = votes.groupBy(*scope, "run").agg(F.sum("pages").alias("pages"))
+    scopes = totals.groupBy(*scope).agg(F.max("pages").alias("total"), F.collect_list(F.struct("*")).alias("counts"))
 
     def runs_in(least: int, percent: int) -> str:
         return f"array_compact(filter(counts, c -> c.pages >= {least} AND 100 * c.pages >= {percent} * total).run)"
 
-    templates = hosts.selectExpr(
-        "host",
-        f"{runs_in(rule.min_pages, rule.min_percent)} AS runs",
-        f"{runs_in(rule.content_min_pages, rule.content_min_percent)} AS content_runs",
+    of_host, of_section = (runs_in(least, rule.min_percent) for least in (rule.min_pages, rule.section_min_pages))
+    templates = scopes.selectExpr(
+        *scope,
+        f"IF(section IS NULL, {of_host}, {of_section}) AS runs",
+        f"IF(section IS NULL, {runs_in(rule.content_min_pages, rule.content_min_percent)}, array()) AS content_runs",
     )
     return store(templates.where("size(runs) > 0"), "templates")
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
-    return pages.select("page_id", "url", "html", host).toDF("page_id", "url", "html", "host")
+    path = F.regexp_extract(F.lower("url"), _PATH, 1)
+    located = pages.select("page_id", "url", "html", host, path, F.substring_index(path, "/", 1))
+    return located.toDF("page_id", "url", "html", "host", "path", "section")
 
 
 def _content_blocks(html: str | None) -> list[tuple[Zone, str]]:
@@ -120,16 +147,27 @@ def _content_blocks(html: str | None) -> list[tuple[Zone, str]]:
 
 
 def _distinct_contents(pages: Iterator[dict]) -> Iterator[dict]:
-    """Each page's compressed text and group. Copies share a group, so a task sends only one of them."""
+    """Each page's compressed text and group, for its host and for its section.
+
+    Copies share a group, so a task sends only one of them.
+    """
     compress, sent = zstandard.ZstdCompressor(level=1).compress, set()
     for page in pages:
-        content = "\n".join(text for _, text in _content_blocks(page.pop("html"))).encode()
+        blocks = _content_blocks(page["html"])
+        content = "\n".join(text for _, text in blocks).encode()
         digest = xxhash.xxh3_128_intdigest(f"{page['host']} ".encode() + content)
+        scopes = [(None, page["groups"], content)]
+        if page["section_groups"]:
+            # The digest stands in for the marked blocks, so that pages which differ only in them stay distinct.
+            unmarked = "\n".join([f"{digest:x}", *(text for zone, text in blocks if zone == Zone.UNMARKED)])
+            scopes.append((page["section"], page["section_groups"], unmarked.encode()))
         if len(sent) >= _REMEMBERED_PAGES:
             sent.clear()
-        if content and digest not in sent:
-            sent.add(digest)
-            yield page | {"group": digest % page["groups"], "content": compress(content)}
+        for section, groups, text in scopes:
+            if content and (section, digest) not in sent:
+                sent.add((section, digest))
+                place = {"host": page["host"], "section": section, "group": digest % groups, "groups": groups}
+                yield place | {"content": compress(text)}
 
 
 def _without_template(
@@ -178,7 +216,8 @@ class _GroupStream(_Stream):
         suffixes = suffixes[room(self.bounds)[suffixes] >= self.run_words]
         intervals = run_bounds(prefixes[suffixes])
         pages = self._distinct_pages(owners(intervals), suffixes, len(intervals) - 1)
-        frequent = (100 * pages >= rule.min_percent * self.page_count) & ((pages >= rule.min_pages) | (groups > 1))
+        least = min(rule.min_pages, rule.section_min_pages)
+        frequent = (100 * pages >= rule.min_percent * self.page_count) & ((pages >= least) | (groups > 1))
         return self.run_hashes()[suffixes[intervals[:-1][frequent]]]
 
     def holders(self, runs: np.ndarray) -> np.ndarray:
