@@ -1,4 +1,4 @@
-"""Made-up listings for demos and load tests, generated where they are needed instead of shipped there."""
+"""Listings made up for the tests, generated where they are needed instead of shipped there."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

@@ -9,6 +9,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import JOBS, ROUNDING_STEPS, assert_same_rows, records, run_spec, values, write_tables
+from tests.synthetic import synthetic_listings
 from tradeshelf.cli import main
 from tradeshelf.plans import queries
 from tradeshelf.plans.manifest import Step
@@ -137,7 +138,10 @@ def test_command_line_loads_files_and_made_up_listings_and_answers_sql(tables, o
     (tmp_path / "batch.json").write_text('[{"id": "f", "title": "Pump", "supplier": "S", "years_in_business": "3.7"}]')
     places = ["--data", tables.folder, "--output", outputs.root]
     assert main(["run", *places, "--mode", "etl", "--run-id", "files", "--files", str(tmp_path / "batch.json")]) == 0
-    assert main(["run", *places, "--mode", "etl", "--run-id", "made-up", "--synthetic", "4", "--no-enrich"]) == 0
+    feed = synthetic_listings(tables.read("crawl_targets"), datetime(2026, 8, 1), per_search=4)
+    feed.write.parquet(f"{tmp_path}/feed/raw_listings.parquet")
+    places = ["--data", f"{tmp_path}/feed", "--output", outputs.root]
+    assert main(["run", *places, "--mode", "etl", "--run-id", "made-up", "--no-enrich"]) == 0
     history = values(read_lake(tables.spark, outputs.lake), "run_id", "years_in_business", "quality_score")
     assert ("files", 4, 66.7) in history
     question = "SELECT (SELECT years_in_business FROM suppliers WHERE name = 'S') || '/' || count(*) AS n FROM products"
@@ -149,6 +153,12 @@ def test_command_line_loads_files_and_made_up_listings_and_answers_sql(tables, o
     assert main(["backfill", "--data", str(tmp_path / "missing"), "--output", outputs.root]) == 1
 
 
+def test_command_line_does_not_invent_listings(tables, outputs, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "--data", tables.folder, "--output", outputs.root, "--mode", "scrape", "--synthetic", "4"])
+    assert "unrecognized arguments: --synthetic" in capsys.readouterr().err
+
+
 def test_command_line_lists_and_runs_ready_made_jobs(spark, tables, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

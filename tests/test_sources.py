@@ -9,11 +9,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests import synthetic
 from tests.awkward import INF, NAN, RUNS, listing
 from tests.support import JOBS, frame, plan_of, records, values, write_tables
 from tradeshelf import storage
 from tradeshelf.schemas import CRAWL_TARGETS, INT, RAW_LISTINGS, TEXT, columns
-from tradeshelf.sources import array_files, csv_files, lake, landing, synthetic
+from tradeshelf.sources import array_files, csv_files, lake, landing
 from tradeshelf.sources.table_store import TableStore
 
 TEXTS = ["a,b", 'say "hi"', "back\\", '\\"', "a\r\nb", "a\rb", "\n", " padded ", "#x", "007", "1e5", "₹ पंप 🔥", "null"]

@@ -14,7 +14,6 @@ from tradeshelf.plans.backfill import backfill
 from tradeshelf.plans.run import MODE_STEPS, Outputs, RunOptions, run
 from tradeshelf.session import build_session
 from tradeshelf.sources.array_files import list_array_files, read_array_files
-from tradeshelf.sources.synthetic import synthetic_listings
 from tradeshelf.sources.tables import Tables
 from tradeshelf.warehouse.store import Warehouse, open_warehouse
 
@@ -40,9 +39,7 @@ def _run(given: argparse.Namespace) -> None:
     switches = given.mode, given.live, given.enrich, given.from_landed
     options = RunOptions(*switches, run_id=given.run_id, buckets=given.buckets, namespace=given.namespace, **time)
     feed = None
-    if given.synthetic is not None:
-        feed = synthetic_listings(tables.read("crawl_targets"), options.loaded_at, given.synthetic)
-    elif given.files:
+    if given.files:
         files = list_array_files(tables.spark, given.files)
         records = read_array_files(files, outputs.unreadable_files(options.run_id), optional_scored_fields())
         feed = records.withColumn("run_id", F.lit(options.run_id))
@@ -109,7 +106,6 @@ def _parser() -> argparse.ArgumentParser:
     source = one_run.add_mutually_exclusive_group()
     source.add_argument("--live", action="store_true", help="collect from fetched pages instead of the feed")
     source.add_argument("--files", metavar="FOLDER", help="collect from a folder of JSON array files")
-    source.add_argument("--synthetic", metavar="N", type=int, help="make up N listings per crawl target")
     one_run.set_defaults(command=_run)
 
     history = commands.add_parser("backfill", parents=[inputs], help="load the runs that are new or have late rows")
