@@ -11,7 +11,10 @@ from tradeshelf.collection.markup import CardScanner
 from tradeshelf.collection.site import DEFAULT_SITE, Site
 from tradeshelf.functions.text import collapse_space, content_key, parse_price
 from tradeshelf.schemas import FETCHED_PAGES, INT, PAGE_LISTINGS, TEXT, columns, pick
+from tradeshelf.session import limit_transfers
 
+# As Python objects, cards take several times the room of their HTML, so only this much is read before they are sent on.
+SLICE_CHARACTERS = 2**19
 _FETCH = pick(FETCHED_PAGES, "fetch_id", "run_id", "url", "category")
 
 
@@ -24,19 +27,29 @@ def scanned_schema(site: Site = DEFAULT_SITE) -> StructType:
 def scan_pages(fetches: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Replace each fetch's HTML with its ``cards`` and the ``selector_no`` that found them, 0 for none.
 
-    Pages go to Python in Arrow batches and are read where they lie, without a shuffle.
+    Pages go to Python in Arrow batches and are read where they lie, without a shuffle. A worker holds one batch of
+    bounded size and the cards of one slice of it, however large its partition is.
     """
+    limit_transfers(fetches.sparkSession)
     scanner = CardScanner(site.card_selectors, site.field_selectors)
     cards_type = pa.list_(pa.struct([(name, pa.string()) for name in (*site.field_selectors, "link")]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pages = [scanner.scan(_page_text(html)) for html in batch["html"]]
-            yield (
-                batch.drop_columns("html")
-                .append_column("selector_no", pa.array([number for number, _ in pages], pa.int32()))
-                .append_column("cards", pa.array([cards for _, cards in pages], cards_type))
-            )
+            pages, size = [], 0
+            for end, text in enumerate(map(_page_text, batch["html"]), 1):
+                pages.append(scanner.scan(text))
+                size += len(text)
+                if size >= SLICE_CHARACTERS or end == len(batch):
+                    yield _with_cards(batch[end - len(pages) : end], pages)
+                    pages, size = [], 0
+
+    def _with_cards(piece: pa.RecordBatch, pages: list[tuple[int, list]]) -> pa.RecordBatch:
+        return (
+            piece.drop_columns("html")
+            .append_column("selector_no", pa.array([number for number, _ in pages], pa.int32()))
+            .append_column("cards", pa.array([cards for _, cards in pages], cards_type))
+        )
 
     def _page_text(html: pa.BinaryScalar) -> str:
         """A page may be cut off inside a character, so it travels as bytes and is decoded leniently."""

@@ -29,6 +29,7 @@ SESSION_DEFAULTS = {
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
 def build_session(app_name: str = "tradeshelf", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -40,6 +41,12 @@ def build_session(app_name: str = "tradeshelf", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Limit the batches sent to Python by bytes, unless the session has a limit of its own."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark actions side by side, so that one's last tasks don't idle the cluster.
 
