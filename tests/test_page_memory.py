@@ -4,11 +4,13 @@ import tracemalloc
 
 import pyarrow as pa
 
+from tests.awkward import fetch, search_url
 from tests.support import frame, values
 from tradeshelf.collection import cards
+from tradeshelf.collection.crawl import Crawl
 from tradeshelf.collection.markup import CardScanner
 from tradeshelf.collection.site import CARD_SELECTORS, FIELD_SELECTORS
-from tradeshelf.schemas import FETCHED_PAGES
+from tradeshelf.schemas import CRAWL_TARGETS, FETCHED_PAGES
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -47,3 +49,15 @@ def test_long_tags_that_never_repeat_do_not_pile_up():
     finally:
         tracemalloc.stop()
     assert peak < 8 * 2**20
+
+
+def test_a_crawl_bounds_its_batches_unless_the_session_has_its_own_limit(spark, tmp_path):
+    session = spark.newSession()
+    fetches = frame(session, FETCHED_PAGES, [fetch(1, search_url("valve", 1), long_page(1))])
+    crawl = Crawl(session, str(tmp_path))
+    crawl.collect(frame(session, CRAWL_TARGETS, [("valve", "pipes")]), fetches)
+    assert values(crawl.listings(), "title") == [("Item 1",)]
+    assert session.conf.get(BATCH_LIMIT) == str(4 * 2**20)
+    session.conf.set(BATCH_LIMIT, "1000")
+    cards.scan_pages(fetches)
+    assert session.conf.get(BATCH_LIMIT) == "1000"
