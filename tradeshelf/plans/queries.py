@@ -91,7 +91,7 @@ def etl_from_landed(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables, outputs = Tables(spark, data_dir), _outputs(spark, output_dir)
     run(tables, outputs, RunOptions("scrape", loaded_at=DEFAULT_LOAD_TIME))
     run(tables, outputs, RunOptions("etl", from_landed=True, loaded_at=DEFAULT_LOAD_TIME))
-    return Warehouse(spark, outputs.warehouse).table("products")
+    return Warehouse(spark, outputs.warehouse).whole_table("products")
 
 
 def etl_run_unenriched(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

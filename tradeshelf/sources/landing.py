@@ -1,6 +1,7 @@
 """The landing area: raw records as UTF-8 JSON Lines, one folder per batch.
 
-JSON Lines files can be split, so a batch of any size is written and read in parallel.
+Plain files can be split and gzipped ones are kept moderate in size, so a batch of any size is written and read in
+parallel. Readers take both kinds.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tradeshelf.functions.numbers import finite
 from tradeshelf.schemas import RAW_LISTINGS, TEXT, columns
 
 _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+# Every record repeats the names of its fields, which makes plain JSON by far the largest thing that a run writes.
+_GZIPPED = {"compression": "gzip", "maxRecordsPerFile": "200000"}
 _SCHEMA_FILE = "_columns"
 
 
@@ -22,9 +25,9 @@ def batch_folder(landing_dir: str, batch: str) -> str:
 
 
 def land_batch(records: DataFrame, landing_dir: str, batch: str) -> None:
-    """Land all records as one batch, in place of an earlier landing of that batch."""
+    """Land all records as one batch of gzipped files, in place of an earlier landing of that batch."""
     folder = batch_folder(landing_dir, batch)
-    _writer(records).json(folder)
+    _writer(records).options(**_GZIPPED).json(folder)
     storage.write_text(records.sparkSession, f"{folder}/{_SCHEMA_FILE}", records.schema.toNullable().toDDL())
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeshelf.operators.joins import broadcast_if_small
+from tradeshelf.operators.bloom import flag_candidates, split_candidates
+from tradeshelf.operators.joins import broadcast_if_small, has_small_files
 from tradeshelf.operators.merge import fold_sql, upsert_sql
-from tradeshelf.operators.shape import conform, literal, quoted
+from tradeshelf.operators.shape import conform, literal, project, quoted
 from tradeshelf.schemas import LONG, TEXT, columns
 from tradeshelf.sources.table_store import Draft, settled_folders, version_of
-from tradeshelf.storage import size_in_bytes
+from tradeshelf.storage import materialize, size_in_bytes
 from tradeshelf.warehouse.model import MERGED_TABLES
 
 
@@ -50,6 +51,33 @@ class MergedTable:
         query = self._query("{start}", "{changes}")
         return self.store.spark.sql(query, start=start, changes=layout.arrange(changes) if layout else changes)
 
+    def whole_rows(self) -> DataFrame:
+        """As :meth:`rows`, for a reader of most columns, to whom a first pass over the keys is worth its cost.
+
+        A row that is alone with its key is then not shuffled at all, and one that follows another of its key takes
+        along only the columns that it can refresh.
+        """
+        start, changes = self.draft.read(self.name), self.draft.read(self._changes).where(self._in_force())
+        if not self.runs or self.name in self.store.buckets or has_small_files(changes):
+            return self.rows()
+        policy, names = self.policy, self.store.schemas[self.name].names
+        starting = start.select(policy.key, F.lit("").alias("_first_at"))
+        sightings = starting.union(changes.select(*starting.columns)).groupBy(policy.key)
+        firsts = sightings.agg(F.min("_first_at").alias("_first_at"), F.expr("count(*) > 1 AS shared"))
+        by_key, by_row = F.xxhash64(policy.key), F.xxhash64(policy.key, "_first_at")
+        keys = materialize(firsts.select(by_key.alias("key"), by_row.alias("first_row"), "shared"), "keys")
+
+        shared = keys.where("shared").select("key")
+        stored, untouched = split_candidates(start, by_key, shared)
+        incoming, inserted = split_candidates(changes, by_key, shared)
+        # A key that is a candidate only by chance has a first row too, which must stay whole.
+        candidates, _ = split_candidates(keys, F.col("key"), shared)
+        incoming = flag_candidates(incoming, by_row, candidates.select("first_row"), "_leads")
+        kept = [name for name in names if name not in (policy.key, *policy.replace, *policy.replace_unless_null)]
+        incoming = incoming.withColumns({name: F.when(F.col("_leads"), F.col(name)) for name in kept}).drop("_leads")
+        merged = self.store.spark.sql(self._query("{start}", "{changes}"), start=stored, changes=incoming)
+        return merged.union(untouched).union(project(inserted, names))
+
     def sql(self) -> str:
         """The current table as a query over its files, which any session can run."""
         return self._query(*(self._files(part) for part in (self.name, self._changes)))

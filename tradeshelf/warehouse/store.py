@@ -52,6 +52,10 @@ class Warehouse:
         """A table as last published. ``ingestion_runs`` shows the latest state of each run."""
         return _table(self.store.draft(), name)
 
+    def whole_table(self, name: str) -> DataFrame:
+        """As :meth:`table`, for reading most columns of ``suppliers`` or ``products``, with less to shuffle."""
+        return MergedTable(self.store.draft(), name).whole_rows()
+
     def quarantined(self) -> DataFrame:
         """The listings that the last successful load of each run set aside, each once."""
         published = self.store.draft()
