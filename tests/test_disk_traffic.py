@@ -11,7 +11,7 @@ from tests.awkward import RUNS, listing
 from tests.support import assert_same_rows, frame, records, shuffled_rows, values
 from tradeshelf.plans.prepare import prepare
 from tradeshelf.schemas import PRODUCTS, RAW_LISTINGS
-from tradeshelf.sources import landing
+from tradeshelf.sources import lake, landing
 from tradeshelf.warehouse.load import Batches, load_batches
 from tradeshelf.warehouse.store import Warehouse
 
@@ -44,3 +44,13 @@ def test_a_whole_table_shuffles_only_rows_that_share_their_key(spark, tmp_path,
     assert_same_rows(records(whole), expected)
     monkeypatch.setattr("tradeshelf.operators.bloom.WORDS", 1)
     assert_same_rows(records(warehouse.whole_table("products")), expected)
+
+
+def test_only_the_small_categories_of_a_stored_batch_are_shuffled_for_the_lake(spark, tmp_path):
+    category = "CASE WHEN id % 100 = 0 THEN 'rare' WHEN id % 2 = 0 THEN 'common' END AS category"
+    rows = spark.range(0, 20_000, numPartitions=4).selectExpr("string(id) AS id", category, "'one' AS run_id")
+    rows.write.parquet(str(tmp_path / "batch"))
+    batch, folder = spark.read.parquet(str(tmp_path / "batch")), str(tmp_path / "lake")
+    assert shuffled_rows(spark, lambda: lake.write_lake(batch, folder, stored=True)) < 250
+    assert values(lake.read_lake(spark, folder, batch.schema)) == values(batch)
+    assert len(list(tmp_path.glob("lake/category=rare/*/*.parquet"))) == 1

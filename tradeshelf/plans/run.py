@@ -200,6 +200,7 @@ def _load(state: RunState) -> dict:
     tables, outputs, options = state.tables, state.outputs, state.options
     details = {"records_in": state.cleaned_rows, "consumes": state.crawl_batches}
     batch = Batches.single(state.cleaned, options.run_id, options.loaded_at, **details)
+    of_the_run = batch.listings.drop("loaded_at", "position")
 
     def load_warehouse() -> None:
         warehouse = open_warehouse(tables, outputs.warehouse, buckets=options.buckets, namespace=options.namespace)
@@ -211,7 +212,7 @@ def _load(state: RunState) -> dict:
         [
             load_warehouse,
             lambda: write_csv(state.cleaned, outputs.csv),
-            lambda: write_lake(batch.listings.drop("loaded_at", "position"), outputs.lake, run_ids=[options.run_id]),
+            lambda: write_lake(of_the_run, outputs.lake, run_ids=[options.run_id], stored=True),
         ],
     )
     storage.write_text(tables.spark, outputs.last_loaded, f"{options.run_id}\n{state.cleaned_by}")

@@ -1,6 +1,6 @@
 """The lake: the history of clean batches as Parquet folders ``category=…/run_id=…``."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +11,24 @@ from tradeshelf.schemas import CLEAN_LISTINGS, TEXT, columns
 from tradeshelf.storage import children
 
 LAKE_LISTINGS = columns(CLEAN_LISTINGS, run_id=TEXT)
+# A file of this many rows is large enough not to be merged with others of its folder.
+ENOUGH_ROWS_PER_FILE = 1000
 
 
 def write_lake(
-    batches: DataFrame, lake_dir: str, partition_column: str = "category", run_ids: Collection[str] | None = None
+    batches: DataFrame,
+    lake_dir: str,
+    partition_column: str = "category",
+    run_ids: Collection[str] | None = None,
+    stored: bool = False,
 ) -> None:
     """Add clean rows that carry a ``run_id``. Writing a run again replaces all of its rows, and no others.
 
     ``run_ids`` are the runs to replace, by default those that have rows. Rows whose category is null or ``''``
     share Spark's default folder. A table without the partition column overwrites one plain folder beside the lake,
     :func:`plain_folder`, and leaves the history alone.
+
+    Rows that are ``stored`` are cheap to read again, so they are counted first and large folders skip the shuffle.
     """
     if partition_column not in batches.columns:
         batches.write.mode("overwrite").parquet(plain_folder(lake_dir))
@@ -32,7 +40,9 @@ def write_lake(
     earlier = {path: children(spark, path) for path in folders if unquote(path.rpartition("/run_id=")[2]) in run_ids}
 
     # Rebalancing gives a small folder one file and spreads a dominant one over many tasks.
-    writer = batches.hint("rebalance", partition_column, "run_id").write.partitionBy(partition_column, "run_id")
+    keys = (partition_column, "run_id")
+    arranged = _rebalance_small_folders(batches, keys) if stored else batches.hint("rebalance", *keys)
+    writer = arranged.write.partitionBy(*keys)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(lake_dir)
     for folder, files in earlier.items():
         if children(spark, folder) == files:
@@ -55,3 +65,11 @@ def read_category(
 ) -> DataFrame:
     """One category's history, opening only its own files. ``None`` and ``''`` mean uncategorised rows."""
     return read_lake(spark, lake_dir, schema).where(F.col("category").eqNullSafe(category or None))
+
+
+def _rebalance_small_folders(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave in place the rows of folders that get enough from an average input file, whose size bounds their number."""
+    folder, enough = F.xxhash64(*keys), ENOUGH_ROWS_PER_FILE * max(len(batches.inputFiles()), 1)
+    sizes = batches.groupBy(folder).count().where(F.col("count") >= enough).collect()
+    is_large = folder.isin([hashed for hashed, _ in sizes])
+    return batches.where(is_large).union(batches.where(~is_large).hint("rebalance", *keys))
