@@ -7,8 +7,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import RUNS, listing
-from tests.support import assert_same_rows, frame, records, shuffled_rows, values
+from tests.awkward import RUNS, awkward_tables, listing
+from tests.support import JOBS, assert_same_rows, frame, records, run_spec, shuffled_rows, values, write_tables
+from tradeshelf.operators import dedup
 from tradeshelf.plans.prepare import prepare
 from tradeshelf.schemas import PRODUCTS, RAW_LISTINGS
 from tradeshelf.sources import lake, landing
@@ -54,3 +55,20 @@ def test_only_the_small_categories_of_a_stored_batch_are_shuffled_for_the_lake(s
     assert shuffled_rows(spark, lambda: lake.write_lake(batch, folder, stored=True)) < 250
     assert values(lake.read_lake(spark, folder, batch.schema)) == values(batch)
     assert len(list(tmp_path.glob("lake/category=rare/*/*.parquet"))) == 1
+
+
+def test_rows_whose_key_does_not_repeat_stay_where_they_lie(spark, monkeypatch):
+    key = "CASE WHEN id % 1000 = 7 THEN NULL WHEN id % 50 = 0 THEN id % 2000 ELSE id END AS key"
+    rows = spark.range(0, 4000, numPartitions=4).selectExpr("id AS seq", key)
+    expected, kept = values(dedup.keep_first(rows, ["key"], ["seq"])), dedup.keep_first_of_few_repeats
+    assert values(kept(rows, ["key"], ["seq"])) == expected
+    places = values(kept(rows, ["key"], ["seq"]).select("seq", F.spark_partition_id()))
+    assert sum(seq // 1000 != partition for seq, partition in places) < 50
+    monkeypatch.setattr("tradeshelf.operators.bloom.WORDS", 1)
+    assert values(kept(rows, ["key"], ["seq"])) == expected
+
+
+@pytest.mark.parametrize("name", ["late_rows_backfill", "etl_from_landed"])
+def test_results_hold_on_the_paths_for_large_tables(spark, tmp_path, nothing_is_small, name):
+    folder = write_tables(tmp_path, **awkward_tables())
+    assert_same_rows(records(JOBS[name](spark, folder)), run_spec(name, folder))

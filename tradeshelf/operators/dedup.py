@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tradeshelf.operators.bloom import split_candidates
 from tradeshelf.operators.shape import quoted
 
 
@@ -17,6 +19,18 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _keep_top(rows, keys, order, "ASC")
 
 
+def keep_first_of_few_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """As :func:`keep_first`, for a wide stored table in which most keys occur once.
+
+    Hashes of the keys are counted first, and only the rows whose key may repeat are shuffled. ``rows`` is read three
+    times and must be the same each time.
+    """
+    hashed = F.xxhash64(*map(quoted, keys))
+    repeated = rows.groupBy(hashed.alias("_hash")).count().where("count > 1").select("_hash")
+    candidates, alone = split_candidates(rows, hashed, repeated)
+    return alone.union(keep_first(candidates, keys, order))
+
+
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """As :func:`keep_first`, for the row that is greatest in the ``order`` columns."""
     return _keep_top(rows, keys, order, "DESC")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeshelf.enrichment.enrich import Lookups
-from tradeshelf.operators.joins import attach_per_run
+from tradeshelf.operators.joins import attach_per_run, has_small_files
 from tradeshelf.plans.prepare import BY_RUN, prepare
 from tradeshelf.storage import materialize, release
 from tradeshelf.warehouse.audit import Run
@@ -60,7 +60,9 @@ def prepare_runs(raw: DataFrame, due: dict[str, str], run_log: DataFrame, lookup
     """
     # Literal ids reach the scan, which can then skip the files of other runs.
     is_due = F.col("run_id").isin(*due)
-    cleaned = attach_per_run(prepare(raw.where(is_due), lookups, per=BY_RUN), run_log.select("run_id", "loaded_at"))
+    # Listings come back from run to run, but seldom twice within one.
+    prepared = prepare(raw.where(is_due), lookups, per=BY_RUN, few_repeats=not has_small_files(raw))
+    cleaned = attach_per_run(prepared, run_log.select("run_id", "loaded_at"))
     listings = materialize(cleaned.withColumn("position", F.col("run_id")), "runs")
     times = run_log.selectExpr("run_id", *(f"replace(string({at}), ' ', 'T')" for at in ("started_at", "loaded_at")))
     figures = attach_per_run(listings.groupBy("run_id").count(), times).collect()

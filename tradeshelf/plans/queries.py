@@ -140,7 +140,7 @@ def late_rows_backfill(spark: SparkSession, data_dir: str, deliveries: int = 3)
     warehouse = Warehouse(spark, root)
     if backfill(warehouse, raw, run_log, lookups):
         raise RuntimeError("a backfill without new rows found runs to load")
-    return _with_supplier(warehouse.table("products"), warehouse, "rating", "first_seen", "last_seen")
+    return _with_supplier(warehouse.whole_table("products"), warehouse, "rating", "first_seen", "last_seen")
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeshelf.operators.bloom import flag_candidates, split_candidates
-from tradeshelf.operators.joins import broadcast_if_small, has_small_files
+from tradeshelf.operators.joins import has_small_files
 from tradeshelf.operators.merge import fold_sql, upsert_sql
 from tradeshelf.operators.shape import conform, literal, project, quoted
 from tradeshelf.schemas import LONG, TEXT, columns
@@ -154,7 +154,8 @@ class Change:
     def count_new_keys(self) -> None:
         """Update how many keys each run was the first to bring. A late run can take that place from a later one.
 
-        Only the keys of this load matter. If they are few, stored keys are filtered where they lie.
+        Only the keys of this load matter. If they are few, stored keys are filtered where they lie. Otherwise that
+        would take a shuffle of its own, so all keys are counted and the untouched ones cancel out.
         """
         table, key, void = self.table, self.table.policy.key, F.col("run_id").isin(*self.replaced)
         touched = self.added.select(key)
@@ -164,9 +165,9 @@ class Change:
         stored = self.before.select(key, brought.alias("was"), F.when(~void, brought).alias("now")).union(
             table.draft.read(table.name).select(key, from_the_start, from_the_start)
         )
-        sightings = stored.join(broadcast_if_small(touched), key, "left_semi").union(
-            self.added.select(key, F.lit(None), brought)
-        )
+        if has_small_files(touched):
+            stored = stored.join(F.broadcast(touched), key, "left_semi")
+        sightings = stored.union(self.added.select(key, F.lit(None), brought))
         firsts = sightings.groupBy(key).agg(*(F.min(when)["run_id"].alias(when) for when in ("was", "now")))
         moves = firsts.selectExpr("stack(2, was, -1, now, 1) AS (run_id, gain)").where("run_id IS NOT NULL")
         for run_id, gain in moves.groupBy("run_id").sum("gain").collect():
