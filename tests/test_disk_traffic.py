@@ -4,6 +4,7 @@ import gzip
 import json
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +73,11 @@ def test_rows_whose_key_does_not_repeat_stay_where_they_lie(spark, monkeypatch):
 def test_results_hold_on_the_paths_for_large_tables(spark, tmp_path, nothing_is_small, name):
     folder = write_tables(tmp_path, **awkward_tables())
     assert_same_rows(records(JOBS[name](spark, folder)), run_spec(name, folder))
+
+
+def test_every_parquet_copy_of_a_batch_is_packed_with_zstandard(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", raw_listings=[listing(1, "a")])
+    JOBS["etl_run"](spark, folder, str(tmp_path / "out"))
+    for sink in ("clean", "lake", "warehouse/products_changes"):
+        footers = [pq.read_metadata(file) for file in (tmp_path / "out" / sink).rglob("*.parquet")]
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}

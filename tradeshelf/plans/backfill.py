@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeshelf.enrichment.enrich import Lookups
 from tradeshelf.operators.joins import attach_per_run, has_small_files
 from tradeshelf.plans.prepare import BY_RUN, prepare
-from tradeshelf.storage import materialize, release
+from tradeshelf.storage import BATCH_CODEC, materialize, release
 from tradeshelf.warehouse.audit import Run
 from tradeshelf.warehouse.changes import MergedTable
 from tradeshelf.warehouse.load import Batches, load_batches
@@ -63,7 +63,7 @@ def prepare_runs(raw: DataFrame, due: dict[str, str], run_log: DataFrame, lookup
     # Listings come back from run to run, but seldom twice within one.
     prepared = prepare(raw.where(is_due), lookups, per=BY_RUN, few_repeats=not has_small_files(raw))
     cleaned = attach_per_run(prepared, run_log.select("run_id", "loaded_at"))
-    listings = materialize(cleaned.withColumn("position", F.col("run_id")), "runs")
+    listings = materialize(cleaned.withColumn("position", F.col("run_id")), "runs", BATCH_CODEC)
     times = run_log.selectExpr("run_id", *(f"replace(string({at}), ' ', 'T')" for at in ("started_at", "loaded_at")))
     figures = attach_per_run(listings.groupBy("run_id").count(), times).collect()
     return Batches(listings, [Run(name, name, start, end, size, due[name]) for name, size, start, end in figures])

@@ -119,7 +119,7 @@ class RunState:
     def keep(self, cleaned: DataFrame, step: str) -> None:
         """Store ``cleaned`` as the run's batch from this step on."""
         folder = self.outputs.clean_batch(self.options.run_id, step)
-        cleaned.write.mode("overwrite").parquet(folder)
+        cleaned.write.mode("overwrite").parquet(folder, compression=storage.BATCH_CODEC)
         self.cleaned = self.tables.spark.read.schema(cleaned.schema).parquet(folder)
         self.cleaned_by, self.cleaned_rows = step, None
 

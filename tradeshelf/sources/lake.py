@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeshelf.schemas import CLEAN_LISTINGS, TEXT, columns
-from tradeshelf.storage import children
+from tradeshelf.storage import BATCH_CODEC, children
 
 LAKE_LISTINGS = columns(CLEAN_LISTINGS, run_id=TEXT)
 # A file of this many rows is large enough not to be merged with others of its folder.
@@ -43,7 +43,7 @@ def write_lake(
     keys = (partition_column, "run_id")
     arranged = _rebalance_small_folders(batches, keys) if stored else batches.hint("rebalance", *keys)
     writer = arranged.write.partitionBy(*keys)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(lake_dir)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(lake_dir, compression=BATCH_CODEC)
     for folder, files in earlier.items():
         if children(spark, folder) == files:
             # The run no longer has this category, so its new content there is no rows.

@@ -92,7 +92,7 @@ class TableStore:
         if layout:
             layout.write(layout.arrange(rows), folder)
         else:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=storage.BATCH_CODEC)
         return folder
 
     def write_commit(self, version: int, folders: Mapping[str, Sequence[str]], notes: dict) -> None:

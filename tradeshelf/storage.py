@@ -11,6 +11,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# For the Parquet copies of a batch. It packs ids and text much tighter than Snappy, the default.
+BATCH_CODEC = "zstd"
 
 # The scratch folder that this process made for each materialized table.
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -84,7 +86,7 @@ def output_folder(spark: SparkSession, name: str, parent: str | None = None) ->
     return f"{parent or scratch_folder(spark, name)}/{name}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table.
 
     This cuts the lineage in a way that outlives any executor. Unlike a cache, it also lets each consumer
@@ -92,7 +94,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(f"{folder}/{label}")
+    rows.write.parquet(f"{folder}/{label}", compression=compression)
     table = spark.read.schema(rows.schema).parquet(f"{folder}/{label}")
     _OWN_FOLDERS[table] = folder
     return table
