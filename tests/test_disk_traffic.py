@@ -23,6 +23,11 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr("tradeshelf.operators.joins.BROADCAST_FILE_BYTES", 0)
 
 
+@pytest.fixture
+def long_feed(tmp_path):
+    return write_tables(tmp_path / "in", raw_listings=[listing(seq, str(seq)) for seq in range(5000)])
+
+
 def test_a_batch_lands_as_gzipped_json_and_is_read_along_with_plain_ones(spark, tmp_path):
     feed = frame(spark, RAW_LISTINGS, [listing(seq, str(seq), title="पंप") for seq in range(500)]).coalesce(1)
     landing.land_batch(feed, str(tmp_path), "new")
@@ -81,3 +86,10 @@ def test_every_parquet_copy_of_a_batch_is_packed_with_zstandard(spark, tmp_path)
     for sink in ("clean", "lake", "warehouse/products_changes"):
         footers = [pq.read_metadata(file) for file in (tmp_path / "out" / sink).rglob("*.parquet")]
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_the_landing_of_a_full_run_is_smaller_than_its_csv(spark, tmp_path, long_feed):
+    out = tmp_path / "out"
+    assert values(JOBS["full_run"](spark, long_feed, str(out)), "n_records", "products_total") == [(5000, 5000)]
+    landed, csv = ([file.stat().st_size for file in (out / sink).rglob("part-*")] for sink in ("landing", "clean_csv"))
+    assert 0 < sum(landed) < sum(csv)
