@@ -93,3 +93,8 @@ def test_the_landing_of_a_full_run_is_smaller_than_its_csv(spark, tmp_path, long
     assert values(JOBS["full_run"](spark, long_feed, str(out)), "n_records", "products_total") == [(5000, 5000)]
     landed, csv = ([file.stat().st_size for file in (out / sink).rglob("part-*")] for sink in ("landing", "clean_csv"))
     assert 0 < sum(landed) < sum(csv)
+
+
+def test_an_unenriched_run_does_not_shuffle_its_batch_for_a_sink(spark, long_feed):
+    # Once to deduplicate, and the keys alone for two checks and the count of new products.
+    assert shuffled_rows(spark, lambda: JOBS["etl_run_unenriched"](spark, long_feed)) < 4.1 * 5000
