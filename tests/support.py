@@ -73,6 +73,15 @@ def spread_over(spark, partitions):
 
 def shuffled_rows(spark, action):
     """How many rows all the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
+
+
+def shuffled_bytes(spark, action):
+    """How many bytes all the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, action))
+
+
+def _stages(spark, action):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -83,7 +92,7 @@ def shuffled_rows(spark, action):
     tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     assert stages
-    return sum(figures.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [figures.lastStageAttempt(stage) for stage in stages]
 
 
 def records(rows):

@@ -3,17 +3,32 @@
 import gzip
 import json
 from datetime import datetime
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import RUNS, awkward_tables, listing
-from tests.support import JOBS, assert_same_rows, frame, records, run_spec, shuffled_rows, values, write_tables
+from tests.support import (
+    JOBS,
+    arrow_table,
+    assert_same_rows,
+    frame,
+    records,
+    run_spec,
+    session_settings,
+    shuffled_bytes,
+    shuffled_rows,
+    values,
+    write_tables,
+)
 from tradeshelf.operators import dedup
 from tradeshelf.plans.prepare import prepare
+from tradeshelf.plans.run import Outputs, RunOptions, run
 from tradeshelf.schemas import PRODUCTS, RAW_LISTINGS
 from tradeshelf.sources import lake, landing
+from tradeshelf.sources.tables import Tables
 from tradeshelf.warehouse.load import Batches, load_batches
 from tradeshelf.warehouse.store import Warehouse
 
@@ -28,6 +43,14 @@ def long_feed(tmp_path):
     return write_tables(tmp_path / "in", raw_listings=[listing(seq, str(seq)) for seq in range(5000)])
 
 
+@pytest.fixture
+def bulky_feed(tmp_path):
+    """The awkward tables and a large category with 1 MB of made-up links, which no codec shortens much."""
+    tables = awkward_tables()
+    bulky = [listing(10**6 + n, f"bulky {n % 1200}", url=Random(n).randbytes(400).hex()) for n in range(1300)]
+    return write_tables(tmp_path / "in", **tables | {"raw_listings": [*tables["raw_listings"], *bulky]})
+
+
 def test_a_batch_lands_as_gzipped_json_and_is_read_along_with_plain_ones(spark, tmp_path):
     feed = frame(spark, RAW_LISTINGS, [listing(seq, str(seq), title="पंप") for seq in range(500)]).coalesce(1)
     landing.land_batch(feed, str(tmp_path), "new")
@@ -98,3 +121,30 @@ def test_the_landing_of_a_full_run_is_smaller_than_its_csv(spark, tmp_path, long
 def test_an_unenriched_run_does_not_shuffle_its_batch_for_a_sink(spark, long_feed):
     # Once to deduplicate, and the keys alone for two checks and the count of new products.
     assert shuffled_rows(spark, lambda: JOBS["etl_run_unenriched"](spark, long_feed)) < 4.1 * 5000
+
+
+def test_a_full_run_shuffles_no_whole_records(spark, bulky_feed, nothing_is_small):
+    found = []
+    assert shuffled_bytes(spark, lambda: found.extend(records(JOBS["full_run"](spark, bulky_feed)))) < 400_000
+    assert_same_rows(found, run_spec("full_run", bulky_feed))
+
+
+def test_first_rows_are_marked_across_files_and_splits_despite_ties_and_nulls(spark, tmp_path, monkeypatch):
+    for name, count in (("a b", 9000), ("copy", 9000), ("short", 70), ("empty", 0)):
+        pick = Random(count).randrange
+        rows = [{"id": str(pick(7000)) if n % 99 else None, "seq": pick(50) or None} for n in range(count)]
+        pq.write_table(arrow_table(RAW_LISTINGS, rows), tmp_path / f"{name}.parquet", row_group_size=1000)
+    stored = spark.read.parquet(str(tmp_path))
+    expected = dedup.keep_first(stored, ["id"], ["seq"])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        kept = dedup.keep_first_in_place(stored, ["id"], ["seq"])
+        assert (kept.schema, values(kept)) == (expected.schema, values(expected))
+    monkeypatch.setattr(dedup, "MAX_MARKED_ROWS", 100)
+    assert values(dedup.keep_first_in_place(stored, ["id"], ["seq"])) == values(expected)
+
+
+def test_a_callers_feed_may_hold_several_records_per_stored_row(spark, tmp_path, nothing_is_small):
+    tables = Tables(spark, write_tables(tmp_path / "in", raw_listings=[listing(1, "a"), listing(2, "b")]))
+    feed = tables.read("raw_listings").withColumn("seq", F.explode(F.array(F.col("seq") + 10, "seq")))
+    state = run(tables, Outputs(str(tmp_path / "out")), RunOptions("etl", enrich=False), feed)
+    assert values(state.cleaned, "seq", "id") == [(1, "a"), (2, "b")]

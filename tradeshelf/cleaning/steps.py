@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tradeshelf.functions.numbers import clamp, nan_to_null
 from tradeshelf.functions.text import parse_number, parse_price, strip_space
-from tradeshelf.operators.dedup import keep_first, keep_first_of_few_repeats
+from tradeshelf.operators.dedup import keep_first, keep_first_in_place, keep_first_of_few_repeats
 from tradeshelf.operators.shape import conform
 from tradeshelf.schemas import CLEAN_FIELDS, LISTING, SCHEMA_VERSION, columns, pick
 
@@ -29,12 +29,15 @@ def arrival_order(listings: DataFrame) -> tuple[str, ...]:
     raise ValueError(f"listings need one of these sets of ordering columns: {_ARRIVAL_ORDERS}")
 
 
-def deduplicate(listings: DataFrame, per: Sequence[str] = (), few_repeats: bool = False) -> DataFrame:
+def deduplicate(
+    listings: DataFrame, per: Sequence[str] = (), few_repeats: bool = False, in_place: bool = False
+) -> DataFrame:
     """Keep the whole first record of each id, separately within each batch named by the columns ``per``.
 
-    Expecting ``few_repeats`` changes no result: it trades further scans for a smaller shuffle.
+    Expecting ``few_repeats`` changes no result: it trades further scans for a smaller shuffle. So does ``in_place``,
+    which is only for listings read straight from Parquet files.
     """
-    keep = keep_first_of_few_repeats if few_repeats else keep_first
+    keep = keep_first_in_place if in_place else keep_first_of_few_repeats if few_repeats else keep_first
     return keep(listings, ["id", *per], arrival_order(listings))
 
 

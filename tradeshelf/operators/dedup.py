@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tradeshelf.operators.bloom import split_candidates
 from tradeshelf.operators.shape import quoted
 
+# Marks take under two bits per row, so those of this many rows can still be broadcast.
+MAX_MARKED_ROWS = 2**28
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the whole row of each key that is least in the ``order`` columns. Null keys count as one key.
@@ -31,6 +34,28 @@ def keep_first_of_few_repeats(rows: DataFrame, keys: Sequence[str], order: Seque
     return alone.union(keep_first(candidates, keys, order))
 
 
+def keep_first_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """As :func:`keep_first`, for a wide table read straight from Parquet files, however often its keys repeat.
+
+    Only the keys, the order and each row's place in its file are shuffled. The places of the first rows are marked,
+    and a second scan keeps those rows where they lie. A table of over :data:`MAX_MARKED_ROWS` is shuffled whole.
+    """
+    if rows.count() > MAX_MARKED_ROWS:
+        return keep_first(rows, keys, order)
+    placed = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    block, word, bit = F.expr("_row DIV 4096"), F.expr("int(_row DIV 64 % 64)"), F.expr("shiftleft(1L, int(_row % 64))")
+    # The place breaks ties, so a task that is run again marks the same rows.
+    marks = (
+        keep_first(placed, keys, [*order, "_file", "_row"])
+        .groupBy("_file", block.alias("_block"), word.alias("_word"))
+        .agg(F.bit_or(bit).alias("_bits"))
+        .groupBy("_file", "_block")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_marks"))
+    )
+    marked = placed.withColumn("_block", block).join(F.broadcast(marks), ["_file", "_block"])
+    return marked.where(F.try_element_at("_marks", word).bitwiseAND(bit) != 0).select(*map(quoted, rows.columns))
+
+
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """As :func:`keep_first`, for the row that is greatest in the ``order`` columns."""
     return _keep_top(rows, keys, order, "DESC")

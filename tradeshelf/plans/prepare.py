@@ -19,14 +19,15 @@ def prepare(
     per: Sequence[str] = (),
     own_lookups: Sequence[Callable[[DataFrame], DataFrame]] = (),
     few_repeats: bool = False,
+    in_place: bool = False,
 ) -> DataFrame:
     """Deduplicate, enrich (unless there are no ``lookups``), apply the caller's ``own_lookups`` and clean.
 
     ``raw`` is one batch, or many if the columns ``per`` tell them apart. Enrichment treats each record on
     its own, so deduplicating first gives the same table and keeps the repeats out of its joins.
-    ``few_repeats`` is passed to :func:`deduplicate`.
+    ``few_repeats`` and ``in_place`` are passed to :func:`deduplicate`.
     """
-    records = deduplicate(raw, per, few_repeats)
+    records = deduplicate(raw, per, few_repeats, in_place)
     if lookups is not None:
         records = enrich(records, lookups)
     for lookup in own_lookups:

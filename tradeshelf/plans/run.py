@@ -14,6 +14,7 @@ from tradeshelf.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tradeshelf.collection.crawl import Crawl
 from tradeshelf.collection.site import DEFAULT_SITE, Site
 from tradeshelf.enrichment.enrich import Lookups
+from tradeshelf.operators.joins import has_small_files
 from tradeshelf.plans.manifest import Manifest, Step
 from tradeshelf.plans.prepare import prepare
 from tradeshelf.profiling.exports import Profile
@@ -115,6 +116,7 @@ class RunState:
     cleaned_by: str = ""
     cleaned_rows: int | None = None
     profile: Profile | None = None
+    stored_feed: DataFrame | None = None
 
     def keep(self, cleaned: DataFrame, step: str) -> None:
         """Store ``cleaned`` as the run's batch from this step on."""
@@ -161,7 +163,8 @@ def _collect(state: RunState) -> dict:
     if state.options.from_landed:
         state.raw = read_all_batches(state.tables.spark, state.outputs.landing)
         return {"source": state.outputs.landing}
-    state.raw = state.tables.read("raw_listings") if state.raw is None else state.raw
+    if state.raw is None:
+        state.raw = state.stored_feed = state.tables.read("raw_listings")
     return {"source": "feed"}
 
 
@@ -189,7 +192,9 @@ def _collect_pages(state: RunState) -> dict:
 def _prepare(state: RunState) -> dict:
     options = state.options
     lookups = Lookups.from_logs(state.tables) if options.enrich else None
-    state.keep(prepare(state.raw, lookups, options.rules, own_lookups=options.lookups), "prepare")
+    # Records that the caller supplied or changed need not each have a place of their own in a file.
+    in_place = state.raw is state.stored_feed and not has_small_files(state.raw)
+    state.keep(prepare(state.raw, lookups, options.rules, own_lookups=options.lookups, in_place=in_place), "prepare")
     totals = verify_clean(state.raw, state.cleaned)
     state.cleaned_rows = totals["rows_out"]
     return totals
