@@ -29,6 +29,7 @@ from tradeshelf.plans.run import Outputs, RunOptions, run
 from tradeshelf.schemas import PRODUCTS, RAW_LISTINGS
 from tradeshelf.sources import lake, landing
 from tradeshelf.sources.tables import Tables
+from tradeshelf.warehouse.checks import unknown_suppliers
 from tradeshelf.warehouse.load import Batches, load_batches
 from tradeshelf.warehouse.store import Warehouse
 
@@ -148,3 +149,19 @@ def test_a_callers_feed_may_hold_several_records_per_stored_row(spark, tmp_path,
     feed = tables.read("raw_listings").withColumn("seq", F.explode(F.array(F.col("seq") + 10, "seq")))
     state = run(tables, Outputs(str(tmp_path / "out")), RunOptions("etl", enrich=False), feed)
     assert values(state.cleaned, "seq", "id") == [(1, "a"), (2, "b")]
+
+
+def test_an_unenriched_run_shuffles_no_whole_records(spark, bulky_feed, nothing_is_small):
+    found = []
+    assert shuffled_bytes(spark, lambda: found.extend(records(JOBS["etl_run_unenriched"](spark, bulky_feed)))) < 400_000
+    assert_same_rows(found, run_spec("etl_run_unenriched", bulky_feed))
+
+
+def test_only_distinct_links_are_shuffled_to_find_unknown_suppliers(spark):
+    link = "CASE WHEN id < 2 THEN 'gone' WHEN id > 2 THEN string(id % 10) END AS supplier_id"
+    products = spark.range(0, 5000, numPartitions=4).selectExpr("string(id) AS id", link)
+    suppliers = spark.range(22).selectExpr("string(nullif(id % 11, 10)) AS supplier_id")
+    found = []
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, lambda: found.extend(values(unknown_suppliers(products, suppliers)))) < 100
+    assert found == [("unknown_supplier", "0", "gone"), ("unknown_supplier", "1", "gone")]

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeshelf.operators.joins import attach, broadcast_if_small
+from tradeshelf.operators.joins import attach, attach_summary, has_small_files
 from tradeshelf.operators.shape import stack
 
 
@@ -54,9 +54,16 @@ def repeated_keys(rows: DataFrame, key: str, per: Sequence[str] = ()) -> DataFra
 
 
 def dangling_links(rows: DataFrame, key: str, link: str, targets: DataFrame, name: str) -> DataFrame:
-    """One row per row whose non-null ``link`` is not in the same column of the stored table ``targets``."""
-    linked = rows.select(key, link).where(F.isnotnull(link))
-    offenders = attach(linked, broadcast_if_small(targets.select(link)), [link], "left_anti")
+    """One row per row whose non-null ``link`` is not in the same column of the stored table ``targets``.
+
+    Many rows share a link, so only the distinct links are shuffled to meet targets that are too large to broadcast.
+    """
+    linked, known = rows.select(key, link).where(F.isnotnull(link)), targets.select(link)
+    if has_small_files(known):
+        offenders = attach(linked, F.broadcast(known), [link], "left_anti")
+    else:
+        unknown = linked.select(link).distinct().join(known, link, "left_anti")
+        offenders = attach_summary(linked, unknown, [link], "left_semi")
     return broken_rules(offenders, key, [RowRule(name, F.lit(True), link)])
 
 
